@@ -1,0 +1,130 @@
+"""One model for all keys, fitted by MLlib across the cluster.
+
+The fitted trees are turned into rows of `tree_no` and `nodes`, the form in which every other model
+is stored, so that one scorer serves them all.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendloom.models.forest import MISSING
+from spendloom.models.learners import Boosting, RandomForest
+from spendloom.operators.columns import require_rows
+from spendloom.schemas import TARGET
+from spendloom.session import cut_lineage, new_shared_folder, task_count
+
+
+def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Labelled vectors in a fixed arrangement, because MLlib's draws depend on row order."""
+    columns = [*features, TARGET]
+    arranged = (
+        rows.select(*(F.col(name).cast("double") for name in columns))
+        .fillna(MISSING, list(features))
+        .repartition(task_count(rows.sparkSession), *columns)
+        .sortWithinPartitions(*columns)
+    )
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(arranged)
+    return cut_lineage(vectors.select("features", F.col(TARGET).alias("label")))
+
+
+def _tree_rows(
+    spark: SparkSession,
+    model: RandomForestRegressionModel | GBTRegressionModel,
+    features: Sequence[str],
+    leaf_scale: Column,
+) -> DataFrame:
+    """Save the model, and reshape MLlib's table of nodes into one row per tree."""
+    folder = new_shared_folder(spark)
+    model.save(folder)
+    is_split = F.col("leftChild") >= 0
+    split = {
+        "feature": F.get(F.lit(list(features)), "split.featureIndex"),
+        "threshold": F.get("split.leftCategoriesOrThreshold", 0),
+        "left_node": F.col("leftChild"),
+        "right_node": F.col("rightChild"),
+    }
+    node = F.struct(
+        *(F.when(is_split, value).alias(name) for name, value in split.items()),
+        F.when(~is_split, F.col("prediction") * leaf_scale).alias("leaf_value"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
+    return (
+        spark.read.parquet(f"{folder}/data")
+        .select(F.col("treeID").cast("bigint").alias("tree_no"), "nodeData.*")
+        .groupBy("tree_no")
+        .agg(in_order["node"].alias("nodes"))
+    )
+
+
+def _fit_forest(train: DataFrame, features: Sequence[str], settings: RandomForest) -> DataFrame:
+    """The trees of one random forest over all rows."""
+    estimator = RandomForestRegressor(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy="all",
+        bootstrap=True,
+        seed=settings.seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=32,
+    )
+    model = estimator.fit(require_rows(_examples(train, features), "The training set"))
+    return _tree_rows(train.sparkSession, model, features, F.lit(1.0))
+
+
+def _boost(examples: DataFrame, feature_count: int, settings: Boosting) -> GBTRegressionModel:
+    estimator = GBTRegressor(
+        lossType="squared",
+        maxIter=settings.rounds,
+        # MLlib fits each tree to twice the residual, so half the step gives the wanted rate.
+        stepSize=settings.rate / 2,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy=str(settings.sampled_features(feature_count)),
+        subsamplingRate=1.0,
+        seed=settings.seed,
+    )
+    return estimator.fit(require_rows(examples, "The training set"))
+
+
+def _fit_boosting(train: DataFrame, features: Sequence[str], settings: Boosting) -> DataFrame:
+    """The trees of one boosted model over all rows, scaled so that their mean is its prediction."""
+    model = _boost(_examples(train, features), len(features), settings)
+    weight = F.when(F.col("tree_no") == 0, 1.0).otherwise(model.getStepSize())
+    return _tree_rows(train.sparkSession, model, features, weight * settings.rounds)
+
+
+def fit_trees(
+    train: DataFrame, features: Sequence[str], settings: RandomForest | Boosting
+) -> DataFrame:
+    """Fit the kind of model that `settings` describes to all rows, and return its trees."""
+    fit = _fit_forest if isinstance(settings, RandomForest) else _fit_boosting
+    return fit(train, features, settings)
+
+
+def boosting_errors(
+    train: DataFrame, test: DataFrame, features: Sequence[str], settings: Boosting
+) -> DataFrame:
+    """The training and test error of the boosted model after each round."""
+    examples = {"train_mse": _examples(train, features), "test_mse": _examples(test, features)}
+    model = _boost(examples["train_mse"], len(features), settings)
+    curves = {
+        name: [] if rows.isEmpty() else model.evaluateEachIteration(rows, "squared")
+        for name, rows in examples.items()
+    }
+    return train.sparkSession.range(settings.rounds, numPartitions=1).select(
+        (F.col("id") + 1).alias("round_no"),
+        *(
+            F.get(F.lit(list(errors)).cast("array<double>"), F.col("id").cast("int")).alias(name)
+            for name, errors in curves.items()
+        ),
+    )

@@ -1,0 +1,73 @@
+"""Folder operations on whatever file system Spark is configured for."""
+
+import hashlib
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path with its scheme, as file scans report it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present state of some inputs, from their sizes and times."""
+    digest = hashlib.sha256()
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        status = file_system.getFileStatus(location)
+        content = file_system.getContentSummary(location)
+        facts = (status.getModificationTime(), content.getFileCount(), content.getLength())
+        digest.update(f"{status.getPath().toString()} {facts}".encode())
+    return digest.hexdigest()[:12]
+
+
+def staging_path(parent: str) -> str:
+    """A new path under `parent` that Spark's readers skip, because it starts with `_`."""
+    return f"{parent}/_staging-{uuid.uuid4().hex}"
+
+
+def reveal(spark: SparkSession, staged: str, target: str) -> None:
+    """Give a finished staging folder its public name, which must still be free."""
+    file_system, source = _locate(spark, staged)
+    _, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(f"{target} already exists")
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(source, destination):
+        raise OSError(f"Could not publish {target}")
+
+
+def write_atomically(spark: SparkSession, writer: DataFrameWriter, target: str) -> None:
+    """Write a new folder so that readers see all of it or none of it."""
+    staged = staging_path(posixpath.dirname(target))
+    writer.save(staged)
+    reveal(spark, staged, target)
