@@ -30,6 +30,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since the epoch."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, path)

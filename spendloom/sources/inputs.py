@@ -5,7 +5,9 @@ A table `NAME` is looked for as `NAME.parquet`, and then in the form it arrives
 """
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,11 +56,22 @@ def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, {name: name for name in names}, names).dropna()
 
 
+def _zero_byte_files(spark: SparkSession, scan: DataFrame) -> DataFrame:
+    """The files that a scan lists but skips, because they have no bytes to read."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    skipped = listed.join(scan, "path", "left_anti").toArrow()
+    times = [folders.modified_millis(spark, path) for path in skipped["path"].to_pylist()]
+    dated = spark.createDataFrame(skipped.append_column("millis", pa.array(times, pa.int64())))
+    return dated.select("path", F.timestamp_millis("millis"), F.lit(b""))
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below `folder`: relative `file_path`, UTC `modified_at` and `content`."""
     prefix = len(folders.qualified(spark, folder))
     modified = F.col("modificationTime").cast("timestamp_ntz")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = scan.drop("length").union(_zero_byte_files(spark, scan))
     return files.select(
         F.substr("path", F.lit(prefix + 2)).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),

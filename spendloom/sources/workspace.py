@@ -43,9 +43,9 @@ class Workspace:
         entries = F.explode(F.map_from_arrays(values, names)).alias("value", "column_name")
         self.export(f"{table_name}_legend", self.spark.range(1, numPartitions=1).select(entries))
 
-    def rejects(self, name: str, **options) -> Table:
+    def rejects(self, name: str) -> Table:
         """The table `rejects/<name>`, for rows that a job sets aside with a reason."""
-        return self.table(f"rejects/{name}", **options)
+        return self.table(f"rejects/{name}")
 
     @cached_property
     def deliveries(self) -> Table:
@@ -123,6 +123,11 @@ class Workspace:
         """The log that scoring appends to."""
         return PredictionLog(self.spark, f"{self.root}/predictions", daily=False)
 
+    @cached_property
+    def rejected_requests(self) -> Table:
+        """The requests that could not be scored, each once, with the reason."""
+        return self.table("rejects/score_requests", key=["request_id"])
+
     @cached_property
     def baseline(self) -> Table:
         """The column means that the next drift check compares with."""

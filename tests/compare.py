@@ -57,3 +57,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     types = [(name, str(kind)) for name, kind, *_ in expected.description]
     assert actual.dtypes == [(name, _DUCKDB_TYPES.get(kind, kind.lower())) for name, kind in types]
     assert_same_rows(actual, expected.fetchall())
+
+
+def records_by_customer(sql: str, data_dir: str) -> dict[int, list[dict]]:
+    """The rows of a monthly table as dictionaries, in month order for each customer."""
+    result = query(f"FROM ({sql}) ORDER BY invoice_month", data_dir)
+    names = [name for name, *_ in result.description]
+    customers = {}
+    for record in (dict(zip(names, row)) for row in result.fetchall()):
+        customers.setdefault(record["customer_id"], []).append(record)
+    return customers
