@@ -7,6 +7,12 @@ Parsing to variants keeps each value's own JSON type.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendloom.functions.text import matches_whole
+
+# A flat object whose values are all nulls or numbers too short to overflow.
+_PLAIN_MEMBER = r'"[^"\\]*+": ?+(?:[-.\d]{1,40}+|null)'
+_PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}"
+
 
 def parse_object(text: Column) -> Column:
     """A map from names to variants if the whole text is one JSON object, else null."""
@@ -51,3 +57,9 @@ def numeric_members(members: Column) -> Column:
     """An object's members as a map to doubles: null where not a number, empty without an object."""
     numbers = F.transform_values(members, lambda _, value: as_number(value))
     return F.coalesce(numbers, F.create_map().cast("map<string,double>"))
+
+
+def parse_numeric_members(text: Column) -> Column:
+    """`numeric_members` of JSON text. Plain objects, the usual case, skip the slower variants."""
+    plain = F.when(matches_whole(text, _PLAIN_OBJECT), F.from_json(text, "map<string,double>"))
+    return F.coalesce(plain, numeric_members(parse_object(text)))

@@ -4,7 +4,9 @@ The fitted trees are turned into rows of `tree_no` and `nodes`, the form in whic
 is stored, so that one scorer serves them all.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -20,31 +22,43 @@ from spendloom.models.forest import MISSING
 from spendloom.models.learners import Boosting, RandomForest
 from spendloom.operators.columns import require_rows
 from spendloom.schemas import TARGET
-from spendloom.session import cut_lineage, new_shared_folder, task_count
+from spendloom.session import concurrently, cut_lineage, new_shared_folder, task_count
+
+# Candidate thresholds per feature. Spend has a long tail, which MLlib's default of 32 blurs.
+MAX_BINS = 64
+
+# Every task builds and shuffles a histogram per tree node, which only pays off over enough rows.
+MIN_ROWS_PER_TASK = 30_000
+
+# MLlib holds one bootstrap weight per row and tree, so a large forest is fitted in parts.
+TREES_PER_FIT = 50
 
 
 def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Labelled vectors in a fixed arrangement, because MLlib's draws depend on row order."""
     columns = [*features, TARGET]
+    tasks = min(task_count(rows.sparkSession), math.ceil(rows.count() / MIN_ROWS_PER_TASK))
     arranged = (
         rows.select(*(F.col(name).cast("double") for name in columns))
         .fillna(MISSING, list(features))
-        .repartition(task_count(rows.sparkSession), *columns)
+        .repartition(max(2, tasks), *columns)
         .sortWithinPartitions(*columns)
     )
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(arranged)
     return cut_lineage(vectors.select("features", F.col(TARGET).alias("label")))
 
 
-def _tree_rows(
-    spark: SparkSession,
-    model: RandomForestRegressionModel | GBTRegressionModel,
-    features: Sequence[str],
-    leaf_scale: Column,
+def _saved_nodes(
+    spark: SparkSession, model: RandomForestRegressionModel | GBTRegressionModel, first_tree: int
 ) -> DataFrame:
-    """Save the model, and reshape MLlib's table of nodes into one row per tree."""
+    """MLlib's table of a model's nodes, which it only exposes by saving the model."""
     folder = new_shared_folder(spark)
     model.save(folder)
+    tree_no = F.col("treeID").cast("bigint") + first_tree
+    return spark.read.parquet(f"{folder}/data").select(tree_no.alias("tree_no"), "nodeData.*")
+
+
+def _tree_rows(nodes: DataFrame, features: Sequence[str], leaf_scale: Column | float) -> DataFrame:
     is_split = F.col("leftChild") >= 0
     split = {
         "feature": F.get(F.lit(list(features)), "split.featureIndex"),
@@ -57,31 +71,33 @@ def _tree_rows(
         F.when(~is_split, F.col("prediction") * leaf_scale).alias("leaf_value"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
-    return (
-        spark.read.parquet(f"{folder}/data")
-        .select(F.col("treeID").cast("bigint").alias("tree_no"), "nodeData.*")
-        .groupBy("tree_no")
-        .agg(in_order["node"].alias("nodes"))
-    )
+    return nodes.groupBy("tree_no").agg(in_order["node"].alias("nodes"))
 
 
-def _fit_forest(train: DataFrame, features: Sequence[str], settings: RandomForest) -> DataFrame:
-    """The trees of one random forest over all rows."""
-    estimator = RandomForestRegressor(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf,
-        featureSubsetStrategy="all",
-        bootstrap=True,
-        seed=settings.seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=32,
-    )
-    model = estimator.fit(require_rows(_examples(train, features), "The training set"))
-    return _tree_rows(train.sparkSession, model, features, F.lit(1.0))
+def _fit_forest(examples: DataFrame, features: Sequence[str], settings: RandomForest) -> DataFrame:
+    spark = examples.sparkSession
+
+    def fit_part(first_tree: int) -> DataFrame:
+        estimator = RandomForestRegressor(
+            numTrees=min(TREES_PER_FIT, settings.trees - first_tree),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf,
+            featureSubsetStrategy="all",
+            bootstrap=True,
+            maxBins=MAX_BINS,
+            # MLlib adds each partition's number to the seed, so the parts' seeds lie far apart.
+            seed=settings.seed + (first_tree << 32),
+        )
+        return _saved_nodes(spark, estimator.fit(examples), first_tree)
+
+    # Parts run side by side only while one alone would leave cores idle.
+    at_once = math.ceil(1.5 * task_count(spark) / examples.rdd.getNumPartitions())
+    fits = (partial(fit_part, first) for first in range(0, settings.trees, TREES_PER_FIT))
+    parts = concurrently(spark, *fits, at_once=at_once)
+    return _tree_rows(reduce(DataFrame.union, parts), features, 1.0)
 
 
-def _boost(examples: DataFrame, feature_count: int, settings: Boosting) -> GBTRegressionModel:
+def _boost(examples: DataFrame, features: Sequence[str], settings: Boosting) -> GBTRegressionModel:
     estimator = GBTRegressor(
         lossType="squared",
         maxIter=settings.rounds,
@@ -89,37 +105,39 @@ def _boost(examples: DataFrame, feature_count: int, settings: Boosting) -> GBTRe
         stepSize=settings.rate / 2,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf,
-        featureSubsetStrategy=str(settings.sampled_features(feature_count)),
+        featureSubsetStrategy=str(settings.sampled_features(len(features))),
         subsamplingRate=1.0,
+        maxBins=MAX_BINS,
         seed=settings.seed,
     )
-    return estimator.fit(require_rows(examples, "The training set"))
+    return estimator.fit(examples)
 
 
-def _fit_boosting(train: DataFrame, features: Sequence[str], settings: Boosting) -> DataFrame:
-    """The trees of one boosted model over all rows, scaled so that their mean is its prediction."""
-    model = _boost(_examples(train, features), len(features), settings)
+def _fit_boosting(examples: DataFrame, features: Sequence[str], settings: Boosting) -> DataFrame:
+    model = _boost(examples, features, settings)
+    # MLlib starts from a first tree at full weight, where the per-key learner starts from the mean.
     weight = F.when(F.col("tree_no") == 0, 1.0).otherwise(model.getStepSize())
-    return _tree_rows(train.sparkSession, model, features, weight * settings.rounds)
+    nodes = _saved_nodes(examples.sparkSession, model, 0)
+    return _tree_rows(nodes, features, weight * settings.rounds)
 
 
 def fit_trees(
     train: DataFrame, features: Sequence[str], settings: RandomForest | Boosting
 ) -> DataFrame:
-    """Fit the kind of model that `settings` describes to all rows, and return its trees."""
+    """Fit the model that `settings` describes to all rows. Its prediction is its trees' mean."""
     fit = _fit_forest if isinstance(settings, RandomForest) else _fit_boosting
-    return fit(train, features, settings)
+    return fit(_examples(require_rows(train, "The training set"), features), features, settings)
 
 
 def boosting_errors(
     train: DataFrame, test: DataFrame, features: Sequence[str], settings: Boosting
 ) -> DataFrame:
-    """The training and test error of the boosted model after each round."""
-    examples = {"train_mse": _examples(train, features), "test_mse": _examples(test, features)}
-    model = _boost(examples["train_mse"], len(features), settings)
+    """The training and test error of a boosted model after each of its trees."""
+    seen = _examples(require_rows(train, "The training set"), features)
+    model = _boost(seen, features, settings)
     curves = {
         name: [] if rows.isEmpty() else model.evaluateEachIteration(rows, "squared")
-        for name, rows in examples.items()
+        for name, rows in {"train_mse": seen, "test_mse": _examples(test, features)}.items()
     }
     return train.sparkSession.range(settings.rounds, numPartitions=1).select(
         (F.col("id") + 1).alias("round_no"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.operators import monitoring
 from spendloom.operators.columns import kept, set_aside
 from spendloom.schemas import OBSERVED_FEATURES
-from spendloom.session import cached, spread
+from spendloom.session import cut_lineage, spread
 from spendloom.sources import artifacts
 from spendloom.sources.inputs import input_version, load
 from spendloom.sources.prediction_log import PredictionLog, parse_log
@@ -37,10 +37,9 @@ def prediction_file_scan(
     workspace = Workspace(spark, out_dir)
     table = workspace.table("prediction_files")
     files = spread(load(spark, data_dir, "artifact_files"))
-    with cached(artifacts.prediction_records(files)) as records:
-        table.replace(kept(records))
-        broken = set_aside(records).select("file_path", "reason")
-        workspace.rejects("prediction_files").replace(broken)
+    records = cut_lineage(artifacts.prediction_records(files))
+    table.replace(kept(records))
+    workspace.rejects("prediction_files").replace(set_aside(records).select("file_path", "reason"))
     names = F.sort_array(F.map_keys("features"))
     return table.read().withColumn("feature_names", names).drop("features")
 
@@ -63,9 +62,9 @@ def flatten_prediction_features(
     """Store the log with a column for every feature ever logged, and return the models' nine."""
     workspace = Workspace(spark, out_dir)
     table = workspace.table("flat_log")
-    with cached(load_log(spark, data_dir)) as log:
-        columns = monitoring.flat_feature_columns(log)
-        table.replace(monitoring.flatten_features(log, columns))
+    log = load_log(spark, data_dir)
+    columns = monitoring.flat_feature_columns(log)
+    table.replace(monitoring.flatten_features(log, columns))
     workspace.export_legend("flat_log", columns)
     return table.read().drop(*(columns[name] for name in columns if name not in OBSERVED_FEATURES))
 

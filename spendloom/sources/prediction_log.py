@@ -21,7 +21,7 @@ _JSON_RECORD = (
 
 def parse_log(raw: DataFrame) -> DataFrame:
     """Log records from rows whose features are JSON text. Unusable numbers become null."""
-    features = json_values.numeric_members(json_values.parse_object(F.col("features")))
+    features = json_values.parse_numeric_members(F.col("features"))
     return raw.withColumns({"features": features, "prediction": finite(F.col("prediction"))})
 
 

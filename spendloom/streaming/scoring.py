@@ -10,7 +10,7 @@ from spendloom.operators.registry import active_models
 from spendloom.operators.requests import answers, distinct_requests
 from spendloom.plans.registry import publish_registry
 from spendloom.plans.scoring import load_models, log_answers
-from spendloom.session import cached
+from spendloom.session import cut_lineage
 from spendloom.sources.inputs import load
 from spendloom.sources.workspace import Workspace
 from spendloom.streaming.backfill import Backfill
@@ -36,8 +36,7 @@ def start_scoring(
     def handle(batch: DataFrame, label: str) -> None:
         registry = workspace.registry
         active = active_models(models, registry.read()) if registry.exists() else None
-        with cached(batch):
-            log_answers(workspace, batch, scorer, active, label)
+        log_answers(workspace, cut_lineage(batch), scorer, active, label)
 
     return start(workspace, "scoring", distinct_requests(requests), handle, interval)
 
