@@ -8,38 +8,66 @@ from pyspark.sql import functions as F
 from spendloom.functions.text import matches_whole
 
 _YEAR = r"(?!0000)\d{4}"
-_SLASH_DAY = rf"\d\d?/\d\d?/{_YEAR}"
-_ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
-_ISO_CLOCK = r"\d\d:\d\d:\d\d"
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 
+# The years, months and days that go together in the calendar. With these, a pattern alone tells
+# whether a text is a real day, which is several times cheaper than trying to parse it.
+_CALENDAR = (
+    (_YEAR, "0?[1-9]|1[0-2]", r"0?[1-9]|1\d|2[0-8]"),
+    (_YEAR, "0?[13-9]|1[0-2]", "29|30"),
+    (_YEAR, "0?[13578]|1[02]", "31"),
+    (_LEAP_YEAR, "0?2", "29"),
+)
 
-def _year_first(text: Column) -> Column:
-    """Turn `M/d/yyyy...` into `yyyy-M-d...`, which a cast can read."""
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    year_and_clock = F.substring_index(text, "/", -1)
-    return F.overlay(year_and_clock, F.concat(F.lit("-"), month_and_day), 5, 0)
 
+def _real_days(layout: str) -> str:
+    cases = (layout.format(year=y, month=f"(?:{m})", day=f"(?:{d})") for y, m, d in _CALENDAR)
+    return f"(?:{'|'.join(cases)})"
 
-def _as_iso(text: Column, slash_pattern: str, iso_pattern: str) -> Column:
-    return F.when(matches_whole(text, slash_pattern), _year_first(text)).when(
-        matches_whole(text, iso_pattern), text
-    )
+
+_SLASH_DAY = _real_days("{month}/{day}/{year}")
+_ISO_DAY = r"(?=\d{4}-\d\d-\d\d)" + _real_days("{year}-{month}-{day}")
+_ISO_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_SLASH_TIME = rf"{_SLASH_DAY} (?:[01]?\d|2[0-3]):[0-5]\d"
+_ISO_TIME = f"{_ISO_DAY} {_ISO_CLOCK}"
+
+
+def _slash_date(text: Column, day: Column | None = None) -> Column:
+    """The date of a text known to start with a real `M/d/yyyy`, or another `day` of its month."""
+    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
+    month = F.substring_index(text, "/", 1)
+    if day is None:
+        day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    return F.make_date(year, month, day)
 
 
 def parse_slash_date(text: Column) -> Column:
     """The day if the whole text is a real one written `M/d/yyyy`, else null."""
-    return F.when(matches_whole(text, _SLASH_DAY), _year_first(text)).try_cast("date")
+    return F.when(matches_whole(text, _SLASH_DAY), _slash_date(text))
 
 
 def parse_date(text: Column) -> Column:
     """The day if the whole text is a real one written `M/d/yyyy` or `yyyy-MM-dd`, else null."""
-    return _as_iso(text, _SLASH_DAY, _ISO_DAY).try_cast("date")
+    return parse_slash_date(text).when(matches_whole(text, _ISO_DAY), text.cast("date"))
+
+
+def is_invoice_time(text: Column) -> Column:
+    """Whether the whole text is a real time written `M/d/yyyy H:mm` or `yyyy-MM-dd HH:mm:ss`."""
+    return text.isNotNull() & matches_whole(text, f"{_SLASH_TIME}|{_ISO_TIME}")
 
 
 def parse_invoice_time(text: Column) -> Column:
-    """The time if it is a real one written `M/d/yyyy H:mm` or `yyyy-MM-dd HH:mm:ss`, else null."""
-    iso = _as_iso(text, rf"{_SLASH_DAY} \d\d?:\d\d", f"{_ISO_DAY} {_ISO_CLOCK}")
-    return iso.try_cast("timestamp_ntz")
+    """The time that a text stands for if `is_invoice_time`, else null."""
+    year_first = F.concat_ws(" ", _slash_date(text), F.substring_index(text, " ", -1))
+    iso = F.when(matches_whole(text, _SLASH_TIME), year_first)
+    return iso.when(matches_whole(text, _ISO_TIME), text).cast("timestamp_ntz")
+
+
+def parse_invoice_month(text: Column) -> Column:
+    """The month of `parse_invoice_time`, without the cost of reading the day and the clock."""
+    month = F.when(matches_whole(text, _SLASH_TIME), _slash_date(text, day=F.lit(1)))
+    return month.when(matches_whole(text, _ISO_TIME), F.substring(text, 1, 7).cast("date"))
 
 
 def parse_iso_time(text: Column) -> Column:

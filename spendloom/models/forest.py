@@ -1,11 +1,13 @@
 """The in-task form of a stored tree ensemble: flat arrays, read from and written to Arrow."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 LEAF = -1
 
@@ -26,29 +28,56 @@ class Forest(NamedTuple):
     right: np.ndarray
     value: np.ndarray
 
+    @property
+    def tree_count(self) -> int:
+        return len(self.starts) - 1
+
     def trees(self, first: int, stop: int) -> "Forest":
         """The forest of just the trees from `first` up to `stop`."""
         starts = self.starts[first : stop + 1]
         return Forest(starts - starts[0], *(nodes[starts[0] : starts[-1]] for nodes in self[1:]))
 
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        """The value that each row (first axis) reaches in each tree."""
+        found = [values for values, _ in self._walk(x, 0, self.tree_count)]
+        return np.concatenate(found).reshape(len(x), -1)
+
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """Walk every tree for every row: left where the feature is at most the threshold."""
-        roots = self.starts[:-1]
-        children = np.stack([self.left, self.right]) + np.repeat(roots, np.diff(self.starts))
+        """The prediction of the whole forest for each row."""
+        return self.predict_each(x, 0, self.tree_count)
+
+    def predict_each(self, x: np.ndarray, first: ArrayLike, stop: ArrayLike) -> np.ndarray:
+        """Predict each row by its own trees, from `first` up to `stop`."""
+        means = [np.empty(0)]
+        for values, bounds in self._walk(x, first, stop):
+            folds = (np.add, np.minimum, np.maximum)
+            total, low, high = (fold.reduceat(values, bounds[:-1]) for fold in folds)
+            # Rounding must not take a mean outside the range of its leaves.
+            means.append((total / np.diff(bounds)).clip(low, high))
+        return np.concatenate(means)
+
+    def _walk(self, x: np.ndarray, first: ArrayLike, stop: ArrayLike) -> Iterator[tuple]:
+        """For some rows at a time, the leaves that they reach, and where each row's leaves begin.
+
+        A walk goes left where the feature is at most the threshold, or is missing.
+        """
+        tree_starts = np.repeat(self.starts[:-1], np.diff(self.starts))
+        children = np.stack([self.left, self.right]) + tree_starts
         # A leaf leads to itself, so all walks can take the same number of steps.
         onward = np.where(self.feature == LEAF, np.arange(self.starts[-1]), children).T.ravel()
-        predictions = np.empty(len(x))
-        size = max(1, _PAIRS_PER_STEP // len(roots))
-        for first in range(0, len(x), size):
-            block = np.ascontiguousarray(x[first : first + size])
-            row_starts = np.arange(0, block.size, block.shape[1])[:, None]
-            node = np.broadcast_to(roots, (len(block), len(roots)))
+        first = np.broadcast_to(first, len(x))
+        counts = stop - first
+        steps = counts.cumsum() // _PAIRS_PER_STEP
+        for begin, end in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(x)]):
+            block, sizes = x[begin:end].ravel(), counts[begin:end]
+            bounds = np.concatenate([[0], sizes.cumsum()])
+            row_starts = np.repeat(np.arange(0, len(block), x.shape[1]), sizes)
+            tree = np.repeat(first[begin:end] - bounds[:-1], sizes) + np.arange(bounds[-1])
+            node = self.starts.take(tree)
             while (feature := self.feature.take(node)).max() != LEAF:
                 goes_right = block.take(row_starts + feature) > self.threshold.take(node)
                 node = onward.take(2 * node + goes_right)
-            leaves = self.value.take(node)
-            predictions[first : first + size] = leaves.mean(1).clip(leaves.min(1), leaves.max(1))
-        return predictions
+            yield self.value.take(node), bounds
 
     def to_arrow(self, features: Sequence[str]) -> pa.ListArray:
         """The trees as lists of nodes, in their stored form."""
@@ -64,6 +93,12 @@ class Forest(NamedTuple):
         return pa.ListArray.from_arrays(self.starts.astype(np.int32), nodes)
 
 
+def feature_matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """The named columns side by side as doubles, with NaN for null."""
+    columns = [batch[name].to_numpy(zero_copy_only=False) for name in names]
+    return np.stack(columns, axis=1, dtype=float)
+
+
 def list_starts(lists: pa.ListArray) -> np.ndarray:
     """Where each list begins among the flattened items, followed by their number."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()

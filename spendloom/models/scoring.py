@@ -12,12 +12,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.text import GLOBAL_MODEL, customer_model_name
-from spendloom.models.forest import Forest, list_starts, read_forest
+from spendloom.models.forest import Forest, feature_matrix, list_starts, read_forest
 from spendloom.operators.skew import SHARD, shard_hot_keys
 from spendloom.schemas import CUSTOMER, OBSERVED_FEATURES
 from spendloom.session import cut_lineage, task_count
@@ -29,8 +30,8 @@ ROWS_PER_SHARD = 5_000
 _LOCAL, _GLOBAL = "local_prediction", "global_prediction"
 
 
-def _doubles(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).astype(float)
+def _as_numpy(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False, writable=True)
 
 
 def _with_values(batch: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:
@@ -48,44 +49,39 @@ class _Pass:
     global_for_all: bool
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        latest = None
+        last_model = []
         for batch in batches:
-            x = np.column_stack([_doubles(batch[name]) for name in self.features])
             if "trees" in batch.schema.names:
-                local, latest = self._predict_local(batch, x, latest)
-                is_row = batch["trees"].is_null().to_numpy(zero_copy_only=False)
-                batch = _with_values(batch.drop_columns("trees"), _LOCAL, local).filter(is_row)
-                x = x[is_row]
-            yield self._add_global(batch, x)
-
-    def _predict_local(self, batch: pa.RecordBatch, x: np.ndarray, latest: tuple | None):
-        """`latest` is the last model seen and its customer, whose rows may run on into here."""
-        has_key = batch[CUSTOMER].is_valid().to_numpy(zero_copy_only=False)
-        keys = batch[CUSTOMER].fill_null(0).to_numpy()
-        model_rows = np.flatnonzero(batch["trees"].is_valid().to_numpy(zero_copy_only=False))
+                # The rows of a batch's last model may run on into the next batch.
+                batch = pa.concat_batches([*last_model, batch])
+                is_model = _as_numpy(batch["trees"].is_valid())
+                last_model = [batch.take(np.flatnonzero(is_model)[-1:])]
+                batch = self._add_local(batch, is_model).drop_columns("trees").filter(~is_model)
+            yield self._add_global(batch)
+
+    def _add_local(self, batch: pa.RecordBatch, is_model: np.ndarray) -> pa.RecordBatch:
+        model_row = np.maximum.accumulate(np.where(is_model, np.arange(len(batch)), 0))
+        same_customer = pc.equal(batch[CUSTOMER], batch[CUSTOMER].take(model_row))
+        has_own = ~is_model & is_model[model_row] & _as_numpy(same_customer.fill_null(False))
+
         forests = read_forest(batch["trees"].flatten(), self.features)
-        first_tree = list_starts(batch["trees"])
-        predictions = np.full(len(batch), np.nan)
-        for row, stop in zip([-1, *model_rows], [*model_rows, len(batch)]):
-            if row >= 0:
-                latest = keys[row], forests.trees(first_tree[row], first_tree[row + 1])
-            if latest:
-                customer, forest = latest
-                after = np.arange(row + 1, stop)
-                own = after[has_key[after] & (keys[after] == customer)]
-                predictions[own] = forest.predict(x[own])
-        return predictions, latest
-
-    def _add_global(self, batch: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
-        wanted = np.isnan(_doubles(batch[_LOCAL])) | self.global_for_all
+        first_tree, own_model = list_starts(batch["trees"]), model_row[has_own]
+        x = feature_matrix(batch, self.features)[has_own]
+        local = np.full(len(batch), np.nan)
+        local[has_own] = forests.predict_each(x, first_tree[own_model], first_tree[own_model + 1])
+        return _with_values(batch, _LOCAL, local)
+
+    def _add_global(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        wanted = _as_numpy(batch[_LOCAL].is_null()) | self.global_for_all
         if not wanted.any():
             return batch
         if self.global_part is None:
             raise LookupError("A row has no model of its own, and there is no global model")
         part = Forest(*self.global_part.value)
-        share = (len(part.starts) - 1) / self.global_tree_count
-        totals = _doubles(batch[_GLOBAL])
-        totals[wanted] = np.nan_to_num(totals[wanted]) + share * part.predict(x[wanted])
+        share = part.tree_count / self.global_tree_count
+        x = feature_matrix(batch, self.features)[wanted]
+        totals = _as_numpy(batch[_GLOBAL])
+        totals[wanted] = np.nan_to_num(totals[wanted]) + share * part.predict(x)
         return _with_values(batch, _GLOBAL, totals)
 
 

@@ -11,29 +11,37 @@ from spendloom.schemas import CUSTOMER, MONTH, TARGET
 DEGRADATION_THRESHOLD = 0.30
 ROWS_PER_SHARD = 1_000_000
 
+_KEYS = [CUSTOMER, "log_month"]
 
-def prediction_errors(log: DataFrame, series: DataFrame) -> DataFrame:
-    """Each usable prediction's `error` against the customer's `actual` spend in that month."""
-    keys = [CUSTOMER, "log_month"]
-    predictions = log.dropna(subset=[CUSTOMER, "prediction"]).select(
+
+def _predictions(log: DataFrame) -> DataFrame:
+    return log.dropna(subset=[CUSTOMER, "prediction"]).select(
         CUSTOMER, month_start("logged_at").alias("log_month"), "model_used", "prediction"
     )
-    actuals = series.select(
+
+
+def _actuals(series: DataFrame) -> DataFrame:
+    return series.select(
         CUSTOMER, F.col(MONTH).alias("log_month"), F.col(TARGET).cast("double").alias("actual")
     )
-    predictions, actuals = shard_hot_keys(predictions, actuals, keys, "prediction", ROWS_PER_SHARD)
-    error = F.col("prediction") - F.col("actual")
-    paired = predictions.join(actuals, [*keys, SHARD])
-    return paired.select(*keys, "model_used", "actual", error.alias("error"))
 
 
-def monthly_accuracy(errors: DataFrame, threshold: float = DEGRADATION_THRESHOLD) -> DataFrame:
-    """MSE, MAE and MAPE per month and kind of model, and whether the MSE has `degraded`."""
-    error = F.abs("error")
+def monthly_accuracy(
+    log: DataFrame, series: DataFrame, threshold: float = DEGRADATION_THRESHOLD
+) -> DataFrame:
+    """MSE, MAE and MAPE per month and kind of model, and whether the MSE has `degraded`.
+
+    An absolute error needs each prediction beside its actual, so busy customers are sharded.
+    """
+    predictions, actuals = shard_hot_keys(
+        _predictions(log), _actuals(series), _KEYS, "prediction", ROWS_PER_SHARD
+    )
+    error = F.abs(F.col("prediction") - F.col("actual"))
     previous = F.lag("mse").over(Window.partitionBy("model_kind").orderBy("log_month"))
     degraded = F.col("mse") > F.col("previous_mse") * (1 + threshold)
     return (
-        errors.groupBy("log_month", model_kind(F.col("model_used")).alias("model_kind"))
+        predictions.join(actuals, [*_KEYS, SHARD])
+        .groupBy("log_month", model_kind(F.col("model_used")).alias("model_kind"))
         .agg(
             F.count("*").alias("n_predictions"),
             F.avg(error * error).alias("mse"),
@@ -45,16 +53,33 @@ def monthly_accuracy(errors: DataFrame, threshold: float = DEGRADATION_THRESHOLD
     )
 
 
-def degraded_models(errors: DataFrame, threshold: float = DEGRADATION_THRESHOLD) -> DataFrame:
-    """The months in which a customer's model did clearly worse than over all its earlier ones."""
+def degraded_models(
+    log: DataFrame, series: DataFrame, threshold: float = DEGRADATION_THRESHOLD
+) -> DataFrame:
+    """The months in which a customer's model did clearly worse than over all its earlier ones.
+
+    A squared error is variance plus squared bias, so the log is reduced to one row per model and
+    month before it meets the actuals.
+    """
     model = [CUSTOMER, "model_used"]
-    past = Window.partitionBy(*model).orderBy("log_month").rowsBetween(Window.unboundedPreceding, -1)
-    squares, count = F.col("squares"), F.col("n_predictions")
+    low, high = F.min("prediction"), F.max("prediction")
+    moments = (
+        _predictions(log)
+        .groupBy(*model, "log_month")
+        .agg(
+            F.count("*").alias("n_predictions"),
+            # Rounding must not give an error to predictions that are all exactly right.
+            F.when(low == high, low).otherwise(F.avg("prediction")).alias("mean"),
+            F.var_pop("prediction").alias("variance"),
+        )
+    )
+    by_month = Window.partitionBy(*model).orderBy("log_month")
+    past = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    mse, count = F.col("mse"), F.col("n_predictions")
     return (
-        errors.groupBy(*model, "log_month")
-        .agg(F.count("*").alias("n_predictions"), F.sum(F.col("error") ** 2).alias("squares"))
-        .withColumn("mse", squares / count)
-        .withColumn("past_mse", F.sum(squares).over(past) / F.sum(count).over(past))
-        .where(F.col("mse") > F.col("past_mse") * (1 + threshold))
-        .drop("squares")
+        moments.join(_actuals(series), _KEYS)
+        .withColumn("mse", F.col("variance") + (F.col("mean") - F.col("actual")) ** 2)
+        .withColumn("past_mse", F.sum(mse * count).over(past) / F.sum(count).over(past))
+        .where(mse > F.col("past_mse") * (1 + threshold))
+        .select(*model, "log_month", "n_predictions", "mse", "past_mse")
     )

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import month_start, parse_invoice_time
+from spendloom.functions.dates import (
+    is_invoice_time,
+    month_start,
+    parse_invoice_month,
+    parse_invoice_time,
+)
 from spendloom.functions.numbers import total
 from spendloom.functions.text import is_blank
-from spendloom.operators.columns import (
-    fail_on_any,
-    require_columns,
-    set_aside,
-    with_costly_column,
-)
+from spendloom.operators.columns import fail_on_any, require_columns, with_costly_column
 from spendloom.schemas import CUSTOMER, MONEY_SUM, MONTH, TARGET
 
 AMOUNT_COLUMNS = ("invoice_date", "quantity", "unit_price")
@@ -22,24 +22,20 @@ def _line_total() -> Column:
     return (F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM)
 
 
-def _with_time(lines: DataFrame) -> DataFrame:
-    require_columns(lines, REQUIRED_COLUMNS)
-    return with_costly_column(lines, "invoice_time", parse_invoice_time(F.col("invoice_date")))
-
-
 def _has_bad_date() -> Column:
-    return ~is_blank(F.col("invoice_date")) & F.col("invoice_time").isNull()
+    return ~is_blank(F.col("invoice_date")) & ~is_invoice_time(F.col("invoice_date"))
 
 
 def _is_usable() -> Column:
-    return F.col(CUSTOMER).isNotNull() & F.col("invoice_time").isNotNull()
+    return F.col(CUSTOMER).isNotNull() & is_invoice_time(F.col("invoice_date"))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """The lines with a customer and a readable date, with their time, month and total."""
     return (
-        _with_time(require_columns(lines, ["invoice_no", "stock_code", *REQUIRED_COLUMNS]))
+        require_columns(lines, ["invoice_no", "stock_code", *REQUIRED_COLUMNS])
         .where(_is_usable())
+        .withColumn("invoice_time", parse_invoice_time(F.col("invoice_date")))
         .select(
             "invoice_no",
             "stock_code",
@@ -54,32 +50,36 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def dropped_lines(lines: DataFrame) -> DataFrame:
     """The lines that `clean_lines` leaves out, unchanged, with the first `reason` that applies."""
     reason = (
-        F.when(_has_bad_date(), "unreadable date")
-        .when(F.col("invoice_time").isNull(), "missing date")
-        .when(F.col(CUSTOMER).isNull(), "no customer")
+        F.when(is_blank(F.col("invoice_date")), "missing date")
+        .when(_has_bad_date(), "unreadable date")
+        .otherwise("no customer")
     )
-    return set_aside(_with_time(lines).select(*lines.columns, reason.alias("reason")))
+    dropped = require_columns(lines, REQUIRED_COLUMNS).where(~_is_usable())
+    return dropped.withColumn("reason", reason)
 
 
 def require_readable_dates(lines: DataFrame) -> None:
     """Fail, naming the texts, if any line has a date that is neither missing nor readable."""
-    bad = _with_time(lines).where(_has_bad_date()).select("invoice_date")
-    fail_on_any(bad, "Unreadable invoice dates")
+    bad = require_columns(lines, REQUIRED_COLUMNS).where(_has_bad_date())
+    fail_on_any(bad.select("invoice_date"), "Unreadable invoice dates")
 
 
 def load_quality(lines: DataFrame) -> DataFrame:
     """Count the faults in each day's load. A line counts under every fault it has."""
+    require_columns(lines, [*REQUIRED_COLUMNS, "loaded_on"])
+    is_dated, no_date = F.col("is_dated"), is_blank(F.col("invoice_date"))
+    no_customer = F.col(CUSTOMER).isNull()
     no_amount = F.col("quantity").isNull() | F.col("unit_price").isNull()
     return (
-        _with_time(require_columns(lines, [*REQUIRED_COLUMNS, "loaded_on"]))
+        lines.withColumn("is_dated", is_invoice_time(F.col("invoice_date")))
         .groupBy("loaded_on")
         .agg(
             F.count("*").alias("line_count"),
-            F.count_if(is_blank(F.col("invoice_date"))).alias("missing_date_count"),
-            F.count_if(_has_bad_date()).alias("bad_date_count"),
-            F.count_if(F.col(CUSTOMER).isNull()).alias("no_customer_count"),
+            F.count_if(no_date).alias("missing_date_count"),
+            F.count_if(~no_date & ~is_dated).alias("bad_date_count"),
+            F.count_if(no_customer).alias("no_customer_count"),
             F.count_if(no_amount).alias("no_amount_count"),
-            F.count_if(_is_usable()).alias("usable_count"),
+            F.count_if(is_dated & ~no_customer).alias("usable_count"),
         )
         .withColumn("passes_strict", F.col("bad_date_count") == 0)
     )
@@ -93,11 +93,10 @@ def monthly_totals(lines: DataFrame, *keys: str) -> DataFrame:
     """
     keys = keys or (CUSTOMER,)
     require_columns(lines, [*keys, *AMOUNT_COLUMNS])
-    month = month_start(parse_invoice_time(F.col("invoice_date")))
     for key in keys:
         lines = lines.where(F.col(key).isNotNull())
     return (
-        with_costly_column(lines, MONTH, month)
+        with_costly_column(lines, MONTH, parse_invoice_month(F.col("invoice_date")))
         .where(F.col(MONTH).isNotNull())
         .groupBy(*keys, MONTH)
         .agg(total(_line_total()).alias(TARGET), F.count("*").alias("line_count"))

@@ -15,6 +15,12 @@ from spendloom.session import cut_lineage
 
 FEATURE_PREFIX = "feat_"
 
+# Each alert's flag, the statistic behind it and its message.
+_ALERTS = {
+    "high_volatility": ("std_prediction", "High prediction volatility for customer %d (std=%s)"),
+    "suspicious_mean": ("mean_prediction", "Suspicious mean prediction for customer %d: %s"),
+}
+
 
 @dataclass(frozen=True)
 class AlertLimits:
@@ -125,10 +131,6 @@ def with_alert_flags(stats: DataFrame, limits: AlertLimits = AlertLimits()) -> D
 
 def alerts(flagged: DataFrame, *carry: str) -> DataFrame:
     """One row per raised flag, with the value behind it and a message."""
-    kinds = {
-        "high_volatility": ("std_prediction", "High prediction volatility for customer %d (std=%s)"),
-        "suspicious_mean": ("mean_prediction", "Suspicious mean prediction for customer %d: %s"),
-    }
     raised = (
         F.when(
             F.col(flag),
@@ -138,7 +140,7 @@ def alerts(flagged: DataFrame, *carry: str) -> DataFrame:
                 F.format_string(template, CUSTOMER, value).alias("message"),
             ),
         )
-        for flag, (value, template) in kinds.items()
+        for flag, (value, template) in _ALERTS.items()
     )
     return flagged.select(*carry, CUSTOMER, F.inline(F.array_compact(F.array(*raised))))
 

@@ -14,7 +14,7 @@ from spendloom.functions.numbers import total
 from spendloom.operators import ledger as ledger_ops
 from spendloom.operators.ledger import COSTS, DETAIL_COLUMNS
 from spendloom.operators.ranking import with_descending_rank
-from spendloom.session import cut_lineage
+from spendloom.session import materialize
 
 SEGMENT = "segment_name"
 SEARCH_FIELDS = ("expense_title", "description")
@@ -46,7 +46,7 @@ def _tag_inline(expenses: DataFrame, rules: Sequence[Row]) -> DataFrame:
 
 
 def _tag_by_join(expenses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Cut each distinct text into all pieces as long as some keyword, and join them to the rules."""
+    """Cut each distinct text into all pieces as long as a keyword, and join them to the rules."""
     lengths = rules.agg(F.collect_set(F.length("keyword"))).first()[0]
     keyed = expenses.withColumn("_texts", F.sha2(F.to_json(F.struct(*SEARCH_FIELDS)), 256))
     last_start = F.length("text") - F.col("length") + 1
@@ -63,7 +63,7 @@ def _tag_by_join(expenses: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set(SEGMENT)).alias("segments"))
     )
     # With both sides plainly shuffled, adaptive execution can split a very frequent text.
-    tagged = keyed.join(cut_lineage(tags), "_texts", "left")
+    tagged = keyed.join(materialize(tags), "_texts", "left")
     return tagged.select(*expenses.columns, F.coalesce("segments", F.array()).alias("segments"))
 
 
@@ -142,7 +142,7 @@ def title_costs(rows: DataFrame) -> DataFrame:
 
 def ranked_titles(rows: DataFrame) -> DataFrame:
     """`title_costs` with each title's `cost_rank` in its segment, highest net cost first."""
-    return with_descending_rank(cut_lineage(title_costs(rows)), "net_cost", [SEGMENT], "cost_rank")
+    return with_descending_rank(materialize(title_costs(rows)), "net_cost", [SEGMENT], "cost_rank")
 
 
 def ranked_by_date(rows: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def ranked_by_date(rows: DataFrame) -> DataFrame:
     day = F.struct(SEGMENT, "expense_date")
     rank = F.sum("count").over(days) - F.col("count") + 1
     counts = rows.groupBy(SEGMENT, "expense_date").count()
-    ranks = counts.select(day.alias("_day"), rank.alias("date_rank"))
+    ranks = materialize(counts.select(day.alias("_day"), rank.alias("date_rank")))
     return rows.join(ranks, day == F.col("_day")).select(SEGMENT, "date_rank", *DETAIL_COLUMNS)
 
 

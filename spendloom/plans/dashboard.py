@@ -17,7 +17,7 @@ from spendloom.plans.segments import (
     by_net_cost,
     export_details,
 )
-from spendloom.session import concurrently, cut_lineage, spread
+from spendloom.session import concurrently, cut_lineage, materialize, spread
 from spendloom.sources import workbooks
 from spendloom.sources.inputs import load
 from spendloom.sources.workbooks import LEDGER_SHEET
@@ -31,7 +31,7 @@ DASHBOARD_SEGMENTS = (ESSENTIALS, MISCELLANEOUS, *DETAIL_SEGMENTS)
 
 def read_workbooks(workspace: Workspace, files: DataFrame, sheet: str) -> DataFrame:
     """The entries of all usable workbooks. The others are set aside with the reason."""
-    cells = cut_lineage(workbooks.read_cells(spread(files), sheet))
+    cells = materialize(workbooks.read_cells(spread(files), sheet))
     workspace.rejects("workbooks").replace(workbooks.unusable_workbooks(cells))
     return workbooks.ledger_entries(cells)
 

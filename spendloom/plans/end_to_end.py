@@ -1,51 +1,108 @@
 """The whole forecasting run, from raw invoice lines to monitored predictions."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.models.learners import RandomForest
 from spendloom.models.scoring import Scorer
 from spendloom.operators.registry import entries_for
-from spendloom.plans import ingest, training
-from spendloom.plans.features import publish_features
-from spendloom.plans.monitoring import monitor
-from spendloom.plans.scoring import score_by_registry
+from spendloom.operators.requests import answers
+from spendloom.plans import features, ingest, monitoring, scoring, training
+from spendloom.session import concurrently
 from spendloom.sources.inputs import input_path, input_version, load
 from spendloom.sources.workspace import Workspace
 
 __all__ = ["spend_forecast_end_to_end"]
 
+# The stages in order. Those in one group do not depend on each other, and run side by side.
+_STAGE_GROUPS = (
+    ("snapshot",),
+    ("roll_up",),
+    ("build_features",),
+    ("train_global", "train_customers"),
+    ("register",),
+    ("score",),
+    ("monitor",),
+)
+STAGES = tuple(chain(*_STAGE_GROUPS))
+
+
+@dataclass(frozen=True)
+class _Stages:
+    """Each stage takes the newest output of the stage before, and publishes under the same label.
+
+    A stage whose input has not changed finds its label already published, and does nothing.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    workspace: Workspace
+    label: str | None
+    global_forest: RandomForest
+    customer_forest: RandomForest
+
+    def snapshot(self) -> None:
+        source = input_path(self.spark, self.data_dir, "invoice_lines")
+        label = self.label or input_version(self.spark, self.data_dir, "invoice_lines")
+        lines = load(self.spark, self.data_dir, "invoice_lines")
+        ingest.snapshot_lines(self.workspace, lines, source, label)
+
+    def roll_up(self) -> None:
+        raw = self.workspace.raw_lines.newest()
+        ingest.publish_series(self.workspace, self.workspace.raw_lines.read(), raw.path, raw.label)
+
+    def build_features(self) -> None:
+        features.publish_features(self.workspace, self.workspace.series.newest().label)
+
+    def train_global(self) -> None:
+        table, label = self.workspace.features.read(), self.workspace.features.newest().label
+        if not self.workspace.forests.global_metadata.has(label):
+            training.fit_global_forest(self.workspace, table, self.global_forest, label)
+
+    def train_customers(self) -> None:
+        table, label = self.workspace.features.read(), self.workspace.features.newest().label
+        training.fit_customer_forests(self.workspace, table, self.customer_forest, label)
+
+    def register(self) -> None:
+        models = self.workspace.forests.customers
+        self.workspace.registry.replace(entries_for(models.read()), models.newest().label)
+
+    def score(self) -> None:
+        requests = load(self.spark, self.data_dir, "score_requests")
+        label = input_version(self.spark, self.data_dir, "score_requests")
+        store = self.workspace.forests
+        scorer, models = Scorer(store.global_trees.read_or_empty()), store.customers.read_or_empty()
+        scoring.score_by_registry(self.workspace, requests, scorer, models, label)
+
+    def monitor(self) -> None:
+        log, baseline = self.workspace.predictions, self.workspace.baseline.read_or_empty()
+        monitoring.monitor(self.workspace, log.read(), baseline, log.table.newest().label)
+
 
 def spend_forecast_end_to_end(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run: str | None = None,
+    stages: Sequence[str] = STAGES,
+    label: str | None = None,
     global_forest: RandomForest = training.GLOBAL_FOREST,
     customer_forest: RandomForest = training.CUSTOMER_FOREST,
 ) -> DataFrame:
     """Snapshot, roll up, build features, train, register, score and monitor, in one resumable run.
 
-    Every output is published under the label `run`, which by default names the present state of
-    the inputs. Called again with the same `out_dir`, the job skips whatever that run has already
-    published and carries on from there.
+    Called again with the same `out_dir`, the job does only what is unfinished or out of date: new
+    requests are scored without retraining, and new invoice lines lead to new models. A new `label`
+    forces retraining on unchanged lines. `stages` runs just some stages, so that they can be
+    scheduled apart. Returns all answers in the prediction log.
     """
-    lines, requests = load(spark, data_dir, "invoice_lines"), load(spark, data_dir, "score_requests")
-    run = run or input_version(spark, data_dir, "invoice_lines", "score_requests")
+    if unknown := set(stages) - set(STAGES):
+        raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
     workspace = Workspace(spark, out_dir)
-    store = workspace.forests
-
-    raw = ingest.snapshot_lines(workspace, lines, input_path(spark, data_dir, "invoice_lines"), run)
-    ingest.publish_series(workspace, workspace.raw_lines.read(run), raw.path, run)
-    features = publish_features(workspace, run)
-
-    if not store.global_metadata.has(run):
-        training.fit_global_forest(workspace, features, global_forest, run)
-    training.fit_customer_forests(workspace, features, customer_forest, run)
-    models = store.customers.read(run)
-    workspace.registry.replace(entries_for(models), run)
-
-    scorer = Scorer(store.global_trees.read(run))
-    answers = score_by_registry(workspace, requests, scorer, models, run)
-    monitor(workspace, workspace.predictions.read(), workspace.baseline.read_or_empty(), run)
-    return answers
+    run = _Stages(spark, data_dir, workspace, label, global_forest, customer_forest)
+    for group in _STAGE_GROUPS:
+        concurrently(spark, *(getattr(run, stage) for stage in group if stage in stages))
+    return answers(workspace.predictions.read())

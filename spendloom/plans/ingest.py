@@ -1,5 +1,7 @@
 """Jobs that take in delivered invoice files and keep versions of the data."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from spendloom.operators import invoices
 from spendloom.operators.columns import as_doubles, require_columns, require_rows
 from spendloom.operators.series import series_changes
 from spendloom.schemas import CUSTOMER, MONTH
-from spendloom.session import cut_lineage, spread
+from spendloom.session import concurrently, materialize, spread
 from spendloom.sources import invoice_csv
 from spendloom.sources.inputs import load
 from spendloom.sources.store import Commit
@@ -31,12 +33,19 @@ def _is_accepted() -> Column:
     return F.col("status") == invoice_csv.ACCEPTED
 
 
+def _delivered_at(*times: datetime) -> Column:
+    # Going through text keeps the session's time zone out of the comparison.
+    return F.col("delivered_at").isin([F.lit(str(time)).cast("timestamp_ntz") for time in times])
+
+
 def ingest(workspace: Workspace, files: DataFrame, label: str | None = None) -> None:
     """Judge the files not seen before, store the accepted ones and record every verdict."""
     deliveries = workspace.deliveries
     is_first = not deliveries.exists()
     if not is_first:
-        files = files.join(deliveries.read(), _FILE_KEY, "left_anti")
+        # New files are found by their names alone, so that known content is not shuffled.
+        unseen = files.select(*_FILE_KEY).join(deliveries.read(), _FILE_KEY, "left_anti")
+        files = files.join(materialize(unseen), _FILE_KEY, "left_semi")
     if is_first or label or not files.isEmpty():
         judged = invoice_csv.inspect_files(files.select(*_FILE_KEY, "content")).withColumns(
             {
@@ -113,14 +122,17 @@ def preprocess_latest(workspace: Workspace) -> DataFrame:
     if newest is None:
         raise FileNotFoundError(f"No invoice file has been accepted in {workspace.root}")
 
-    delivered_at = F.lit(newest.delivered_at.isoformat()).cast("timestamp_ntz")
-    in_snapshot = (F.col("version") == newest.version) & (F.col("delivered_at") == delivered_at)
+    in_snapshot = (F.col("version") == newest.version) & _delivered_at(newest.delivered_at)
     files = workspace.deliveries.read().where(in_snapshot & _is_accepted())
     # A file that lands late changes the count, and so leads to a new version.
     label = f"{newest.version}-{newest.files}"
-    workspace.rejects("refused_files").replace(invoice_csv.unusable_files(files), label)
     source = f"{workspace.deliveries.path}/*/version={newest.version}"
-    series = publish_series(workspace, invoice_csv.invoice_records(files), source, label)
+    refused = invoice_csv.unusable_files(files)
+    series, _ = concurrently(
+        workspace.spark,
+        lambda: publish_series(workspace, invoice_csv.invoice_records(files), source, label),
+        lambda: workspace.rejects("refused_files").replace(refused, label),
+    )
     return series.withColumn("version", F.lit(newest.version))
 
 
@@ -135,6 +147,11 @@ def _inspected(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_csv.inspect_files(spread(load(spark, data_dir, "invoice_files")))
 
 
+def _two_newest(files: DataFrame) -> list[datetime]:
+    times = files.select("delivered_at").distinct().orderBy(F.desc("delivered_at"))
+    return [row.delivered_at for row in times.take(2)]
+
+
 def ingest_invoice_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -180,12 +197,13 @@ def snapshot_spend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = spread(load(spark, data_dir, "invoice_files"))
     accepted = invoice_csv.inspect_files(files).where(_is_accepted())
-    times = accepted.select("delivered_at").distinct().orderBy(F.desc("delivered_at")).limit(2)
-    ages = times.withColumn("age", F.row_number().over(Window.orderBy(F.desc("delivered_at"))))
-    recent = invoice_csv.inspect_files(files.join(F.broadcast(ages), "delivered_at"))
-    lines = invoice_csv.invoice_records(recent, "age")
-    series = cut_lineage(invoices.monthly_series(lines, "age", CUSTOMER))
-    newer, older = (series.where(F.col("age") == age).drop("age") for age in (1, 2))
+    # Older deliveries are only opened if one of the last two has no accepted file.
+    times = _two_newest(accepted.where(_delivered_at(*_two_newest(files))))
+    if len(times) < 2:
+        times = _two_newest(accepted)
+    lines = invoice_csv.invoice_records(accepted, "delivered_at")
+    newer = invoices.monthly_series(lines.where(_delivered_at(*times[:1])))
+    older = invoices.monthly_series(lines.where(_delivered_at(*times[1:])))
     return as_doubles(series_changes(older, newer))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.operators import monitoring
 from spendloom.operators.columns import kept, set_aside
 from spendloom.schemas import OBSERVED_FEATURES
-from spendloom.session import cut_lineage, spread
+from spendloom.session import concurrently, materialize, spread
 from spendloom.sources import artifacts
 from spendloom.sources.inputs import input_version, load
 from spendloom.sources.prediction_log import PredictionLog, parse_log
@@ -37,9 +37,13 @@ def prediction_file_scan(
     workspace = Workspace(spark, out_dir)
     table = workspace.table("prediction_files")
     files = spread(load(spark, data_dir, "artifact_files"))
-    records = cut_lineage(artifacts.prediction_records(files))
-    table.replace(kept(records))
-    workspace.rejects("prediction_files").replace(set_aside(records).select("file_path", "reason"))
+    records = materialize(artifacts.prediction_records(files))
+    broken = set_aside(records).select("file_path", "reason")
+    concurrently(
+        spark,
+        lambda: table.replace(kept(records)),
+        lambda: workspace.rejects("prediction_files").replace(broken),
+    )
     names = F.sort_array(F.map_keys("features"))
     return table.read().withColumn("feature_names", names).drop("features")
 

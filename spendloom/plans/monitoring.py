@@ -10,7 +10,8 @@ from spendloom.operators.drift import DriftRule
 from spendloom.operators.monitoring import AlertLimits
 from spendloom.plans.logs import load_log, load_predictions
 from spendloom.plans.spend import load_series
-from spendloom.session import concurrently, cut_lineage
+from spendloom.schemas import STATS_SCHEMA
+from spendloom.session import concurrently, cut_lineage, materialize
 from spendloom.sources.inputs import load_optional
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
@@ -26,11 +27,6 @@ __all__ = [
     "prediction_alerts",
 ]
 
-_RUN_STATS = (
-    "customer_id bigint, model_type string, mean_prediction double, std_prediction double,"
-    " min_prediction double, max_prediction double, num_samples bigint, run_month date"
-)
-
 
 def new_run_label() -> str:
     """The present UTC time, under which a run files its reports."""
@@ -43,9 +39,8 @@ def report_if_any(table: Table, rows: DataFrame, run: str) -> None:
         table.append(rows, run)
 
 
-def _report_alerts(workspace: Workspace, stats: DataFrame, run: str) -> None:
-    messages = monitoring.alerts(stats).select("message")
-    report_if_any(workspace.table("monitoring/alerts", "text"), messages, run)
+def _report_alerts(workspace: Workspace, alerts: DataFrame, run: str) -> None:
+    report_if_any(workspace.table("monitoring/alerts", "text"), alerts.select("message"), run)
 
 
 def _report_drift(workspace: Workspace, checks: DataFrame, run: str) -> None:
@@ -69,12 +64,12 @@ def monitor(
         return stats
     spark = workspace.spark
     stats, means = concurrently(
-        spark, lambda: cut_lineage(stats), lambda: cut_lineage(drift.column_means(log))
+        spark, lambda: materialize(stats), lambda: cut_lineage(drift.column_means(log))
     )
     concurrently(
         spark,
         lambda: workspace.table("monitoring/history", "csv").append(stats, run),
-        lambda: _report_alerts(workspace, stats, run),
+        lambda: _report_alerts(workspace, monitoring.alerts(stats), run),
         lambda: _report_drift(workspace, drift.check_against(means, baseline, rule), run),
     )
     workspace.baseline.replace(drift.as_baseline(means), run)
@@ -111,9 +106,9 @@ def prediction_alerts(
 ) -> DataFrame:
     """Raise alerts for customers whose predictions are too volatile or have an implausible mean."""
     stats = monitoring.prediction_stats(load_predictions(spark, data_dir))
-    flagged = cut_lineage(monitoring.with_alert_flags(stats, limits))
-    _report_alerts(Workspace(spark, out_dir), flagged, new_run_label())
-    return monitoring.alerts(flagged)
+    alerts = materialize(monitoring.alerts(monitoring.with_alert_flags(stats, limits)))
+    _report_alerts(Workspace(spark, out_dir), alerts, new_run_label())
+    return alerts
 
 
 def log_column_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,8 +158,8 @@ def monitor_run_history(
     stats = monitoring.stats_by_run(load_predictions(spark, data_dir))
     if only_month:
         stats = stats.where(stats["run_month"] == only_month)
-    by_run = ["run_month"]
-    table = workspace.table("monitoring/monthly", schema=_RUN_STATS, key=by_run, partition_by=by_run)
+    by_run, schema = ["run_month"], f"{STATS_SCHEMA}, run_month date"
+    table = workspace.table("monitoring/monthly", schema=schema, key=by_run, partition_by=by_run)
     table.upsert(stats)
     history = table.read().select(*stats.columns)
 
@@ -174,11 +169,6 @@ def monitor_run_history(
     return history
 
 
-def _prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = load_predictions(spark, data_dir)
-    return accuracy.prediction_errors(log, load_series(spark, data_dir))
-
-
 def accuracy_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -188,8 +178,9 @@ def accuracy_monitor(
 ) -> DataFrame:
     """Compare predictions with actual spend per month and kind of model, and flag worsening."""
     workspace, run = Workspace(spark, out_dir), new_run_label()
+    log, series = load_predictions(spark, data_dir), load_series(spark, data_dir)
     history = workspace.table("monitoring/accuracy")
-    history.replace(accuracy.monthly_accuracy(_prediction_errors(spark, data_dir), threshold), run)
+    history.replace(accuracy.monthly_accuracy(log, series, threshold), run)
     errors = history.read(run)
     alerts = workspace.table("monitoring/accuracy_alerts", "json")
     report_if_any(alerts, errors.where("degraded"), run)
@@ -204,7 +195,8 @@ def model_degradation_alerts(
     threshold: float = DEGRADATION_THRESHOLD,
 ) -> DataFrame:
     """Find the months in which a customer's model did clearly worse than it used to."""
-    alerts = cut_lineage(accuracy.degraded_models(_prediction_errors(spark, data_dir), threshold))
+    log, series = load_predictions(spark, data_dir), load_series(spark, data_dir)
+    alerts = materialize(accuracy.degraded_models(log, series, threshold))
     table = Workspace(spark, out_dir).table("monitoring/degradation_alerts", "json")
     report_if_any(table, alerts, new_run_label())
     return alerts

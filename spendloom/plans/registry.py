@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from spendloom.operators import evaluation, registry
 from spendloom.operators.columns import kept, set_aside
 from spendloom.schemas import CUSTOMER, OBSERVED_FEATURES
-from spendloom.session import concurrently, cut_lineage
+from spendloom.session import concurrently, materialize, spread
 from spendloom.sources import artifacts
-from spendloom.sources.inputs import load, load_optional
+from spendloom.sources.inputs import has_input, load, load_optional
 from spendloom.sources.workspace import Workspace
 
 __all__ = [
@@ -31,21 +31,21 @@ def described_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_registry(workspace: Workspace, data_dir: str) -> None:
-    """Replace the stored registry with one built from the model folders."""
+    """Replace the stored registry: from the model folders, or else from the trained forests."""
     spark = workspace.spark
-    metrics = load_optional(spark, data_dir, "training_metrics")
-    entries = registry.with_training_record(described_models(spark, data_dir), metrics)
+    trained = Workspace(spark, data_dir).forests.customers
+    if trained.exists() and not has_input(spark, data_dir, "artifact_files"):
+        entries = registry.entries_for(trained.read())
+    else:
+        metrics = load_optional(spark, data_dir, "training_metrics")
+        entries = registry.with_training_record(described_models(spark, data_dir), metrics)
     workspace.registry.replace(entries)
 
 
 def record_training_run(workspace: Workspace, metrics: DataFrame) -> None:
-    """Upsert one run's attempts into the training records. Runs may repeat and come in any order."""
-    records = workspace.training_records
-    states = registry.attempt_states(metrics)
-    if records.exists():
-        known = records.read().join(metrics.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
-        states = states.unionByName(known)
-    records.upsert(registry.merge_attempt_states(states))
+    """Upsert one run's attempts into the training records. Runs may repeat or come out of order."""
+    states = registry.merge_attempt_states(registry.attempt_states(metrics))
+    workspace.training_records.upsert(states)
 
 
 def build_model_registry(
@@ -104,9 +104,10 @@ def model_store_roundtrip(
 ) -> DataFrame:
     """Import existing forests into the model store, and describe them as they load back."""
     store = Workspace(spark, out_dir).forests
+    models = spread(load(spark, data_dir, "customer_models"))
     concurrently(
         spark,
-        lambda: store.save_customers(load(spark, data_dir, "customer_models"), OBSERVED_FEATURES),
+        lambda: store.save_customers(models, OBSERVED_FEATURES),
         lambda: store.save_global(load(spark, data_dir, "global_trees"), OBSERVED_FEATURES),
     )
     return registry.describe_models(store.load_all())
@@ -118,7 +119,7 @@ def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training run: customers trained, skipped and failed, and mean and median error."""
-    return evaluation.run_summary(cut_lineage(_attempts(spark, data_dir)))
+    return evaluation.run_summary(materialize(_attempts(spark, data_dir)))
 
 
 def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ SELECT *, (customer_id, invoice_month, model_used) AS row_key FROM (
         SELECT *, count(*) OVER (PARTITION BY customer_id) AS n_rows
         FROM ({features_sql.OBSERVED_FEATURES}) SEMI JOIN customer_models USING (customer_id)
         QUALIFY n_rows >= 10
-            AND row_number() OVER (PARTITION BY customer_id ORDER BY invoice_month) > n_rows * 4 // 5
+            AND row_number() OVER (PARTITION BY customer_id ORDER BY invoice_month)
+                > n_rows * 4 // 5
     )
 )
 """
@@ -77,7 +78,9 @@ FROM ({_predicted(_HOLDOUT_ROWS)}) GROUP BY customer_id
 """
 
 BEST_MODEL_SCORING = answered(
-    f"customer_id IN (SELECT customer_id FROM ({STORED_MODEL_HOLDOUT_ERRORS}) WHERE winner = 'local')"
+    f"""customer_id IN (
+        SELECT customer_id FROM ({STORED_MODEL_HOLDOUT_ERRORS}) WHERE winner = 'local'
+    )"""
 )
 
 _COMING_MONTH = f"""

@@ -10,7 +10,7 @@ from spendloom.operators.columns import as_doubles
 from spendloom.operators.ledger import DETAIL_COLUMNS
 from spendloom.operators.segments import SEGMENT
 from spendloom.plans.ledger import load_ledger
-from spendloom.session import concurrently, cut_lineage
+from spendloom.session import concurrently, cut_lineage, materialize
 from spendloom.sources.inputs import load
 from spendloom.sources.workspace import Workspace
 
@@ -84,7 +84,7 @@ def segment_month_drilldown(
     """List and export each segment's expenses for one month, or for `All`."""
     chosen = ledger.in_month(load_ledger(spark, data_dir), month)
     rows = segments.segment_rows(chosen, load(spark, data_dir, "segment_rules"))
-    rows = cut_lineage(rows.select(SEGMENT, *DETAIL_COLUMNS))
+    rows = materialize(rows.select(SEGMENT, *DETAIL_COLUMNS))
     export_details(Workspace(spark, out_dir), "month_drilldown", rows)
     return rows
 
@@ -98,17 +98,18 @@ def segment_detail_export(
 ) -> DataFrame:
     """Export the named segments' expenses by date, with their totals overall and by month."""
     workspace = Workspace(spark, out_dir)
-    rows = cut_lineage(_segment_rows(spark, data_dir, names).drop("category"))
+    rows = materialize(_segment_rows(spark, data_dir, names).drop("category"))
     reports = {
         "segment_details/totals": segments.named_totals(ledger.cost_totals(rows, SEGMENT), names),
         "segment_details/monthly": segments.monthly_costs(rows).orderBy(SEGMENT, "expense_month"),
     }
-    concurrently(
+    ranked, *_ = concurrently(
         spark,
+        lambda: segments.ranked_by_date(rows),
         lambda: export_details(workspace, "segment_details/expenses", rows),
         lambda: workspace.export_all(reports),
     )
-    return segments.ranked_by_date(rows)
+    return ranked
 
 
 def expense_keyword_report(

@@ -19,6 +19,12 @@ OBSERVED_FEATURES = (
 MONEY = "decimal(18,4)"
 MONEY_SUM = "decimal(38,4)"
 
+SERIES_SCHEMA = f"customer_id bigint, invoice_month date, target {MONEY_SUM}"
+STATS_SCHEMA = (
+    "customer_id bigint, model_type string, mean_prediction double, std_prediction double,"
+    " min_prediction double, max_prediction double, num_samples bigint"
+)
+
 # A tree is a list of nodes with the root first. Children are positions in that list. A leaf has
 # only `leaf_value`; other nodes have the other four fields.
 NODE = "struct<feature:string,threshold:double,left_node:int,right_node:int,leaf_value:double>"

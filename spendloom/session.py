@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.sources import folders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -49,12 +51,32 @@ def new_shared_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/spendloom-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """A new path on shared storage, for data that is not needed beyond this application."""
+    parent = new_shared_folder(spark)
+    folders.create_temporary(spark, parent)
+    return f"{parent}/scratch"
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, onto shared storage, where they outlive any executor."""
+    """Compute `rows` once, onto shared storage, where they outlive any executor.
+
+    This suits summaries, and rows that must keep their partitions. For others see `materialize`.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a large table once, into Parquet on shared storage.
+
+    Later steps read only the columns they need, and joins are planned from the table's true size.
+    """
+    folder = new_scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that is bound by CPU: the configured number, and at least one per core.
 

@@ -41,7 +41,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joining the paths in the JVM takes one call, where reading them takes three per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(map(posixpath.basename, listing.splitlines()))
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -56,6 +59,15 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return digest.hexdigest()[:12]
 
 
+def create_temporary(spark: SparkSession, path: str) -> None:
+    """Make a folder, which must not exist yet, that is removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 def staging_path(parent: str) -> str:
     """A new path under `parent` that Spark's readers skip, because it starts with `_`."""
     return f"{parent}/_staging-{uuid.uuid4().hex}"

@@ -1,7 +1,8 @@
 """Loads the input tables from a data folder.
 
 A table `NAME` is looked for as `NAME.parquet`, and then in the form it arrives in: a folder
-`NAME/` of real files, or `NAME.csv` for the tables that people export or edit.
+`NAME/` of real files, or `NAME.csv` for the tables that people export or edit. A data folder may
+also be a workspace: then the forests trained into it, and its prediction log, are inputs too.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,8 +18,11 @@ from spendloom.operators.columns import require_columns
 from spendloom.schemas import INPUT_SCHEMAS
 from spendloom.sources import folders
 from spendloom.sources.invoice_csv import INVOICE_HEADERS, REQUIRED_HEADERS, type_invoice_fields
+from spendloom.sources.model_store import ModelStore
+from spendloom.sources.prediction_log import PredictionLog
 from spendloom.sources.store import FORMAT_OPTIONS, empty_table
 from spendloom.sources.workbooks import LEDGER_HEADERS
+from spendloom.sources.workspace import FORESTS_FOLDER, PREDICTIONS_FOLDER
 
 
 def read_csv(
@@ -92,20 +96,45 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return files.join(times, "delivery").select("file_path", "delivered_at", "content")
 
 
-_RAW_FORMS = {
-    "invoice_lines": (".csv", read_invoice_csv),
-    "expenses": (".csv", read_ledger_csv),
-    "segment_rules": (".csv", read_rules_csv),
-    "invoice_files": ("", read_deliveries),
-    "expense_workbooks": ("", read_files),
-    "artifact_files": ("", read_text_files),
+def _read_trained_customers(spark: SparkSession, path: str) -> DataFrame:
+    return ModelStore(spark, path).customers.read_or_empty()
+
+
+def _read_trained_global(spark: SparkSession, path: str) -> DataFrame:
+    return ModelStore(spark, path).global_trees.read_or_empty()
+
+
+def _read_own_log(spark: SparkSession, path: str) -> DataFrame:
+    return PredictionLog(spark, path).read()
+
+
+# Where an input lies if not in `NAME.parquet`, and how it is read from there.
+_OTHER_FORMS = {
+    "invoice_lines": ("invoice_lines.csv", read_invoice_csv),
+    "expenses": ("expenses.csv", read_ledger_csv),
+    "segment_rules": ("segment_rules.csv", read_rules_csv),
+    "invoice_files": ("invoice_files", read_deliveries),
+    "expense_workbooks": ("expense_workbooks", read_files),
+    "artifact_files": ("artifact_files", read_text_files),
+    "customer_models": (FORESTS_FOLDER, _read_trained_customers),
+    "global_trees": (FORESTS_FOLDER, _read_trained_global),
+    "prediction_log": (PREDICTIONS_FOLDER, _read_own_log),
 }
 
 
+def _candidate_paths(data_dir: str, name: str) -> list[str]:
+    places = [f"{name}.parquet", *_OTHER_FORMS.get(name, ())[:1]]
+    return [f"{data_dir}/{place}" for place in places]
+
+
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the input `name` is there in any of its forms."""
+    return any(folders.exists(spark, path) for path in _candidate_paths(data_dir, name))
+
+
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the input `name` lies. Fails if it is there in none of its forms."""
-    suffixes = [".parquet", *_RAW_FORMS.get(name, ())[:1]]
-    candidates = [f"{data_dir}/{name}{suffix}" for suffix in suffixes]
+    candidates = _candidate_paths(data_dir, name)
     for path in candidates:
         if folders.exists(spark, path):
             return path
@@ -117,16 +146,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = input_path(spark, data_dir, name)
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    _, read_raw = _RAW_FORMS[name]
-    return read_raw(spark, path)
+    _, read = _OTHER_FORMS[name]
+    return read(spark, path)
 
 
 def load_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a side table, or give an empty one if it is missing."""
-    try:
+    if has_input(spark, data_dir, name):
         return load(spark, data_dir, name)
-    except FileNotFoundError:
-        return empty_table(spark, StructType.fromDDL(INPUT_SCHEMAS[name]))
+    return empty_table(spark, StructType.fromDDL(INPUT_SCHEMAS[name]))
 
 
 def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:

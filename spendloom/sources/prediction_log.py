@@ -6,6 +6,8 @@ Its records have `logged_at`, `customer_id`, `features` (a map from names to dou
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType
 
 from spendloom.functions import json_values
 from spendloom.functions.dates import month_start
@@ -20,15 +22,16 @@ _JSON_RECORD = (
 
 
 def parse_log(raw: DataFrame) -> DataFrame:
-    """Log records from rows whose features are JSON text. Unusable numbers become null."""
-    features = json_values.parse_numeric_members(F.col("features"))
-    return raw.withColumns({"features": features, "prediction": finite(F.col("prediction"))})
+    """Log records from rows whose features may still be JSON text. Unusable numbers become null."""
+    if isinstance(raw.schema["features"].dataType, StringType):
+        raw = raw.withColumn("features", json_values.parse_numeric_members(F.col("features")))
+    return raw.withColumn("prediction", finite(F.col("prediction")))
 
 
 class PredictionLog:
     """An append-only JSON log with one folder per day, or per month, inside each append."""
 
-    def __init__(self, spark: SparkSession, path: str, *, daily: bool):
+    def __init__(self, spark: SparkSession, path: str, *, daily: bool = False):
         self._daily = daily
         self.table = Table(
             spark, path, "json", schema=f"{_JSON_RECORD}, log_date date", partition_by=["log_date"]
@@ -55,8 +58,8 @@ class PredictionLog:
         """All records, with the `log_date` of their folder. An absent log has none."""
         return self.table.read_or_empty().withColumnRenamed("timestamp", "logged_at")
 
-    def stream(self) -> DataFrame:
+    def stream(self, reader: DataStreamReader) -> DataFrame:
         """The records as a stream that follows the appends."""
-        reader = self.table.spark.readStream.schema(_JSON_RECORD).options(**FORMAT_OPTIONS["json"])
+        reader = reader.schema(_JSON_RECORD).options(**FORMAT_OPTIONS["json"])
         records = reader.json(f"{self.table.path}/commit=*", recursiveFileLookup=True)
         return records.withColumnRenamed("timestamp", "logged_at")

@@ -8,7 +8,7 @@ at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,8 +56,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """A folder of commits.
 
-    `key` names the columns that `upsert` matches on. `schema` is needed to read a table that is
-    not Parquet, or one that is partitioned and may be empty.
+    `key` names the columns that `upsert` matches on. A key's newest rows win, unless `merge` says
+    how to combine all its rows into one. `schema` is needed to read a table that is not Parquet, or
+    one that is partitioned and may be empty.
     """
 
     def __init__(
@@ -68,6 +69,7 @@ class Table:
         *,
         schema: str | None = None,
         key: Sequence[str] = (),
+        merge: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -75,6 +77,7 @@ class Table:
         self.file_format = file_format
         self.schema = StructType.fromDDL(schema) if schema else None
         self.key = list(key)
+        self.merge = merge
         self.partition_by = list(partition_by)
         self._written_schemas: dict[str, StructType] = {}
 
@@ -92,6 +95,10 @@ class Table:
         """Whether the write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
+    def newest(self) -> Commit:
+        """The last finished write. Fails if there is none."""
+        return self._commits_until(None)[-1]
+
     def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Publish `rows` as the whole table. Earlier versions stay readable by their label."""
         return self._commit(rows, "replace", label)
@@ -101,7 +108,7 @@ class Table:
         return self._commit(rows, "append", label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Replace all stored rows of every key that occurs in `rows`, writing only `rows`.
+        """Update every key that occurs in `rows`, writing only `rows`.
 
         Reading has to resolve the pending upserts, so they are folded into a new full version
         once there are `MAX_PENDING_UPSERTS` of them.
@@ -121,13 +128,7 @@ class Table:
         rows = self._scan(commits).where(self._is_live())
         upserts = [commit for commit in commits[1:] if commit.kind == "upsert"]
         if upserts:
-            changes = self._scan(upserts).where(self._is_live())
-            newest = changes.groupBy(*self.key).agg(F.max(_COMMIT).alias("_newest"))
-            rows = (
-                rows.join(newest, self.key, "left")
-                .where(F.col("_newest").isNull() | (F.col(_COMMIT) >= F.col("_newest")))
-                .select(*rows.columns)
-            )
+            rows = self.merge(rows) if self.merge else self._without_superseded(rows, upserts)
         if label_column:
             rows = rows.withColumn(label_column, F.regexp_extract(_COMMIT, _COMMIT_NAME, 3))
         return rows.drop(_COMMIT)
@@ -144,6 +145,18 @@ class Table:
         """Which stored rows belong to the table. The others only show in `read_commit`."""
         return F.lit(True)
 
+    def _without_superseded(self, rows: DataFrame, upserts: Sequence[Commit]) -> DataFrame:
+        changes = self._scan(upserts).where(self._is_live())
+        newest = changes.groupBy(*self.key).agg(F.max(_COMMIT).alias("_newest"))
+        if self.key == self.partition_by:
+            # Such keys are as few as the table's folders, and each has very many rows.
+            newest = F.broadcast(newest)
+        return (
+            rows.join(newest, self.key, "left")
+            .where(F.col("_newest").isNull() | (F.col(_COMMIT) >= F.col("_newest")))
+            .select(*rows.columns)
+        )
+
     def _commits_until(self, label: str | None) -> list[Commit]:
         commits = self.commits()
         while commits and label not in (None, commits[-1].label):

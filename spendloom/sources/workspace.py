@@ -6,12 +6,16 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.schemas import CUSTOMER, INPUT_SCHEMAS, MONEY_SUM, MONTH
+from spendloom.operators.registry import merge_attempt_states
+from spendloom.schemas import CUSTOMER, INPUT_SCHEMAS, MONEY_SUM, MONTH, SERIES_SCHEMA
 from spendloom.session import concurrently, new_shared_folder
 from spendloom.sources.model_store import ModelStore
 from spendloom.sources.prediction_log import PredictionLog
 from spendloom.sources.store import Table
 
+FORESTS_FOLDER = "models/forests"
+PREDICTIONS_FOLDER = "predictions"
+
 
 class Workspace:
     """The tables under one root. Without a root, a new folder on shared storage is used."""
@@ -73,13 +77,12 @@ class Workspace:
     @cached_property
     def series(self) -> Table:
         """The published versions of spend per customer and month."""
-        schema = f"customer_id bigint, invoice_month date, target {MONEY_SUM}"
-        return self.table("series/versions", "csv", schema=schema)
+        return self.table("series/versions", "csv", schema=SERIES_SCHEMA)
 
     @cached_property
     def running_series(self) -> Table:
         """Spend per customer and month as loads are merged in, with each row's previous value."""
-        schema = f"customer_id bigint, invoice_month date, target {MONEY_SUM}, old_target {MONEY_SUM}"
+        schema = f"{SERIES_SCHEMA}, old_target {MONEY_SUM}"
         return self.table("series/running", schema=schema, key=[CUSTOMER, MONTH])
 
     @cached_property
@@ -90,7 +93,7 @@ class Workspace:
     @cached_property
     def forests(self) -> ModelStore:
         """The random forests that scoring uses."""
-        return ModelStore(self.spark, f"{self.root}/models/forests")
+        return ModelStore(self.spark, f"{self.root}/{FORESTS_FOLDER}")
 
     @cached_property
     def boosters(self) -> ModelStore:
@@ -109,7 +112,7 @@ class Workspace:
     @cached_property
     def training_records(self) -> Table:
         """Each customer's newest training attempt and newest success."""
-        return self.table("training_records", key=[CUSTOMER])
+        return self.table("training_records", key=[CUSTOMER], merge=merge_attempt_states)
 
     @cached_property
     def forecasts(self) -> Table:
@@ -121,7 +124,7 @@ class Workspace:
     @cached_property
     def predictions(self) -> PredictionLog:
         """The log that scoring appends to."""
-        return PredictionLog(self.spark, f"{self.root}/predictions", daily=False)
+        return PredictionLog(self.spark, f"{self.root}/{PREDICTIONS_FOLDER}")
 
     @cached_property
     def rejected_requests(self) -> Table:

@@ -1,8 +1,8 @@
 """Streaming jobs, which keep tables current as files arrive.
 
 A job takes `(spark, data_dir, out_dir)`, works through the files that are there, and returns its
-table. Run again with the same `out_dir`, it carries on where it stopped. Each has a `start_*`
-function that can instead keep running at an `interval`.
+table. Run again with the same `out_dir`, it carries on where it stopped. With an `interval` like
+`1 minute` it keeps running instead. The `start_*` functions take a stream from any source.
 
 No stream has a watermark, because no row is too late. State holds one small row per key.
 """

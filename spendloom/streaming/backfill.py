@@ -1,27 +1,40 @@
 """Feeds a stored table to a stream period by period, for jobs whose result depends on timing."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.sources import folders
 from spendloom.sources.workspace import Workspace
-from spendloom.streaming.runner import read_stream
+from spendloom.streaming.runner import file_reader
+
+# The interval for a query that is being fed: it takes each period as soon as it appears.
+AT_ONCE = "0 seconds"
 
 
 class Backfill:
-    """Holds the rows of the input `name` back, unchanged, until their period is released."""
+    """Holds rows back, unchanged, until their period is released into `stream`."""
 
     def __init__(self, workspace: Workspace, name: str, rows: DataFrame, period: Column):
         self._spark = workspace.spark
         self._inbox = f"{workspace.root}/inbox/{name}"
-        self._held = folders.staging_path(self._inbox)
+        staging = folders.staging_path(self._inbox)
+        folders.create_temporary(self._spark, staging)
+        self._held = f"{staging}/held"
         by_period = rows.withColumn("period", period).hint("rebalance", "period")
         by_period.write.partitionBy("period").parquet(self._held)
         names = folders.list_names(self._spark, self._held)
         self.periods = [name.partition("=")[2] for name in names if name.startswith("period=")]
-        self.stream = read_stream(self._spark, f"{self._inbox}/period-*", name)
+        reader = file_reader(self._spark).schema(rows.schema)
+        self.stream = reader.parquet(f"{self._inbox}/period-*")
+
+    def release(self, period: str, query: StreamingQuery) -> None:
+        """Hand one period's rows to a running query as one batch, and wait until it is done.
 
-    def release(self, period: str) -> None:
-        """Let `stream` see one period's rows, all at once, unless an earlier run already did."""
+        A period that an earlier run released is not released again.
+        """
         target = f"{self._inbox}/period-{period}"
         if period in self.periods and not folders.exists(self._spark, target):
             folders.reveal(self._spark, f"{self._held}/period={period}", target)
+        # The first wait may end on a listing that began before the period appeared.
+        query.processAllAvailable()
+        query.processAllAvailable()

@@ -9,24 +9,20 @@ from spendloom.operators import drift, monitoring
 from spendloom.operators.drift import DriftRule
 from spendloom.operators.monitoring import AlertLimits
 from spendloom.plans.monitoring import report_if_any
-from spendloom.schemas import CUSTOMER
+from spendloom.schemas import CUSTOMER, STATS_SCHEMA
 from spendloom.sources.inputs import load
 from spendloom.sources.prediction_log import parse_log
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
-from spendloom.streaming.backfill import Backfill
-from spendloom.streaming.runner import input_stream, start
+from spendloom.streaming.backfill import AT_ONCE, Backfill
+from spendloom.streaming.runner import cached, input_stream, start, wait_for
 
 __all__ = ["stream_drift", "stream_prediction_stats"]
 
 
 def live_stats(workspace: Workspace) -> Table:
     """Each customer's statistics. The alert flags lie in the same row, so the two always agree."""
-    schema = (
-        "customer_id bigint, model_type string, mean_prediction double, std_prediction double,"
-        " min_prediction double, max_prediction double, num_samples bigint,"
-        " high_volatility boolean, suspicious_mean boolean"
-    )
+    schema = f"{STATS_SCHEMA}, high_volatility boolean, suspicious_mean boolean"
     return workspace.table("monitoring/live_stats", schema=schema, key=[CUSTOMER])
 
 
@@ -52,11 +48,12 @@ def stream_prediction_stats(
     out_dir: str | None = None,
     *,
     limits: AlertLimits = AlertLimits(),
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each customer's prediction statistics and alerts current as log records arrive."""
     workspace = Workspace(spark, out_dir)
     log = parse_log(input_stream(spark, data_dir, "prediction_log"))
-    start_prediction_stats(workspace, log, limits).awaitTermination()
+    wait_for(start_prediction_stats(workspace, log, limits, interval))
     return live_stats(workspace).read_or_empty()
 
 
@@ -80,12 +77,12 @@ def start_drift(
         if not checks.has(label):
             done = checks.commits()
             earlier = checks.read_commit(done[-1].label) if done else checks.read_or_empty()
-            month = F.lit(batch.agg(F.max(month_start("logged_at"))).first()[0]).cast("date")
+            month = batch.agg(F.max(month_start("logged_at"))).first()[0]
             checked = drift.check_increment(earlier, batch, rule)
-            checks.append(checked.withColumn("batch_month", month), label)
+            checks.append(checked.withColumn("batch_month", F.lit(month).cast("date")), label)
         report_if_any(reports, drift.findings(checks.read_commit(label), "batch_month"), label)
 
-    return start(workspace, "drift", log, handle, interval)
+    return start(workspace, "drift", log, cached(handle), interval)
 
 
 def stream_drift(
@@ -95,8 +92,10 @@ def stream_drift(
     workspace = Workspace(spark, out_dir)
     records = load(spark, data_dir, "prediction_log")
     backfill = Backfill(workspace, "prediction_log", records, month_start("logged_at"))
-    log = parse_log(backfill.stream)
-    for month in backfill.periods:
-        backfill.release(month)
-        start_drift(workspace, log, rule).awaitTermination()
+    query = start_drift(workspace, parse_log(backfill.stream), rule, AT_ONCE)
+    try:
+        for month in backfill.periods:
+            backfill.release(month, query)
+    finally:
+        query.stop()
     return drift_checks(workspace).read_or_empty().drop("value_sum", "value_count")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spendloom.schemas import INPUT_SCHEMAS
 from spendloom.session import SHUFFLE_PARTITIONS, task_count
@@ -21,11 +21,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 BatchHandler = Callable[[DataFrame, str], object]
 
 
-def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files that match `path`, as a stream with the schema of the input `name`."""
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one that was written a week ago."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def input_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,7 +34,21 @@ def input_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"Input '{name}' not found at {path}")
     # A file stream takes a folder or a pattern, so a single file is given as a pattern.
     source = path if folders.is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
-    return read_stream(spark, source, name)
+    return file_reader(spark).schema(INPUT_SCHEMAS[name]).parquet(source)
+
+
+def cached(handle: BatchHandler) -> BatchHandler:
+    """For a handler that reads its batch more than once: computes the batch a single time."""
+
+    def handle_cached(batch: DataFrame, label: str) -> None:
+        try:
+            # Counting also completes the stream's state when a replay has nothing left to write.
+            batch.persist().count()
+            handle(batch, label)
+        finally:
+            batch.unpersist()
+
+    return handle_cached
 
 
 @contextmanager
@@ -69,14 +82,19 @@ def start(
     # State grows with the keys, so it belongs on disk. A query keeps the settings it starts with.
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         SHUFFLE_PARTITIONS: str(task_count(spark)),
     }
     with _defaults(spark, settings):
         return writer.start()
 
 
-def catch_up(query: StreamingQuery) -> None:
-    """Wait until a running query has processed every file that is there now."""
-    # The first wait may end on a listing that began before the newest file appeared.
-    query.processAllAvailable()
-    query.processAllAvailable()
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until the queries end. If one fails, the others are stopped and its error is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -9,13 +9,12 @@ from spendloom.operators.monitoring import AlertLimits
 from spendloom.operators.registry import active_models
 from spendloom.operators.requests import answers, distinct_requests
 from spendloom.plans.registry import publish_registry
-from spendloom.plans.scoring import load_models, log_answers
-from spendloom.session import cut_lineage
+from spendloom.plans.scoring import load_models, log_answers, register_and_load
 from spendloom.sources.inputs import load
 from spendloom.sources.workspace import Workspace
-from spendloom.streaming.backfill import Backfill
+from spendloom.streaming.backfill import AT_ONCE, Backfill
 from spendloom.streaming.monitoring import live_stats, start_prediction_stats
-from spendloom.streaming.runner import catch_up, input_stream, start
+from spendloom.streaming.runner import cached, file_reader, input_stream, start, wait_for
 
 __all__ = ["stream_score_and_monitor", "stream_scoring", "stream_scoring_model_rollout"]
 
@@ -36,22 +35,23 @@ def start_scoring(
     def handle(batch: DataFrame, label: str) -> None:
         registry = workspace.registry
         active = active_models(models, registry.read()) if registry.exists() else None
-        log_answers(workspace, cut_lineage(batch), scorer, active, label)
+        log_answers(workspace, batch, scorer, active, label)
 
-    return start(workspace, "scoring", distinct_requests(requests), handle, interval)
+    return start(workspace, "scoring", distinct_requests(requests), cached(handle), interval)
 
 
-def _score_available(spark: SparkSession, data_dir: str, out_dir: str | None) -> Workspace:
-    workspace = Workspace(spark, out_dir)
-    requests = input_stream(spark, data_dir, "score_requests")
-    publish_registry(workspace, data_dir)
-    start_scoring(workspace, requests, *load_models(spark, data_dir)).awaitTermination()
-    return workspace
+def _start_on_inputs(workspace: Workspace, data_dir: str, interval: str | None) -> StreamingQuery:
+    requests = input_stream(workspace.spark, data_dir, "score_requests")
+    return start_scoring(workspace, requests, *register_and_load(workspace, data_dir), interval)
 
 
-def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None
+) -> DataFrame:
     """Score requests as they arrive, by the customer's own model or the global one."""
-    return answers(_score_available(spark, data_dir, out_dir).predictions.read())
+    workspace = Workspace(spark, out_dir)
+    wait_for(_start_on_inputs(workspace, data_dir, interval))
+    return answers(workspace.predictions.read())
 
 
 def stream_score_and_monitor(
@@ -60,14 +60,19 @@ def stream_score_and_monitor(
     out_dir: str | None = None,
     *,
     limits: AlertLimits = AlertLimits(),
+    interval: str | None = None,
 ) -> DataFrame:
     """Score arriving requests, and keep statistics and alerts current from the resulting log.
 
     Monitoring follows the log as a stream of its own, so after any stop it catches up with exactly
     what was logged.
     """
-    workspace = _score_available(spark, data_dir, out_dir)
-    start_prediction_stats(workspace, workspace.predictions.stream(), limits).awaitTermination()
+    workspace = Workspace(spark, out_dir)
+    scoring = _start_on_inputs(workspace, data_dir, interval)
+    if interval is None:
+        wait_for(scoring)
+    log = workspace.predictions.stream(file_reader(spark))
+    wait_for(scoring, start_prediction_stats(workspace, log, limits, interval))
     return live_stats(workspace).read_or_empty()
 
 
@@ -84,13 +89,11 @@ def stream_scoring_model_rollout(
     period = F.when(is_early, "before").otherwise("since")
     backfill = Backfill(workspace, "score_requests", requests, period)
     scorer, models = load_models(spark, data_dir)
-    query = start_scoring(workspace, backfill.stream, scorer, models, interval="100 milliseconds")
+    query = start_scoring(workspace, backfill.stream, scorer, models, AT_ONCE)
     try:
-        backfill.release("before")
-        catch_up(query)
+        backfill.release("before", query)
         publish_registry(workspace, data_dir)
-        backfill.release("since")
-        catch_up(query)
+        backfill.release("since", query)
     finally:
         query.stop()
     return answers(workspace.predictions.read())

@@ -8,20 +8,20 @@ from spendloom.operators import invoices, segments
 from spendloom.operators.columns import as_doubles
 from spendloom.operators.ledger import clean_ledger
 from spendloom.plans.ingest import ingest
-from spendloom.schemas import CUSTOMER, MONEY_SUM, MONTH
+from spendloom.schemas import CUSTOMER, MONTH, SERIES_SCHEMA
 from spendloom.session import spread
 from spendloom.sources.inputs import load
 from spendloom.sources.invoice_csv import ACCEPTED, EMPTY, UNREADABLE
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
-from spendloom.streaming.runner import input_stream, start
+from spendloom.streaming.runner import input_stream, start, wait_for
 
 __all__ = ["stream_file_ingest", "stream_monthly_spend", "stream_segment_monthly"]
 
 
 def live_series(workspace: Workspace) -> Table:
     """Spend and number of lines per customer and month."""
-    schema = f"customer_id bigint, invoice_month date, target {MONEY_SUM}, line_count bigint"
+    schema = f"{SERIES_SCHEMA}, line_count bigint"
     return workspace.table("series/live", schema=schema, key=[CUSTOMER, MONTH])
 
 
@@ -37,17 +37,12 @@ def start_monthly_spend(
 
 
 def stream_monthly_spend(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
     """Keep monthly spend current as invoice lines arrive. Late lines correct their own month."""
     workspace = Workspace(spark, out_dir)
-    queries = start_monthly_spend(workspace, input_stream(spark, data_dir, "invoice_lines"))
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    lines = input_stream(spark, data_dir, "invoice_lines")
+    wait_for(*start_monthly_spend(workspace, lines, interval))
     return as_doubles(live_series(workspace).read_or_empty())
 
 
@@ -83,10 +78,13 @@ def start_file_ingest(
     return start(workspace, "file_ingest", files, handle, interval)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None
+) -> DataFrame:
     """Validate and version each invoice file as it lands, with a running report per delivery."""
     workspace = Workspace(spark, out_dir)
-    start_file_ingest(workspace, input_stream(spark, data_dir, "invoice_files")).awaitTermination()
+    files = input_stream(spark, data_dir, "invoice_files")
+    wait_for(start_file_ingest(workspace, files, interval))
     return delivery_report(workspace).read_or_empty()
 
 
@@ -110,10 +108,11 @@ def start_segment_monthly(
 
 
 def stream_segment_monthly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
     """Keep every segment's monthly costs current as expenses are entered."""
     workspace = Workspace(spark, out_dir)
-    expenses, rules = input_stream(spark, data_dir, "expenses"), load(spark, data_dir, "segment_rules")
-    start_segment_monthly(workspace, expenses, rules).awaitTermination()
+    expenses = input_stream(spark, data_dir, "expenses")
+    rules = load(spark, data_dir, "segment_rules")
+    wait_for(start_segment_monthly(workspace, expenses, rules, interval))
     return as_doubles(live_segment_costs(workspace).read_or_empty())

@@ -7,7 +7,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from spendloom.models.learners import AnyEstimator, RandomForest
+from spendloom.models.learners import AnyEstimator, Boosting, RandomForest
 from spendloom.models.per_key import fit_per_key
 from spendloom.operators import splits
 from spendloom.plans import features_sql, training
@@ -45,13 +45,14 @@ def test_the_global_forest_beats_the_mean_on_unseen_rows(spark, tiny_sample, wor
     assert metadata["features_used"] == list(OBSERVED_FEATURES)
 
 
-def test_a_global_fit_ignores_test_rows_and_row_order(spark, workspace):
+@pytest.mark.parametrize("settings", [SMALL_FOREST, Boosting(10, 0.3, max_depth=3, min_leaf=5)])
+def test_a_global_fit_ignores_test_rows_and_row_order(spark, workspace, settings):
     schema = "customer_id bigint, invoice_month date, x double, target double, is_test boolean"
     train = [(n, month(1), n % 17, n % 17 + n % 3, False) for n in range(200)]
     results = []
     for rows in (train + [(0, month(2), 3, 1e9, True)], [(0, month(2), 3, 0, True)] + train[::-1]):
-        scored = training.fit_global_model(workspace.forests, frame(spark, rows, schema), SMALL_FOREST)
-        results.append(scored.select("customer_id", "invoice_month", "prediction").collect())
+        fit = training.fit_global_model(workspace.forests, frame(spark, rows, schema), settings)
+        results.append(fit.all_rows().select("customer_id", "invoice_month", "prediction").collect())
     assert_same_rows(*results)
 
 
