@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import total
 from spendloom.operators import ledger as ledger_ops
+from spendloom.operators.columns import fill_zero
 from spendloom.operators.ledger import COSTS, DETAIL_COLUMNS
 from spendloom.operators.ranking import with_descending_rank
 from spendloom.session import materialize
@@ -169,3 +170,30 @@ def overlaps(tagged: DataFrame) -> DataFrame:
         .withColumn("segment_b", F.explode(F.filter("segments", lambda b: b > F.col("segment_a"))))
     )
     return ledger_ops.add_up(pairs, "segment_a", "segment_b")
+
+
+def _mark_words(text: str) -> Column:
+    """Enclose every word in control characters, so that only whole words contain each other."""
+    return F.regexp_replace(F.lower(text), r"[\p{L}\p{N}]+", "\x02$0\x03")
+
+
+def rule_hits(ledger: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each single rule matches: in all, and only inside longer words."""
+    rule = [SEGMENT, "field_name", "keyword"]
+    named = rules.select(*rule).distinct().withColumn("rule", F.to_json(F.struct(*rule)))
+    singles = named.withColumn(SEGMENT, F.col("rule"))
+
+    def hits(expenses: DataFrame, keywords: DataFrame, prefix: str) -> DataFrame:
+        totals = ledger_ops.cost_totals(segment_rows(expenses, keywords), SEGMENT)
+        return totals.drop("original_cost").toDF("rule", f"{prefix}_count", f"{prefix}_cost")
+
+    as_words = ledger.withColumns({field: _mark_words(field) for field in SEARCH_FIELDS})
+    whole = hits(as_words, singles.withColumn("keyword", _mark_words("keyword")), "whole")
+    both = hits(ledger, singles, "any").join(whole, "rule", "left")
+    return fill_zero(named.join(both, "rule", "left"), both.columns[1:]).select(
+        *rule,
+        F.col("any_count").alias("expense_count"),
+        F.col("any_cost").alias("net_cost"),
+        (F.col("any_count") - F.col("whole_count")).alias("inside_word_count"),
+        (F.col("any_cost") - F.col("whole_cost")).alias("inside_word_net_cost"),
+    )

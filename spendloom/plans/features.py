@@ -101,11 +101,12 @@ def encode_line_features(
     )
     numeric = as_doubles(encoding.add_interaction(lines))
     numeric = fill_zero(numeric, numeric_columns(numeric))
-    indicators = encoding.indicator_columns(numeric, "country")
+    wide, legends = encoding.one_hot(numeric, exclude=["invoice_no", "stock_code"])
+    indicators = legends["country"]
 
     workspace = Workspace(spark, out_dir)
     table = workspace.table("encoded_lines")
-    table.replace(encoding.one_hot(numeric, "country", indicators))
+    table.replace(wide)
     workspace.export_legend("encoded_lines", indicators)
 
     flags = F.array(*(F.col(f"`{name}`") for name in indicators.values())).cast("array<boolean>")

@@ -77,6 +77,14 @@ SELECT customer_id, count(DISTINCT invoice_month) AS n_test,
 FROM ({_predicted(_HOLDOUT_ROWS)}) GROUP BY customer_id
 """
 
+PERSONAL_MODEL_GAIN = f"""
+SELECT (observed_months + 11) // 12 AS history_years, count(*) AS customer_count,
+       count(*) FILTER (winner = 'local') AS local_wins,
+       weighted_avg(local_mse, n_test) AS local_mse, weighted_avg(global_mse, n_test) AS global_mse
+FROM ({STORED_MODEL_HOLDOUT_ERRORS}) JOIN ({features_sql.CUSTOMER_ELIGIBILITY}) USING (customer_id)
+GROUP BY history_years
+"""
+
 BEST_MODEL_SCORING = answered(
     f"""customer_id IN (
         SELECT customer_id FROM ({STORED_MODEL_HOLDOUT_ERRORS}) WHERE winner = 'local'

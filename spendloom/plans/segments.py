@@ -17,6 +17,7 @@ from spendloom.sources.workspace import Workspace
 __all__ = [
     "essentials_vs_misc",
     "expense_keyword_report",
+    "keyword_rule_audit",
     "segment_detail_export",
     "segment_month_drilldown",
     "segment_monthly_costs",
@@ -78,6 +79,12 @@ def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(segments.overlaps(segment_tagging(spark, data_dir)))
 
 
+def keyword_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rules that match nothing, or that inflate a segment as `car` does in `gift card`."""
+    rules = load(spark, data_dir, "segment_rules")
+    return as_doubles(segments.rule_hits(load_ledger(spark, data_dir), rules))
+
+
 def segment_month_drilldown(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, month: str = "Mar 2025"
 ) -> DataFrame:

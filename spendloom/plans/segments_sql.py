@@ -80,3 +80,19 @@ SELECT expense_month,
 FROM (FROM months WHERE segment_name = 'rent_utilities') e
 FULL JOIN (FROM months WHERE segment_name = 'miscellaneous') m USING (expense_month)
 """
+
+KEYWORD_RULE_AUDIT = rf"""
+WITH hits AS (
+    SELECT r.*, net, lower(if(field_name = 'description', description, expense_title)) AS text,
+           NOT regexp_matches(
+               ' ' || text || ' ', '[^\pL\pN]' || regexp_escape(lower(keyword)) || '[^\pL\pN]'
+           ) AS inside_word
+    FROM segment_rules r JOIN ({LEDGER})
+    ON contains(lower(if(field_name = 'description', description, expense_title)), lower(keyword))
+)
+SELECT segment_name, field_name, keyword, count(net) AS expense_count,
+       CAST(coalesce(sum(net), 0) AS DOUBLE) AS net_cost,
+       count(*) FILTER (inside_word) AS inside_word_count,
+       CAST(sum(if(inside_word, net, 0)) AS DOUBLE) AS inside_word_net_cost
+FROM segment_rules LEFT JOIN hits USING (segment_name, field_name, keyword) GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 import csv
 import json
+import math
+import random
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -42,7 +44,8 @@ class Inputs:
             folder = Path(self.path, f"{name}.parquet")
             folder.mkdir(exist_ok=True)
             file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-            pq.write_table(_arrow_table(rows, INPUT_SCHEMAS[name]), file)
+            pq.write_table(_arrow_table(rows, INPUT_SCHEMAS[name]), folder / "_arriving")
+            (folder / "_arriving").rename(file)
         return self.path
 
 
@@ -128,3 +131,32 @@ def stop_before(path_part: str) -> Iterator[None]:
     with mock.patch.object(folders, "reveal", reveal_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+# For each table whose rows may repeat: its row id if it has one, and its columns without nulls.
+_REPEATABLE_TABLES = {
+    "invoice_lines": (None, ["loaded_on"]),
+    "expenses": (None, []),
+    "prediction_log": (None, ["logged_at", "model_used"]),
+    "score_requests": ("request_id", ["requested_at"]),
+    "training_metrics": ("metric_id", ["customer_id", "status", "trained_at"]),
+}
+
+
+def add_odd_rows(source: str, target: Inputs) -> str:
+    """Copy a data folder, adding spoilt copies of rows that give one customer a third of all."""
+    draw = random.Random(11)
+    busy = stored_rows(source, "customer_models")[0][0]
+    for name in INPUT_SCHEMAS:
+        target.add(**{name: stored_rows(source, name)})
+    for name, (row_id, never_null) in _REPEATABLE_TABLES.items():
+        records = pq.read_table(f"{source}/{name}.parquet").to_pylist()[::2]
+        for number, record in enumerate(records):
+            record.update({"customer_id": busy} if "customer_id" in record else {})
+            for column, value in record.items():
+                if column not in never_null and draw.random() < 0.08:
+                    odd_values = [None, math.nan, -math.inf] if isinstance(value, float) else [None]
+                    record[column] = draw.choice(odd_values)
+            record.update({row_id: -number - 1} if row_id else {})
+        target.add(**{name: [tuple(record.values()) for record in records]})
+    return target.path

@@ -24,7 +24,8 @@ def run(spark, inputs, tmp_path):
 
 
 def test_an_invoice_export(run):
-    text = 'Description,Quantity,InvoiceDate,UnitPrice,CustomerID\n"a\n""b""",2,1/5/2025 8:00,1.5,7.0'
+    text = "Description,Quantity,InvoiceDate,UnitPrice,CustomerID\n"
+    text += '"a\n""b""",2,1/5/2025 8:00,1.5,7.0'
     assert_same_rows(run("monthly_spend", {"invoice_lines.csv": text}), [(7, month(1), 3.0)])
     with pytest.raises(SystemExit, match="Missing required columns: Quantity"):
         run("fill_month_gaps", {"invoice_lines.csv": text.replace("Quantity", "Qty")})

@@ -3,20 +3,23 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from spendloom.models.learners import RandomForest
-from spendloom.plans import spend_sql
+from spendloom.plans import monitoring, scoring, spend_sql
 from spendloom.plans.end_to_end import spend_forecast_end_to_end
+from spendloom.sources.workspace import Workspace
 from tests import brute_force
-from tests.builders import stop_before, stored_rows
+from tests.builders import history, request, stop_before, stored_rows
 from tests.compare import assert_same_rows, records_by_customer
 
 FOREST = RandomForest(trees=8, max_depth=4)
+FORESTS = {"global_forest": FOREST, "customer_forest": FOREST}
 
 
 def test_a_run_resumed_at_every_stage_equals_an_unbroken_one(spark, tiny_sample, workspace):
     def run(out_dir):
-        forests = {"global_forest": FOREST, "customer_forest": FOREST}
-        return spend_forecast_end_to_end(spark, tiny_sample, out_dir, **forests).collect()
+        return spend_forecast_end_to_end(spark, tiny_sample, out_dir, **FORESTS).collect()
 
     stages = ["preprocess", "reports/features", "metadata", "registry", "predictions", "baseline"]
     for stage in stages:
@@ -38,3 +41,33 @@ def test_a_run_resumed_at_every_stage_equals_an_unbroken_one(spark, tiny_sample,
         assert model_used == (f"customer_{customer}_model" if has_own else "global_model")
         model = [tree.nodes for tree in trees if tree.model_name == model_used]
         assert abs(prediction - brute_force.forest_prediction(model, features[request_id])) < 1e-7
+
+
+def test_trained_models_serve_later_runs_and_other_jobs(spark, inputs):
+    folder = inputs.add(invoice_lines=history(1, [5000] * 12), score_requests=[request(1, 1)])
+    spend_forecast_end_to_end(spark, folder, folder, **FORESTS)
+    inputs.add(score_requests=[request(2, 7)])
+    spend_forecast_end_to_end(spark, folder, folder, **FORESTS)
+    store = Workspace(spark, folder).forests
+    assert len(store.customers.commits()) == len(store.global_trees.commits()) == 1
+
+    inputs.add(score_requests=[request(3, 1)])
+    answers = scoring.routed_scoring(spark, folder, folder).select("request_id", "model_used")
+    own = "customer_1_model"
+    assert_same_rows(answers, [(1, own), (2, "global_model"), (3, own)])
+    assert scoring.next_month_forecast(spark, folder).first()[2:] == (own, 5000.0)
+    alerts = monitoring.prediction_alerts(spark, folder).select("customer_id", "alert")
+    assert_same_rows(alerts, [(1, "suspicious_mean"), (7, "suspicious_mean")])
+
+
+def test_a_stage_needs_the_output_of_the_one_before(spark, inputs, workspace):
+    def run(*stages):
+        spend_forecast_end_to_end(spark, inputs.path, workspace.root, stages=stages)
+
+    inputs.add(invoice_lines=history(1, [3, 4]))
+    with pytest.raises(ValueError, match="Unknown stages"):
+        run("deploy")
+    with pytest.raises(FileNotFoundError, match="series"):
+        run("snapshot", "build_features")
+    run("roll_up", "build_features")
+    assert workspace.features.read().count() == 2

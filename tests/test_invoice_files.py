@@ -123,7 +123,8 @@ def test_scan_aligns_columns_by_name(spark, data_dir, files, workspace):
 
 
 def test_column_types(spark, data_dir, files):
-    patterns = {"empty": "", "integer": r"[+-]?\d+", "decimal": r"[+-]?\d+(\.\d+)?", "text": "(?s).*"}
+    digits = r"[+-]?\d+"
+    patterns = {"empty": "", "integer": digits, "decimal": rf"{digits}(\.\d+)?", "text": "(?s).*"}
     expected = []
     for path, _, content in files:
         _, header, records = judge(content)

@@ -77,7 +77,7 @@ def test_strict_dates_name_the_offenders(spark, data_dir, job):
 
 def test_the_combined_total_counts_overlaps_twice(spark, data_dir, workspace):
     segments.expense_keyword_report(spark, data_dir, workspace.root)
-    summary = {row["segment_name"]: row["net_text"] for row in report(workspace, "keywords/summary")}
+    summary = {r["segment_name"]: r["net_text"] for r in report(workspace, "keywords/summary")}
     assert summary == {
         "car": "$100.00",
         "named_person": "$0.00",
@@ -109,7 +109,9 @@ def test_details_are_exported_by_date_with_their_text_intact(spark, data_dir, wo
     ]
 
 
-@pytest.mark.parametrize(("label", "count"), [("All", 9), ("Feb 2025", 2), ("Feb 2024", 0), ("?", 0)])
+@pytest.mark.parametrize(
+    ("label", "count"), [("All", 9), ("Feb 2025", 2), ("Feb 2024", 0), ("?", 0)]
+)
 def test_month_choices(spark, data_dir, workspace, label, count):
     rows = segments.segment_month_drilldown(spark, data_dir, workspace.root, month=label)
     assert rows.count() == len(report(workspace, "month_drilldown")) == count

@@ -45,7 +45,8 @@ def test_a_later_run_compares_with_the_run_before(spark, inputs, workspace):
     assert len(workspace.table("monitoring/history").commits()) == 2
     assert len(published_lines(workspace, "monitoring/alerts")) == 2
     [finding] = map(json.loads, published_lines(workspace, "monitoring/drift"))
-    assert list(finding.values()) == ["prediction", 100, 4550, pytest.approx(44.5), "DRIFT DETECTED"]
+    expected = ["prediction", 100, 4550, pytest.approx(44.5), "DRIFT DETECTED"]
+    assert list(finding.values()) == expected
 
 
 def test_an_empty_log_writes_nothing(spark, inputs, workspace):
@@ -101,7 +102,9 @@ def test_repeating_a_monthly_run_replaces_only_that_run(spark, inputs, sparse_lo
     history = monitoring.monitor_run_history(spark, sparse_log, workspace.root)
     assert_matches_sql(history, monitoring_sql.MONITOR_RUN_HISTORY, sparse_log)
     inputs.add(prediction_log=predictions_of(1, 0.1))
-    again = monitoring.monitor_run_history(spark, sparse_log, workspace.root, only_month="2025-02-01")
+    again = monitoring.monitor_run_history(
+        spark, sparse_log, workspace.root, only_month="2025-02-01"
+    )
     assert [row.num_samples for row in sorted(again.collect()) if row.customer_id == 1] == [2, 3, 4]
 
 

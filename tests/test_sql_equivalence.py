@@ -1,4 +1,4 @@
-"""Every job whose result is stated in SQL returns exactly that result."""
+"""Every job whose result is stated in SQL returns exactly that, also on odd and skewed rows."""
 
 from importlib import import_module
 from importlib.util import find_spec
@@ -7,6 +7,7 @@ import pytest
 
 from spendloom.cli import jobs
 from spendloom.streaming import final_tables_sql
+from tests.builders import Inputs, add_odd_rows
 from tests.compare import assert_matches_sql
 
 
@@ -19,6 +20,11 @@ def sql_of(job) -> str | None:
 STATED_JOBS = {name: job for name, job in jobs().items() if sql_of(job)}
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, sample, tmp_path_factory):
+    return add_odd_rows(sample, Inputs(tmp_path_factory.mktemp("odd") / "inputs"))
+
+
 @pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
-def test_job_matches_its_sql(spark, sample, job):
-    assert_matches_sql(job(spark, sample), sql_of(job), sample)
+def test_job_matches_its_sql(spark, data_dir, job):
+    assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir)

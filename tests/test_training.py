@@ -52,7 +52,8 @@ def test_a_global_fit_ignores_test_rows_and_row_order(spark, workspace, settings
     results = []
     for rows in (train + [(0, month(2), 3, 1e9, True)], [(0, month(2), 3, 0, True)] + train[::-1]):
         fit = training.fit_global_model(workspace.forests, frame(spark, rows, schema), settings)
-        results.append(fit.all_rows().select("customer_id", "invoice_month", "prediction").collect())
+        scored = fit.all_rows()
+        results.append(scored.select("customer_id", "invoice_month", "prediction").collect())
     assert_same_rows(*results)
 
 
@@ -79,7 +80,7 @@ def test_customer_forests_predict_the_same_after_loading(spark, tiny_sample, wor
 def test_retraining_touches_only_changed_customers(spark, inputs, workspace):
     targets, late = [5, 9, 2, 7, 4, 8, 1, 6, 3, 9, 2], date(2025, 12, 1)
     earlier = history(1, targets) + history(2, targets) + history(3, targets[:9]) + history(4, [1])
-    later = [row for customer in (2, 3, 4) for row in history(customer, [50], first=12, loaded=late)]
+    later = [row for key in (2, 3, 4) for row in history(key, [50], first=12, loaded=late)]
     inputs.add(invoice_lines=earlier + later + [line(1, "junk", loaded=late)])
 
     def retrain():
@@ -123,7 +124,8 @@ def test_customer_lines_equal_plain_least_squares(spark, sample):
 
 def test_product_lines_equal_plain_least_squares(spark, sample):
     by_product = features_sql.OBSERVED_FEATURES.replace("customer_id", "stock_code")
-    products = records_by_customer(f"SELECT *, stock_code AS customer_id FROM ({by_product})", sample)
+    keyed = f"SELECT *, stock_code AS customer_id FROM ({by_product})"
+    products = records_by_customer(keyed, sample)
     expected = []
     for product, rows in products.items():
         mse = np.mean((least_squares_fit(rows) - [row["target"] for row in rows]) ** 2)
@@ -142,7 +144,8 @@ def test_an_estimator_gets_ordered_rows_and_fails_alone(spark):
         def predict(self, x):
             return [self.last] * len(x)
 
-    rows = [(key, month(n), sign * n) for key, sign in (("a", 1), ("b", -1)) for n in (3, 5, 1, 4, 2)]
+    signs = {"a": 1, "b": -1}
+    rows = [(key, month(n), sign * n) for key, sign in signs.items() for n in (3, 5, 1, 4, 2)]
     table = frame(spark, rows, "shop string, invoice_month date, target double")
     fits = fit_per_key(table, AnyEstimator(LastValue), splits.tail_split, key="shop")
     expected = [("a", "trained", [4.0], 1.0), ("b", "error:negative spend", None, None)]
