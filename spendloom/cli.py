@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -73,6 +74,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     job, rows_shown, save_to = options.pop("job"), options.pop("show"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("spendloom").setLevel(logging.INFO)
     spark = build_session()
     try:
         result = job(spark, **options)

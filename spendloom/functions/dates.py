@@ -59,9 +59,9 @@ def is_invoice_time(text: Column) -> Column:
 
 def parse_invoice_time(text: Column) -> Column:
     """The time that a text stands for if `is_invoice_time`, else null."""
-    year_first = F.concat_ws(" ", _slash_date(text), F.substring_index(text, " ", -1))
-    iso = F.when(matches_whole(text, _SLASH_TIME), year_first)
-    return iso.when(matches_whole(text, _ISO_TIME), text).cast("timestamp_ntz")
+    slash_time = F.to_timestamp_ntz(text, F.lit("M/d/yyyy H:mm"))
+    time = F.when(matches_whole(text, _SLASH_TIME), slash_time)
+    return time.when(matches_whole(text, _ISO_TIME), text.cast("timestamp_ntz"))
 
 
 def parse_invoice_month(text: Column) -> Column:

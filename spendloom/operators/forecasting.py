@@ -6,22 +6,21 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import calendar_parts
 from spendloom.models.scoring import Scorer
 from spendloom.schemas import CUSTOMER, MONTH, TARGET
-from spendloom.session import cut_lineage
-
-_LAGS = ("lag_1", "lag_2", "lag_3")
+from spendloom.session import materialize
 
 
 def _series_ends(series: DataFrame) -> DataFrame:
     """One row per customer with all that later features need: totals, extremes and last targets."""
     newest_first = Window.partitionBy(CUSTOMER).orderBy(F.desc(MONTH))
     target = F.col(TARGET).cast("double")
-    lags = (F.max(F.when(F.col("age") == age, target)).alias(n) for age, n in enumerate(_LAGS, 1))
+    lags = (F.max(F.when(F.col("age") == age, target)).alias(f"lag_{age}") for age in (1, 2))
     return (
         series.withColumn("age", F.row_number().over(newest_first))
         .groupBy(CUSTOMER)
         .agg(
             F.max(MONTH).alias(MONTH),
             F.sum(TARGET).cast("double").alias("total"),
+            F.sum(F.when(F.col("age") <= 3, F.col(TARGET))).cast("double").alias("last_3_total"),
             F.count("*").alias("count_records"),
             F.max(target).alias("max_target"),
             F.min(target).alias("min_target"),
@@ -32,15 +31,16 @@ def _series_ends(series: DataFrame) -> DataFrame:
 
 def _extend(scored: DataFrame) -> DataFrame:
     """The series ends after taking each prediction as the newest target."""
-    prediction = F.col("prediction")
-    return scored.select(
+    return scored.selectExpr(
         CUSTOMER,
-        (F.col("total") + prediction).alias("total"),
-        (F.col("count_records") + 1).alias("count_records"),
-        F.greatest("max_target", prediction).alias("max_target"),
-        F.least("min_target", prediction).alias("min_target"),
-        *(F.col(newer).alias(older) for newer, older in zip(("prediction", *_LAGS), _LAGS)),
-        F.array_append("predictions", prediction).alias("predictions"),
+        "total + prediction AS total",
+        "lag_2 + lag_1 + prediction AS last_3_total",
+        "count_records + 1 AS count_records",
+        "greatest(max_target, prediction) AS max_target",
+        "least(min_target, prediction) AS min_target",
+        "prediction AS lag_1",
+        "lag_1 AS lag_2",
+        "array_append(predictions, prediction) AS predictions",
         "model_used",
     )
 
@@ -53,12 +53,12 @@ def forecast(series: DataFrame, scorer: Scorer, models: DataFrame, horizon: int)
     """
     if horizon < 1:
         raise ValueError("The horizon must be at least one month")
-    ends = cut_lineage(_series_ends(series))
+    ends = materialize(_series_ends(series))
     last_month = F.lit(ends.agg(F.max(MONTH)).first()[0]).cast("date")
     state = ends.drop(MONTH).withColumn("predictions", F.array().cast("array<double>"))
     means = {
         "avg_target": F.col("total") / F.col("count_records"),
-        "rolling_3_mean": F.coalesce(sum(map(F.col, _LAGS)) / len(_LAGS), F.lit(0.0)),
+        "rolling_3_mean": F.expr("if(count_records >= 3, last_3_total / 3, 0)"),
     }
     for step in range(1, horizon + 1):
         features = state.withColumns(means | calendar_parts(F.add_months(last_month, step)))

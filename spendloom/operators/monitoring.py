@@ -11,7 +11,7 @@ from spendloom.functions.text import model_kind
 from spendloom.operators.columns import distinct_column_names, values_for_columns
 from spendloom.operators.runs import carry_forward
 from spendloom.schemas import CUSTOMER, OBSERVED_FEATURES
-from spendloom.session import cut_lineage
+from spendloom.session import materialize
 
 FEATURE_PREFIX = "feat_"
 
@@ -85,7 +85,7 @@ def stats_by_run(log: DataFrame) -> DataFrame:
     The log is read once, into moments per customer and month, which are then accumulated.
     """
     value = F.col("prediction")
-    moments = cut_lineage(
+    moments = materialize(
         log.groupBy(month_start("logged_at").alias("run_month"), CUSTOMER).agg(
             _first_record().alias("first"),
             F.count("*").alias("rows"),

@@ -85,14 +85,14 @@ def tag_segments(expenses: DataFrame, rules: DataFrame) -> DataFrame:
     return _tag_by_join(expenses, rules)
 
 
-def members(tagged: DataFrame) -> DataFrame:
-    """One row per tagged expense and segment that it belongs to."""
-    return tagged.withColumn(SEGMENT, F.explode(F.concat("segments"))).drop("segments")
+def _each_segment() -> Column:
+    # Exploding a bare column makes the optimizer add a filter that repeats all keyword tests.
+    return F.explode(F.concat("segments"))
 
 
 def segment_rows(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per expense and segment that it belongs to."""
-    return members(tag_segments(ledger, rules))
+    return tag_segments(ledger, rules).withColumn(SEGMENT, _each_segment()).drop("segments")
 
 
 def monthly_costs(rows: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def overlaps(tagged: DataFrame) -> DataFrame:
     """
     pairs = (
         ledger_ops.cost_totals(tagged, "segments")
-        .withColumn("segment_a", F.explode(F.concat("segments")))
+        .withColumn("segment_a", _each_segment())
         .withColumn("segment_b", F.explode(F.filter("segments", lambda b: b > F.col("segment_a"))))
     )
     return ledger_ops.add_up(pairs, "segment_a", "segment_b")
@@ -174,7 +174,7 @@ def overlaps(tagged: DataFrame) -> DataFrame:
 
 def _mark_words(text: str) -> Column:
     """Enclose every word in control characters, so that only whole words contain each other."""
-    return F.regexp_replace(F.lower(text), r"[\p{L}\p{N}]+", "\x02$0\x03")
+    return F.regexp_replace(F.lower(text), r"[\p{L}\p{M}\p{N}]+", "\x02$0\x03")
 
 
 def rule_hits(ledger: DataFrame, rules: DataFrame) -> DataFrame:

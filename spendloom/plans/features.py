@@ -7,9 +7,8 @@ from spendloom.operators import encoding, splits
 from spendloom.operators.columns import as_doubles, fill_zero, numeric_columns
 from spendloom.operators.features import calendar_table, observed_table
 from spendloom.operators.series import history_lengths
-from spendloom.plans import spend
 from spendloom.plans.ingest import publish_series
-from spendloom.plans.spend import NEW_LOAD_FROM, Load, load_series
+from spendloom.plans.spend import NEW_LOAD_FROM, load_series, update_series
 from spendloom.schemas import CUSTOMER, MONTH, TARGET
 from spendloom.sources.inputs import input_path, load
 from spendloom.sources.workspace import Workspace
@@ -38,19 +37,17 @@ def publish_features(workspace: Workspace, label: str | None = None) -> DataFram
     return features
 
 
-def start_features(workspace: Workspace, first: Load) -> None:
-    """Start the running series and the training table afresh from one load."""
-    spend.start_series(workspace, first)
-    series = workspace.running_series.read(first.label)
-    workspace.features.replace(observed_table(series), first.label)
-
-
-def refresh_features(workspace: Workspace, new: Load) -> None:
-    """Take in a load, once, and rebuild all feature rows of just the customers that it touches."""
-    spend.merge_load(workspace, new)
-    touched = workspace.running_series.read_commit(new.label).select(CUSTOMER)
-    series = workspace.running_series.read(new.label).join(touched, CUSTOMER, "left_semi")
-    workspace.features.upsert(observed_table(series), new.label)
+def update_features(workspace: Workspace) -> None:
+    """Follow each load of the running series, rebuilding just the customers that it touches."""
+    running, features = workspace.running_series, workspace.features
+    for merged in features.lacks(running):
+        series = running.read(merged.label)
+        if merged.kind == "replace":
+            features.replace(observed_table(series), merged.label)
+        else:
+            touched = running.read_commit(merged.label).select(CUSTOMER)
+            histories = series.join(touched, CUSTOMER, "left_semi")
+            features.upsert(observed_table(histories), merged.label)
 
 
 def observed_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,13 +73,16 @@ def past_only_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, new_from: str = NEW_LOAD_FROM
 ) -> DataFrame:
-    """Store the training table of the earlier lines, then refresh it with the new load."""
+    """Refresh the stored training table with newly loaded lines, and mark the rebuilt rows.
+
+    In a new workspace, the table of the lines loaded before `new_from` is stored first.
+    """
     workspace = Workspace(spark, out_dir)
-    earlier, new = spend.split_loads(spark, data_dir, new_from)
-    start_features(workspace, earlier)
-    refresh_features(workspace, new)
-    features = workspace.features.read(new.label, label_column="load")
-    return features.withColumn("refreshed", F.col("load") == new.label).drop("load")
+    update_series(workspace, load(spark, data_dir, "invoice_lines"), new_from)
+    update_features(workspace)
+    table = workspace.features
+    refreshed = F.col("load") == table.newest().label
+    return table.read(label_column="load").withColumn("refreshed", refreshed).drop("load")
 
 
 def encode_line_features(

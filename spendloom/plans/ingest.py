@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import utc_now, version_stamp
@@ -56,10 +56,8 @@ def ingest(workspace: Workspace, files: DataFrame, label: str | None = None) ->
         deliveries.append(judged, label)
 
     # This also catches up after a run that stopped between storing and recording.
-    recorded = {commit.label for commit in workspace.manifest.commits()}
-    for commit in deliveries.commits():
-        if commit.label not in recorded:
-            _record_files(workspace, commit)
+    for commit in workspace.manifest.lacks(deliveries):
+        _record_files(workspace, commit)
 
 
 def _record_files(workspace: Workspace, stored: Commit) -> None:
@@ -185,9 +183,8 @@ def snapshot_versions(spark: SparkSession, data_dir: str, out_dir: str | None =
         versions.upsert(summary)
     elif not (news := summary.subtract(versions.read())).isEmpty():
         versions.upsert(news)
-    # The window sees one row per delivery.
-    is_latest = F.row_number().over(Window.orderBy(F.desc("delivered_at"))) == 1
-    return versions.read().withColumn("is_latest", is_latest)
+    latest = versions.read().select(F.max("delivered_at")).scalar()
+    return versions.read().withColumn("is_latest", F.col("delivered_at") == latest)
 
 
 def snapshot_spend_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import month_label
 from spendloom.operators import ledger
 from spendloom.operators.columns import as_doubles, distinct_column_names
-from spendloom.operators.ledger import OVERVIEW_CATEGORIES
+from spendloom.operators.ledger import ALL_MONTHS, OVERVIEW_CATEGORIES
 from spendloom.session import cut_lineage
 from spendloom.sources.inputs import load
 from spendloom.sources.workspace import Workspace
@@ -86,11 +86,16 @@ def expense_category_pivot(
     out_dir: str | None = None,
     *,
     categories: Sequence[str] = OVERVIEW_CATEGORIES,
+    month: str = ALL_MONTHS,
 ) -> DataFrame:
-    """Export net and original cost as matrices of month by category."""
+    """Export net and original cost as matrices of month by category.
+
+    A `month` like `Mar 2025` narrows the returned rows. The exports always hold every month.
+    """
     matrix = cut_lineage(ledger.category_matrix(load_ledger(spark, data_dir), categories))
     Workspace(spark, out_dir).export_all(matrix_reports(matrix))
-    return as_doubles(matrix.toDF(*distinct_column_names(map(str.lower, matrix.columns))))
+    shown = ledger.in_month(matrix, month)
+    return as_doubles(shown.toDF(*distinct_column_names(map(str.lower, shown.columns))))
 
 
 def category_matrix_reconciliation(

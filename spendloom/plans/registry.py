@@ -42,10 +42,10 @@ def publish_registry(workspace: Workspace, data_dir: str) -> None:
     workspace.registry.replace(entries)
 
 
-def record_training_run(workspace: Workspace, metrics: DataFrame) -> None:
+def record_training_run(workspace: Workspace, metrics: DataFrame, label: str | None = None) -> None:
     """Upsert one run's attempts into the training records. Runs may repeat or come out of order."""
     states = registry.merge_attempt_states(registry.attempt_states(metrics))
-    workspace.training_records.upsert(states)
+    workspace.training_records.upsert(states, label)
 
 
 def build_model_registry(
@@ -85,9 +85,10 @@ def registry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     metrics = load(spark, data_dir, "training_metrics")
     workspace = Workspace(spark, out_dir)
     run_date = F.col("trained_at").cast("date")
-    run_dates = metrics.agg(F.sort_array(F.collect_set(run_date))).first()[0]
-    for run in [metrics.where(run_date == day) for day in run_dates] or [metrics]:
-        record_training_run(workspace, run)
+    # One row per day. A run is labelled by its size too, so one that has grown is applied again.
+    runs = sorted(metrics.groupBy(run_date).count().collect())
+    for day, size in runs or [(None, 0)]:
+        record_training_run(workspace, metrics.where(run_date == day), f"{day}-{size}")
     return registry.training_records(workspace.training_records.read())
 
 

@@ -34,7 +34,9 @@ ESSENTIALS, MISCELLANEOUS = "rent_utilities", "miscellaneous"
 
 def export_details(workspace: Workspace, name: str, rows: DataFrame) -> None:
     """Export expenses in date order, with one folder per segment."""
-    in_order = rows.orderBy(SEGMENT, F.asc_nulls_last("expense_date"))
+    # Sorting by origin as well lets several tasks share a very busy day.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    in_order = rows.orderBy(SEGMENT, F.asc_nulls_last("expense_date"), "origin")
     workspace.export(name, in_order.select(SEGMENT, *DETAIL_COLUMNS), [SEGMENT])
 
 

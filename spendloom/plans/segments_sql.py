@@ -85,7 +85,7 @@ KEYWORD_RULE_AUDIT = rf"""
 WITH hits AS (
     SELECT r.*, net, lower(if(field_name = 'description', description, expense_title)) AS text,
            NOT regexp_matches(
-               ' ' || text || ' ', '[^\pL\pN]' || regexp_escape(lower(keyword)) || '[^\pL\pN]'
+               ' ' || text || ' ', '[^\pL\pM\pN]' || regexp_escape(lower(keyword)) || '[^\pL\pM\pN]'
            ) AS inside_word
     FROM segment_rules r JOIN ({LEDGER})
     ON contains(lower(if(field_name = 'description', description, expense_title)), lower(keyword))

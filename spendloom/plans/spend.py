@@ -1,6 +1,6 @@
 """Jobs that check invoice lines and roll them up to spend per customer and month."""
 
-from typing import NamedTuple
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from spendloom.operators.columns import as_doubles, require_columns, require_row
 from spendloom.operators.series import add_load, fill_gaps, spend_profile
 from spendloom.schemas import CUSTOMER, MONTH, TARGET
 from spendloom.session import concurrently
-from spendloom.sources.inputs import input_version, load
+from spendloom.sources.inputs import load
 from spendloom.sources.workspace import Workspace
 
 __all__ = [
@@ -22,39 +22,36 @@ __all__ = [
     "monthly_spend_merge",
 ]
 
+# Lines loaded before this day make up the first version of a new workspace's running series.
 NEW_LOAD_FROM = "2025-11-16"
 
 
-class Load(NamedTuple):
-    """Invoice lines that arrived together, and the label under which tables remember them."""
-
-    label: str
-    lines: DataFrame
-
-
 def load_series(spark: SparkSession, data_dir: str, key: str = CUSTOMER) -> DataFrame:
     """The exact monthly series of all invoice lines."""
     return invoices.monthly_series(load(spark, data_dir, "invoice_lines"), key)
 
 
-def split_loads(spark: SparkSession, data_dir: str, new_from: str) -> tuple[Load, Load]:
-    """The lines loaded before the day `new_from`, and those loaded since."""
-    lines = require_columns(load(spark, data_dir, "invoice_lines"), ["loaded_on"])
-    is_new = F.col("loaded_on") >= F.lit(new_from).cast("date")
-    name = f"{new_from}-{input_version(spark, data_dir, 'invoice_lines')}"
-    return Load(f"before-{name}", lines.where(~is_new)), Load(f"since-{name}", lines.where(is_new))
-
-
-def start_series(workspace: Workspace, first: Load) -> None:
-    """Start the running series afresh from one load."""
-    workspace.running_series.replace(invoices.monthly_series(first.lines), first.label)
+def update_series(workspace: Workspace, lines: DataFrame, new_from: str) -> None:
+    """Merge the lines loaded since the last update into the running series.
 
-
-def merge_load(workspace: Workspace, new: Load) -> None:
-    """Add a load to the running series, once. Only the months that it touches are written."""
+    A day's lines must arrive together: each write is labelled `<first day>_<last day>`, and the
+    next one reads only later days and writes only the months that they touch. The first update
+    starts the series from the lines before `new_from`, and then merges the others, even if none.
+    """
     table = workspace.running_series
-    stored = table.read_or_empty().select(CUSTOMER, MONTH, TARGET)
-    table.upsert(add_load(stored, invoices.monthly_series(new.lines)), new.label)
+    loaded_on = require_columns(lines, ["loaded_on"])["loaded_on"]
+    if not table.exists():
+        last_day = date.fromisoformat(new_from) - timedelta(days=1)
+        earlier = lines.where(loaded_on <= last_day)
+        table.replace(invoices.monthly_series(earlier), f"start_{last_day}")
+
+    merged_until = date.fromisoformat(table.newest().label.partition("_")[2])
+    new_lines = lines.where(loaded_on > merged_until)
+    last_day = new_lines.agg(F.max(loaded_on)).first()[0]
+    if last_day or len(table.commits()) == 1:
+        label = f"{merged_until + timedelta(days=1)}_{last_day or merged_until}"
+        stored = table.read().select(CUSTOMER, MONTH, TARGET)
+        table.upsert(add_load(stored, invoices.monthly_series(new_lines)), label)
 
 
 def clean_invoice_lines(
@@ -89,15 +86,17 @@ def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_spend_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, new_from: str = NEW_LOAD_FROM
 ) -> DataFrame:
-    """Store the series of the earlier lines, merge the new load into it, and show what changed."""
+    """Merge newly loaded lines into the stored series, and show what the last load changed.
+
+    In a new workspace, the lines loaded before `new_from` are stored first.
+    """
     workspace = Workspace(spark, out_dir)
-    earlier, new = split_loads(spark, data_dir, new_from)
-    start_series(workspace, earlier)
-    merge_load(workspace, new)
+    update_series(workspace, load(spark, data_dir, "invoice_lines"), new_from)
 
-    is_kept = F.col("load") != new.label
+    table = workspace.running_series
+    is_kept = F.col("load") != table.newest().label
     action = F.when(is_kept, "kept").when(F.col("old_target").isNull(), "inserted")
-    merged = workspace.running_series.read(new.label, label_column="load").select(
+    merged = table.read(label_column="load").select(
         CUSTOMER,
         MONTH,
         F.when(is_kept, F.col(TARGET)).otherwise(F.col("old_target")).alias("old_target"),

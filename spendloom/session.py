@@ -33,12 +33,16 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_one_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spendloom-")
     if context.getCheckpointDir() is None:
@@ -83,8 +87,10 @@ def task_count(spark: SparkSession) -> int:
     Adaptive execution sizes partitions by bytes, so it would merge small but costly rows, such as
     histories waiting for a fit, into very few tasks.
     """
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if _is_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(scan: DataFrame) -> DataFrame:

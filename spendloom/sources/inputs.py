@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from spendloom.functions.numbers import parse_money
 from spendloom.operators.columns import require_columns
 from spendloom.schemas import INPUT_SCHEMAS
+from spendloom.session import materialize
 from spendloom.sources import folders
 from spendloom.sources.invoice_csv import INVOICE_HEADERS, REQUIRED_HEADERS, type_invoice_fields
 from spendloom.sources.model_store import ModelStore
@@ -93,7 +94,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     files = read_text_files(spark, folder)
     files = files.withColumn("delivery", F.substring_index("file_path", "/", 1))
     times = files.groupBy("delivery").agg(F.min("modified_at").alias("delivered_at"))
-    return files.join(times, "delivery").select("file_path", "delivered_at", "content")
+    return files.join(materialize(times), "delivery").select("file_path", "delivered_at", "content")
 
 
 def _read_trained_customers(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ there does nothing, which makes reruns and replayed stream batches harmless. A t
 at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from spendloom.sources import folders
 
+logger = logging.getLogger(__name__)
+
 MAX_PENDING_UPSERTS = 16
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -35,7 +38,7 @@ FORMAT_OPTIONS = {
 }
 
 _COMMIT = "commit"
-_COMMIT_NAME = r"(\d{8})-(replace|append|upsert)-([\w.-]+)"
+_COMMIT_NAME = r"(\d{8})-(replace|append|upsert|compact)-([\w.-]+)"
 
 
 class Commit(NamedTuple):
@@ -82,10 +85,8 @@ class Table:
         self._written_schemas: dict[str, StructType] = {}
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        names = folders.list_names(self.spark, self.path)
-        found = (re.fullmatch(f"{_COMMIT}={_COMMIT_NAME}", name) for name in names)
-        return [Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in found if m]
+        """All finished writes that changed the table, oldest first."""
+        return [commit for commit in self._folders() if commit.kind != "compact"]
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -99,6 +100,11 @@ class Table:
         """The last finished write. Fails if there is none."""
         return self._commits_until(None)[-1]
 
+    def lacks(self, upstream: "Table") -> list[Commit]:
+        """The writes to `upstream` that this table has not yet followed under the same label."""
+        done = {commit.label for commit in self.commits()}
+        return [commit for commit in upstream.commits() if commit.label not in done]
+
     def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Publish `rows` as the whole table. Earlier versions stay readable by their label."""
         return self._commit(rows, "replace", label)
@@ -115,8 +121,8 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on")
-        if len(_current(self.commits())) > MAX_PENDING_UPSERTS and not self.has(label):
-            self.replace(self.read())
+        if len(_current(self._folders())) > MAX_PENDING_UPSERTS and not self.has(label):
+            self._commit(self.read(), "compact", None)
         return self._commit(rows, "upsert", label)
 
     def read(self, as_of: str | None = None, *, label_column: str | None = None) -> DataFrame:
@@ -157,9 +163,14 @@ class Table:
             .select(*rows.columns)
         )
 
+    def _folders(self) -> list[Commit]:
+        names = folders.list_names(self.spark, self.path)
+        found = (re.fullmatch(f"{_COMMIT}={_COMMIT_NAME}", name) for name in names)
+        return [Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in found if m]
+
     def _commits_until(self, label: str | None) -> list[Commit]:
-        commits = self.commits()
-        while commits and label not in (None, commits[-1].label):
+        commits = self._folders()
+        while commits and (commits[-1].kind == "compact" or label not in (None, commits[-1].label)):
             commits.pop()
         if not commits:
             wanted = f"version '{label}'" if label else "version"
@@ -168,9 +179,10 @@ class Table:
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> Commit:
         label = label or uuid.uuid4().hex[:12]
-        commits = self.commits()
+        commits = self._folders()
         for commit in commits:
             if commit.label == label:
+                logger.info("Already published: %s", commit.path)
                 return commit
         number = commits[-1].number + 1 if commits else 1
         name = f"{number:08d}-{kind}-{label}"
@@ -180,6 +192,7 @@ class Table:
         writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         folders.write_atomically(self.spark, writer.partitionBy(*self.partition_by), path)
         self._written_schemas[path] = rows.schema
+        logger.info("Published %s", path)
         return Commit(number, kind, label, path)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
@@ -193,5 +206,5 @@ class Table:
 
 def _current(commits: list[Commit]) -> list[Commit]:
     """The commits that make up the table: the last full version and everything after it."""
-    full = [position for position, commit in enumerate(commits) if commit.kind == "replace"]
+    full = [at for at, commit in enumerate(commits) if commit.kind in ("replace", "compact")]
     return commits[max(full, default=0) :]

@@ -15,7 +15,7 @@ from spendloom.sources.prediction_log import parse_log
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
 from spendloom.streaming.backfill import AT_ONCE, Backfill
-from spendloom.streaming.runner import cached, input_stream, start, wait_for
+from spendloom.streaming.runner import input_stream, start, wait_for
 
 __all__ = ["stream_drift", "stream_prediction_stats"]
 
@@ -77,12 +77,12 @@ def start_drift(
         if not checks.has(label):
             done = checks.commits()
             earlier = checks.read_commit(done[-1].label) if done else checks.read_or_empty()
-            month = batch.agg(F.max(month_start("logged_at"))).first()[0]
-            checked = drift.check_increment(earlier, batch, rule)
-            checks.append(checked.withColumn("batch_month", F.lit(month).cast("date")), label)
+            month = batch.select(F.max(month_start("logged_at"))).scalar()
+            checked = drift.check_increment(earlier, parse_log(batch), rule)
+            checks.append(checked.withColumn("batch_month", month), label)
         report_if_any(reports, drift.findings(checks.read_commit(label), "batch_month"), label)
 
-    return start(workspace, "drift", log, cached(handle), interval)
+    return start(workspace, "drift", log, handle, interval)
 
 
 def stream_drift(
@@ -92,7 +92,7 @@ def stream_drift(
     workspace = Workspace(spark, out_dir)
     records = load(spark, data_dir, "prediction_log")
     backfill = Backfill(workspace, "prediction_log", records, month_start("logged_at"))
-    query = start_drift(workspace, parse_log(backfill.stream), rule, AT_ONCE)
+    query = start_drift(workspace, backfill.stream, rule, AT_ONCE)
     try:
         for month in backfill.periods:
             backfill.release(month, query)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendloom.models.scoring import Scorer
 from spendloom.operators.monitoring import AlertLimits
 from spendloom.operators.registry import active_models
-from spendloom.operators.requests import answers, distinct_requests
+from spendloom.operators.requests import answers, first_deliveries
 from spendloom.plans.registry import publish_registry
 from spendloom.plans.scoring import load_models, log_answers, register_and_load
 from spendloom.sources.inputs import load
@@ -37,7 +37,7 @@ def start_scoring(
         active = active_models(models, registry.read()) if registry.exists() else None
         log_answers(workspace, batch, scorer, active, label)
 
-    return start(workspace, "scoring", distinct_requests(requests), cached(handle), interval)
+    return start(workspace, "scoring", first_deliveries(requests), cached(handle), interval)
 
 
 def _start_on_inputs(workspace: Workspace, data_dir: str, interval: str | None) -> StreamingQuery:

@@ -57,7 +57,8 @@ def test_an_empty_ledger_totals_zero(spark, inputs):
 
 
 def test_matrices_are_exported_in_date_order(spark, data_dir, workspace):
-    ledger.expense_category_pivot(spark, data_dir, workspace.root)
+    shown = ledger.expense_category_pivot(spark, data_dir, workspace.root, month="Jan 2025")
+    assert_same_rows(shown.select("cost_type", "rent"), [("net", 600.0), ("original", 1200.0)])
     net, original = (report(workspace, f"category_matrix_{cost}") for cost in ("net", "original"))
     assert list(net[0]) == ["month_label", *OVERVIEW_CATEGORIES]
     cells = [(row.pop("month_label"), {k: v for k, v in row.items() if float(v)}) for row in net]

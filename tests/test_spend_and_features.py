@@ -9,7 +9,7 @@ import pytest
 from spendloom.operators import columns, encoding, invoices
 from spendloom.plans import features, features_sql, spend, spend_sql
 from spendloom.sources.inputs import load
-from tests.builders import frame, history, line, month, report, stop_before, stored_rows
+from tests.builders import Inputs, frame, history, line, month, report, stop_before, stored_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 
 LINES = [
@@ -108,6 +108,17 @@ def test_a_load_is_merged_once_despite_stops(spark, inputs, workspace, job, sql,
     assert workspace.running_series.read_commit(merged.label).count() == 3
 
 
+def test_later_loads_need_no_earlier_lines(spark, inputs, workspace, tmp_path):
+    inputs.add(invoice_lines=LINES + LATE_LINES)
+    spend.monthly_spend_merge(spark, inputs.path, workspace.root)
+    next_load = [line(2, "1/2/2011 0:00", 1, 5, loaded=date(2025, 11, 17))]
+    only_new = Inputs(tmp_path / "next").add(invoice_lines=next_load)
+    table = features.feature_table_refresh(spark, only_new, workspace.root)
+    all_lines = inputs.add(invoice_lines=next_load)
+    assert_matches_sql(table.drop("refreshed"), features_sql.OBSERVED_FEATURES, all_lines)
+    assert_same_rows(table.where("refreshed").select("customer_id", "target"), [(2, 12.0)])
+
+
 def test_time_splits_round_differently(spark, inputs):
     sizes = {1: (1, 1), 4: (1, 1), 10: (2, 2), 11: (3, 2), 12: (3, 2), 15: (3, 3), 35: (7, 7)}
     inputs.add(invoice_lines=[row for size in sizes for row in history(size, [1] * size)])

@@ -1,5 +1,7 @@
 """Published tables change atomically, and repeated writes take effect once."""
 
+from pathlib import Path
+
 import pytest
 
 from spendloom.sources import store
@@ -53,7 +55,9 @@ def test_pending_upserts_are_folded_into_a_full_version(workspace, rows, monkeyp
     table = workspace.table("t", key=["id"])
     for number in [0, 1, 2, 3, 0]:
         table.upsert(rows((number, "own"), (9, str(number))), f"load-{number}")
-    assert [commit.kind for commit in table.commits()][-2:] == ["replace", "upsert"]
+    read_from = {Path(file).parent.name.split("-")[1] for file in table.read().inputFiles()}
+    assert read_from == {"compact", "upsert"}
+    assert [commit.label for commit in table.commits()] == [f"load-{n}" for n in range(4)]
     assert_same_rows(table.read(), [(number, "own") for number in range(4)] + [(9, "3")])
 
 
