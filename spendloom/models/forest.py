@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 
+from spendloom.models.batches import list_starts
+
 LEAF = -1
 
 # Stands in for a missing feature while fitting. It sorts first, so missing values go left.
@@ -93,18 +95,6 @@ class Forest(NamedTuple):
         return pa.ListArray.from_arrays(self.starts.astype(np.int32), nodes)
 
 
-def feature_matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    """The named columns side by side as doubles, with NaN for null."""
-    columns = [batch[name].to_numpy(zero_copy_only=False) for name in names]
-    return np.stack(columns, axis=1, dtype=float)
-
-
-def list_starts(lists: pa.ListArray) -> np.ndarray:
-    """Where each list begins among the flattened items, followed by their number."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
 def read_forest(trees: pa.ListArray, features: Sequence[str]) -> Forest:
     """A forest from stored trees, for inputs whose columns are `features`."""
     nodes = trees.flatten()

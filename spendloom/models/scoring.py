@@ -6,9 +6,10 @@ them, holding one batch at a time however many rows a customer has.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.text import GLOBAL_MODEL, customer_model_name
-from spendloom.models.forest import Forest, feature_matrix, list_starts, read_forest
+from spendloom.models.batches import as_numpy, feature_matrix, list_starts, with_values
+from spendloom.models.forest import Forest, read_forest
 from spendloom.operators.skew import SHARD, shard_hot_keys
 from spendloom.schemas import CUSTOMER, OBSERVED_FEATURES
-from spendloom.session import cut_lineage, task_count
+from spendloom.session import materialize, task_count
 
 # About 64 MB. A larger global forest is applied in several passes, each with a part of its trees.
 MAX_BROADCAST_NODES = 2_000_000
@@ -29,60 +31,76 @@ ROWS_PER_SHARD = 5_000
 
 _LOCAL, _GLOBAL = "local_prediction", "global_prediction"
 
+# Turns some rows and their predictions into the rows to be scored next, with the same columns.
+Feedback = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
-def _as_numpy(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False, writable=True)
 
+class _OwnModels(NamedTuple):
+    """The trees of all customers in a batch, the rows that have a model, and their trees' range."""
 
-def _with_values(batch: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:
-    column = pa.array(values, mask=np.isnan(values))
-    return batch.set_column(batch.schema.get_field_index(name), name, column)
+    trees: Forest
+    rows: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+
+
+def _split_off_models(
+    batches: Iterator[pa.RecordBatch], features: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, _OwnModels | None]]:
+    """Separate each batch's rows from the models that `_behind_models` put among them."""
+    last_model = []
+    for batch in batches:
+        if "trees" not in batch.schema.names:
+            yield batch, None
+            continue
+        # The rows of a batch's last model may run on into the next batch.
+        batch = pa.concat_batches([*last_model, batch])
+        is_model = as_numpy(batch["trees"].is_valid())
+        last_model = [batch.take(np.flatnonzero(is_model)[-1:])]
+
+        rows = batch.drop_columns("trees").filter(~is_model)
+        preceding = np.maximum.accumulate(np.arange(len(batch)) * is_model)[~is_model]
+        same_customer = pc.equal(rows[CUSTOMER], batch[CUSTOMER].take(preceding))
+        has_own = is_model[preceding] & as_numpy(same_customer.fill_null(False))
+        trees, starts = read_forest(batch["trees"].flatten(), features), list_starts(batch["trees"])
+        own = preceding[has_own]
+        yield rows, _OwnModels(trees, has_own, starts[own], starts[own + 1])
+
+
+def _feed_back(feedback: Feedback, scored: pa.RecordBatch) -> pa.RecordBatch:
+    rows = feedback(scored, as_numpy(pc.coalesce(scored[_LOCAL], scored[_GLOBAL])))
+    return with_values(rows, {_LOCAL: np.nan, _GLOBAL: np.nan})
 
 
 @dataclass(frozen=True)
 class _Pass:
-    """Fills in the predictions of a task's rows, and drops the model rows among them."""
+    """Fills in the predictions of a task's rows."""
 
     features: Sequence[str]
     global_part: Broadcast | None
     global_tree_count: int
     global_for_all: bool
+    feedback: Sequence[Feedback]
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_model = []
-        for batch in batches:
-            if "trees" in batch.schema.names:
-                # The rows of a batch's last model may run on into the next batch.
-                batch = pa.concat_batches([*last_model, batch])
-                is_model = _as_numpy(batch["trees"].is_valid())
-                last_model = [batch.take(np.flatnonzero(is_model)[-1:])]
-                batch = self._add_local(batch, is_model).drop_columns("trees").filter(~is_model)
-            yield self._add_global(batch)
-
-    def _add_local(self, batch: pa.RecordBatch, is_model: np.ndarray) -> pa.RecordBatch:
-        model_row = np.maximum.accumulate(np.where(is_model, np.arange(len(batch)), 0))
-        same_customer = pc.equal(batch[CUSTOMER], batch[CUSTOMER].take(model_row))
-        has_own = ~is_model & is_model[model_row] & _as_numpy(same_customer.fill_null(False))
-
-        forests = read_forest(batch["trees"].flatten(), self.features)
-        first_tree, own_model = list_starts(batch["trees"]), model_row[has_own]
-        x = feature_matrix(batch, self.features)[has_own]
-        local = np.full(len(batch), np.nan)
-        local[has_own] = forests.predict_each(x, first_tree[own_model], first_tree[own_model + 1])
-        return _with_values(batch, _LOCAL, local)
-
-    def _add_global(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        wanted = _as_numpy(batch[_LOCAL].is_null()) | self.global_for_all
-        if not wanted.any():
-            return batch
-        if self.global_part is None:
-            raise LookupError("A row has no model of its own, and there is no global model")
-        part = Forest(*self.global_part.value)
-        share = part.tree_count / self.global_tree_count
-        x = feature_matrix(batch, self.features)[wanted]
-        totals = _as_numpy(batch[_GLOBAL])
-        totals[wanted] = np.nan_to_num(totals[wanted]) + share * part.predict(x)
-        return _with_values(batch, _GLOBAL, totals)
+        for rows, own in _split_off_models(batches, self.features):
+            for feedback in self.feedback:
+                rows = _feed_back(feedback, self._score(rows, own))
+            yield self._score(rows, own)
+
+    def _score(self, rows: pa.RecordBatch, own: _OwnModels | None) -> pa.RecordBatch:
+        x = feature_matrix(rows, self.features)
+        local, shared = as_numpy(rows[_LOCAL]), as_numpy(rows[_GLOBAL])
+        if own:
+            local[own.rows] = own.trees.predict_each(x[own.rows], own.first, own.stop)
+        wanted = np.isnan(local) | self.global_for_all
+        if wanted.any():
+            if self.global_part is None:
+                raise LookupError("A row has no model of its own, and there is no global model")
+            part = Forest(*self.global_part.value)
+            share = part.tree_count / self.global_tree_count
+            shared[wanted] = np.nan_to_num(shared[wanted]) + share * part.predict(x[wanted])
+        return with_values(rows, {_LOCAL: local, _GLOBAL: shared})
 
 
 class Scorer:
@@ -100,34 +118,44 @@ class Scorer:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the global model's `prediction`. Rows are scored where they lie."""
-        return self._apply(rows, False).withColumnRenamed(_GLOBAL, "prediction").drop(_LOCAL)
+        return self._apply(rows).withColumnRenamed(_GLOBAL, "prediction").drop(_LOCAL)
 
-    def route(
-        self, rows: DataFrame, models: DataFrame | None, row_id: str | None = None
-    ) -> DataFrame:
-        """Add `prediction` and `model_used`, preferring the customer's own model.
+    def route(self, rows: DataFrame, models: DataFrame | None, row_id: str) -> DataFrame:
+        """Add `model_used` and `prediction`, preferring the customer's own model.
 
-        Give `row_id`, a column that tells a customer's rows apart, if one customer may have very
-        many: they are then shared among tasks, and models that no row needs are not shuffled.
+        `row_id` tells a customer's rows apart, so that very many can be shared among tasks. Models
+        that no row needs are not shuffled.
         """
         if models is None:
-            arranged = rows.repartition(task_count(rows.sparkSession))
-        else:
-            arranged = _behind_models(rows, models, row_id)
-        own_name = F.when(F.col(_LOCAL).isNotNull(), customer_model_name(F.col(CUSTOMER)))
-        return self._apply(arranged, False).select(
-            *rows.columns,
-            F.coalesce(own_name, F.lit(GLOBAL_MODEL)).alias("model_used"),
-            F.coalesce(_LOCAL, _GLOBAL).alias("prediction"),
+            return _prefer_own(self._apply(rows.repartition(task_count(rows.sparkSession), row_id)))
+        needed = models.select(CUSTOMER, "trees").join(
+            rows.select(CUSTOMER).distinct(), CUSTOMER, "left_semi"
         )
+        rows, needed = shard_hot_keys(rows, needed, [CUSTOMER], row_id, ROWS_PER_SHARD)
+        return _prefer_own(self._apply(_behind_models(rows, needed, [CUSTOMER, SHARD]).drop(SHARD)))
 
     def compare(self, rows: DataFrame, models: DataFrame) -> DataFrame:
-        """Add `local_prediction`, null without an own model, and `global_prediction`."""
-        return self._apply(_behind_models(rows, models, None), True)
+        """Add `local_prediction` and `global_prediction`, given few rows per customer."""
+        return self._apply(_behind_models(rows, models, [CUSTOMER]), global_for_all=True)
 
-    def _apply(self, rows: DataFrame, global_for_all: bool) -> DataFrame:
+    def roll_forward(
+        self, rows: DataFrame, models: DataFrame, feedback: Sequence[Feedback]
+    ) -> DataFrame:
+        """As `route` for one row per customer, but rescoring after each step of `feedback`.
+
+        All steps share one shuffle of the models, unless the global forest comes in parts.
+        """
+        while feedback and self._part_count > 1:
+            step, *feedback = feedback
+            scored = self._apply(_behind_models(rows, models, [CUSTOMER]))
+            rows = scored.mapInArrow(partial(map, partial(_feed_back, step)), scored.schema)
+        return _prefer_own(self._apply(_behind_models(rows, models, [CUSTOMER]), feedback=feedback))
+
+    def _apply(
+        self, rows: DataFrame, *, global_for_all: bool = False, feedback: Sequence[Feedback] = ()
+    ) -> DataFrame:
         def one_pass(source: DataFrame, part: Broadcast | None) -> DataFrame:
-            step = _Pass(self.features, part, self._tree_count, global_for_all)
+            step = _Pass(self.features, part, self._tree_count, global_for_all, feedback)
             return source.mapInArrow(step, source.drop("trees").schema)
 
         rows = rows.withColumns(dict.fromkeys([_LOCAL, _GLOBAL], F.lit(None).cast("double")))
@@ -136,7 +164,7 @@ class Scorer:
         for number in range(self._part_count):
             in_part = F.pmod(F.xxhash64("tree_no"), F.lit(self._part_count)) == number
             if part := self._broadcast(self._trees.where(in_part)):
-                rows = cut_lineage(one_pass(rows, part))
+                rows = materialize(one_pass(rows, part))
                 part.unpersist()
         return rows
 
@@ -151,16 +179,19 @@ class Scorer:
         return trees.sparkSession.sparkContext.broadcast(tuple(read_forest(nodes, self.features)))
 
 
-def _behind_models(rows: DataFrame, models: DataFrame, row_id: str | None) -> DataFrame:
+def _behind_models(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows and models in one table, arranged so that each model directly precedes its rows."""
-    models, keys = models.select(CUSTOMER, "trees"), [CUSTOMER]
-    if row_id:
-        needed = models.join(rows.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
-        rows, models = shard_hot_keys(rows, needed, keys, row_id, ROWS_PER_SHARD)
-        keys = [CUSTOMER, SHARD]
     return (
-        rows.unionByName(models, allowMissingColumns=True)
+        rows.unionByName(models.select(*keys, "trees"), allowMissingColumns=True)
         .repartition(task_count(rows.sparkSession), *keys)
         .sortWithinPartitions(*keys, F.col("trees").isNull())
-        .drop(SHARD)
     )
+
+
+def _prefer_own(scored: DataFrame) -> DataFrame:
+    own_name = F.when(F.col(_LOCAL).isNotNull(), customer_model_name(F.col(CUSTOMER)))
+    chosen = {
+        "model_used": F.coalesce(own_name, F.lit(GLOBAL_MODEL)),
+        "prediction": F.coalesce(_LOCAL, _GLOBAL),
+    }
+    return scored.withColumns(chosen).drop(_LOCAL, _GLOBAL)

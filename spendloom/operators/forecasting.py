@@ -1,48 +1,59 @@
 """Forecasts of the months after the end of a series, with stored models."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import calendar_parts
+from spendloom.models.batches import feature_matrix, with_values
 from spendloom.models.scoring import Scorer
 from spendloom.schemas import CUSTOMER, MONTH, TARGET
 from spendloom.session import materialize
 
 
 def _series_ends(series: DataFrame) -> DataFrame:
-    """One row per customer with all that later features need: totals, extremes and last targets."""
-    newest_first = Window.partitionBy(CUSTOMER).orderBy(F.desc(MONTH))
-    target = F.col(TARGET).cast("double")
-    lags = (F.max(F.when(F.col("age") == age, target)).alias(f"lag_{age}") for age in (1, 2))
+    """One row per customer: the features of its next month, and what later months need as well."""
+    age, target, count = F.col("age"), F.col(TARGET), F.count("*")
+    total = F.sum(target).cast("double")
+    last_3_total = F.sum(F.when(age <= 3, target)).cast("double")
     return (
-        series.withColumn("age", F.row_number().over(newest_first))
+        series.withColumn("age", F.rank().over(Window.partitionBy(CUSTOMER).orderBy(F.desc(MONTH))))
         .groupBy(CUSTOMER)
         .agg(
             F.max(MONTH).alias(MONTH),
-            F.sum(TARGET).cast("double").alias("total"),
-            F.sum(F.when(F.col("age") <= 3, F.col(TARGET))).cast("double").alias("last_3_total"),
-            F.count("*").alias("count_records"),
-            F.max(target).alias("max_target"),
-            F.min(target).alias("min_target"),
-            *lags,
+            total.alias("total"),
+            (total / count).alias("avg_target"),
+            F.max(target).cast("double").alias("max_target"),
+            F.min(target).cast("double").alias("min_target"),
+            count.alias("count_records"),
+            *(F.max(F.when(age == n, target)).cast("double").alias(f"lag_{n}") for n in (1, 2)),
+            F.when(count >= 3, last_3_total / 3).otherwise(0.0).alias("rolling_3_mean"),
         )
     )
 
 
-def _extend(scored: DataFrame) -> DataFrame:
-    """The series ends after taking each prediction as the newest target."""
-    return scored.selectExpr(
-        CUSTOMER,
-        "total + prediction AS total",
-        "lag_2 + lag_1 + prediction AS last_3_total",
-        "count_records + 1 AS count_records",
-        "greatest(max_target, prediction) AS max_target",
-        "least(min_target, prediction) AS min_target",
-        "prediction AS lag_1",
-        "lag_1 AS lag_2",
-        "array_append(predictions, prediction) AS predictions",
-        "model_used",
-    )
+def _extend(
+    ends: pa.RecordBatch, prediction: np.ndarray, step: str, calendar: dict[str, int]
+) -> pa.RecordBatch:
+    """Record a step's predictions and take them as the newest targets, for the month after it."""
+    known = ("total", "count_records", "max_target", "min_target", "lag_1", "lag_2")
+    total, count, highest, lowest, lag_1, lag_2 = feature_matrix(ends, known).T
+    total, count = total + prediction, count + 1
+    changes = {
+        step: prediction,
+        "total": total,
+        "avg_target": total / count,
+        "max_target": np.maximum(highest, prediction),
+        "min_target": np.minimum(lowest, prediction),
+        "count_records": count,
+        "lag_1": prediction,
+        "lag_2": lag_1,
+        "rolling_3_mean": np.where(count >= 3, (lag_2 + lag_1 + prediction) / 3, 0.0),
+    }
+    return with_values(ends, changes | calendar)
 
 
 def forecast(series: DataFrame, scorer: Scorer, models: DataFrame, horizon: int) -> DataFrame:
@@ -55,15 +66,17 @@ def forecast(series: DataFrame, scorer: Scorer, models: DataFrame, horizon: int)
         raise ValueError("The horizon must be at least one month")
     ends = materialize(_series_ends(series))
     last_month = F.lit(ends.agg(F.max(MONTH)).first()[0]).cast("date")
-    state = ends.drop(MONTH).withColumn("predictions", F.array().cast("array<double>"))
-    means = {
-        "avg_target": F.col("total") / F.col("count_records"),
-        "rolling_3_mean": F.expr("if(count_records >= 3, last_3_total / 3, 0)"),
-    }
-    for step in range(1, horizon + 1):
-        features = state.withColumns(means | calendar_parts(F.add_months(last_month, step)))
-        state = _extend(scorer.route(features.drop("model_used"), models))
-    return state.select("*", F.posexplode("predictions").alias("offset", "prediction")).select(
+    coming = series.sparkSession.range(1, horizon + 1, numPartitions=1)
+    coming = coming.withColumns(calendar_parts(F.add_months(last_month, "id"))).drop("id")
+    first, *later = (month.asDict() for month in coming.collect())
+
+    steps = [f"step_{number}" for number in range(1, horizon)]
+    start = {name: F.lit(value) for name, value in (first | dict.fromkeys(steps, 0.0)).items()}
+    feedback = [partial(_extend, step=step, calendar=month) for step, month in zip(steps, later)]
+    scored = scorer.roll_forward(ends.drop(MONTH).withColumns(start), models, feedback)
+
+    by_step = F.posexplode(F.array(*steps, "prediction")).alias("offset", "prediction")
+    return scored.select(CUSTOMER, "model_used", by_step).select(
         CUSTOMER,
         (F.col("offset") + 1).cast("bigint").alias("step"),
         F.add_months(last_month, F.col("offset") + 1).alias("forecast_month"),

@@ -47,7 +47,9 @@ def fill_gaps(series: DataFrame, key: str = CUSTOMER) -> DataFrame:
 
 def add_load(stored: DataFrame, load: DataFrame, key: str = CUSTOMER) -> DataFrame:
     """The months that occur in `load`, a series of new lines, with their new and `old_target`."""
-    earlier = stored.withColumnRenamed(TARGET, "old_target")
+    # Only the stored months that the load has are shuffled. The calendar bounds their list.
+    months = F.broadcast(load.select(MONTH).distinct())
+    earlier = stored.join(months, MONTH, "left_semi").withColumnRenamed(TARGET, "old_target")
     merged = (F.col(TARGET) + F.coalesce("old_target", F.lit(0))).cast(MONEY_SUM)
     return load.join(earlier, [key, MONTH], "left").withColumn(TARGET, merged)
 

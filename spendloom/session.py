@@ -96,7 +96,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan before costly parsing. Large scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores / 2 else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:

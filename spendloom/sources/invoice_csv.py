@@ -17,6 +17,7 @@ from spendloom.functions.numbers import (
 )
 from spendloom.functions.text import matches_whole
 from spendloom.operators.columns import with_costly_column
+from spendloom.session import task_count
 
 # The headers of an invoice export, and the columns they become.
 INVOICE_HEADERS = {
@@ -33,20 +34,20 @@ REQUIRED_HEADERS = ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"]
 
 ACCEPTED, EMPTY, UNREADABLE = "accepted", "empty", "unreadable"
 
+# The records of a larger file are dealt over all tasks before their fields are read.
+MAX_BYTES_PER_TASK = 4 * 1024 * 1024
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_RECORD_END = r"(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = r"(?:\A\uFEFF)?+"
-
-
-def _records(content: Column) -> Column:
-    pattern = rf"\G{_BYTE_ORDER_MARK}({_RECORD}){_RECORD_END}"
-    return F.array_remove(F.regexp_extract_all(content, F.lit(pattern)), "")
+_FILE_START = r"(?:\A\uFEFF?+(?:\r?\n)*+)?+"
+_RECORD_END = r"(?:(?:\r?\n)++|\z)"
+_NEXT_RECORD = rf"\G{_FILE_START}(?!\z)({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
 
 
-def _is_well_quoted(content: Column) -> Column:
-    return matches_whole(content, rf"{_BYTE_ORDER_MARK}(?:{_RECORD}{_RECORD_END})*+")
+def _is_well_formed(content: Column, max_commas: Column | str = "") -> Column:
+    """Whether the whole file is made of records, optionally with a limit on their separators."""
+    before, after = rf"\A{_FILE_START}(?:{_FIELD}(?:,{_FIELD}){{0,", rf"}}+{_RECORD_END})*+\z"
+    return F.rlike(content, F.concat_ws("", F.lit(before), F.lit(max_commas), F.lit(after)))
 
 
 def _unquote(field: Column) -> Column:
@@ -65,23 +66,23 @@ def inspect_files(files: DataFrame) -> DataFrame:
     A file is unreadable if its quoting is broken or a record is longer than the header, and empty
     without a data record. Short records and unknown column names are accepted.
     """
-    content, records, header = F.col("content"), F.col("_records"), F.col("_header")
-    too_long = F.exists(records, lambda record: F.size(_fields(record)) > F.size(header))
+    content, header = F.col("content"), F.col("_header")
     no_records = "no data records"
+    fault = F.when(_is_well_formed(content), "a record has more fields than the header")
     reason = (
-        F.when(content.contains('"') & ~_is_well_quoted(content), "broken quoting")
-        .when(content.isNull() | (F.size(records) < 2), no_records)
-        .when(too_long, "a record has more fields than the header")
+        F.when(content.isNull(), no_records)
+        .when(~_is_well_formed(content, F.size(header) - 1), fault.otherwise("broken quoting"))
+        .when(~content.rlike(rf"\A{_NEXT_RECORD}(?!\z)"), no_records)
     )
     accepted = F.col("reason").isNull()
     status = F.when(accepted, ACCEPTED).when(F.col("reason") == no_records, EMPTY)
-    parsed = files.withColumn("_records", _records(content))
-    parsed = parsed.withColumn("_header", _fields(F.get(records, 0)))
-    return with_costly_column(parsed, "reason", reason).select(
+    row_count = F.regexp_count(content, F.lit(_NEXT_RECORD)) - 1
+    headed = files.withColumn("_header", _fields(F.regexp_extract(content, _NEXT_RECORD, 1)))
+    return with_costly_column(headed, "reason", reason).select(
         *files.columns,
         status.otherwise(UNREADABLE).alias("status"),
         "reason",
-        F.when(accepted, F.size(records) - 1).cast("bigint").alias("row_count"),
+        F.when(accepted, row_count).cast("bigint").alias("row_count"),
         F.when(accepted, header).alias("column_names"),
     )
 
@@ -103,11 +104,16 @@ def unusable_files(inspected: DataFrame) -> DataFrame:
 
 def _data_records(accepted: DataFrame, *carry: str) -> DataFrame:
     """One row per data record, with its `record_no` from 1 and its unquoted `fields`."""
-    numbered = F.posexplode(_records(F.col("content"))).alias("record_no", "record")
-    return (
-        accepted.select(*carry, numbered)
-        .where(F.col("record_no") > 0)
-        .select(*carry, F.col("record_no").cast("bigint"), _fields(F.col("record")).alias("fields"))
+    texts = F.regexp_extract_all("content", F.lit(_NEXT_RECORD))
+    is_large = F.octet_length("content") > MAX_BYTES_PER_TASK
+    of_small, of_large = (
+        accepted.where(size).select(*carry, F.posexplode(texts).alias("record_no", "record"))
+        for size in (~is_large, is_large)
+    )
+    dealt = of_large.repartition(task_count(accepted.sparkSession), "file_path", "record_no")
+    records = of_small.union(dealt).where(F.col("record_no") > 0)
+    return with_costly_column(records, "fields", _fields(F.col("record"))).select(
+        *carry, F.col("record_no").cast("bigint"), "fields"
     )
 
 

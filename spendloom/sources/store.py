@@ -136,7 +136,7 @@ class Table:
         if upserts:
             rows = self.merge(rows) if self.merge else self._without_superseded(rows, upserts)
         if label_column:
-            rows = rows.withColumn(label_column, F.regexp_extract(_COMMIT, _COMMIT_NAME, 3))
+            rows = rows.withColumn(label_column, F.split(_COMMIT, "-", 3)[2])
         return rows.drop(_COMMIT)
 
     def read_or_empty(self) -> DataFrame:

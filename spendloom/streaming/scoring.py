@@ -1,5 +1,7 @@
 """Streams that answer requests as they arrive."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from spendloom.operators.monitoring import AlertLimits
 from spendloom.operators.registry import active_models
 from spendloom.operators.requests import answers, first_deliveries
 from spendloom.plans.registry import publish_registry
-from spendloom.plans.scoring import load_models, log_answers, register_and_load
+from spendloom.plans.scoring import load_models, log_answers
 from spendloom.sources.inputs import load
 from spendloom.sources.workspace import Workspace
 from spendloom.streaming.backfill import AT_ONCE, Backfill
@@ -20,29 +22,31 @@ __all__ = ["stream_score_and_monitor", "stream_scoring", "stream_scoring_model_r
 
 
 def start_scoring(
-    workspace: Workspace,
-    requests: DataFrame,
-    scorer: Scorer,
-    models: DataFrame,
-    interval: str | None = None,
+    workspace: Workspace, requests: DataFrame, models_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start logging one prediction per request id, however far apart its copies arrive.
 
-    Each batch reads the registry afresh, so a newly published one takes effect without a restart.
-    Until there is one, the global model answers everything.
+    Whenever a new registry has been published, the next batch loads the models in `models_dir`
+    afresh, so a rollout needs no restart. Until there is a registry, the global model answers all.
     """
+    registry = workspace.registry
+
+    @lru_cache(maxsize=1)
+    def models_as_of(version: str | None) -> tuple[Scorer, DataFrame | None]:
+        scorer, models = load_models(workspace.spark, models_dir)
+        return scorer, active_models(models, registry.read(version)) if version else None
 
     def handle(batch: DataFrame, label: str) -> None:
-        registry = workspace.registry
-        active = active_models(models, registry.read()) if registry.exists() else None
-        log_answers(workspace, batch, scorer, active, label)
+        version = registry.newest().label if registry.exists() else None
+        log_answers(workspace, batch, *models_as_of(version), label)
 
     return start(workspace, "scoring", first_deliveries(requests), cached(handle), interval)
 
 
 def _start_on_inputs(workspace: Workspace, data_dir: str, interval: str | None) -> StreamingQuery:
     requests = input_stream(workspace.spark, data_dir, "score_requests")
-    return start_scoring(workspace, requests, *register_and_load(workspace, data_dir), interval)
+    publish_registry(workspace, data_dir)
+    return start_scoring(workspace, requests, data_dir, interval)
 
 
 def stream_scoring(
@@ -88,8 +92,7 @@ def stream_scoring_model_rollout(
     is_early = F.col("requested_at") < F.lit(go_live).cast("timestamp_ntz")
     period = F.when(is_early, "before").otherwise("since")
     backfill = Backfill(workspace, "score_requests", requests, period)
-    scorer, models = load_models(spark, data_dir)
-    query = start_scoring(workspace, backfill.stream, scorer, models, AT_ONCE)
+    query = start_scoring(workspace, backfill.stream, data_dir, AT_ONCE)
     try:
         backfill.release("before", query)
         publish_registry(workspace, data_dir)

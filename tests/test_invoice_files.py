@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 
 from spendloom.plans import ingest
+from spendloom.sources import invoice_csv
 from spendloom.sources.invoice_csv import INVOICE_HEADERS, REQUIRED_HEADERS
 from spendloom.streaming.totals import stream_file_ingest
 from tests.builders import Inputs, money, month, published_lines, stop_before, stored_rows
@@ -111,7 +112,9 @@ def test_ingest_judges_and_stores_every_file(spark, data_dir, files, workspace):
     assert workspace.rejects("invoice_files").read().dropna().count() == len(files) - len(accepted)
 
 
-def test_scan_aligns_columns_by_name(spark, data_dir, files, workspace):
+@pytest.mark.parametrize("large_from", [invoice_csv.MAX_BYTES_PER_TASK, 1000])
+def test_scan_aligns_columns_by_name(spark, data_dir, files, workspace, monkeypatch, large_from):
+    monkeypatch.setattr(invoice_csv, "MAX_BYTES_PER_TASK", large_from)
     expected = [
         (path, number, *line.values())
         for path, _, content in files
