@@ -7,6 +7,7 @@ Parsing to variants keeps each value's own JSON type.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendloom.functions.numbers import finite
 from spendloom.functions.text import matches_whole
 
 # A flat object whose values are all nulls or numbers too short to overflow.
@@ -19,17 +20,15 @@ def parse_object(text: Column) -> Column:
     # The parser stops after the first value. Inside brackets, anything after it is an error.
     wrapped = F.when(text.contains("}"), F.concat(F.lit("["), text, F.lit(",0]")))
     values = F.try_parse_json(wrapped).cast("array<variant>")
+    # The lambda names the parsed values, which would otherwise be parsed again for each use.
     only = F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
     return only.try_cast("map<string,variant>")
 
 
-def _starts_with(value: Column, *characters: str) -> Column:
-    return F.substring(F.to_json(value), 1, 1).isin(*characters)
-
-
 def as_number(value: Column) -> Column:
     """A variant as a double if it is a finite, unquoted number, else null."""
-    return F.when(_starts_with(value, *"-0123456789"), value.cast("double"))
+    would_be_converted = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(~would_be_converted, finite(value.try_cast("double")))
 
 
 def as_whole_number(value: Column) -> Column:

@@ -7,9 +7,9 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.models.learners import RandomForest
+from spendloom.models.requests import answers
 from spendloom.models.scoring import Scorer
 from spendloom.operators.registry import entries_for
-from spendloom.operators.requests import answers
 from spendloom.plans import features, ingest, monitoring, scoring, training
 from spendloom.session import concurrently
 from spendloom.sources.inputs import input_path, input_version, load

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators import evaluation, registry
+from spendloom.models.inspection import describe_models
+from spendloom.operators import registry, training_runs
 from spendloom.operators.columns import kept, set_aside
 from spendloom.schemas import CUSTOMER, OBSERVED_FEATURES
 from spendloom.session import concurrently, materialize, spread
@@ -44,7 +45,7 @@ def publish_registry(workspace: Workspace, data_dir: str) -> None:
 
 def record_training_run(workspace: Workspace, metrics: DataFrame, label: str | None = None) -> None:
     """Upsert one run's attempts into the training records. Runs may repeat or come out of order."""
-    states = registry.merge_attempt_states(registry.attempt_states(metrics))
+    states = training_runs.merge_attempt_states(training_runs.attempt_states(metrics))
     workspace.training_records.upsert(states, label)
 
 
@@ -86,10 +87,9 @@ def registry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     workspace = Workspace(spark, out_dir)
     run_date = F.col("trained_at").cast("date")
     # One row per day. A run is labelled by its size too, so one that has grown is applied again.
-    runs = sorted(metrics.groupBy(run_date).count().collect())
-    for day, size in runs or [(None, 0)]:
+    for day, size in sorted(metrics.groupBy(run_date).count().collect()):
         record_training_run(workspace, metrics.where(run_date == day), f"{day}-{size}")
-    return registry.training_records(workspace.training_records.read())
+    return training_runs.training_records(workspace.training_records.read_or_empty())
 
 
 def model_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,23 +111,23 @@ def model_store_roundtrip(
         lambda: store.save_customers(models, OBSERVED_FEATURES),
         lambda: store.save_global(load(spark, data_dir, "global_trees"), OBSERVED_FEATURES),
     )
-    return registry.describe_models(store.load_all())
+    return describe_models(store.load_all())
 
 
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.run_attempts(load(spark, data_dir, "training_metrics"))
+    return training_runs.run_attempts(load(spark, data_dir, "training_metrics"))
 
 
 def training_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training run: customers trained, skipped and failed, and mean and median error."""
-    return evaluation.run_summary(materialize(_attempts(spark, data_dir)))
+    return training_runs.run_summary(materialize(_attempts(spark, data_dir)))
 
 
 def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the customers' errors spread over orders of magnitude in each training run."""
-    return evaluation.error_buckets(_attempts(spark, data_dir))
+    return training_runs.error_buckets(_attempts(spark, data_dir))
 
 
 def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the customers' errors in each training run."""
-    return evaluation.error_quantiles(_attempts(spark, data_dir))
+    return training_runs.error_quantiles(_attempts(spark, data_dir))

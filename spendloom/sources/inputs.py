@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom import folders
 from spendloom.functions.numbers import parse_money
 from spendloom.operators.columns import require_columns
 from spendloom.schemas import INPUT_SCHEMAS
 from spendloom.session import materialize
-from spendloom.sources import folders
 from spendloom.sources.invoice_csv import INVOICE_HEADERS, REQUIRED_HEADERS, type_invoice_fields
 from spendloom.sources.model_store import ModelStore
 from spendloom.sources.prediction_log import PredictionLog

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spendloom.sources import folders
+from spendloom import folders
 
 logger = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators.registry import merge_attempt_states
+from spendloom.operators.training_runs import merge_attempt_states
 from spendloom.schemas import CUSTOMER, INPUT_SCHEMAS, MONEY_SUM, MONTH, SERIES_SCHEMA
 from spendloom.session import concurrently, new_shared_folder
 from spendloom.sources.model_store import ModelStore
@@ -112,7 +112,13 @@ class Workspace:
     @cached_property
     def training_records(self) -> Table:
         """Each customer's newest training attempt and newest success."""
-        return self.table("training_records", key=[CUSTOMER], merge=merge_attempt_states)
+        attempt = "struct<trained_at:timestamp_ntz,precedence:bigint,status:string,mse:double>"
+        return self.table(
+            "training_records",
+            schema=f"customer_id bigint, last_attempt {attempt}, last_success {attempt}",
+            key=[CUSTOMER],
+            merge=merge_attempt_states,
+        )
 
     @cached_property
     def forecasts(self) -> Table:

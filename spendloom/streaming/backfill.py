@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.sources import folders
+from spendloom import folders
 from spendloom.sources.workspace import Workspace
 from spendloom.streaming.runner import file_reader
 

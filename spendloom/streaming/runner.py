@@ -6,9 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from spendloom import folders
 from spendloom.schemas import INPUT_SCHEMAS
 from spendloom.session import SHUFFLE_PARTITIONS, task_count
-from spendloom.sources import folders
 from spendloom.sources.workspace import Workspace
 
 # A backlog is worked off in batches of about this size for every core.

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendloom.models.requests import answers, first_deliveries
 from spendloom.models.scoring import Scorer
 from spendloom.operators.monitoring import AlertLimits
 from spendloom.operators.registry import active_models
-from spendloom.operators.requests import answers, first_deliveries
 from spendloom.plans.registry import publish_registry
 from spendloom.plans.scoring import load_models, log_answers
 from spendloom.sources.inputs import load

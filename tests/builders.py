@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendloom import folders
 from spendloom.schemas import INPUT_SCHEMAS, OBSERVED_FEATURES
-from spendloom.sources import folders
 from spendloom.sources.workspace import Workspace
 
 

@@ -5,7 +5,8 @@ from datetime import datetime
 
 import pytest
 
-from spendloom.operators.registry import describe_models, training_records
+from spendloom.models.inspection import describe_models
+from spendloom.operators.training_runs import training_records
 from spendloom.plans import registry, registry_sql
 from spendloom.schemas import INPUT_SCHEMAS, TREES
 from tests.builders import frame, leaf, metadata_file, report, stored_rows, stump
