@@ -46,20 +46,36 @@ def _tag_inline(expenses: DataFrame, rules: Sequence[Row]) -> DataFrame:
     )
 
 
+def _pieces(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Replace `text` by one row for each of its substrings with one of the `lengths`."""
+    # Finding a position takes time in a long text, so it is first cut into overlapping windows.
+    stride = 200
+    offsets = F.sequence(F.lit(0), F.length("text"), F.lit(stride))
+    window = F.substr("text", F.col("offset") + 1, F.lit(stride + max(lengths)))
+    last_start = F.least(F.length("text") - F.col("length") + 1, F.lit(stride))
+    return (
+        texts.withColumn("offset", F.explode(offsets))
+        .withColumn("text", window)
+        .withColumn("length", F.explode(F.lit(list(lengths))))
+        .where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("text", F.substr("text", "start", "length"))
+        .select(*texts.columns)
+    )
+
+
 def _tag_by_join(expenses: DataFrame, rules: DataFrame) -> DataFrame:
     """Cut each distinct text into all pieces as long as a keyword, and join them to the rules."""
     lengths = rules.agg(F.collect_set(F.length("keyword"))).first()[0]
     keyed = expenses.withColumn("_texts", F.sha2(F.to_json(F.struct(*SEARCH_FIELDS)), 256))
-    last_start = F.length("text") - F.col("length") + 1
-    tags = (
+    texts = (
         keyed.select("_texts", *(F.lower(field).alias(field) for field in SEARCH_FIELDS))
         .distinct()
         .unpivot("_texts", list(SEARCH_FIELDS), "field_name", "text")
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("_texts", "field_name", F.substr("text", "start", "length").alias("keyword"))
-        .join(rules, ["field_name", "keyword"])
+    )
+    tags = (
+        _pieces(texts, lengths)
+        .join(rules.withColumnRenamed("keyword", "text"), ["field_name", "text"])
         .groupBy("_texts")
         .agg(F.sort_array(F.collect_set(SEGMENT)).alias("segments"))
     )

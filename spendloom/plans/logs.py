@@ -70,7 +70,8 @@ def flatten_prediction_features(
     columns = monitoring.flat_feature_columns(log)
     table.replace(monitoring.flatten_features(log, columns))
     workspace.export_legend("flat_log", columns)
-    return table.read().drop(*(columns[name] for name in columns if name not in OBSERVED_FEATURES))
+    unused = (column for name, column in columns.items() if name not in OBSERVED_FEATURES)
+    return table.read().drop("overflow", *unused)
 
 
 def prediction_spread_approx(spark: SparkSession, data_dir: str) -> DataFrame:

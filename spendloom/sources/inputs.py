@@ -5,7 +5,7 @@ A table `NAME` is looked for as `NAME.parquet`, and then in the form it arrives
 also be a workspace: then the forests trained into it, and its prediction log, are inputs too.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from spendloom import folders
 from spendloom.functions.numbers import parse_money
-from spendloom.operators.columns import require_columns
+from spendloom.operators.columns import kept, require_columns
 from spendloom.schemas import INPUT_SCHEMAS
 from spendloom.session import materialize
+from spendloom.sources import artifacts, workbooks
 from spendloom.sources.invoice_csv import INVOICE_HEADERS, REQUIRED_HEADERS, type_invoice_fields
 from spendloom.sources.model_store import ModelStore
 from spendloom.sources.prediction_log import PredictionLog
@@ -25,6 +26,8 @@ from spendloom.sources.store import FORMAT_OPTIONS, empty_table
 from spendloom.sources.workbooks import LEDGER_HEADERS
 from spendloom.sources.workspace import FORESTS_FOLDER, PREDICTIONS_FOLDER
 
+Reader = Callable[[SparkSession, str], DataFrame]
+
 
 def read_csv(
     spark: SparkSession, path: str, headers: Mapping[str, str], required: Sequence[str]
@@ -109,33 +112,45 @@ def _read_own_log(spark: SparkSession, path: str) -> DataFrame:
     return PredictionLog(spark, path).read()
 
 
-# Where an input lies if not in `NAME.parquet`, and how it is read from there.
+def _read_prediction_files(spark: SparkSession, folder: str) -> DataFrame:
+    return kept(artifacts.prediction_records(read_text_files(spark, folder)))
+
+
+def _read_workbook_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.as_expenses(workbooks.read_cells(read_files(spark, folder)))
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+# Where an input is looked for after `NAME.parquet`, in this order, and how it is read from there.
 _OTHER_FORMS = {
-    "invoice_lines": ("invoice_lines.csv", read_invoice_csv),
-    "expenses": ("expenses.csv", read_ledger_csv),
-    "segment_rules": ("segment_rules.csv", read_rules_csv),
-    "invoice_files": ("invoice_files", read_deliveries),
-    "expense_workbooks": ("expense_workbooks", read_files),
-    "artifact_files": ("artifact_files", read_text_files),
-    "customer_models": (FORESTS_FOLDER, _read_trained_customers),
-    "global_trees": (FORESTS_FOLDER, _read_trained_global),
-    "prediction_log": (PREDICTIONS_FOLDER, _read_own_log),
+    "invoice_lines": {"invoice_lines.csv": read_invoice_csv},
+    "invoice_files": {"invoice_files": read_deliveries},
+    "expenses": {"expenses.csv": read_ledger_csv, "expense_workbooks": _read_workbook_ledger},
+    "expense_workbooks": {"expense_workbooks": read_files},
+    "segment_rules": {"segment_rules.csv": read_rules_csv},
+    "artifact_files": {"artifact_files": read_text_files},
+    "customer_models": {FORESTS_FOLDER: _read_trained_customers},
+    "global_trees": {FORESTS_FOLDER: _read_trained_global},
+    "prediction_log": {PREDICTIONS_FOLDER: _read_own_log, "artifact_files": _read_prediction_files},
 }
 
 
-def _candidate_paths(data_dir: str, name: str) -> list[str]:
-    places = [f"{name}.parquet", *_OTHER_FORMS.get(name, ())[:1]]
-    return [f"{data_dir}/{place}" for place in places]
+def _readers_by_path(data_dir: str, name: str) -> dict[str, Reader]:
+    forms = {f"{name}.parquet": _read_parquet, **_OTHER_FORMS.get(name, {})}
+    return {f"{data_dir}/{place}": read for place, read in forms.items()}
 
 
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the input `name` is there in any of its forms."""
-    return any(folders.exists(spark, path) for path in _candidate_paths(data_dir, name))
+    return any(folders.exists(spark, path) for path in _readers_by_path(data_dir, name))
 
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the input `name` lies. Fails if it is there in none of its forms."""
-    candidates = _candidate_paths(data_dir, name)
+    candidates = _readers_by_path(data_dir, name)
     for path in candidates:
         if folders.exists(spark, path):
             return path
@@ -145,10 +160,7 @@ def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table `name`. Fails if it is missing."""
     path = input_path(spark, data_dir, name)
-    if path.endswith(".parquet"):
-        return spark.read.parquet(path)
-    _, read = _OTHER_FORMS[name]
-    return read(spark, path)
+    return _readers_by_path(data_dir, name)[path](spark, path)
 
 
 def load_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -35,7 +35,7 @@ REQUIRED_HEADERS = ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"]
 ACCEPTED, EMPTY, UNREADABLE = "accepted", "empty", "unreadable"
 
 # The records of a larger file are dealt over all tasks before their fields are read.
-MAX_BYTES_PER_TASK = 4 * 1024 * 1024
+LARGE_FILE_BYTES = 4 * 1024 * 1024
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)'
@@ -105,7 +105,7 @@ def unusable_files(inspected: DataFrame) -> DataFrame:
 def _data_records(accepted: DataFrame, *carry: str) -> DataFrame:
     """One row per data record, with its `record_no` from 1 and its unquoted `fields`."""
     texts = F.regexp_extract_all("content", F.lit(_NEXT_RECORD))
-    is_large = F.octet_length("content") > MAX_BYTES_PER_TASK
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
     of_small, of_large = (
         accepted.where(size).select(*carry, F.posexplode(texts).alias("record_no", "record"))
         for size in (~is_large, is_large)

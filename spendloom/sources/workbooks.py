@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import parse_date
+from spendloom.operators.columns import kept, set_aside
 from spendloom.schemas import MONEY
 
 # The ledger's sheet, its headers, and the columns they become.
@@ -155,7 +156,7 @@ def read_cells(workbooks: DataFrame, sheet: str = LEDGER_SHEET) -> DataFrame:
 
 def unusable_workbooks(cells: DataFrame) -> DataFrame:
     """The workbooks that gave no ledger, with the reason."""
-    return cells.where(F.col("reason").isNotNull()).select("file_path", "reason")
+    return set_aside(cells).select("file_path", "reason")
 
 
 def _serial_date(number: Column) -> Column:
@@ -164,15 +165,32 @@ def _serial_date(number: Column) -> Column:
     return F.when(in_calendar, F.date_add(F.lit(_DAY_ZERO), F.floor(days).cast("int")))
 
 
+def _cell(kind: str, name: str) -> Column:
+    return F.col(kind)[list(LEDGER_HEADERS.values()).index(name)]
+
+
+def _texts_and_costs() -> list[Column]:
+    texts, costs = ("expense_title", "description", "categories"), ("my_net_cost", "original_cost")
+    return [
+        *(_cell("texts", name).alias(name) for name in texts),
+        *(_cell("numbers", name).try_cast(MONEY).alias(name) for name in costs),
+    ]
+
+
 def ledger_entries(cells: DataFrame) -> DataFrame:
     """The typed entries. Text among the costs, and numbers among the texts, become null."""
-    text = {name: F.col("texts")[i] for i, name in enumerate(LEDGER_HEADERS.values())}
-    number = {name: F.col("numbers")[i] for i, name in enumerate(LEDGER_HEADERS.values())}
-    day = F.coalesce(_serial_date(number["expense_date"]), parse_date(text["expense_date"]))
-    return cells.where(F.col("reason").isNull()).select(
-        "file_path",
-        "sheet_row",
-        day.alias("expense_date"),
-        *(text[name].alias(name) for name in ("expense_title", "description", "categories")),
-        *(number[name].try_cast(MONEY).alias(name) for name in ("my_net_cost", "original_cost")),
+    day = F.coalesce(
+        _serial_date(_cell("numbers", "expense_date")), parse_date(_cell("texts", "expense_date"))
+    )
+    return kept(cells).select(
+        "file_path", "sheet_row", day.alias("expense_date"), *_texts_and_costs()
     )
+
+
+def as_expenses(cells: DataFrame) -> DataFrame:
+    """The entries as an `expenses` table, with dates as text. An unusable workbook is an error."""
+    serial_date = F.date_format(_serial_date(_cell("numbers", "expense_date")), "M/d/yyyy")
+    date_text = F.coalesce(serial_date, _cell("texts", "expense_date"))
+    is_usable = F.assert_true(F.col("reason").isNull(), F.concat_ws(": ", "file_path", "reason"))
+    usable = cells.where(is_usable.isNull())
+    return usable.select(date_text.alias("expense_date"), *_texts_and_costs())

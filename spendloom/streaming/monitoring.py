@@ -15,7 +15,7 @@ from spendloom.sources.prediction_log import parse_log
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
 from spendloom.streaming.backfill import AT_ONCE, Backfill
-from spendloom.streaming.runner import input_stream, start, wait_for
+from spendloom.streaming.runner import input_stream, start, upsert_into, wait_for
 
 __all__ = ["stream_drift", "stream_prediction_stats"]
 
@@ -39,7 +39,7 @@ def start_prediction_stats(
 ) -> StreamingQuery:
     """Start keeping `live_stats` current from a stream of log records."""
     stats = monitoring.with_alert_flags(monitoring.prediction_stats(log), limits)
-    return start(workspace, "stats", stats, live_stats(workspace).upsert, interval)
+    return start(workspace, "stats", stats, upsert_into(live_stats(workspace)), interval)
 
 
 def stream_prediction_stats(

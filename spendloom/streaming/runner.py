@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from spendloom import folders
 from spendloom.schemas import INPUT_SCHEMAS
 from spendloom.session import SHUFFLE_PARTITIONS, task_count
+from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
 
 # A backlog is worked off in batches of about this size for every core.
@@ -37,12 +38,25 @@ def input_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return file_reader(spark).schema(INPUT_SCHEMAS[name]).parquet(source)
 
 
+def upsert_into(table: Table) -> BatchHandler:
+    """A handler that keeps `table` in step with an aggregation."""
+
+    def handle(batch: DataFrame, label: str) -> None:
+        if table.has(label):
+            # The rows are stored, but the stream's state only advances if the batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(batch, label)
+
+    return handle
+
+
 def cached(handle: BatchHandler) -> BatchHandler:
     """For a handler that reads its batch more than once: computes the batch a single time."""
 
     def handle_cached(batch: DataFrame, label: str) -> None:
         try:
-            # Counting also completes the stream's state when a replay has nothing left to write.
+            # Counting also advances the stream's state when a replay has nothing left to write.
             batch.persist().count()
             handle(batch, label)
         finally:

@@ -14,7 +14,7 @@ from spendloom.sources.inputs import load
 from spendloom.sources.invoice_csv import ACCEPTED, EMPTY, UNREADABLE
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
-from spendloom.streaming.runner import input_stream, start, wait_for
+from spendloom.streaming.runner import input_stream, start, upsert_into, wait_for
 
 __all__ = ["stream_file_ingest", "stream_monthly_spend", "stream_segment_monthly"]
 
@@ -31,7 +31,7 @@ def start_monthly_spend(
     """Start one query that keeps `live_series` current, and one that sets dropped lines aside."""
     totals, rejects = live_series(workspace), workspace.rejects("streamed_lines")
     return [
-        start(workspace, "spend", invoices.monthly_totals(lines), totals.upsert, interval),
+        start(workspace, "spend", invoices.monthly_totals(lines), upsert_into(totals), interval),
         start(workspace, "dropped_lines", invoices.dropped_lines(lines), rejects.append, interval),
     ]
 
@@ -104,7 +104,7 @@ def start_segment_monthly(
     """Start keeping `live_segment_costs` current, with the rules as they are now."""
     rows = segments.segment_rows(clean_ledger(expenses), rules)
     costs = segments.monthly_costs(rows).drop("expense_count")
-    return start(workspace, "segments", costs, live_segment_costs(workspace).upsert, interval)
+    return start(workspace, "segments", costs, upsert_into(live_segment_costs(workspace)), interval)
 
 
 def stream_segment_monthly(

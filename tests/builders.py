@@ -5,7 +5,7 @@ import json
 import math
 import random
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -119,20 +119,30 @@ def published_lines(workspace: Workspace, name: str) -> list[str]:
 
 
 @contextmanager
-def stop_before(path_part: str) -> Iterator[None]:
-    """Expect the block to stop just before it publishes a folder whose path has `path_part`."""
+def _stop_at(path_part: str, *, published: bool) -> Iterator[None]:
     reveal = folders.reveal
 
     def reveal_or_stop(spark, staged, target):
+        if published or path_part not in target:
+            reveal(spark, staged, target)
         if path_part in target:
             raise RuntimeError("stopped by the test")
-        reveal(spark, staged, target)
 
     with mock.patch.object(folders, "reveal", reveal_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 
 
+def stop_before(path_part: str) -> AbstractContextManager:
+    """Expect a block to stop just before it publishes a folder whose path has `path_part`."""
+    return _stop_at(path_part, published=False)
+
+
+def stop_after(path_part: str) -> AbstractContextManager:
+    """As `stop_before`, but stopping just after the folder has been published."""
+    return _stop_at(path_part, published=True)
+
+
 # For each table whose rows may repeat: its row id if it has one, and its columns without nulls.
 _REPEATABLE_TABLES = {
     "invoice_lines": (None, ["loaded_on"]),

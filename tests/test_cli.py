@@ -57,6 +57,13 @@ def test_a_folder_of_artifacts(run, workspace):
     assert_same_rows(entries, [("7.0", 7, "experiment/customers/7.0/model.txt", 2.5, None)])
 
 
+def test_monitoring_a_folder_of_prediction_files(run, workspace):
+    record = {"timestamp": "2025-01-05T08:00:00", "model_used": "m", "features": {"lag_1": 4}}
+    files = {"artifact_files/predictions/a.json": json.dumps(record, indent=4)}
+    means = run("log_column_means", files, "--out-dir", workspace.root)
+    assert_same_rows(means, [("feat_lag_1", 4.0, 1)])
+
+
 def test_settings_are_given_as_json():
     arguments = ["train_global_forest", "in", "--out-dir", "out", "--forest", '{"trees": 5}']
     forest = cli.build_parser().parse_args(arguments).forest

@@ -112,9 +112,9 @@ def test_ingest_judges_and_stores_every_file(spark, data_dir, files, workspace):
     assert workspace.rejects("invoice_files").read().dropna().count() == len(files) - len(accepted)
 
 
-@pytest.mark.parametrize("large_from", [invoice_csv.MAX_BYTES_PER_TASK, 1000])
+@pytest.mark.parametrize("large_from", [invoice_csv.LARGE_FILE_BYTES, 1000])
 def test_scan_aligns_columns_by_name(spark, data_dir, files, workspace, monkeypatch, large_from):
-    monkeypatch.setattr(invoice_csv, "MAX_BYTES_PER_TASK", large_from)
+    monkeypatch.setattr(invoice_csv, "LARGE_FILE_BYTES", large_from)
     expected = [
         (path, number, *line.values())
         for path, _, content in files

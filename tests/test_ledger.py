@@ -5,7 +5,7 @@ import pytest
 from spendloom.operators import segments as segment_ops
 from spendloom.operators.ledger import OVERVIEW_CATEGORIES
 from spendloom.plans import ledger, segments, segments_sql
-from tests.builders import expense, month, report
+from tests.builders import expense, month, report, stored_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 
 EXPENSES = [
@@ -118,10 +118,20 @@ def test_month_choices(spark, data_dir, workspace, label, count):
     assert rows.count() == len(report(workspace, "month_drilldown")) == count
 
 
-def test_a_large_rule_set_is_matched_by_a_join_with_the_same_tags(spark, tiny_sample, monkeypatch):
+def test_a_large_rule_set_is_matched_by_a_join_with_the_same_tags(
+    spark, tiny_sample, inputs, monkeypatch
+):
     monkeypatch.setattr(segment_ops, "MAX_INLINE_RULES", 3)
-    tagged = segments.segment_tagging(spark, tiny_sample)
-    assert_matches_sql(tagged, segments_sql.SEGMENT_TAGGING, tiny_sample)
+    inputs.add(**{name: stored_rows(tiny_sample, name) for name in ("expenses", "segment_rules")})
+    inputs.add(expenses=[expense(None, "é" * n + "electricity", "", "", 1, 1) for n in range(420)])
+    tagged = segments.segment_tagging(spark, inputs.path)
+    assert_matches_sql(tagged, segments_sql.SEGMENT_TAGGING, inputs.path)
+
+
+def test_the_audit_tells_whole_words_from_parts(spark, data_dir):
+    audit = {row.keyword: row[3:] for row in segments.keyword_rule_audit(spark, data_dir).collect()}
+    assert audit["Car"] == (3, 100, 1, 20)
+    assert audit["(.*"] == (0, 0, 0, 0)
 
 
 def test_a_rule_for_an_unknown_field_is_an_error(spark, inputs):
