@@ -3,12 +3,21 @@
 import hashlib
 import posixpath
 import uuid
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    """Finding a class by its dotted name takes several calls to the JVM, so it is done once."""
+    return getattr(jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
+    location = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,8 +51,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     # Joining the paths in the JVM takes one call, where reading them takes three per entry.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    statuses = file_system.listStatus(location)
+    paths = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java_class(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return sorted(map(posixpath.basename, listing.splitlines()))
 
 

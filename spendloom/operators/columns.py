@@ -62,14 +62,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def kept(judged: DataFrame) -> DataFrame:
+def kept(checked: DataFrame) -> DataFrame:
     """The rows without a `reason` to set them aside."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def set_aside(judged: DataFrame) -> DataFrame:
+def set_aside(checked: DataFrame) -> DataFrame:
     """The rows with a `reason` to set them aside."""
-    return judged.where(F.col("reason").isNotNull())
+    return checked.where(F.col("reason").isNotNull())
 
 
 def values_for_columns(values: DataFrame) -> list[str]:

@@ -32,26 +32,25 @@ class DriftRule:
     ignore: tuple[str, ...] = ()
 
 
-def column_totals(log: DataFrame, *keys: str) -> DataFrame:
-    """`value_sum` and `value_count` per key and column. The count is 0 where all are missing."""
-    features = F.col("features")
+def column_values(log: DataFrame, *keys: str) -> DataFrame:
+    """One row per record and column that it has, with the `value`, for a table or a stream."""
     fixed = [CUSTOMER, "prediction"]
-    values = F.concat(F.array(*(F.col(n).cast("double") for n in fixed)), F.map_values(features))
-    names = F.concat(F.lit(fixed), F.map_keys(features))
-    prefix = F.when(F.col("is_feature"), FEATURE_PREFIX).otherwise("")
+    values = F.concat(F.array(*(F.col(n).cast("double") for n in fixed)), F.map_values("features"))
+    names = F.concat(F.lit(fixed), F.map_keys("features"))
+    prefix = F.when(F.col("position") >= len(fixed), FEATURE_PREFIX).otherwise("")
     return (
         log.select(*keys, names.alias("names"), values.alias("values"))
         .select(*keys, "names", F.posexplode_outer("values").alias("position", "value"))
-        .groupBy(
-            *keys,
-            (F.col("position") >= len(fixed)).alias("is_feature"),
-            F.get("names", "position").alias("name"),
-        )
-        .agg(F.sum("value").alias("value_sum"), F.count("value").alias("value_count"))
-        .select(*keys, F.concat(prefix, "name").alias(COLUMN), "value_sum", "value_count")
+        .select(*keys, F.concat(prefix, F.get("names", "position")).alias(COLUMN), "value")
     )
 
 
+def column_totals(log: DataFrame, *keys: str) -> DataFrame:
+    """`value_sum` and `value_count` per key and column. The count is 0 where all are missing."""
+    by_column = column_values(log, *keys).groupBy(*keys, COLUMN)
+    return by_column.agg(F.sum("value").alias("value_sum"), F.count("value").alias("value_count"))
+
+
 def _mean() -> Column:
     return F.try_divide("value_sum", "value_count")
 
@@ -86,18 +85,21 @@ def check_against(means: DataFrame, baseline: DataFrame, rule: DriftRule) -> Dat
     return with_drift(paired, rule)
 
 
-def check_increment(earlier: DataFrame, log: DataFrame, rule: DriftRule) -> DataFrame:
-    """Add new records to earlier `column_totals`, and score the new means against the old."""
-    before = earlier.select(COLUMN, "value_sum", "value_count", _mean().alias("previous_mean"))
+def check_increment(earlier: DataFrame, values: DataFrame, rule: DriftRule) -> DataFrame:
+    """Add `column_values` to the totals of an earlier check, and score new means against old.
+
+    `logged_at` is when a column was last seen among the new values, and null if it was not.
+    """
+    before = earlier.select(COLUMN, "value_sum", "value_count", "current_mean")
     totals = (
-        before.unionByName(column_totals(log), allowMissingColumns=True)
+        before.unionByName(values, allowMissingColumns=True)
         .groupBy(COLUMN)
         .agg(
-            F.sum("value_sum").alias("value_sum"),
-            F.sum("value_count").alias("value_count"),
-            F.max("previous_mean").alias("previous_mean"),
+            F.expr("sum(coalesce(value_sum, value)) AS value_sum"),
+            F.expr("coalesce(sum(value_count), 0) + count(value) AS value_count"),
+            F.expr("max(current_mean) AS previous_mean"),
+            F.expr("max(logged_at) AS logged_at"),
         )
-        .where(F.col("value_count") > 0)
     )
     return with_drift(totals.withColumn("current_mean", _mean()), rule)
 

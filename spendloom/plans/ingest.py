@@ -39,7 +39,7 @@ def _delivered_at(*times: datetime) -> Column:
 
 
 def ingest(workspace: Workspace, files: DataFrame, label: str | None = None) -> None:
-    """Judge the files not seen before, store the accepted ones and record every verdict."""
+    """Inspect the files not seen before, store the accepted ones and record every verdict."""
     deliveries = workspace.deliveries
     is_first = not deliveries.exists()
     if not is_first:
@@ -47,13 +47,13 @@ def ingest(workspace: Workspace, files: DataFrame, label: str | None = None) ->
         unseen = files.select(*_FILE_KEY).join(deliveries.read(), _FILE_KEY, "left_anti")
         files = files.join(materialize(unseen), _FILE_KEY, "left_semi")
     if is_first or label or not files.isEmpty():
-        judged = invoice_csv.inspect_files(files.select(*_FILE_KEY, "content")).withColumns(
+        inspected = invoice_csv.inspect_files(files.select(*_FILE_KEY, "content")).withColumns(
             {
                 "content": F.when(_is_accepted(), F.col("content")),
                 "version": version_stamp(F.col("delivered_at")),
             }
         )
-        deliveries.append(judged, label)
+        deliveries.append(inspected, label)
 
     # This also catches up after a run that stopped between storing and recording.
     for commit in workspace.manifest.lacks(deliveries):

@@ -139,9 +139,12 @@ class Table:
             rows = rows.withColumn(label_column, F.split(_COMMIT, "-", 3)[2])
         return rows.drop(_COMMIT)
 
-    def read_or_empty(self) -> DataFrame:
+    def read_or_empty(self, *, label_column: str | None = None) -> DataFrame:
         """The table, or no rows of the declared schema if nothing has been published."""
-        return self.read() if self.exists() else empty_table(self.spark, self.schema)
+        if self.exists():
+            return self.read(label_column=label_column)
+        rows = empty_table(self.spark, self.schema)
+        return rows.withColumn(label_column, F.lit("")) if label_column else rows
 
     def read_commit(self, label: str) -> DataFrame:
         """Just the rows of one write."""

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom import folders
 from spendloom.sources.workspace import Workspace
-from spendloom.streaming.runner import file_reader
+from spendloom.streaming.runner import ANY_FILE_AGE
 
 # The interval for a query that is being fed: it takes each period as soon as it appears.
 AT_ONCE = "0 seconds"
@@ -24,7 +24,7 @@ class Backfill:
         by_period.write.partitionBy("period").parquet(self._held)
         names = folders.list_names(self._spark, self._held)
         self.periods = [name.partition("=")[2] for name in names if name.startswith("period=")]
-        reader = file_reader(self._spark).schema(rows.schema)
+        reader = self._spark.readStream.schema(rows.schema).option("maxFileAge", ANY_FILE_AGE)
         self.stream = reader.parquet(f"{self._inbox}/period-*")
 
     def release(self, period: str, query: StreamingQuery) -> None:

@@ -1,6 +1,6 @@
 """Streams that monitor the prediction log without rereading it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,32 +57,40 @@ def stream_prediction_stats(
     return live_stats(workspace).read_or_empty()
 
 
-def drift_checks(workspace: Workspace) -> Table:
-    """Every batch's drift check. The totals in the newest one are the baseline for the next."""
+def _checks(workspace: Workspace) -> Table:
+    """One write per batch. The totals in the newest one are the baseline for the next."""
     schema = (
-        "batch_month date, column_name string, previous_mean double, current_mean double,"
-        " drift_score double, drifted boolean, value_sum double, value_count bigint"
+        "column_name string, previous_mean double, current_mean double, drift_score double,"
+        " drifted boolean, value_sum double, value_count bigint, logged_at timestamp_ntz"
     )
     return workspace.table("monitoring/live_drift", schema=schema)
 
 
+def drift_history(workspace: Workspace) -> DataFrame:
+    """Every batch's check of the columns with a value so far. A batch goes by its latest month."""
+    checks = _checks(workspace).read_or_empty(label_column="batch")
+    batch_month = month_start(F.max("logged_at").over(Window.partitionBy("batch")))
+    return (
+        checks.select(batch_month.alias("batch_month"), "*")
+        .where(F.col("value_count") > 0)
+        .drop("batch", "value_sum", "value_count", "logged_at")
+    )
+
+
 def start_drift(
     workspace: Workspace, log: DataFrame, rule: DriftRule = DriftRule(), interval: str | None = None
 ) -> StreamingQuery:
-    """Start checking for drift after every batch. A batch is named for its latest month."""
-    checks, reports = drift_checks(workspace), workspace.table("monitoring/drift", "json")
+    """Start checking a stream of log records for drift after every batch."""
+    checks, reports = _checks(workspace), workspace.table("monitoring/drift", "json")
 
-    def handle(batch: DataFrame, label: str) -> None:
-        # A check and its baseline are one write, so a replayed batch cannot meet its own means.
-        if not checks.has(label):
-            done = checks.commits()
-            earlier = checks.read_commit(done[-1].label) if done else checks.read_or_empty()
-            month = batch.select(F.max(month_start("logged_at"))).scalar()
-            checked = drift.check_increment(earlier, parse_log(batch), rule)
-            checks.append(checked.withColumn("batch_month", month), label)
-        report_if_any(reports, drift.findings(checks.read_commit(label), "batch_month"), label)
+    def handle(values: DataFrame, label: str) -> None:
+        # A check and its baseline are one labelled write, which a replayed batch leaves alone.
+        done = checks.commits()
+        earlier = checks.read_commit(done[-1].label) if done else checks.read_or_empty()
+        checks.append(drift.check_increment(earlier, values, rule), label)
+        report_if_any(reports, drift.findings(checks.read_commit(label)), label)
 
-    return start(workspace, "drift", log, handle, interval)
+    return start(workspace, "drift", drift.column_values(log, "logged_at"), handle, interval)
 
 
 def stream_drift(
@@ -92,10 +100,10 @@ def stream_drift(
     workspace = Workspace(spark, out_dir)
     records = load(spark, data_dir, "prediction_log")
     backfill = Backfill(workspace, "prediction_log", records, month_start("logged_at"))
-    query = start_drift(workspace, backfill.stream, rule, AT_ONCE)
+    query = start_drift(workspace, parse_log(backfill.stream), rule, AT_ONCE)
     try:
         for month in backfill.periods:
             backfill.release(month, query)
     finally:
         query.stop()
-    return drift_checks(workspace).read_or_empty().drop("value_sum", "value_count")
+    return drift_history(workspace)

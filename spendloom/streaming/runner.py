@@ -12,8 +12,11 @@ from spendloom.session import SHUFFLE_PARTITIONS, task_count
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
 
-# A backlog is worked off in batches of about this size for every core.
-BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# A backlog is worked off in batches of about this size for every task.
+BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
+
+# By default Spark skips an arriving file that was written a week before the newest one.
+ANY_FILE_AGE = "36500d"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,9 +26,9 @@ BatchHandler = Callable[[DataFrame, str], object]
 
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would skip one that was written a week ago."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    """A reader of arriving files that takes a backlog in bounded batches."""
+    batch_bytes = BATCH_BYTES_PER_TASK * task_count(spark)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
 
 
 def input_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -68,3 +68,9 @@ def test_settings_are_given_as_json():
     arguments = ["train_global_forest", "in", "--out-dir", "out", "--forest", '{"trees": 5}']
     forest = cli.build_parser().parse_args(arguments).forest
     assert (forest.trees, forest.max_depth) == (5, 8)
+
+
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in cli.jobs() if f"`{name}`" not in catalogue] == []
+    assert "monthly_spend" in cli.build_parser().format_help()

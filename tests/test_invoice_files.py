@@ -41,7 +41,7 @@ def fuzzed_contents(count=300):
     return [HEADER * (n % 2) + "".join(choices(pieces, k=n % 14)) for n in range(count)]
 
 
-def judge(content):
+def parse(content):
     """A file's status, header and data records."""
     text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
     try:
@@ -55,7 +55,7 @@ def judge(content):
 
 
 def typed_records(content):
-    _, header, records = judge(content)
+    _, header, records = parse(content)
     for record in records if set(REQUIRED_HEADERS) <= set(header or ()) else ():
         found = {name: record[header.index(name)] for name in header}
         line = {column: found.get(name) or None for name, column in INVOICE_HEADERS.items()}
@@ -99,8 +99,8 @@ def data_dir(spark, files, tmp_path_factory):
     return Inputs(tmp_path_factory.mktemp("deliveries") / "inputs").add(invoice_files=files)
 
 
-def test_ingest_judges_and_stores_every_file(spark, data_dir, files, workspace):
-    verdicts = [(path, stamp(time), content, *judge(content)) for path, time, content in files]
+def test_ingest_checks_and_stores_every_file(spark, data_dir, files, workspace):
+    verdicts = [(path, stamp(time), content, *parse(content)) for path, time, content in files]
     assert_same_rows(
         ingest.ingest_invoice_files(spark, data_dir, workspace.root),
         [(p, version, s, rows and len(rows), names) for p, version, _, s, names, rows in verdicts],
@@ -130,7 +130,7 @@ def test_column_types(spark, data_dir, files):
     patterns = {"empty": "", "integer": digits, "decimal": rf"{digits}(\.\d+)?", "text": "(?s).*"}
     expected = []
     for path, _, content in files:
-        _, header, records = judge(content)
+        _, header, records = parse(content)
         for number, (name, *fields) in enumerate(zip(header, *records) if records else (), 1):
             values = [field for field in fields if field]
             kind = next(k for k, p in patterns.items() if all(re.fullmatch(p, v) for v in values))
@@ -143,7 +143,7 @@ def test_versions_and_their_series(spark, data_dir, files):
     *_, previous, latest = times = sorted({time for _, time, _ in files})
     versions = []
     for time in times:
-        good = [v for v in (judge(c) for _, t, c in files if t == time) if v[0] == "accepted"]
+        good = [v for v in (parse(c) for _, t, c in files if t == time) if v[0] == "accepted"]
         names = sorted({name for _, header, _ in good for name in header})
         rows = sum(len(records) for *_, records in good)
         versions.append((time, stamp(time), len(good), rows, names, time == latest))
@@ -165,7 +165,7 @@ def test_streamed_ingest_counts_each_file_once(spark, files, inputs, workspace):
         stream_file_ingest(spark, inputs.add(invoice_files=files[1::2]), workspace.root)
     expected = []
     for time in {time for _, time, _ in files}:
-        verdicts = [judge(content) for _, t, content in files if t == time]
+        verdicts = [parse(content) for _, t, content in files if t == time]
         counts = Counter(status for status, *_ in verdicts)
         by_status = (counts[status] for status in ("accepted", "empty", "unreadable"))
         expected.append((time, stamp(time), *by_status, sum(len(v[2] or ()) for v in verdicts)))

@@ -74,6 +74,7 @@ def test_a_stopped_write_leaves_the_table_as_it_was(workspace, rows):
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_awkward_text_survives(workspace, rows, file_format):
     texts = ["a,b", 'say "hi"', "two\nlines", "back\\slash\\", " padded ", "茶 é", "#", None]
+    texts += ["two\r\nlines", "two\rlines"]
     table = workspace.table("t", file_format, schema=SCHEMA)
     table.replace(rows(*enumerate(texts)))
     assert_same_rows(table.read(), enumerate(texts))
