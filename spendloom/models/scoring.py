@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.text import GLOBAL_MODEL, customer_model_name
 from spendloom.models.batches import as_numpy, feature_matrix, list_starts, with_values
 from spendloom.models.forest import Forest, read_forest
+from spendloom.models.packing import unpack_models
 from spendloom.operators.skew import SHARD, shard_hot_keys
 from spendloom.schemas import CUSTOMER, OBSERVED_FEATURES
 from spendloom.session import materialize, task_count
@@ -62,7 +63,8 @@ def _split_off_models(
         preceding = np.maximum.accumulate(np.arange(len(batch)) * is_model)[~is_model]
         same_customer = pc.equal(rows[CUSTOMER], batch[CUSTOMER].take(preceding))
         has_own = is_model[preceding] & as_numpy(same_customer.fill_null(False))
-        trees, starts = read_forest(batch["trees"].flatten(), features), list_starts(batch["trees"])
+        models = unpack_models(batch["trees"])
+        trees, starts = read_forest(models.flatten(), features), list_starts(models)
         own = preceding[has_own]
         yield rows, _OwnModels(trees, has_own, starts[own], starts[own + 1])
 
@@ -107,7 +109,7 @@ class Scorer:
     """Scores rows that have the `features` as columns.
 
     `global_trees` has rows of `tree_no` and `nodes`. The `models` that the methods take have one
-    row per `customer_id`, with its `trees`. Scoring fails if a row finds no model at all.
+    row per `customer_id`, with its `trees`, packed or not. Scoring fails if a row finds no model.
     """
 
     def __init__(self, global_trees: DataFrame, features: Sequence[str] = OBSERVED_FEATURES):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.models.inspection import describe_models
+from spendloom.models.packing import packed
 from spendloom.operators import registry, training_runs
 from spendloom.operators.columns import kept, set_aside
 from spendloom.schemas import CUSTOMER, OBSERVED_FEATURES
@@ -105,7 +106,7 @@ def model_store_roundtrip(
 ) -> DataFrame:
     """Import existing forests into the model store, and describe them as they load back."""
     store = Workspace(spark, out_dir).forests
-    models = spread(load(spark, data_dir, "customer_models"))
+    models = spread(load(spark, data_dir, "customer_models")).withColumn("trees", packed("trees"))
     concurrently(
         spark,
         lambda: store.save_customers(models, OBSERVED_FEATURES),

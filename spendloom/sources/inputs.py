@@ -36,7 +36,11 @@ def read_csv(
 
     Fails if a `required` header is missing; other missing ones give null columns.
     """
-    rows = spark.read.options(enforceSchema=False, **FORMAT_OPTIONS["csv"]).csv(path)
+    # Spark can only split a file among tasks if no quoted field runs over a line break.
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    multi_line = not spark.read.text(path).where(leaves_quote_open).isEmpty()
+    reader = spark.read.options(**FORMAT_OPTIONS["csv"])
+    rows = reader.csv(path, enforceSchema=False, multiLine=multi_line)
     require_columns(rows, required)
     absent = F.lit(None).cast("string")
     return rows.select(

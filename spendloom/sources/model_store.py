@@ -3,15 +3,16 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.text import GLOBAL_MODEL, customer_model_name
-from spendloom.schemas import CUSTOMER, NODE, TREES
-from spendloom.sources.store import Commit, Table
+from spendloom.models.packing import unpacked
+from spendloom.schemas import CUSTOMER, NODE
+from spendloom.sources.store import LARGE_ROW_OPTIONS, Commit, Table
 
 _CUSTOMER_ROWS = (
-    f"customer_id bigint, model_path string, features_used array<string>, trees {TREES},"
+    "customer_id bigint, model_path string, features_used array<string>, trees binary,"
     " status string, n_rows bigint, n_train bigint, test_predictions array<double>, mse double,"
     " train_mse double, trained_at timestamp_ntz"
 )
@@ -20,21 +21,20 @@ _GLOBAL_ROWS = (
 )
 
 
-class _Attempts(Table):
-    """Skipped and failed fits are written along with the models, but never displace one."""
-
-    def _is_live(self) -> Column:
-        return F.col("model_path").isNotNull()
-
-
 class ModelStore:
     """The customer models and the global model of one model family."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.customers = _Attempts(
-            spark, f"{path}/customers", schema=_CUSTOMER_ROWS, key=[CUSTOMER]
+        self.customers = Table(
+            spark,
+            f"{path}/customers",
+            schema=_CUSTOMER_ROWS,
+            key=[CUSTOMER],
+            options=LARGE_ROW_OPTIONS,
+            # Skipped and failed fits are written along with the models, but never displace one.
+            live_if="model_path IS NOT NULL",
         )
         self.global_trees = Table(spark, f"{path}/global/trees", schema=_GLOBAL_ROWS)
         self.global_metadata = Table(spark, f"{path}/global/metadata", "json")
@@ -47,7 +47,7 @@ class ModelStore:
         *,
         replace_all: bool = False,
     ) -> Commit:
-        """Store rows of `customer_id` and `trees`, with any training figures they carry.
+        """Store rows of `customer_id` and packed `trees`, with any training figures they carry.
 
         Models of other customers stay unless `replace_all` is set.
         """
@@ -104,7 +104,7 @@ def _customer_trees(models: DataFrame) -> DataFrame:
         customer_model_name(F.col(CUSTOMER)).alias("model_name"),
         "model_path",
         "features_used",
-        F.posexplode("trees").alias("tree_no", "nodes"),
+        F.posexplode(unpacked("trees")).alias("tree_no", "nodes"),
     ).withColumn("tree_no", F.col("tree_no").cast("bigint"))
 
 

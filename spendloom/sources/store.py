@@ -9,10 +9,10 @@ at a time.
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,6 +37,15 @@ FORMAT_OPTIONS = {
     },
 }
 
+# For Parquet rows that hold a whole model or file. Spark reads thousands of rows at a time, but
+# never across row groups, so small groups bound a reader's memory.
+LARGE_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 16,
+}
+
 _COMMIT = "commit"
 _COMMIT_NAME = r"(\d{8})-(replace|append|upsert|compact)-([\w.-]+)"
 
@@ -61,7 +70,8 @@ class Table:
 
     `key` names the columns that `upsert` matches on. A key's newest rows win, unless `merge` says
     how to combine all its rows into one. `schema` is needed to read a table that is not Parquet, or
-    one that is partitioned and may be empty.
+    one that is partitioned and may be empty. `options` add to those of the file format. Rows that
+    fail the SQL condition `live_if` are stored, but only show in `read_commit`.
     """
 
     def __init__(
@@ -74,6 +84,8 @@ class Table:
         key: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+        live_if: str = "true",
     ):
         self.spark = spark
         self.path = path
@@ -82,6 +94,8 @@ class Table:
         self.key = list(key)
         self.merge = merge
         self.partition_by = list(partition_by)
+        self.options = {**FORMAT_OPTIONS[file_format], **(options or {})}
+        self.live_if = live_if
         self._written_schemas: dict[str, StructType] = {}
 
     def commits(self) -> list[Commit]:
@@ -131,7 +145,7 @@ class Table:
         `label_column` adds the label of the write that each row came from.
         """
         commits = _current(self._commits_until(as_of))
-        rows = self._scan(commits).where(self._is_live())
+        rows = self._scan(commits).where(self.live_if)
         upserts = [commit for commit in commits[1:] if commit.kind == "upsert"]
         if upserts:
             rows = self.merge(rows) if self.merge else self._without_superseded(rows, upserts)
@@ -150,12 +164,8 @@ class Table:
         """Just the rows of one write."""
         return self._scan(self._commits_until(label)[-1:]).drop(_COMMIT)
 
-    def _is_live(self) -> Column:
-        """Which stored rows belong to the table. The others only show in `read_commit`."""
-        return F.lit(True)
-
     def _without_superseded(self, rows: DataFrame, upserts: Sequence[Commit]) -> DataFrame:
-        changes = self._scan(upserts).where(self._is_live())
+        changes = self._scan(upserts).where(self.live_if)
         newest = changes.groupBy(*self.key).agg(F.max(_COMMIT).alias("_newest"))
         if self.key == self.partition_by:
             # Such keys are as few as the table's folders, and each has very many rows.
@@ -192,19 +202,18 @@ class Table:
         if not re.fullmatch(_COMMIT_NAME, name, re.ASCII):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}")
         path = f"{self.path}/{_COMMIT}={name}"
-        writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        writer = rows.write.format(self.file_format).options(**self.options)
         folders.write_atomically(self.spark, writer.partitionBy(*self.partition_by), path)
         self._written_schemas[path] = rows.schema
         logger.info("Published %s", path)
         return Commit(number, kind, label, path)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        options = FORMAT_OPTIONS[self.file_format]
-        reader = self.spark.read.format(self.file_format).options(basePath=self.path, **options)
+        reader = self.spark.read.format(self.file_format).options(**self.options)
         schema = self.schema or self._written_schemas.get(commits[-1].path)
         if schema:
             reader = reader.schema(StructType([*schema, StructField(_COMMIT, StringType())]))
-        return reader.load([commit.path for commit in commits])
+        return reader.load([commit.path for commit in commits], basePath=self.path)
 
 
 def _current(commits: list[Commit]) -> list[Commit]:

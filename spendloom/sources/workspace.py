@@ -11,7 +11,7 @@ from spendloom.schemas import CUSTOMER, INPUT_SCHEMAS, MONEY_SUM, MONTH, SERIES_
 from spendloom.session import concurrently, new_shared_folder
 from spendloom.sources.model_store import ModelStore
 from spendloom.sources.prediction_log import PredictionLog
-from spendloom.sources.store import Table
+from spendloom.sources.store import LARGE_ROW_OPTIONS, Table
 
 FORESTS_FOLDER = "models/forests"
 PREDICTIONS_FOLDER = "predictions"
@@ -24,9 +24,9 @@ class Workspace:
         self.spark = spark
         self.root = (root or new_shared_folder(spark)).rstrip("/")
 
-    def table(self, name: str, file_format: str = "parquet", **options) -> Table:
+    def table(self, name: str, file_format: str = "parquet", **settings) -> Table:
         """The table at `name` under the root."""
-        return Table(self.spark, f"{self.root}/{name}", file_format, **options)
+        return Table(self.spark, f"{self.root}/{name}", file_format, **settings)
 
     def export(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str | None = None
@@ -58,7 +58,9 @@ class Workspace:
             "file_path string, delivered_at timestamp_ntz, content string, reason string,"
             " row_count bigint, column_names array<string>, status string, version string"
         )
-        return self.table("raw/files", schema=schema, partition_by=["version"])
+        return self.table(
+            "raw/files", schema=schema, partition_by=["version"], options=LARGE_ROW_OPTIONS
+        )
 
     @cached_property
     def raw_lines(self) -> Table:
@@ -77,7 +79,8 @@ class Workspace:
     @cached_property
     def series(self) -> Table:
         """The published versions of spend per customer and month."""
-        return self.table("series/versions", "csv", schema=SERIES_SCHEMA)
+        splittable = {"multiLine": False}
+        return self.table("series/versions", "csv", schema=SERIES_SCHEMA, options=splittable)
 
     @cached_property
     def running_series(self) -> Table:

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from spendloom.models.inspection import describe_models
+from spendloom.models.packing import packed
 from spendloom.operators.training_runs import training_records
 from spendloom.plans import registry, registry_sql
 from spendloom.schemas import INPUT_SCHEMAS, TREES
@@ -92,8 +93,9 @@ def test_saving_a_model_replaces_only_that_model(spark, workspace):
     # The root's children come last here, and theirs before them.
     root, inner = (stump(name, 0, 0, 0)[0] for name in ("month", "lag_1"))
     unordered = [root | {"left_node": 4, "right_node": 3}, leaf(-1), leaf(2), leaf(3), inner]
-    store.save_customers(frame(spark, [(1, [[leaf(1)]] * 3), (2, [[leaf(2)]])], schema), ["month"])
-    store.save_customers(frame(spark, [(1, [unordered])], schema), ["month", "lag_1"])
+    for rows in ([(1, [[leaf(1)]] * 3), (2, [[leaf(2)]])], [(1, [unordered])]):
+        models = frame(spark, rows, schema).withColumn("trees", packed("trees"))
+        store.save_customers(models, ["month", "lag_1"])
     expected = [
         ("customer_1_model", 1, 5, 2, ["lag_1", "month"], -1.0, 3.0),
         ("customer_2_model", 1, 1, 0, [], 2.0, 2.0),

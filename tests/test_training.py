@@ -5,15 +5,26 @@ import statistics
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from spendloom.models.learners import AnyEstimator, Boosting, RandomForest
+from spendloom.models.packing import unpacked
 from spendloom.models.per_key import fit_per_key
 from spendloom.operators import splits
 from spendloom.plans import features_sql, training
 from spendloom.schemas import OBSERVED_FEATURES
 from tests import brute_force
-from tests.builders import frame, history, line, month, published_lines, report, stop_before
+from tests.builders import (
+    frame,
+    history,
+    line,
+    month,
+    published_files,
+    published_lines,
+    report,
+    stop_before,
+)
 from tests.compare import assert_same_rows, records_by_customer
 
 SMALL_FOREST = RandomForest(trees=10, max_depth=4)
@@ -60,7 +71,8 @@ def test_a_global_fit_ignores_test_rows_and_row_order(spark, workspace, settings
 def test_customer_forests_predict_the_same_after_loading(spark, tiny_sample, workspace):
     results = training.train_customer_forests(spark, tiny_sample, workspace.root).collect()
     customers = records_by_customer(features_sql.OBSERVED_FEATURES, tiny_sample)
-    stored = {m["customer_id"]: m for m in workspace.forests.customers.read().toArrow().to_pylist()}
+    models = workspace.forests.customers.read().withColumn("trees", unpacked("trees"))
+    stored = {model["customer_id"]: model for model in models.toArrow().to_pylist()}
     assert set(stored) == {customer for customer, rows in customers.items() if len(rows) >= 10}
     assert len(results) == len(customers) == len(report(workspace, "forest_metrics"))
     for result in results:
@@ -77,6 +89,15 @@ def test_customer_forests_predict_the_same_after_loading(spark, tiny_sample, wor
         assert result.train_mse <= targets[:n_train].var() / 2
 
 
+def test_stored_forests_lie_in_small_row_groups(spark, workspace):
+    # Skipped customers come first: after their tiny rows, Parquet would stop checking the size.
+    blobs = [None] * 500 + [np.random.default_rng(n).bytes(100_000) for n in range(200)]
+    models = frame(spark, enumerate(blobs), "customer_id bigint, trees binary")
+    workspace.forests.save_customers(models.coalesce(1), OBSERVED_FEATURES)
+    [file] = published_files(workspace, "models/forests/customers")
+    assert pq.read_metadata(file).num_row_groups >= 3
+
+
 def test_retraining_touches_only_changed_customers(spark, inputs, workspace):
     targets, late = [5, 9, 2, 7, 4, 8, 1, 6, 3, 9, 2], date(2025, 12, 1)
     earlier = history(1, targets) + history(2, targets) + history(3, targets[:9]) + history(4, [1])
