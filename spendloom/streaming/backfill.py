@@ -20,8 +20,7 @@ class Backfill:
         staging = folders.staging_path(self._inbox)
         folders.create_temporary(self._spark, staging)
         self._held = f"{staging}/held"
-        by_period = rows.withColumn("period", period).hint("rebalance", "period")
-        by_period.write.partitionBy("period").parquet(self._held)
+        rows.withColumn("period", period).write.partitionBy("period").parquet(self._held)
         names = folders.list_names(self._spark, self._held)
         self.periods = [name.partition("=")[2] for name in names if name.startswith("period=")]
         reader = self._spark.readStream.schema(rows.schema).option("maxFileAge", ANY_FILE_AGE)

@@ -1,5 +1,6 @@
 """Reads files as a stream and runs a handler on each micro-batch, exactly once in effect."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,7 @@ BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 ANY_FILE_AGE = "36500d"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS_LOCK = threading.Lock()
 
 # Receives a micro-batch and its label. A replayed batch has the same label, so writes that carry
 # it take effect once.
@@ -102,7 +104,7 @@ def start(
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         SHUFFLE_PARTITIONS: str(task_count(spark)),
     }
-    with _defaults(spark, settings):
+    with _SETTINGS_LOCK, _defaults(spark, settings):
         return writer.start()
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from spendloom import cli
+from spendloom.sources.inputs import load
 from tests.builders import month
 from tests.compare import assert_same_rows
 
@@ -31,6 +32,15 @@ def test_an_invoice_export(run):
         run("fill_month_gaps", {"invoice_lines.csv": text.replace("Quantity", "Qty")})
 
 
+def test_an_export_without_quoted_line_breaks_is_split_among_tasks(spark, inputs):
+    records = f'7,1/5/2025 8:00,2,1.5,"{"long, " * 200}"\n' * 8000
+    text = f"CustomerID,InvoiceDate,Quantity,UnitPrice,Description\n{records}"
+    Path(inputs.path, "invoice_lines.csv").write_text(text)
+    lines = load(spark, inputs.path, "invoice_lines")
+    assert lines.rdd.getNumPartitions() > 1
+    assert_same_rows(lines.groupBy("customer_id", "quantity").count(), [(7, 2, 8000)])
+
+
 def test_a_ledger_and_rules_in_csv_with_options(run, workspace):
     files = {
         "expenses.csv": "Date,Expense Title,Description,Categories,My Net Cost,Original Cost\n"

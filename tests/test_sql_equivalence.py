@@ -25,6 +25,20 @@ def data_dir(spark, sample, tmp_path_factory):
     return add_odd_rows(sample, Inputs(tmp_path_factory.mktemp("odd") / "inputs"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Runs the selected comparisons side by side, as each alone leaves most cores idle."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["job"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
