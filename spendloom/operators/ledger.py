@@ -15,6 +15,7 @@ from spendloom.operators.columns import (
     require_columns,
     with_costly_column,
 )
+from spendloom.schemas import MONEY_SUM
 
 # The categories of the overview matrix, in display order.
 OVERVIEW_CATEGORIES = (
@@ -82,7 +83,7 @@ def require_strict_dates(checked: DataFrame) -> None:
 
 
 def cost_totals(ledger: DataFrame, *keys: str) -> DataFrame:
-    """`expense_count`, `net_cost` and `original_cost` per key, for a table or a stream."""
+    """`expense_count`, `net_cost` and `original_cost` per key."""
     return ledger.groupBy(*keys).agg(
         F.count("*").alias("expense_count"),
         total("my_net_cost").alias("net_cost"),
@@ -96,6 +97,15 @@ def add_up(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*(total(name).alias(name) for name in figures))
 
 
+def add_to_stored(totals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur in `totals`, with both costs raised by what is already stored."""
+    sums = (
+        (totals[cost] + F.coalesce(stored[cost], F.lit(0))).cast(MONEY_SUM).alias(cost)
+        for cost in COSTS
+    )
+    return totals.join(stored, list(keys), "left").select(*keys, *sums)
+
+
 def with_zero_rows(totals: DataFrame, expected: DataFrame) -> DataFrame:
     """One row for each key in `expected`, with zeros where `totals` has none."""
     figures = [name for name in totals.columns if name not in expected.columns]

@@ -87,8 +87,7 @@ def _tag_by_join(expenses: DataFrame, rules: DataFrame) -> DataFrame:
 def tag_segments(expenses: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `segments`, the sorted names of all segments that an expense matches.
 
-    Up to `MAX_INLINE_RULES` rules become part of the plan. More are matched by a join, which gives
-    the same tags but does not work on a stream.
+    Up to `MAX_INLINE_RULES` rules become part of the plan. More are matched by a join.
     """
     rules = rules.select(SEGMENT, "field_name", F.lower("keyword").alias("keyword"))
     listed = rules.limit(MAX_INLINE_RULES + 1).collect()
@@ -96,8 +95,6 @@ def tag_segments(expenses: DataFrame, rules: DataFrame) -> DataFrame:
         raise ValueError(f"Rules can search {' and '.join(SEARCH_FIELDS)}, not {sorted(unknown)}")
     if len(listed) <= MAX_INLINE_RULES:
         return _tag_inline(expenses, listed)
-    if expenses.isStreaming:
-        raise ValueError(f"A stream can be tagged with at most {MAX_INLINE_RULES} rules")
     return _tag_by_join(expenses, rules)
 
 
@@ -112,7 +109,7 @@ def segment_rows(ledger: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def monthly_costs(rows: DataFrame) -> DataFrame:
-    """`expense_count` and both costs per segment and month, for a table or a stream."""
+    """`expense_count` and both costs per segment and month."""
     return ledger_ops.cost_totals(ledger_ops.dated(rows), SEGMENT, "expense_month")
 
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.operators import invoices, segments
+from spendloom.operators import invoices, ledger, segments
 from spendloom.operators.columns import as_doubles
-from spendloom.operators.ledger import clean_ledger
 from spendloom.plans.ingest import ingest
-from spendloom.schemas import CUSTOMER, MONTH, SERIES_SCHEMA
+from spendloom.schemas import CUSTOMER, MONEY_SUM, MONTH, SERIES_SCHEMA
 from spendloom.session import spread
 from spendloom.sources.inputs import load
 from spendloom.sources.invoice_csv import ACCEPTED, EMPTY, UNREADABLE
@@ -92,7 +91,7 @@ def live_segment_costs(workspace: Workspace) -> Table:
     """Both costs per segment and month."""
     schema = (
         "segment_name string, expense_month date,"
-        " net_cost decimal(28,4), original_cost decimal(28,4)"
+        f" net_cost {MONEY_SUM}, original_cost {MONEY_SUM}"
     )
     key = [segments.SEGMENT, "expense_month"]
     return workspace.table("ledger/live_segments", schema=schema, key=key)
@@ -101,10 +100,19 @@ def live_segment_costs(workspace: Workspace) -> Table:
 def start_segment_monthly(
     workspace: Workspace, expenses: DataFrame, rules: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Start keeping `live_segment_costs` current, with the rules as they are now."""
-    rows = segments.segment_rows(clean_ledger(expenses), rules)
-    costs = segments.monthly_costs(rows).drop("expense_count")
-    return start(workspace, "segments", costs, upsert_into(live_segment_costs(workspace)), interval)
+    """Start keeping `live_segment_costs` current, with the rules as they are now.
+
+    Each batch is tagged as a table, so there may be any number of rules, and then added to the
+    stored totals. Its label keeps a replayed batch from being added twice.
+    """
+    table = live_segment_costs(workspace)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        costs = segments.monthly_costs(segments.segment_rows(batch, rules))
+        table.upsert(ledger.add_to_stored(costs, table.read_or_empty(), table.key), label)
+
+    searched = ledger.clean_ledger(expenses).drop("category", "expense_date")
+    return start(workspace, "segments", searched, handle, interval)
 
 
 def stream_segment_monthly(
