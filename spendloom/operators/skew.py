@@ -21,7 +21,9 @@ def shard_hot_keys(
     broadcast; any other key holds under a ten-thousandth of the rows and stays in shard 0.
     """
     key = F.struct(*keys)
-    wanted = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(task_count(rows.sparkSession)))
+    # Shards reach tasks by hash, so it takes several per task to load the tasks evenly.
+    most_shards = 4 * task_count(rows.sparkSession)
+    wanted = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(most_shards))
     hot = F.broadcast(
         rows.groupBy(*keys)
         .count()

@@ -81,12 +81,16 @@ FROM (FROM months WHERE segment_name = 'rent_utilities') e
 FULL JOIN (FROM months WHERE segment_name = 'miscellaneous') m USING (expense_month)
 """
 
-KEYWORD_RULE_AUDIT = rf"""
+
+def _spaced(text: str) -> str:
+    """The text with a space on both sides of every word."""
+    return rf"' ' || regexp_replace({text}, '[^\pL\pM\pN]', ' \0 ', 'g') || ' '"
+
+
+KEYWORD_RULE_AUDIT = f"""
 WITH hits AS (
     SELECT r.*, net, lower(if(field_name = 'description', description, expense_title)) AS text,
-           NOT regexp_matches(
-               ' ' || text || ' ', '[^\pL\pM\pN]' || regexp_escape(lower(keyword)) || '[^\pL\pM\pN]'
-           ) AS inside_word
+           NOT contains({_spaced("text")}, {_spaced("lower(keyword)")}) AS inside_word
     FROM segment_rules r JOIN ({LEDGER})
     ON contains(lower(if(field_name = 'description', description, expense_title)), lower(keyword))
 )

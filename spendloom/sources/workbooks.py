@@ -5,10 +5,11 @@ Dates and amounts are then typed by Spark expressions.
 """
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from xml.etree import ElementTree
 
@@ -48,10 +49,12 @@ _CELL_TYPES = {
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -134,18 +137,23 @@ def _ledger_rows(content: bytes | None, sheet: str) -> Iterator[dict]:
             yield {"sheet_row": row_number, "texts": texts, "numbers": numbers}
 
 
+def _unzip_file(path: str, content: bytes | None, sheet: str) -> pa.RecordBatch:
+    def as_batch(rows: Iterable[dict]) -> pa.RecordBatch:
+        records = [{"file_path": path, **row} for row in rows]
+        return pa.RecordBatch.from_pylist(records, pa.schema(_CELL_TYPES))
+
+    try:
+        return as_batch(_ledger_rows(content, sheet))
+    except UnusableWorkbook as problem:
+        return as_batch([{"reason": str(problem)}])
+    except _DAMAGE as problem:
+        return as_batch([{"reason": f"damaged file: {problem}"}])
+
+
 def _unzip_batches(batches: Iterator[pa.RecordBatch], sheet: str) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(_CELL_TYPES)
     for batch in batches:
         for path, content in zip(batch["file_path"], batch["content"]):
-            try:
-                rows = list(_ledger_rows(content.as_py(), sheet))
-            except UnusableWorkbook as problem:
-                rows = [{"reason": str(problem)}]
-            except _DAMAGE as problem:
-                rows = [{"reason": f"damaged file: {problem}"}]
-            file = {"file_path": path.as_py()}
-            yield pa.RecordBatch.from_pylist([file | row for row in rows], schema)
+            yield _unzip_file(path.as_py(), content.as_py(), sheet)
 
 
 def read_cells(workbooks: DataFrame, sheet: str = LEDGER_SHEET) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_prediction_stats(
     return live_stats(workspace).read_or_empty()
 
 
-def _checks(workspace: Workspace) -> Table:
+def _drift_table(workspace: Workspace) -> Table:
     """One write per batch. The totals in the newest one are the baseline for the next."""
     schema = (
         "column_name string, previous_mean double, current_mean double, drift_score double,"
@@ -68,7 +68,7 @@ def _checks(workspace: Workspace) -> Table:
 
 def drift_history(workspace: Workspace) -> DataFrame:
     """Every batch's check of the columns with a value so far. A batch goes by its latest month."""
-    checks = _checks(workspace).read_or_empty(label_column="batch")
+    checks = _drift_table(workspace).read_or_empty(label_column="batch")
     batch_month = month_start(F.max("logged_at").over(Window.partitionBy("batch")))
     return (
         checks.select(batch_month.alias("batch_month"), "*")
@@ -81,7 +81,7 @@ def start_drift(
     workspace: Workspace, log: DataFrame, rule: DriftRule = DriftRule(), interval: str | None = None
 ) -> StreamingQuery:
     """Start checking a stream of log records for drift after every batch."""
-    checks, reports = _checks(workspace), workspace.table("monitoring/drift", "json")
+    checks, reports = _drift_table(workspace), workspace.table("monitoring/drift", "json")
 
     def handle(values: DataFrame, label: str) -> None:
         # A check and its baseline are one labelled write, which a replayed batch leaves alone.

@@ -99,7 +99,7 @@ def data_dir(spark, files, tmp_path_factory):
     return Inputs(tmp_path_factory.mktemp("deliveries") / "inputs").add(invoice_files=files)
 
 
-def test_ingest_checks_and_stores_every_file(spark, data_dir, files, workspace):
+def test_ingest_inspects_and_stores_every_file(spark, data_dir, files, workspace):
     verdicts = [(path, stamp(time), content, *parse(content)) for path, time, content in files]
     assert_same_rows(
         ingest.ingest_invoice_files(spark, data_dir, workspace.root),
