@@ -154,7 +154,7 @@ _REPEATABLE_TABLES = {
 
 
 def add_odd_rows(source: str, target: Inputs) -> str:
-    """Copy a data folder, adding spoilt copies of rows that give one customer a third of all."""
+    """Copy a data folder, adding made-up faulty rows that give one customer a third of all."""
     draw = random.Random(11)
     busy = stored_rows(source, "customer_models")[0][0]
     for name in INPUT_SCHEMAS:

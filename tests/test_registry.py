@@ -46,7 +46,9 @@ def test_the_registry_takes_the_newest_usable_folder(spark, inputs, workspace):
     assert report(workspace, "registry/counts") == [{"registered": "3", "model_missing": "2"}]
 
 
-def test_training_runs_may_repeat_and_come_in_any_order(spark, workspace):
+@pytest.mark.parametrize("max_pending", [1, 16])
+def test_training_runs_may_repeat_and_come_in_any_order(spark, workspace, monkeypatch, max_pending):
+    monkeypatch.setattr("spendloom.sources.store.MAX_PENDING_UPSERTS", max_pending)
     for day in (TUESDAY, MONDAY, TUESDAY):
         run = frame(spark, (m for m in METRICS if m[4] == day), INPUT_SCHEMAS["training_metrics"])
         registry.record_training_run(workspace, run)

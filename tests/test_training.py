@@ -122,6 +122,24 @@ def test_retraining_touches_only_changed_customers(spark, inputs, workspace):
         assert first < second == third
 
 
+def test_daily_retraining_across_compactions_equals_one_training(
+    spark, inputs, workspace, monkeypatch
+):
+    monkeypatch.setattr("spendloom.sources.store.MAX_PENDING_UPSERTS", 1)
+    inputs.add(invoice_lines=history(1, range(11)) + history(2, range(20, 9, -1)))
+    for day, customer in enumerate((1, 2, 1), 1):
+        late = history(customer, [7 * day], first=11 + day, loaded=date(2025, 12, day))
+        inputs.add(invoice_lines=late)
+        result = training.retrain_changed_customers(
+            spark, inputs.path, workspace.root, forest=SMALL_FOREST
+        )
+        expected = [(customer, "retrained"), (3 - customer, "kept")]
+        assert_same_rows(result.select("customer_id", "outcome"), expected)
+    at_once = training.train_customer_forests(spark, inputs.path, forest=SMALL_FOREST)
+    stored = workspace.forests.customers.read().select(at_once.columns)
+    assert_same_rows(stored, at_once.collect())
+
+
 def test_a_failed_refit_leaves_the_earlier_model(spark, workspace):
     schema = "customer_id bigint, invoice_month date, target double, x double"
     for target in (1.0, float("nan")):
