@@ -69,13 +69,21 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return digest.hexdigest()[:12]
 
 
-def create_temporary(spark: SparkSession, path: str) -> None:
-    """Make a folder, which must not exist yet, that is removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(f"{path} already exists")
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A newly made folder with a random name. It goes when asked, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/spendloom-{uuid.uuid4().hex}"
+        self._file_system, self._made = _locate(spark, self.path)
+        if self._file_system.exists(self._made):
+            raise FileExistsError(f"{self.path} already exists")
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
 
 
 def staging_path(parent: str) -> str:

@@ -57,9 +57,7 @@ def new_shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """A new path on shared storage, for data that is not needed beyond this application."""
-    parent = new_shared_folder(spark)
-    folders.create_temporary(spark, parent)
-    return f"{parent}/scratch"
+    return f"{folders.TemporaryFolder(spark, shared_folder(spark)).path}/scratch"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
