@@ -108,8 +108,8 @@ def _pack_tiers(lengths: list[int], tiers: Tiers) -> Iterator[tuple[int, list[_W
         routed = bisect_left(waiting, (shorter + 1,))
         unfilled, waiting = _best_fit_decreasing(waiting[routed:], context), waiting[:routed]
         filled = []
-        while unfilled:
-            window = unfilled.popleft()
+        while unfilled or (waiting and not shorter):
+            window = unfilled.popleft() if unfilled else _Window(context)
             while window.gap > tiers.allowed_gap and (waiting or unfilled):
                 # Once the shorter tiers are used up, the emptiest window supplies the fillers.
                 waiting = waiting or sorted(unfilled.pop().pieces)
