@@ -4,6 +4,8 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,43 +13,56 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from spendloom.llm.arrays import from_binary, to_binary
+from spendloom.llm.arrays import from_binary, offsets_of, to_binary
 from spendloom.llm.batches import MEGABYTE, chunks, map_batches, texts_of
+from spendloom.llm.words import padded
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_CACHED_PIECES = 600_000
-MAX_CACHED_LENGTH = 64
+# Each distinct word is encoded once for this much text.
+ROUND_MEGABYTES = 40
 
 # Latin letters after an optional space, which the byte-level split pattern leaves in one piece.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # The last but one UTF-8 byte of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
-def _byte_alphabet() -> str:
+def _byte_alphabet() -> np.ndarray:
     """How byte-level vocabularies spell each byte: itself if visible, else from U+0100 on."""
-    spare = map(chr, range(0x100, 0x200))
-    characters = map(chr, range(0x100))
-    return "".join(c if c.isprintable() and c != " " else next(spare) for c in characters)
+    spare = iter(range(0x100, 0x200))
+    is_visible = [chr(byte).isprintable() and byte != ord(" ") for byte in range(0x100)]
+    return np.array([byte if seen else next(spare) for byte, seen in enumerate(is_visible)], "<u2")
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Where the byte-level split pattern starts a new word, whatever the text around it.
 
-    That is at a space or line break after a visible character, and at a full stop or comma after
-    an ASCII letter. The result has one more place, for the end of the data.
+    That is at a space or line break after a visible character, after such a line break if a letter
+    follows, and at common punctuation after a letter of ASCII or Latin-1. The result has one more
+    place, for the end of the data.
     """
     cuts = np.zeros(len(data) + 1, bool)
     before, here = data[:-1], data[1:]
+    is_ascii_letter = (data | 0x20) - ord("a") < 26
     at_space = (here == ord(" ")) | (here == ord("\n"))
-    after_letter = (before | 0x20) - ord("a") < 26
-    at_stop = (here == ord(".")) | (here == ord(","))
-    cuts[1:-1] = (at_space & (before > ord(" "))) | (at_stop & after_letter)
-    after_wide = np.flatnonzero(at_space & (before > 0x7F)) + 1
-    cuts[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
+    at_mark = (here >= ord("!")) & (here <= ord("."))
+    cuts[1:-1] = (at_space & (before > ord(" "))) | (at_mark & is_ascii_letter[:-1])
+    wide = np.flatnonzero((at_space | at_mark) & (before > 0x7F))
+    is_letter = (data[wide - 1] == 0xC3) & (data[wide] | 0x20 != 0xB7)
+    cuts[wide + 1] = np.where(at_mark[wide], is_letter, ~np.isin(data[wide - 1], _WIDE_SPACE_BYTES))
+    cuts[1:-1] |= cuts[:-2] & (before == ord("\n")) & (is_ascii_letter[1:] | (here == 0xC3))
     return cuts
 
 
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces between safe cuts, and the offsets of each text's pieces."""
+    data, bounds = from_binary(texts)
+    is_cut = _safe_cuts(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
+
+
 def _can_be_cut(definition: dict) -> bool:
     """Whether a tokenizer gives the same ids for a text as for its pieces between safe cuts."""
     splitter = definition["pre_tokenizer"] or {}
@@ -64,45 +79,40 @@ def _can_be_cut(definition: dict) -> bool:
     )
 
 
-class _Encoder(dict):
-    """One task's tokenizer. As a dictionary, it remembers the packed ids of pieces of text."""
+class _Encoder:
+    """One task's tokenizer. It gives a binary column of packed ids for each column of texts."""
 
     def __init__(self, definition: str, type_code: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenize_word = self.tokenizer.model.tokenize
         self.type_code = type_code
-        self.alphabet = _byte_alphabet()
-
-    def _encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return array(self.type_code, ids).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(piece):
-            tokens = self.tokenize_word(piece.encode().decode("latin-1").translate(self.alphabet))
-            ids = array(self.type_code, [token.id for token in tokens]).tobytes()
-        else:
-            ids = self._encode(piece)
-        if len(piece) <= MAX_CACHED_LENGTH and len(self) < MAX_CACHED_PIECES:
-            self[piece] = ids
-        return ids
 
     def whole(self, texts: pa.Array) -> pa.Array:
         """Encode each text in one call."""
-        return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
-
-    def by_pieces(self, texts: pa.Array) -> pa.Array:
-        """Give the same ids as `whole`, but encode each distinct word only once."""
-        data, bounds = from_binary(texts)
-        is_cut = _safe_cuts(data)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = to_binary(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([self[piece] for piece in distinct], pa.binary())
-        ids, offsets = from_binary(encoded.take(pieces.indices))
-        return to_binary(ids, offsets[np.searchsorted(cuts, bounds)])
+        encoded = (self.tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+        return pa.array([array(self.type_code, e.ids).tobytes() for e in encoded], pa.binary())
+
+    def _plain_words(self, words: pa.Array) -> pa.Array:
+        """Hand words that need no splitting straight to the tokenizer's model."""
+        alphabet, ids, offsets = _byte_alphabet(), array(self.type_code), array("q", [0])
+        spelled = str(alphabet[from_binary(padded(words, "", "|"))[0]], "utf-16-le").split("|")[:-1]
+        for tokens in map(self.tokenizer.model.tokenize, spelled):
+            ids.fromlist([token.id for token in tokens])
+            offsets.append(len(ids))
+        return to_binary(np.array(ids), np.array(offsets))
+
+    def by_pieces(self, columns: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """Give the same ids as `whole` for each column, but encode each distinct word only once."""
+        pieces, bounds = zip(*map(_pieces, columns))
+        numbered = pa.concat_arrays(pieces).dictionary_encode()
+        distinct, firsts = numbered.dictionary, offsets_of([len(own) for own in pieces])
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = self._plain_words(distinct.filter(is_plain)), distinct.filter(~is_plain)
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        encoded = pa.concat_arrays([plain, self.whole(other)]).take(places)
+        for first, text_offsets in zip(firsts, bounds):
+            numbers = numbered.indices.slice(first, text_offsets[-1])
+            ids, offsets = from_binary(encoded.take(numbers))
+            yield to_binary(ids, offsets[text_offsets])
 
 
 def tokenize(docs: DataFrame, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
@@ -125,12 +135,12 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer_file: str | None = None) ->
 
     def encode(batches):
         encoder = None
-        for chunk in chunks(batches, size=4 * MEGABYTE):
-            if encoder is None:
-                encoder = _Encoder(definition, type_code)
-            ids = encoder.by_pieces(chunk["text"]) if can_be_cut else encoder.whole(chunk["text"])
-            ids = pc.binary_join_element_wise(ids, end, b"")
-            yield chunk["doc_id"], pc.binary_length(ids).to_numpy() // len(end), ids
+        for some in batched(chunks(batches, size=MEGABYTE), ROUND_MEGABYTES):
+            encoder, texts = encoder or _Encoder(definition, type_code), [c["text"] for c in some]
+            encoded = encoder.by_pieces(texts) if can_be_cut else map(encoder.whole, texts)
+            for chunk, ids in zip(some, encoded):
+                ids = pc.binary_join_element_wise(ids, end, b"")
+                yield chunk["doc_id"], pc.binary_length(ids).to_numpy() // len(end), ids
 
     return map_batches(texts_of(docs), encode, "doc_id long, n_tokens long, ids binary")
 

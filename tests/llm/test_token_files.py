@@ -25,7 +25,7 @@ from tests.llm.corpus import (
 )
 
 FRAGMENTS = [
-    *" \n\t.,'!é×ÿǅ7²я日😀\u00a0\u0085\u2003\u3000\u1680\u205f\x1c\x7f",
+    *" \n\t.,'!-(é×ÿǅ7²я日😀\u00a0\u0085\u2003\u3000\u1680\u205f\x1c\x7f",
     *("  ", "\n\n", "...", "'s", "'ll", "the", " The", "À", "<|endoftext|>", "<|end"),
 ]
 
