@@ -6,7 +6,7 @@ import uuid
 from functools import cache
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 @cache
@@ -45,6 +45,18 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, path)
@@ -57,6 +69,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(map(posixpath.basename, listing.splitlines()))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URIs in a scan's own file index, as the column `value`. They never leave the JVM."""
+    spark = scan.sparkSession
+    uris = _java_class(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    text = _java_class(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short name for the present state of some inputs, from their sizes and times."""
     digest = hashlib.sha256()

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,8 +60,19 @@ def new_shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new path on shared storage, for data that is not needed beyond this application."""
-    return f"{folders.TemporaryFolder(spark, shared_folder(spark)).path}/scratch"
+    """A new path on shared storage that lasts for the `scratch_scope`, or else the application."""
+    folder = folders.TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scratch_scope.get():
+        scope.callback(folder.remove)
+    return f"{folder.path}/scratch"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -100,5 +115,8 @@ def spread(scan: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

@@ -3,7 +3,8 @@
 Every write adds one folder, `commit=<number>-<kind>-<label>`, by renaming it into place. A reader
 therefore sees a table before or after a write, never in between. A write whose label is already
 there does nothing, which makes reruns and replayed stream batches harmless. A table has one writer
-at a time.
+at a time. A write first claims its number in `_claims`, so that a reader who finds no new claim
+knows that nothing has changed, without listing the table again.
 """
 
 import logging
@@ -97,6 +98,7 @@ class Table:
         self.options = {**FORMAT_OPTIONS[file_format], **(options or {})}
         self.live_if = live_if
         self._written_schemas: dict[str, StructType] = {}
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
         """All finished writes that changed the table, oldest first."""
@@ -130,12 +132,12 @@ class Table:
     def upsert(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Update every key that occurs in `rows`, writing only `rows`.
 
-        Reading has to resolve the pending upserts, so they are folded into a new full version
-        once there are `MAX_PENDING_UPSERTS` of them.
+        Reading has to resolve the pending upserts. At every `MAX_PENDING_UPSERTS` of them, they are
+        folded into a new full version if they have reached half its size, or that number squared.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on")
-        if len(_current(self._folders())) > MAX_PENDING_UPSERTS and not self.has(label):
+        if self._needs_compacting() and not self.has(label):
             self._commit(self.read(), "compact", None)
         return self._commit(rows, "upsert", label)
 
@@ -162,7 +164,19 @@ class Table:
 
     def read_commit(self, label: str) -> DataFrame:
         """Just the rows of one write."""
-        return self._scan(self._commits_until(label)[-1:]).drop(_COMMIT)
+        return self.read_commits(self._commits_until(label)[-1:])
+
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """Just the rows of one or more writes."""
+        return self._scan(commits).drop(_COMMIT)
+
+    def _needs_compacting(self) -> bool:
+        commits = _current(self._folders())
+        rounds, rest = divmod(len(commits) - 1, MAX_PENDING_UPSERTS)
+        if rounds < 1 or rest:
+            return False
+        base, *pending = (folders.total_bytes(self.spark, commit.path) for commit in commits)
+        return rounds >= MAX_PENDING_UPSERTS or 2 * sum(pending) >= base
 
     def _without_superseded(self, rows: DataFrame, upserts: Sequence[Commit]) -> DataFrame:
         changes = self._scan(upserts).where(self.live_if)
@@ -176,10 +190,17 @@ class Table:
             .select(*rows.columns)
         )
 
+    def _claim(self, after: Sequence[Commit]) -> str:
+        return f"{self.path}/_claims/{after[-1].number + 1 if after else 1}"
+
     def _folders(self) -> list[Commit]:
-        names = folders.list_names(self.spark, self.path)
-        found = (re.fullmatch(f"{_COMMIT}={_COMMIT_NAME}", name) for name in names)
-        return [Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in found if m]
+        known = self._known
+        if not known or folders.exists(self.spark, self._claim(known)):
+            names = folders.list_names(self.spark, self.path)
+            found = (re.fullmatch(f"{_COMMIT}={_COMMIT_NAME}", name) for name in names)
+            known = [Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in found if m]
+            self._known = known
+        return list(known)
 
     def _commits_until(self, label: str | None) -> list[Commit]:
         commits = self._folders()
@@ -203,10 +224,12 @@ class Table:
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}")
         path = f"{self.path}/{_COMMIT}={name}"
         writer = rows.write.format(self.file_format).options(**self.options)
+        folders.create(self.spark, self._claim(commits))
         folders.write_atomically(self.spark, writer.partitionBy(*self.partition_by), path)
-        self._written_schemas[path] = rows.schema
+        commit = Commit(number, kind, label, path)
+        self._written_schemas, self._known = {path: rows.schema}, [*commits, commit]
         logger.info("Published %s", path)
-        return Commit(number, kind, label, path)
+        return commit
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self.options)

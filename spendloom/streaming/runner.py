@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spendloom import folders
 from spendloom.schemas import INPUT_SCHEMAS
-from spendloom.session import SHUFFLE_PARTITIONS, task_count
+from spendloom.session import SHUFFLE_PARTITIONS, scratch_scope, task_count
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
 
@@ -92,11 +92,16 @@ def start(
     """
     spark = workspace.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, f"{name}-{number}")
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{workspace.root}/streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+        .foreachBatch(handle_batch)
     )
     # State grows with the keys, so it belongs on disk. A query keeps the settings it starts with.
     settings = {

@@ -61,6 +61,23 @@ def test_pending_upserts_are_folded_into_a_full_version(workspace, rows, monkeyp
     assert_same_rows(table.read(), [(number, "own") for number in range(4)] + [(9, "3")])
 
 
+def test_small_changes_do_not_rewrite_a_large_table_at_once(workspace, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
+    table, compactions = workspace.table("t", key=["id"]), []
+    table.replace(rows(*((number, str(number**3)) for number in range(20_000))))
+    for number in range(5):
+        table.upsert(rows((number, "new")))
+        compactions.append(len(list(Path(table.path).glob("*-compact-*"))))
+    assert compactions == [0, 0, 0, 0, 1]
+
+
+def test_a_reader_sees_the_writes_of_another(workspace, rows):
+    reader = workspace.table("t")
+    for count in (1, 2, 3):
+        workspace.table("t").append(rows((count, "new")))
+        assert len(reader.commits()) == count
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(workspace, rows):
     table = workspace.table("t", key=["id"])
     table.replace(rows((1, "old")))
