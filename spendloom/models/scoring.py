@@ -30,7 +30,7 @@ from spendloom.session import materialize, task_count
 MAX_BROADCAST_NODES = 2_000_000
 ROWS_PER_SHARD = 5_000
 
-_LOCAL, _GLOBAL = "local_prediction", "global_prediction"
+LOCAL, _GLOBAL = "local_prediction", "global_prediction"
 
 # Turns some rows and their predictions into the rows to be scored next, with the same columns.
 Feedback = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
@@ -70,8 +70,8 @@ def _split_off_models(
 
 
 def _feed_back(feedback: Feedback, scored: pa.RecordBatch) -> pa.RecordBatch:
-    rows = feedback(scored, as_numpy(pc.coalesce(scored[_LOCAL], scored[_GLOBAL])))
-    return with_values(rows, {_LOCAL: np.nan, _GLOBAL: np.nan})
+    rows = feedback(scored, as_numpy(pc.coalesce(scored[LOCAL], scored[_GLOBAL])))
+    return with_values(rows, {LOCAL: np.nan, _GLOBAL: np.nan})
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ class _Pass:
 
     def _score(self, rows: pa.RecordBatch, own: _OwnModels | None) -> pa.RecordBatch:
         x = feature_matrix(rows, self.features)
-        local, shared = as_numpy(rows[_LOCAL]), as_numpy(rows[_GLOBAL])
+        local, shared = as_numpy(rows[LOCAL]), as_numpy(rows[_GLOBAL])
         if own:
             local[own.rows] = own.trees.predict_each(x[own.rows], own.first, own.stop)
         wanted = np.isnan(local) | self.global_for_all
@@ -102,7 +102,7 @@ class _Pass:
             part = Forest(*self.global_part.value)
             share = part.tree_count / self.global_tree_count
             shared[wanted] = np.nan_to_num(shared[wanted]) + share * part.predict(x[wanted])
-        return with_values(rows, {_LOCAL: local, _GLOBAL: shared})
+        return with_values(rows, {LOCAL: local, _GLOBAL: shared})
 
 
 class Scorer:
@@ -120,21 +120,29 @@ class Scorer:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the global model's `prediction`. Rows are scored where they lie."""
-        return self._apply(rows).withColumnRenamed(_GLOBAL, "prediction").drop(_LOCAL)
+        return self._apply(rows).withColumnRenamed(_GLOBAL, "prediction").drop(LOCAL)
 
-    def route(self, rows: DataFrame, models: DataFrame | None, row_id: str) -> DataFrame:
+    def fall_back(self, rows: DataFrame) -> DataFrame:
+        """Add `model_used` and `prediction`: a row's `local_prediction`, else the global one."""
+        return _prefer_own(self._apply(rows))
+
+    def route(
+        self, rows: DataFrame, models: DataFrame | None, row_id: str, *, keep_global: bool = False
+    ) -> DataFrame:
         """Add `model_used` and `prediction`, preferring the customer's own model.
 
         `row_id` tells a customer's rows apart, so that very many can be shared among tasks. Models
-        that no row needs are not shuffled.
+        that no row needs are not shuffled. `keep_global` also adds every `global_prediction`.
         """
         if models is None:
-            return _prefer_own(self._apply(rows.repartition(task_count(rows.sparkSession), row_id)))
-        needed = models.select(CUSTOMER, "trees").join(
-            rows.select(CUSTOMER).distinct(), CUSTOMER, "left_semi"
-        )
-        rows, needed = shard_hot_keys(rows, needed, [CUSTOMER], row_id, ROWS_PER_SHARD)
-        return _prefer_own(self._apply(_behind_models(rows, needed, [CUSTOMER, SHARD]).drop(SHARD)))
+            arranged = rows.repartition(task_count(rows.sparkSession), row_id)
+        else:
+            needed = models.select(CUSTOMER, "trees").join(
+                rows.select(CUSTOMER).distinct(), CUSTOMER, "left_semi"
+            )
+            rows, needed = shard_hot_keys(rows, needed, [CUSTOMER], row_id, ROWS_PER_SHARD)
+            arranged = _behind_models(rows, needed, [CUSTOMER, SHARD]).drop(SHARD)
+        return _prefer_own(self._apply(arranged, global_for_all=keep_global), keep_global)
 
     def compare(self, rows: DataFrame, models: DataFrame) -> DataFrame:
         """Add `local_prediction` and `global_prediction`, given few rows per customer."""
@@ -160,7 +168,8 @@ class Scorer:
             step = _Pass(self.features, part, self._tree_count, global_for_all, feedback)
             return source.mapInArrow(step, source.drop("trees").schema)
 
-        rows = rows.withColumns(dict.fromkeys([_LOCAL, _GLOBAL], F.lit(None).cast("double")))
+        absent = [name for name in (LOCAL, _GLOBAL) if name not in rows.columns]
+        rows = rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
         if self._part_count == 1:
             return one_pass(rows, self._whole_forest)
         for number in range(self._part_count):
@@ -190,10 +199,10 @@ def _behind_models(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> D
     )
 
 
-def _prefer_own(scored: DataFrame) -> DataFrame:
-    own_name = F.when(F.col(_LOCAL).isNotNull(), customer_model_name(F.col(CUSTOMER)))
+def _prefer_own(scored: DataFrame, keep_global: bool = False) -> DataFrame:
+    own_name = F.when(F.col(LOCAL).isNotNull(), customer_model_name(F.col(CUSTOMER)))
     chosen = {
         "model_used": F.coalesce(own_name, F.lit(GLOBAL_MODEL)),
-        "prediction": F.coalesce(_LOCAL, _GLOBAL),
+        "prediction": F.coalesce(LOCAL, _GLOBAL),
     }
-    return scored.withColumns(chosen).drop(_LOCAL, _GLOBAL)
+    return scored.withColumns(chosen).drop(LOCAL, *([] if keep_global else [_GLOBAL]))

@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, StringType
 
-MAX_GENERATED_COLUMNS = 10_000
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if that holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def require_columns(rows: DataFrame, required: Iterable[str]) -> DataFrame:
@@ -73,14 +76,8 @@ def set_aside(checked: DataFrame) -> DataFrame:
 
 
 def values_for_columns(values: DataFrame) -> list[str]:
-    """The sorted distinct values of a one-column table, each of which is to become a column.
-
-    Fails, and never truncates, if they are too many for one table.
-    """
-    distinct = values.dropna().distinct().limit(MAX_GENERATED_COLUMNS + 1).collect()
-    if len(distinct) > MAX_GENERATED_COLUMNS:
-        raise ValueError(f"{values.columns[0]} has over {MAX_GENERATED_COLUMNS} different values")
-    return sorted(row[0] for row in distinct)
+    """The sorted distinct values of a one-column table, each of which is to become a column."""
+    return sorted(values.toDF("value").dropna().distinct().toArrow()["value"].to_pylist())
 
 
 def distinct_column_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:

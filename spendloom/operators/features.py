@@ -81,3 +81,19 @@ def calendar_table(
         )
     )
     return table.where(F.col("_row_no") > 1).drop("_row_no")
+
+
+def calendar_rows_for(series: DataFrame, wanted: DataFrame, key: str = CUSTOMER) -> DataFrame:
+    """The `wanted` keys and months that follow a month of the series, with their calendar features.
+
+    A month may lie in a gap or after the key's last one; such months count as 0.
+    """
+    firsts = series.groupBy(key).agg(F.min(MONTH).alias("_first"))
+    later = wanted.join(firsts, key).where(F.col(MONTH) > F.col("_first"))
+    extended = (
+        series.join(wanted, key, "left_semi")
+        .unionByName(later.select(key, MONTH, F.lit(0).alias(TARGET)))
+        .groupBy(key, MONTH)
+        .agg(F.sum(TARGET).alias(TARGET))
+    )
+    return wanted.join(calendar_table(extended, key).drop(TARGET), [key, MONTH])

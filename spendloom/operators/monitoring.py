@@ -1,6 +1,5 @@
 """Statistics and alerts over the records of a prediction log."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start
 from spendloom.functions.text import model_kind
-from spendloom.operators.columns import MAX_GENERATED_COLUMNS, distinct_column_names
+from spendloom.operators.columns import distinct_column_names, values_for_columns
 from spendloom.operators.runs import carry_forward
 from spendloom.schemas import CUSTOMER, OBSERVED_FEATURES
 from spendloom.session import materialize
@@ -32,29 +31,16 @@ class AlertLimits:
 
 
 def flat_feature_columns(log: DataFrame) -> dict[str, str]:
-    """Map the log's feature names, the models' own first, to as many columns as fit a table."""
-    logged = log.select(F.explode(F.map_keys("features")).alias("name")).distinct().orderBy("name")
-    found = (row.name for row in logged.take(MAX_GENERATED_COLUMNS))
-    names = list(dict.fromkeys([*OBSERVED_FEATURES, *found]))
+    """Map all of the log's feature names, the models' own first, to the names of their columns."""
+    logged = values_for_columns(log.select(F.explode(F.map_keys("features"))))
+    names = list(dict.fromkeys([*OBSERVED_FEATURES, *logged]))
     return dict(zip(names, distinct_column_names(FEATURE_PREFIX + name for name in names)))
 
 
-def flatten_features(log: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Give features their `columns`. Any that have none stay in the map `overflow`.
-
-    `other_features` lists the row's names that no model uses.
-    """
-    features = F.col("features")
-    others = F.array_except(F.map_keys(features), F.lit(list(OBSERVED_FEATURES)))
-    return log.select(
-        "logged_at",
-        CUSTOMER,
-        "prediction",
-        "model_used",
-        *(features[name].alias(column) for name, column in columns.items()),
-        F.sort_array(others).alias("other_features"),
-        F.map_filter(features, lambda name, _: ~name.isin(*columns)).alias("overflow"),
-    )
+def with_other_features(log: DataFrame) -> DataFrame:
+    """Add `other_features`: the row's feature names that no model uses, sorted."""
+    others = F.array_except(F.map_keys("features"), F.lit(list(OBSERVED_FEATURES)))
+    return log.withColumn("other_features", F.sort_array(others))
 
 
 def _first_record() -> Column:

@@ -1,9 +1,12 @@
 """Keyword segments of the ledger.
 
 A rule is a row of `segment_name`, `field_name` and `keyword`. It matches if the keyword occurs
-anywhere in that field, ignoring case. Segments overlap: an expense counts in each that it matches.
+anywhere in that field, ignoring case. An optional `mode` asks for more: with `word`, no letter or
+digit may touch the keyword, and with `pattern`, the keyword is a Java regular expression.
+Segments overlap: an expense counts in each that it matches.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -12,13 +15,14 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import total
 from spendloom.operators import ledger as ledger_ops
-from spendloom.operators.columns import fill_zero
+from spendloom.operators.columns import fail_on_any, fill_zero
 from spendloom.operators.ledger import COSTS, DETAIL_COLUMNS
 from spendloom.operators.ranking import with_descending_rank
 from spendloom.session import materialize
 
 SEGMENT = "segment_name"
 SEARCH_FIELDS = ("expense_title", "description")
+LITERAL, WORD, PATTERN = "literal", "word", "pattern"
 MAX_INLINE_RULES = 500
 
 
@@ -33,12 +37,22 @@ def _any(conditions: Sequence[Column]) -> Column:
     return _any(conditions[:half]) | _any(conditions[half:]) if half else conditions[0]
 
 
+def _matches(text: Column, keyword: str, mode: str) -> Column:
+    if mode == PATTERN:
+        return text.rlike(f"(?iu){keyword}")
+    if mode == WORD:
+        edge = r"[^\p{L}\p{Nd}]"
+        whole_word = rf"(?:^|{edge}){re.escape(keyword)}(?:{edge}|\z)"
+        return text.contains(keyword) & text.rlike(whole_word)
+    return text.contains(keyword)
+
+
 def _tag_inline(expenses: DataFrame, rules: Sequence[Row]) -> DataFrame:
     """Compile the rules into one expression, which needs no shuffle."""
     lowered = {field: F.col(f"_{field}") for field in SEARCH_FIELDS}
     tests = defaultdict(list)
-    for segment, field, keyword in rules:
-        tests[segment].append(lowered[field].contains(keyword))
+    for segment, field, keyword, mode, *_ in rules:
+        tests[segment].append(_matches(lowered[field], keyword, mode))
     none = F.array().cast("array<string>")
     hits = (F.when(_any(tests[name]), F.lit([name])).otherwise(none) for name in sorted(tests))
     return expenses.withColumns({f"_{field}": F.lower(field) for field in SEARCH_FIELDS}).select(
@@ -66,7 +80,7 @@ def _pieces(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
 def _tag_by_join(expenses: DataFrame, rules: DataFrame) -> DataFrame:
     """Cut each distinct text into all pieces as long as a keyword, and join them to the rules."""
-    lengths = rules.agg(F.collect_set(F.length("keyword"))).first()[0]
+    lengths = rules.agg(F.collect_set(F.length("keyword"))).first()[0] or [1]
     keyed = expenses.withColumn("_texts", F.sha2(F.to_json(F.struct(*SEARCH_FIELDS)), 256))
     texts = (
         keyed.select("_texts", *(F.lower(field).alias(field) for field in SEARCH_FIELDS))
@@ -84,18 +98,45 @@ def _tag_by_join(expenses: DataFrame, rules: DataFrame) -> DataFrame:
     return tagged.select(*expenses.columns, F.coalesce("segments", F.array()).alias("segments"))
 
 
+def _checked(rules: DataFrame) -> DataFrame:
+    """The rules with their `mode` filled in, and a `fault` that names any that cannot be used."""
+    mode = F.coalesce("mode", F.lit(LITERAL)) if "mode" in rules.columns else F.lit(LITERAL)
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("keyword"))
+    fault = (
+        F.when(~F.coalesce(F.col("field_name").isin(*SEARCH_FIELDS), F.lit(False)), "unknown field")
+        .when(~mode.isin(LITERAL, WORD, PATTERN), "unknown mode")
+        .when(F.col(SEGMENT).isNull() | F.col("keyword").isNull(), "incomplete")
+        .when((mode == PATTERN) & compiled.isNull(), "invalid pattern")
+    )
+    rule = F.concat_ws(", ", SEGMENT, "field_name", "keyword", mode)
+    return rules.select(
+        SEGMENT,
+        "field_name",
+        F.when(mode == PATTERN, F.col("keyword")).otherwise(F.lower("keyword")).alias("keyword"),
+        mode.alias("mode"),
+        F.concat(fault, F.lit(" in ("), rule, F.lit(")")).alias("fault"),
+    )
+
+
 def tag_segments(expenses: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `segments`, the sorted names of all segments that an expense matches.
 
-    Up to `MAX_INLINE_RULES` rules become part of the plan. More are matched by a join.
+    Up to `MAX_INLINE_RULES` rules become part of the plan. Of more, the literal ones are matched by
+    a join. Fails on any rule with an unknown field or mode or an invalid pattern, naming it.
     """
-    rules = rules.select(SEGMENT, "field_name", F.lower("keyword").alias("keyword"))
+    rules = _checked(rules)
     listed = rules.limit(MAX_INLINE_RULES + 1).collect()
-    if unknown := {rule.field_name for rule in listed} - set(SEARCH_FIELDS):
-        raise ValueError(f"Rules can search {' and '.join(SEARCH_FIELDS)}, not {sorted(unknown)}")
-    if len(listed) <= MAX_INLINE_RULES:
+    is_short = len(listed) <= MAX_INLINE_RULES
+    if not is_short or any(rule.fault for rule in listed):
+        problem = f"Faulty rules (they can search {' and '.join(SEARCH_FIELDS)})"
+        fail_on_any(rules.select("fault").dropna(), problem)
+    if is_short:
         return _tag_inline(expenses, listed)
-    return _tag_by_join(expenses, rules)
+    is_literal = F.col("mode") == LITERAL
+    joined, others = _tag_by_join(expenses, rules.where(is_literal)), rules.where(~is_literal)
+    tagged = _tag_inline(joined.withColumnRenamed("segments", "_joined"), others.collect())
+    both = F.sort_array(F.array_union("_joined", "segments"))
+    return tagged.select(*expenses.columns, both.alias("segments"))
 
 
 def _each_segment() -> Column:

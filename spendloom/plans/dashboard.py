@@ -63,7 +63,7 @@ def workbook_dashboard_refresh(
     table.replace(ledger.clean_ledger(entries))
     expenses = table.read()
 
-    rows = segments.segment_rows(expenses, rules)
+    rows = materialize(segments.segment_rows(expenses, rules))
     views = rows.unionByName(expenses.withColumn(SEGMENT, F.lit(WHOLE_LEDGER)))
     costs = segments.monthly_costs(views).select(
         F.col(SEGMENT).alias("view_name"),

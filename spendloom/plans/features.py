@@ -7,7 +7,7 @@ from spendloom.operators import encoding, splits
 from spendloom.operators.columns import as_doubles, fill_zero, numeric_columns
 from spendloom.operators.features import calendar_table, observed_table
 from spendloom.operators.series import history_lengths
-from spendloom.plans.ingest import publish_series
+from spendloom.plans.ingest import ingested, newest_snapshot, preprocess_latest, publish_series
 from spendloom.plans.spend import NEW_LOAD_FROM, load_series, update_series
 from spendloom.schemas import CUSTOMER, MONTH, TARGET
 from spendloom.sources.inputs import input_path, load
@@ -17,6 +17,7 @@ __all__ = [
     "calendar_features",
     "customer_eligibility",
     "customer_label_codes",
+    "delivered_files_to_features",
     "encode_line_features",
     "feature_table_refresh",
     "first_eligible_customers",
@@ -30,8 +31,8 @@ TRIAL_CUSTOMERS = 100
 
 
 def publish_features(workspace: Workspace, label: str | None = None) -> DataFrame:
-    """Replace the training table and its CSV export, from the newest version of the series."""
-    stored = workspace.features.replace(observed_table(workspace.series.read()), label)
+    """Replace the training table and its CSV export, from the series `label` or the newest."""
+    stored = workspace.features.replace(observed_table(workspace.series.read(label)), label)
     features = workspace.features.read(stored.label)
     workspace.export("features", features.orderBy(CUSTOMER, MONTH), label=stored.label)
     return features
@@ -58,6 +59,19 @@ def observed_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     return publish_features(workspace)
 
 
+def delivered_files_to_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Ingest delivered files, roll up the newest delivery, and publish its training table.
+
+    Every step is labelled with the delivery, so a rerun does only what is new or unfinished.
+    """
+    workspace = ingested(spark, data_dir, out_dir)
+    newest = newest_snapshot(workspace)
+    preprocess_latest(workspace)
+    return publish_features(workspace, newest.label).withColumn("version", F.lit(newest.version))
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted models' training table: lags and rolling means over continuous months."""
     return calendar_table(load_series(spark, data_dir))
@@ -78,7 +92,7 @@ def feature_table_refresh(
     In a new workspace, the table of the lines loaded before `new_from` is stored first.
     """
     workspace = Workspace(spark, out_dir)
-    update_series(workspace, load(spark, data_dir, "invoice_lines"), new_from)
+    update_series(workspace, data_dir, new_from)
     update_features(workspace)
     table = workspace.features
     refreshed = F.col("load") == table.newest().label
@@ -90,7 +104,8 @@ def encode_line_features(
 ) -> DataFrame:
     """Make invoice lines numeric: country indicators, an interaction term and zeros for nulls.
 
-    The stored table has one column per indicator, with a legend; the result has them as an array.
+    The stored table has one column per indicator, however many, with a legend. The result has
+    them as an array.
     """
     lines = load(spark, data_dir, "invoice_lines").select(
         "invoice_no",
@@ -101,19 +116,16 @@ def encode_line_features(
     )
     numeric = as_doubles(encoding.add_interaction(lines))
     numeric = fill_zero(numeric, numeric_columns(numeric))
-    wide, legends = encoding.one_hot(numeric, exclude=["invoice_no", "stock_code"])
-    indicators = legends["country"]
-
+    indicators, country = encoding.indicator_columns(numeric, "country"), F.col("country")
     workspace = Workspace(spark, out_dir)
-    table = workspace.table("encoded_lines")
-    table.replace(wide)
-    workspace.export_legend("encoded_lines", indicators)
-
-    flags = F.array(*(F.col(f"`{name}`") for name in indicators.values())).cast("array<boolean>")
-    labels = F.lit([f"country_{level}" for level in indicators]).cast("array<string>")
-    position = F.array_position("country_flags", True).cast("int") - 1
-    encoded = table.read().select(*numeric.drop("country").columns, flags.alias("country_flags"))
-    return encoded.withColumn("country_column", F.get(labels, position))
+    workspace.replace_wide("encoded_lines", numeric, "country", indicators, country.eqNullSafe)
+
+    position = F.array_position(F.lit(list(indicators)).cast("array<string>"), country).cast("int")
+    return numeric.withColumn("position", position).select(
+        *numeric.drop("country").columns,
+        encoding.flag_array(F.col("position"), len(indicators)).alias("country_flags"),
+        F.when(F.col("position") > 0, F.concat(F.lit("country_"), country)).alias("country_column"),
+    )
 
 
 def customer_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import utc_now, version_stamp
@@ -47,7 +47,7 @@ def ingest(workspace: Workspace, files: DataFrame, label: str | None = None) ->
         unseen = files.select(*_FILE_KEY).join(deliveries.read(), _FILE_KEY, "left_anti")
         files = files.join(materialize(unseen), _FILE_KEY, "left_semi")
     if is_first or label or not files.isEmpty():
-        inspected = invoice_csv.inspect_files(files.select(*_FILE_KEY, "content")).withColumns(
+        inspected = invoice_csv.inspect_files(files).withColumns(
             {
                 "content": F.when(_is_accepted(), F.col("content")),
                 "version": version_stamp(F.col("delivered_at")),
@@ -61,7 +61,7 @@ def ingest(workspace: Workspace, files: DataFrame, label: str | None = None) ->
 
 
 def _record_files(workspace: Workspace, stored: Commit) -> None:
-    files = workspace.deliveries.read_commit(stored.label)
+    files = invoice_csv.once_per_file(workspace.deliveries.read_commit(stored.label))
     rejected = files.where(~_is_accepted()).select("file_path", "version", "status", "reason")
     workspace.rejects("invoice_files").append(rejected, stored.label)
     location = F.concat(F.lit(f"{stored.path}/version="), "version", F.lit("#"), "file_path")
@@ -112,18 +112,23 @@ def publish_series(
     return published
 
 
-def preprocess_latest(workspace: Workspace) -> DataFrame:
-    """Publish the series of the newest ingested delivery. Fails if nothing has been ingested."""
+def newest_snapshot(workspace: Workspace) -> Row:
+    """The `delivered_at`, `version` and `label` of the newest delivery. Fails if there is none."""
     entries = workspace.manifest.read_or_empty().where(F.col("stage") == INGEST)
-    deliveries = entries.groupBy("delivered_at", "version").agg(F.count("*").alias("files"))
-    newest = deliveries.orderBy(F.desc("delivered_at")).first()
-    if newest is None:
-        raise FileNotFoundError(f"No invoice file has been accepted in {workspace.root}")
+    # A file that lands late changes the count, and so leads to a new label.
+    label = F.concat_ws("-", "version", F.count("*")).alias("label")
+    deliveries = entries.groupBy("delivered_at", "version").agg(label)
+    if newest := deliveries.orderBy(F.desc("delivered_at")).first():
+        return newest
+    raise FileNotFoundError(f"No invoice file has been accepted in {workspace.root}")
+
 
+def preprocess_latest(workspace: Workspace) -> DataFrame:
+    """Publish the series of the `newest_snapshot` under its label."""
+    newest = newest_snapshot(workspace)
+    label = newest.label
     in_snapshot = (F.col("version") == newest.version) & _delivered_at(newest.delivered_at)
     files = workspace.deliveries.read().where(in_snapshot & _is_accepted())
-    # A file that lands late changes the count, and so leads to a new version.
-    label = f"{newest.version}-{newest.files}"
     source = f"{workspace.deliveries.path}/*/version={newest.version}"
     refused = invoice_csv.unusable_files(files)
     series, _ = concurrently(
@@ -134,7 +139,8 @@ def preprocess_latest(workspace: Workspace) -> DataFrame:
     return series.withColumn("version", F.lit(newest.version))
 
 
-def _ingested(spark: SparkSession, data_dir: str, out_dir: str | None) -> Workspace:
+def ingested(spark: SparkSession, data_dir: str, out_dir: str | None) -> Workspace:
+    """The workspace at `out_dir`, after ingesting the files that were delivered to `data_dir`."""
     files = spread(load(spark, data_dir, "invoice_files"))
     workspace = Workspace(spark, out_dir)
     ingest(workspace, files)
@@ -157,7 +163,7 @@ def ingest_invoice_files(
 
     Accepted files get a manifest entry, and rejected ones a reason. A rerun skips known files.
     """
-    files = _ingested(spark, data_dir, out_dir).deliveries.read()
+    files = invoice_csv.once_per_file(ingested(spark, data_dir, out_dir).deliveries.read())
     return files.select("file_path", "version", "status", "row_count", "column_names")
 
 
@@ -165,12 +171,12 @@ def preprocess_latest_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Ingest new files, then publish spend per customer and month for the newest delivery."""
-    return as_doubles(preprocess_latest(_ingested(spark, data_dir, out_dir)))
+    return as_doubles(preprocess_latest(ingested(spark, data_dir, out_dir)))
 
 
 def snapshot_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the stored deliveries with their size and columns, and mark the newest."""
-    workspace = _ingested(spark, data_dir, out_dir)
+    workspace = ingested(spark, data_dir, out_dir)
     entries = workspace.manifest.read().where(F.col("stage") == INGEST)
     names = F.array_distinct(F.flatten(F.collect_set("column_names")))
     summary = entries.groupBy("delivered_at", "version").agg(
@@ -198,9 +204,10 @@ def snapshot_spend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     times = _two_newest(accepted.where(_delivered_at(*_two_newest(files))))
     if len(times) < 2:
         times = _two_newest(accepted)
-    lines = invoice_csv.invoice_records(accepted, "delivered_at")
-    newer = invoices.monthly_series(lines.where(_delivered_at(*times[:1])))
-    older = invoices.monthly_series(lines.where(_delivered_at(*times[1:])))
+    lines = invoice_csv.invoice_records(accepted.where(_delivered_at(*times)), "delivered_at")
+    both = materialize(invoices.monthly_series(lines, "delivered_at", CUSTOMER))
+    newer = both.where(_delivered_at(*times[:1])).drop("delivered_at")
+    older = both.where(_delivered_at(*times[1:])).drop("delivered_at")
     return as_doubles(series_changes(older, newer))
 
 

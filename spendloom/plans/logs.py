@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from spendloom.operators import monitoring
 from spendloom.operators.columns import kept, set_aside
-from spendloom.schemas import OBSERVED_FEATURES
+from spendloom.schemas import CUSTOMER, OBSERVED_FEATURES
 from spendloom.session import concurrently, materialize, spread
 from spendloom.sources import artifacts
-from spendloom.sources.inputs import input_version, load
+from spendloom.sources.arrivals import Arrivals
+from spendloom.sources.inputs import load
 from spendloom.sources.prediction_log import PredictionLog, parse_log
 from spendloom.sources.workspace import Workspace
 
@@ -53,10 +54,17 @@ def prediction_log_append(
 ) -> DataFrame:
     """Append predictions to a JSON log with a folder per day, and summarise what it then holds.
 
-    An append happens once per `label`, which by default names the present state of the input.
+    Each input file is appended once, so a rerun adds only what has arrived since. With a `label`,
+    the caller keeps that record instead: the whole input is appended, once per label.
     """
-    log = PredictionLog(spark, f"{Workspace(spark, out_dir).root}/daily_log", daily=True)
-    log.append(load_log(spark, data_dir), label or input_version(spark, data_dir, "prediction_log"))
+    workspace = Workspace(spark, out_dir)
+    log = PredictionLog(spark, f"{workspace.root}/daily_log", daily=True)
+    if label:
+        log.append(load_log(spark, data_dir), label)
+    else:
+        arrivals = Arrivals(workspace, "daily_log", data_dir, "prediction_log")
+        for arrived in log.table.lacks(arrivals.loads):
+            log.append(parse_log(spread(arrivals.rows(arrived.label))), arrived.label)
     return monitoring.daily_summary(log.read())
 
 
@@ -64,14 +72,12 @@ def flatten_prediction_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the log with a column for every feature ever logged, and return the models' nine."""
-    workspace = Workspace(spark, out_dir)
-    table = workspace.table("flat_log")
-    log = load_log(spark, data_dir)
+    record = ("logged_at", CUSTOMER, "prediction", "model_used")
+    log = monitoring.with_other_features(load_log(spark, data_dir).select(*record, "features"))
     columns = monitoring.flat_feature_columns(log)
-    table.replace(monitoring.flatten_features(log, columns))
-    workspace.export_legend("flat_log", columns)
-    unused = (column for name, column in columns.items() if name not in OBSERVED_FEATURES)
-    return table.read().drop("overflow", *unused)
+    workspace = Workspace(spark, out_dir)
+    flat = workspace.replace_wide("flat_log", log, "features", columns, F.col("features").getItem)
+    return flat.select(*record, *(columns[name] for name in OBSERVED_FEATURES), "other_features")
 
 
 def prediction_spread_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,12 @@ def publish_registry(workspace: Workspace, data_dir: str) -> None:
     workspace.registry.replace(entries)
 
 
+def ensure_registry(workspace: Workspace, data_dir: str) -> None:
+    """Give a new workspace its first registry. One that is stored is left as it is."""
+    if not workspace.registry.exists():
+        publish_registry(workspace, data_dir)
+
+
 def record_training_run(workspace: Workspace, metrics: DataFrame, label: str | None = None) -> None:
     """Upsert one run's attempts into the training records. Runs may repeat or come out of order."""
     states = training_runs.merge_attempt_states(training_runs.attempt_states(metrics))

@@ -100,3 +100,22 @@ SELECT segment_name, field_name, keyword, count(net) AS expense_count,
        CAST(sum(if(inside_word, net, 0)) AS DOUBLE) AS inside_word_net_cost
 FROM segment_rules LEFT JOIN hits USING (segment_name, field_name, keyword) GROUP BY ALL
 """
+
+SEGMENT_PATTERN_REPORT = rf"""
+WITH rules AS (
+    SELECT segment_name, field_name, if(
+        segment_name IN ('car', 'rent_utilities'),
+        '(^|[^\p{{L}}\p{{Nd}}])' || regexp_escape(lower(keyword)) || '([^\p{{L}}\p{{Nd}}]|$)',
+        regexp_escape(lower(keyword))
+    ) AS pattern
+    FROM segment_rules
+    UNION ALL SELECT 'rent_utilities', 'expense_title', 'wi-?fi|power +bill'
+    UNION ALL SELECT 'fuel', 'expense_title', '^(petrol|fuel|gas station)'
+), members AS (
+    SELECT DISTINCT entry_no, segment_name, expense_month, net, original
+    FROM (SELECT *, row_number() OVER () AS entry_no FROM ({LEDGER})) JOIN rules
+    ON regexp_matches(lower(if(field_name = 'description', description, expense_title)), pattern)
+)
+SELECT segment_name, expense_month, count(*) AS expense_count, {COST_SUMS}
+FROM members WHERE expense_month IS NOT NULL GROUP BY ALL
+"""

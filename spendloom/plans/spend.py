@@ -1,6 +1,6 @@
 """Jobs that check invoice lines and roll them up to spend per customer and month."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from spendloom.operators.columns import as_doubles, require_columns, require_row
 from spendloom.operators.series import add_load, fill_gaps, spend_profile
 from spendloom.schemas import CUSTOMER, MONTH, TARGET
 from spendloom.session import concurrently
+from spendloom.sources.arrivals import Arrivals
 from spendloom.sources.inputs import load
 from spendloom.sources.workspace import Workspace
 
@@ -31,27 +32,26 @@ def load_series(spark: SparkSession, data_dir: str, key: str = CUSTOMER) -> Data
     return invoices.monthly_series(load(spark, data_dir, "invoice_lines"), key)
 
 
-def update_series(workspace: Workspace, lines: DataFrame, new_from: str) -> None:
-    """Merge the lines loaded since the last update into the running series.
+def update_series(workspace: Workspace, data_dir: str, new_from: str) -> None:
+    """Merge the files of invoice lines that arrived since the last update into the running series.
 
-    A day's lines must arrive together: each write is labelled `<first day>_<last day>`, and the
-    next one reads only later days and writes only the months that they touch. The first update
-    starts the series from the lines before `new_from`, and then merges the others, even if none.
+    A merge reads only those files, and writes only the months that they touch. The first update
+    starts the series from the lines loaded before `new_from`, and then merges the others.
     """
     table = workspace.running_series
-    loaded_on = require_columns(lines, ["loaded_on"])["loaded_on"]
-    if not table.exists():
-        last_day = date.fromisoformat(new_from) - timedelta(days=1)
-        earlier = lines.where(loaded_on <= last_day)
-        table.replace(invoices.monthly_series(earlier), f"start_{last_day}")
-
-    merged_until = date.fromisoformat(table.newest().label.partition("_")[2])
-    new_lines = lines.where(loaded_on > merged_until)
-    last_day = new_lines.agg(F.max(loaded_on)).first()[0]
-    if last_day or len(table.commits()) == 1:
-        label = f"{merged_until + timedelta(days=1)}_{last_day or merged_until}"
+    arrivals = Arrivals(workspace, "running_series", data_dir, "invoice_lines")
+    start = f"{arrivals.loads.commits()[0].label}-start"
+    if table.exists() and not table.has(start):
+        raise ValueError(f"{table.path} has no record of its source files; use a new workspace")
+    for arrived in table.lacks(arrivals.loads):
+        lines = arrivals.rows(arrived.label)
+        if arrived.number == 1:
+            require_columns(lines, ["loaded_on"])
+            is_new = F.col("loaded_on") >= date.fromisoformat(new_from)
+            table.replace(invoices.monthly_series(lines.where(~is_new)), start)
+            lines = lines.where(is_new)
         stored = table.read().select(CUSTOMER, MONTH, TARGET)
-        table.upsert(add_load(stored, invoices.monthly_series(new_lines)), label)
+        table.upsert(add_load(stored, invoices.monthly_series(lines)), arrived.label)
 
 
 def clean_invoice_lines(
@@ -91,7 +91,7 @@ def monthly_spend_merge(
     In a new workspace, the lines loaded before `new_from` are stored first.
     """
     workspace = Workspace(spark, out_dir)
-    update_series(workspace, load(spark, data_dir, "invoice_lines"), new_from)
+    update_series(workspace, data_dir, new_from)
 
     table = workspace.running_series
     is_kept = F.col("load") != table.newest().label

@@ -15,6 +15,7 @@ OBSERVED_FEATURES = (
     "lag_1",
     "rolling_3_mean",
 )
+CALENDAR_FEATURES = ("lag_1", "lag_2", "lag_3", "roll_mean_3", "roll_mean_6", "month")
 
 MONEY = "decimal(18,4)"
 MONEY_SUM = "decimal(38,4)"

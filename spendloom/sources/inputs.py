@@ -6,19 +6,18 @@ also be a workspace: then the forests trained into it, and its prediction log, a
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from urllib.parse import unquote
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom import folders
 from spendloom.functions.numbers import parse_money
-from spendloom.operators.columns import kept, require_columns
+from spendloom.operators.columns import fail_on_any, kept, require_columns
 from spendloom.schemas import INPUT_SCHEMAS
 from spendloom.session import materialize
-from spendloom.sources import artifacts, workbooks
+from spendloom.sources import artifacts, csv_blocks, workbooks
 from spendloom.sources.invoice_csv import INVOICE_HEADERS, REQUIRED_HEADERS, type_invoice_fields
 from spendloom.sources.model_store import ModelStore
 from spendloom.sources.prediction_log import PredictionLog
@@ -28,24 +27,42 @@ from spendloom.sources.workspace import FORESTS_FOLDER, PREDICTIONS_FOLDER
 
 Reader = Callable[[SparkSession, str], DataFrame]
 
+# A larger delivered file is read line by line, and held in parts.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+
+
+def _multi_line_files(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files with a line break inside quotes. Fails, naming them, on broken quoting."""
+    lines = csv_blocks.read_lines(spark, path)
+    unfinished = lines.where(csv_blocks.state_after(F.col("text")) != csv_blocks.BETWEEN_RECORDS)
+    files = [row.file for row in unfinished.select("file").distinct().collect()]
+    if files:
+        quoted = lines.where(F.col("file").isin(files) & F.col("text").contains('"'))
+        quoting = csv_blocks.quoting_of(csv_blocks.blocks_of(quoted))
+        fail_on_any(quoting.where(~F.col("is_sound")).select("file"), "Broken quoting in")
+    return files
+
 
 def read_csv(
     spark: SparkSession, path: str, headers: Mapping[str, str], required: Sequence[str]
 ) -> DataFrame:
     """Read CSV files that share one header as text columns, renamed by `headers`.
 
-    Fails if a `required` header is missing; other missing ones give null columns.
+    Fails if a `required` header is missing; other missing ones give null columns. Also fails if a
+    file's quoting is broken, because an open quote would swallow the records after it.
     """
-    # Spark can only split a file among tasks if no quoted field runs over a line break.
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    multi_line = not spark.read.text(path).where(leaves_quote_open).isEmpty()
-    reader = spark.read.options(**FORMAT_OPTIONS["csv"])
-    rows = reader.csv(path, enforceSchema=False, multiLine=multi_line)
+    reader = spark.read.options(**FORMAT_OPTIONS["csv"], enforceSchema=False)
+    multi_line = _multi_line_files(spark, path)
+    rows = reader.csv(path, multiLine=False)
+    if multi_line:
+        # Only these files need one task each. All others are still split.
+        is_multi_line = F.col("_metadata.file_path").isin(multi_line)
+        whole = reader.csv(path, multiLine=True).select("*", "_metadata").where(is_multi_line)
+        rows = whole.union(rows.select("*", "_metadata").where(~is_multi_line))
     require_columns(rows, required)
     absent = F.lit(None).cast("string")
-    return rows.select(
-        *((rows[old] if old in rows.columns else absent).alias(new) for old, new in headers.items())
-    )
+    found = {new: rows[old] if old in rows.columns else absent for old, new in headers.items()}
+    return rows.select(*(column.alias(name) for name, column in found.items()), "_metadata")
 
 
 def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -63,45 +80,101 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Segment rules from a CSV file. Incomplete lines are ignored."""
-    names = ["segment_name", "field_name", "keyword"]
-    return read_csv(spark, path, {name: name for name in names}, names).dropna()
+    """Segment rules from a CSV file, with `mode` if it has one. Incomplete lines are ignored."""
+    required = ["segment_name", "field_name", "keyword"]
+    names = [*required, *{"mode"}.intersection(spark.read.csv(path, header=True).columns)]
+    return read_csv(spark, path, {name: name for name in names}, required).dropna(subset=required)
 
 
-def _zero_byte_files(spark: SparkSession, scan: DataFrame) -> DataFrame:
-    """The files that a scan lists but skips, because they have no bytes to read."""
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    skipped = listed.join(scan, "path", "left_anti").toArrow()
-    times = [folders.modified_millis(spark, path) for path in skipped["path"].to_pylist()]
-    dated = spark.createDataFrame(skipped.append_column("millis", pa.array(times, pa.int64())))
-    return dated.select("path", F.timestamp_millis("millis"), F.lit(b""))
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's scan of the files at or below `path`. It skips those without any bytes."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below `folder`: relative `file_path`, UTC `modified_at` and `content`."""
-    prefix = len(folders.qualified(spark, folder))
+def _decoded(uri: str) -> Column:
+    """A file's URI in the form in which `scan_files` gives its `path`."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), ":///", ":/")
+
+
+def _zero_byte_files(scan: DataFrame) -> DataFrame:
+    """The `path` and `content` of the files that a scan lists but skips."""
+    listed = folders.listed_files(scan).select(_decoded("value").alias("path"))
+    return listed.join(scan, "path", "left_anti").withColumn("content", F.lit(b""))
+
+
+def _described(scan: DataFrame, folder: str) -> DataFrame:
+    prefix = len(folders.qualified(scan.sparkSession, folder))
     modified = F.col("modificationTime").cast("timestamp_ntz")
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = scan.drop("length").union(_zero_byte_files(spark, scan))
-    return files.select(
+    return scan.select(
         F.substr("path", F.lit(prefix + 2)).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
-        "content",
+        *scan.drop("path", "modificationTime", "length").columns,
     )
 
 
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.withColumn("content", F.col("content").cast("string"))
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file below `folder`: relative `file_path`, UTC `modified_at` and `content`.
+
+    A file without any bytes has no time.
+    """
+    scan = scan_files(spark, folder)
+    return _described(scan.unionByName(_zero_byte_files(scan), allowMissingColumns=True), folder)
+
+
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """As `read_files`, with the content as UTF-8 text."""
-    return read_files(spark, folder).withColumn("content", F.col("content").cast("string"))
+    return _as_text(read_files(spark, folder))
+
+
+def _large_files_in_parts(large: DataFrame, folder: str) -> DataFrame:
+    lines = csv_blocks.read_lines(large.sparkSession, folder)
+    lines = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
+    parts = csv_blocks.parts_of(materialize(csv_blocks.blocks_of(lines)))
+    # Reading by lines drops a byte-order mark of three bytes, and may add a last line feed. The
+    # difference in size tells which of the two has happened.
+    content, lost = F.col("content"), F.col("length") - F.col("file_bytes")
+    mark = F.when((F.col("part_no") == 0) & (lost >= 2), "\ufeff").otherwise("")
+    added = F.col("is_last") & lost.isin(-1, 2)
+    exact = F.concat(mark, F.left(content, F.length(content) - added.cast("int"))).alias("content")
+    return (
+        parts.withColumn("path", _decoded("file"))
+        .join(large.drop("content"), "path")
+        .select("path", "modificationTime", exact, "part_no", "header")
+    )
+
+
+def _delivery_times(scan: DataFrame, empty: DataFrame, folder: str) -> DataFrame:
+    spark = scan.sparkSession
+    listed = scan.drop("content").unionByName(empty.drop("content"), allowMissingColumns=True)
+    delivery = F.substring_index("file_path", "/", 1).alias("delivery")
+    oldest = _described(listed, folder).groupBy(delivery).agg(F.min("modified_at").alias("oldest"))
+    oldest = materialize(oldest)
+    undated = [row.delivery for row in oldest.where(F.col("oldest").isNull()).collect()]
+    millis = [folders.modified_millis(spark, f"{folder}/{name}") for name in undated]
+    own = F.map_from_arrays(F.lit(undated).cast("array<string>"), F.lit(millis).cast("array<long>"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    own_time = F.timestamp_add("millisecond", own[F.col("delivery")], epoch)
+    return oldest.select("delivery", F.coalesce("oldest", own_time).alias("delivered_at"))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered files. Each entry of `folder` is one delivery, dated by its oldest file."""
-    files = read_text_files(spark, folder)
-    files = files.withColumn("delivery", F.substring_index("file_path", "/", 1))
-    times = files.groupBy("delivery").agg(F.min("modified_at").alias("delivered_at"))
-    return files.join(materialize(times), "delivery").select("file_path", "delivered_at", "content")
+    """Delivered files. Each entry of `folder` is one delivery, dated by its oldest non-empty file.
+
+    A file over `LARGE_FILE_BYTES` comes in several rows, as `invoice_csv` describes.
+    """
+    scan = scan_files(spark, folder)
+    is_large, empty = F.col("length") > LARGE_FILE_BYTES, _zero_byte_files(scan)
+    kinds = [_as_text(scan.where(~is_large)), _as_text(empty)]
+    if not scan.where(is_large).isEmpty():
+        kinds.append(materialize(_large_files_in_parts(scan.where(is_large), folder)))
+    files = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), kinds)
+    files = _described(files, folder).withColumn("delivery", F.substring_index("file_path", "/", 1))
+    dated = files.join(_delivery_times(scan, empty, folder), "delivery")
+    return dated.drop("delivery", "modified_at")
 
 
 def _read_trained_customers(spark: SparkSession, path: str) -> DataFrame:
@@ -117,7 +190,8 @@ def _read_own_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_prediction_files(spark: SparkSession, folder: str) -> DataFrame:
-    return kept(artifacts.prediction_records(read_text_files(spark, folder)))
+    files = _as_text(_described(scan_files(spark, folder), folder))
+    return kept(artifacts.prediction_records(files))
 
 
 def _read_workbook_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,12 +235,21 @@ def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"Input '{name}' not found at {' or '.join(candidates)}")
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input table `name`. Fails if it is missing."""
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = input_path(spark, data_dir, name)
     return _readers_by_path(data_dir, name)[path](spark, path)
 
 
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the input table `name`. Fails if it is missing."""
+    return _read(spark, data_dir, name).drop("_metadata")
+
+
+def load_with_origin(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As `load` for a table of records, with Spark's `_metadata` of each record's file."""
+    return _read(spark, data_dir, name).withColumn("_metadata", F.col("_metadata"))
+
+
 def load_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a side table, or give an empty one if it is missing."""
     if has_input(spark, data_dir, name):

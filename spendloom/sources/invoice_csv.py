@@ -1,11 +1,14 @@
 """Reads a table of delivered CSV files, one whole file per row in the column `content`.
 
+If the table has a `part_no`, a file may instead fill several rows of whole records, numbered from
+0. Those after the first have the text of the file's `header` in a column of that name.
+
 Spark's CSV reader assumes one header for all files and reads past broken quoting. Deliveries need
 a verdict per file and columns matched by name, so records are cut with regular expressions in the
 JVM. The quantifiers are possessive, which keeps matching linear and off the stack.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import (
@@ -17,7 +20,7 @@ from spendloom.functions.numbers import (
 )
 from spendloom.functions.text import matches_whole
 from spendloom.operators.columns import with_costly_column
-from spendloom.session import task_count
+from spendloom.session import materialize
 
 # The headers of an invoice export, and the columns they become.
 INVOICE_HEADERS = {
@@ -34,19 +37,16 @@ REQUIRED_HEADERS = ["CustomerID", "InvoiceDate", "Quantity", "UnitPrice"]
 
 ACCEPTED, EMPTY, UNREADABLE = "accepted", "empty", "unreadable"
 
-# The records of a larger file are dealt over all tasks before their fields are read.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
-
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)'
+FIELD = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)'
 _FILE_START = r"(?:\A\uFEFF?+(?:\r?\n)*+)?+"
 _RECORD_END = r"(?:(?:\r?\n)++|\z)"
-_NEXT_RECORD = rf"\G{_FILE_START}(?!\z)({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
+_NEXT_RECORD = rf"\G{_FILE_START}(?!\z)({FIELD}(?:,{FIELD})*+){_RECORD_END}"
 
 
 def _is_well_formed(content: Column, max_commas: Column | str = "") -> Column:
     """Whether the whole file is made of records, optionally with a limit on their separators."""
-    before, after = rf"\A{_FILE_START}(?:{_FIELD}(?:,{_FIELD}){{0,", rf"}}+{_RECORD_END})*+\z"
+    before, after = rf"\A{_FILE_START}(?:{FIELD}(?:,{FIELD}){{0,", rf"}}+{_RECORD_END})*+\z"
     return F.rlike(content, F.concat_ws("", F.lit(before), F.lit(max_commas), F.lit(after)))
 
 
@@ -60,13 +60,23 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Add each file's `status`, and the `reason` if rejected or `row_count` and `column_names`.
+def header_of(content: Column) -> Column:
+    """The text of a file up to its first data record."""
+    return F.regexp_extract(content, _NEXT_RECORD, 0)
 
-    A file is unreadable if its quoting is broken or a record is longer than the header, and empty
-    without a data record. Short records and unknown column names are accepted.
-    """
-    content, header = F.col("content"), F.col("_header")
+
+def _text() -> Column:
+    """A file, or a part of one as a file of its own."""
+    return F.coalesce(F.concat("header", "content"), "content")
+
+
+def once_per_file(inspected: DataFrame) -> DataFrame:
+    """The first row of each file, which tells about all of it."""
+    return inspected.where(F.coalesce("part_no", F.lit(0)) == 0)
+
+
+def _inspect_rows(files: DataFrame) -> DataFrame:
+    content, header = _text(), F.col("_header")
     no_records = "no data records"
     fault = F.when(_is_well_formed(content), "a record has more fields than the header")
     reason = (
@@ -87,6 +97,32 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
 
 
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Add each file's `status`, and the `reason` if rejected or `row_count` and `column_names`.
+
+    A file is unreadable if its quoting is broken or a record is longer than the header, and empty
+    without a data record. Short records and unknown column names are accepted. All parts of a file
+    get its verdict, and the number of `records_before` them.
+    """
+    if "part_no" not in files.columns:
+        zero, no_header = F.lit(0).cast("bigint"), F.lit(None).cast("string")
+        whole = {"part_no": zero, "header": no_header, "records_before": zero}
+        return _inspect_rows(files.withColumns(whole))
+
+    files = files.fillna(0, "part_no")
+    whole = Window.partitionBy("file_path")
+    severity = F.array_position(F.lit([EMPTY, ACCEPTED, UNREADABLE]), F.col("status"))
+    verdict = F.max(F.struct(severity, "status", "reason", "column_names")).over(whole)
+    earlier = whole.orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
+    verdicts = _inspect_rows(files).select(
+        *("file_path", "part_no"),
+        F.coalesce(F.sum("row_count").over(earlier), F.lit(0)).alias("records_before"),
+        *(verdict[name].alias(name) for name in ("status", "reason", "column_names")),
+        F.when(verdict["status"] == ACCEPTED, F.sum("row_count").over(whole)).alias("row_count"),
+    )
+    return files.join(materialize(verdicts), ["file_path", "part_no"])
+
+
 def _missing_headers() -> Column:
     return F.array_except(F.lit(REQUIRED_HEADERS), F.col("column_names"))
 
@@ -95,7 +131,7 @@ def unusable_files(inspected: DataFrame) -> DataFrame:
     """The files that give no invoice lines: rejected, or `refused` for lack of required columns."""
     lacking = F.concat(F.lit("missing columns: "), F.array_join(_missing_headers(), ", "))
     accepted = F.col("status") == ACCEPTED
-    return inspected.where(~accepted | (F.size(_missing_headers()) > 0)).select(
+    return once_per_file(inspected).where(~accepted | (F.size(_missing_headers()) > 0)).select(
         "file_path",
         F.when(accepted, "refused").otherwise(F.col("status")).alias("status"),
         F.coalesce("reason", lacking).alias("reason"),
@@ -104,17 +140,11 @@ def unusable_files(inspected: DataFrame) -> DataFrame:
 
 def _data_records(accepted: DataFrame, *carry: str) -> DataFrame:
     """One row per data record, with its `record_no` from 1 and its unquoted `fields`."""
-    texts = F.regexp_extract_all("content", F.lit(_NEXT_RECORD))
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    of_small, of_large = (
-        accepted.where(size).select(*carry, F.posexplode(texts).alias("record_no", "record"))
-        for size in (~is_large, is_large)
-    )
-    dealt = of_large.repartition(task_count(accepted.sparkSession), "file_path", "record_no")
-    records = of_small.union(dealt).where(F.col("record_no") > 0)
-    return with_costly_column(records, "fields", _fields(F.col("record"))).select(
-        *carry, F.col("record_no").cast("bigint"), "fields"
-    )
+    texts = F.posexplode(F.regexp_extract_all(_text(), F.lit(_NEXT_RECORD)))
+    records = accepted.select(*carry, "records_before", texts.alias("number", "record"))
+    records = with_costly_column(records.where("number > 0"), "fields", _fields(F.col("record")))
+    record_no = (F.col("records_before") + F.col("number")).alias("record_no")
+    return records.select(*carry, record_no, "fields")
 
 
 def type_invoice_fields(lines: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """The folder layout that jobs publish to, and through which stages hand over to each other."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.operators.training_runs import merge_attempt_states
 from spendloom.schemas import CUSTOMER, INPUT_SCHEMAS, MONEY_SUM, MONTH, SERIES_SCHEMA
-from spendloom.session import concurrently, new_shared_folder
+from spendloom.session import concurrently, materialize, new_shared_folder
 from spendloom.sources.model_store import ModelStore
 from spendloom.sources.prediction_log import PredictionLog
 from spendloom.sources.store import LARGE_ROW_OPTIONS, Table
 
 FORESTS_FOLDER = "models/forests"
 PREDICTIONS_FOLDER = "predictions"
+# Spark and Parquet slow down sharply on wider tables.
+COLUMNS_PER_GROUP = 2_000
 
 
 class Workspace:
@@ -23,6 +26,11 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_shared_folder(spark)).rstrip("/")
+        self._rejects: dict[str, Table] = {}
+
+    def for_policy(self, policy: str) -> "Workspace":
+        """Where answers go that do not follow the registry, so that no policy returns another's."""
+        return Workspace(self.spark, f"{self.root}/policies/{policy}")
 
     def table(self, name: str, file_format: str = "parquet", **settings) -> Table:
         """The table at `name` under the root."""
@@ -39,24 +47,47 @@ class Workspace:
         exports = (partial(self.export, name, rows, label=label) for name, rows in reports.items())
         concurrently(self.spark, *exports)
 
-    def export_legend(self, table_name: str, columns: Mapping[str, str]) -> None:
-        """Report which value in the data each generated column of a table stands for."""
-        values, names = (
-            F.lit(list(texts)).cast("array<string>") for texts in (columns, columns.values())
-        )
-        entries = F.explode(F.map_from_arrays(values, names)).alias("value", "column_name")
-        self.export(f"{table_name}_legend", self.spark.range(1, numPartitions=1).select(entries))
+    def replace_wide(
+        self,
+        name: str,
+        rows: DataFrame,
+        source: str,
+        columns: Mapping[str, str],
+        generate: Callable[[str], Column],
+    ) -> DataFrame:
+        """Publish `rows` with a generated column, in place of `source`, for any number of values.
+
+        `columns` maps each value to its column's name. The first `COLUMNS_PER_GROUP` go into the
+        table `name`, which is returned. Further groups go into `name_2`, `name_3` and so on, and
+        all then share a `row_no`. The report `<name>_legend` tells where each value's column is.
+        """
+        values, key = list(columns), []
+        if len(values) > COLUMNS_PER_GROUP:
+            key = ["row_no"]
+            rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+        homes = []
+        for number, first in enumerate(range(0, max(len(values), 1), COLUMNS_PER_GROUP), 1):
+            group = values[first : first + COLUMNS_PER_GROUP]
+            home, shared = (f"{name}_{number}", key) if first else (name, rows.drop(source).columns)
+            generated = (generate(value).alias(columns[value]) for value in group)
+            self.table(home).replace(rows.select(*shared, *generated))
+            homes += [home] * len(group)
+        legend = {"value": values, "column_name": list(columns.values()), "table_name": homes}
+        entries = pa.table(legend, pa.schema(dict.fromkeys(legend, pa.string())))
+        self.export(f"{name}_legend", self.spark.createDataFrame(entries).coalesce(1))
+        return self.table(name).read().drop(*key)
 
     def rejects(self, name: str) -> Table:
         """The table `rejects/<name>`, for rows that a job sets aside with a reason."""
-        return self.table(f"rejects/{name}")
+        return self._rejects.setdefault(name, self.table(f"rejects/{name}"))
 
     @cached_property
     def deliveries(self) -> Table:
         """Every file seen by ingestion, with its verdict and, if accepted, its content."""
         schema = (
             "file_path string, delivered_at timestamp_ntz, content string, reason string,"
-            " row_count bigint, column_names array<string>, status string, version string"
+            " row_count bigint, column_names array<string>, status string, part_no bigint,"
+            " header string, records_before bigint, version string"
         )
         return self.table(
             "raw/files", schema=schema, partition_by=["version"], options=LARGE_ROW_OPTIONS
@@ -103,6 +134,26 @@ class Workspace:
         """The boosted models of the experiment."""
         return ModelStore(self.spark, f"{self.root}/models/boosters")
 
+    @cached_property
+    def customer_codes(self) -> Table:
+        """The code of each customer, as the global boosted model knows it."""
+        return self.table("models/boosters/global/customer_codes")
+
+    @cached_property
+    def booster_registry(self) -> Table:
+        """The path, error and training time of each customer's boosted model."""
+        return self.table("experiment/registry")
+
+    def personal_models(self, kind: str, key: str) -> Table:
+        """The `linear` models or the pickled `estimators`, one per value of `key`."""
+        return self.table(f"models/{kind}/{key}")
+
+    @cached_property
+    def feature_legend(self) -> Table:
+        """What the features of forests that were trained on a caller's own table stand for."""
+        schema = "name string, source_column string, level string"
+        return self.table(f"{FORESTS_FOLDER}/features", schema=schema)
+
     @cached_property
     def registry(self) -> Table:
         """Which customers have a usable model, where it is and how good it is."""

@@ -1,9 +1,12 @@
-"""Feeds a stored table to a stream period by period, for jobs whose result depends on timing."""
+"""Feeds an input to a stream period by period, for jobs whose result depends on timing."""
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom import folders
+from spendloom.sources.arrivals import Arrivals
 from spendloom.sources.workspace import Workspace
 from spendloom.streaming.runner import ANY_FILE_AGE
 
@@ -12,28 +15,39 @@ AT_ONCE = "0 seconds"
 
 
 class Backfill:
-    """Holds rows back, unchanged, until their period is released into `stream`."""
+    """Holds the rows of an input back, unchanged, until their period is released into `stream`.
+
+    Each input file is copied once. Its rows wait, also across stops, until they are released.
+    """
 
-    def __init__(self, workspace: Workspace, name: str, rows: DataFrame, period: Column):
+    def __init__(self, workspace: Workspace, data_dir: str, name: str, period: Column):
         self._spark = workspace.spark
         self._inbox = f"{workspace.root}/inbox/{name}"
-        staging = folders.staging_path(self._inbox)
-        folders.create_temporary(self._spark, staging)
-        self._held = f"{staging}/held"
-        rows.withColumn("period", period).write.partitionBy("period").parquet(self._held)
-        names = folders.list_names(self._spark, self._held)
-        self.periods = [name.partition("=")[2] for name in names if name.startswith("period=")]
-        reader = self._spark.readStream.schema(rows.schema).option("maxFileAge", ANY_FILE_AGE)
-        self.stream = reader.parquet(f"{self._inbox}/period-*")
+        arrivals = Arrivals(workspace, f"backfill/{name}", data_dir, name)
+        held = workspace.table(f"held/{name}", partition_by=["period"])
+        for load in held.lacks(arrivals.loads):
+            held.append(arrivals.rows(load.label).withColumn("period", period), load.label)
+
+        self._waiting = defaultdict(list)
+        for load in held.commits():
+            for folder in folders.list_names(self._spark, load.path):
+                if folder.startswith("period="):
+                    self._waiting[folder.partition("=")[2]].append(load)
+        self.periods = sorted(self._waiting)
+        reader = self._spark.readStream.schema(arrivals.schema)
+        self.stream = reader.option("maxFileAge", ANY_FILE_AGE).parquet(f"{self._inbox}/period-*")
 
     def release(self, period: str, query: StreamingQuery) -> None:
-        """Hand one period's rows to a running query as one batch, and wait until it is done.
-
-        A period that an earlier run released is not released again.
-        """
-        target = f"{self._inbox}/period-{period}"
-        if period in self.periods and not folders.exists(self._spark, target):
-            folders.reveal(self._spark, f"{self._held}/period={period}", target)
-        # The first wait may end on a listing that began before the period appeared.
+        """Hand a period's waiting rows to a running query, one batch per load, and wait for it."""
+        for load in self._waiting.pop(period, ()):
+            self.catch_up(query)
+            target = f"{self._inbox}/period-{period}-{load.label}"
+            folders.reveal(self._spark, f"{load.path}/period={period}", target)
+        self.catch_up(query)
+
+    @staticmethod
+    def catch_up(query: StreamingQuery) -> None:
+        """Wait until a running query has taken all that was released, also by an earlier run."""
+        # The first wait may end on a listing that began before the last release.
         query.processAllAvailable()
         query.processAllAvailable()

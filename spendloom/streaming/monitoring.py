@@ -10,7 +10,6 @@ from spendloom.operators.drift import DriftRule
 from spendloom.operators.monitoring import AlertLimits
 from spendloom.plans.monitoring import report_if_any
 from spendloom.schemas import CUSTOMER, STATS_SCHEMA
-from spendloom.sources.inputs import load
 from spendloom.sources.prediction_log import parse_log
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
@@ -66,15 +65,29 @@ def _drift_table(workspace: Workspace) -> Table:
     return workspace.table("monitoring/live_drift", schema=schema)
 
 
-def drift_history(workspace: Workspace) -> DataFrame:
-    """Every batch's check of the columns with a value so far. A batch goes by its latest month."""
+def drift_history(workspace: Workspace, rule: DriftRule = DriftRule()) -> DataFrame:
+    """One check per month and column with a value so far.
+
+    A batch belongs to the latest month seen by then, so late rows count with the month that is
+    open. Where a month took several batches, its check reaches from before the first to the last.
+    """
     checks = _drift_table(workspace).read_or_empty(label_column="batch")
-    batch_month = month_start(F.max("logged_at").over(Window.partitionBy("batch")))
-    return (
-        checks.select(batch_month.alias("batch_month"), "*")
+    checks = checks.withColumn("batch", F.substring_index("batch", "-", -1).try_cast("bigint"))
+    checks = checks.withColumn("logged_at", F.max("logged_at").over(Window.partitionBy("batch")))
+    latest = F.max("logged_at").over(Window.partitionBy(drift.COLUMN).orderBy("batch"))
+    # A column that appears late has not seen the earlier batches, unlike `customer_id`.
+    batch_month = month_start(F.max("latest").over(Window.partitionBy("batch")))
+    months = (
+        checks.withColumn("latest", latest)
+        .withColumn("batch_month", batch_month)
         .where(F.col("value_count") > 0)
-        .drop("batch", "value_sum", "value_count", "logged_at")
+        .groupBy("batch_month", drift.COLUMN)
+        .agg(
+            F.min_by("previous_mean", "batch").alias("previous_mean"),
+            F.max_by("current_mean", "batch").alias("current_mean"),
+        )
     )
+    return drift.with_drift(months, rule)
 
 
 def start_drift(
@@ -98,12 +111,12 @@ def stream_drift(
 ) -> DataFrame:
     """Stream the log month by month, checking each batch against the means before it."""
     workspace = Workspace(spark, out_dir)
-    records = load(spark, data_dir, "prediction_log")
-    backfill = Backfill(workspace, "prediction_log", records, month_start("logged_at"))
+    backfill = Backfill(workspace, data_dir, "prediction_log", month_start("logged_at"))
     query = start_drift(workspace, parse_log(backfill.stream), rule, AT_ONCE)
     try:
+        backfill.catch_up(query)
         for month in backfill.periods:
             backfill.release(month, query)
     finally:
         query.stop()
-    return drift_history(workspace)
+    return drift_history(workspace, rule)

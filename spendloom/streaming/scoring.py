@@ -2,17 +2,15 @@
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.models.requests import answers, first_deliveries
-from spendloom.models.scoring import Scorer
+from spendloom.models.requests import Predictor, answers, first_deliveries
 from spendloom.operators.monitoring import AlertLimits
 from spendloom.operators.registry import active_models
-from spendloom.plans.registry import publish_registry
-from spendloom.plans.scoring import load_models, log_answers
-from spendloom.sources.inputs import load
+from spendloom.plans.registry import ensure_registry
+from spendloom.plans.scoring import by_forests, load_models, log_answers, not_logged_by
 from spendloom.sources.workspace import Workspace
 from spendloom.streaming.backfill import AT_ONCE, Backfill
 from spendloom.streaming.monitoring import live_stats, start_prediction_stats
@@ -20,32 +18,49 @@ from spendloom.streaming.runner import cached, file_reader, input_stream, start,
 
 __all__ = ["stream_score_and_monitor", "stream_scoring", "stream_scoring_model_rollout"]
 
+_STREAM = "scoring"
+
 
 def start_scoring(
-    workspace: Workspace, requests: DataFrame, models_dir: str, interval: str | None = None
+    workspace: Workspace,
+    requests: DataFrame,
+    models_dir: str,
+    interval: str | None = None,
+    global_only: Column | None = None,
 ) -> StreamingQuery:
     """Start logging one prediction per request id, however far apart its copies arrive.
 
     Whenever a new registry has been published, the next batch loads the models in `models_dir`
-    afresh, so a rollout needs no restart. Until there is a registry, the global model answers all.
+    afresh, so a rollout needs no restart. Until there is a registry, the global model answers all,
+    and it always answers the requests that meet `global_only`. What a batch job has logged in the
+    workspace is not answered again.
     """
     registry = workspace.registry
 
     @lru_cache(maxsize=1)
-    def models_as_of(version: str | None) -> tuple[Scorer, DataFrame | None]:
+    def predictor_as_of(version: str | None) -> Predictor:
         scorer, models = load_models(workspace.spark, models_dir)
-        return scorer, active_models(models, registry.read(version)) if version else None
+        shared = by_forests(scorer, None)
+        if version is None:
+            return shared
+        routed = by_forests(scorer, active_models(models, registry.read(version)))
+        if global_only is None:
+            return routed
+        return lambda rows: shared(rows.where(global_only)).union(routed(rows.where(~global_only)))
 
     def handle(batch: DataFrame, label: str) -> None:
         version = registry.newest().label if registry.exists() else None
-        log_answers(workspace, batch, *models_as_of(version), label)
+        writes = workspace.predictions.table.commits()
+        by_others = [write for write in writes if not write.label.startswith(f"{_STREAM}-")]
+        pending = not_logged_by(workspace, batch, by_others)
+        log_answers(workspace, pending, predictor_as_of(version), label)
 
-    return start(workspace, "scoring", first_deliveries(requests), cached(handle), interval)
+    return start(workspace, _STREAM, first_deliveries(requests), cached(handle), interval)
 
 
 def _start_on_inputs(workspace: Workspace, data_dir: str, interval: str | None) -> StreamingQuery:
     requests = input_stream(workspace.spark, data_dir, "score_requests")
-    publish_registry(workspace, data_dir)
+    ensure_registry(workspace, data_dir)
     return start_scoring(workspace, requests, data_dir, interval)
 
 
@@ -88,14 +103,13 @@ def stream_scoring_model_rollout(
     Earlier requests are answered by the global model, and are not rescored afterwards.
     """
     workspace = Workspace(spark, out_dir)
-    requests = load(spark, data_dir, "score_requests")
     is_early = F.col("requested_at") < F.lit(go_live).cast("timestamp_ntz")
     period = F.when(is_early, "before").otherwise("since")
-    backfill = Backfill(workspace, "score_requests", requests, period)
-    query = start_scoring(workspace, backfill.stream, data_dir, AT_ONCE)
+    backfill = Backfill(workspace, data_dir, "score_requests", period)
+    query = start_scoring(workspace, backfill.stream, data_dir, AT_ONCE, global_only=is_early)
     try:
         backfill.release("before", query)
-        publish_registry(workspace, data_dir)
+        ensure_registry(workspace, data_dir)
         backfill.release("since", query)
     finally:
         query.stop()

@@ -10,7 +10,7 @@ from spendloom.plans.ingest import ingest
 from spendloom.schemas import CUSTOMER, MONEY_SUM, MONTH, SERIES_SCHEMA
 from spendloom.session import spread
 from spendloom.sources.inputs import load
-from spendloom.sources.invoice_csv import ACCEPTED, EMPTY, UNREADABLE
+from spendloom.sources.invoice_csv import ACCEPTED, EMPTY, UNREADABLE, once_per_file
 from spendloom.sources.store import Table
 from spendloom.sources.workspace import Workspace
 from spendloom.streaming.runner import input_stream, start, upsert_into, wait_for
@@ -58,6 +58,7 @@ def start_file_ingest(
     workspace: Workspace, files: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Start ingesting files as they land, recounting the deliveries that each batch touches."""
+    reports = delivery_report(workspace)
 
     def handle(batch: DataFrame, label: str) -> None:
         ingest(workspace, spread(batch), label)
@@ -67,12 +68,12 @@ def start_file_ingest(
             for status in (ACCEPTED, EMPTY, UNREADABLE)
         )
         report = (
-            workspace.deliveries.read()
+            once_per_file(workspace.deliveries.read())
             .join(touched, "version", "left_semi")
             .groupBy("delivered_at", "version")
             .agg(*counts, F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
         )
-        delivery_report(workspace).upsert(report, label)
+        reports.upsert(report, label)
 
     return start(workspace, "file_ingest", files, handle, interval)
 

@@ -9,8 +9,7 @@ from datetime import datetime
 
 import pytest
 
-from spendloom.plans import ingest
-from spendloom.sources import invoice_csv
+from spendloom.plans import features, ingest
 from spendloom.sources.invoice_csv import INVOICE_HEADERS, REQUIRED_HEADERS
 from spendloom.streaming.totals import stream_file_ingest
 from tests.builders import Inputs, money, month, published_lines, stop_before, stored_rows
@@ -112,9 +111,7 @@ def test_ingest_inspects_and_stores_every_file(spark, data_dir, files, workspace
     assert workspace.rejects("invoice_files").read().dropna().count() == len(files) - len(accepted)
 
 
-@pytest.mark.parametrize("large_from", [invoice_csv.LARGE_FILE_BYTES, 1000])
-def test_scan_aligns_columns_by_name(spark, data_dir, files, workspace, monkeypatch, large_from):
-    monkeypatch.setattr(invoice_csv, "LARGE_FILE_BYTES", large_from)
+def test_scan_aligns_columns_by_name(spark, data_dir, files, workspace):
     expected = [
         (path, number, *line.values())
         for path, _, content in files
@@ -206,3 +203,17 @@ def test_missing_sources_are_errors(spark, inputs, workspace):
         ingest.ingest_invoice_files(spark, inputs.path)
     with pytest.raises(FileNotFoundError, match="accepted"):
         ingest.preprocess_latest(workspace)
+
+
+def test_files_become_the_newest_delivery_s_features_in_any_order(spark, inputs, workspace):
+    job = features.delivered_files_to_features
+    january, march = (f"{HEADER}7,{number}/5/2025 8:00,1,10\n" for number in (1, 3))
+    with stop_before("workspace/features"):
+        job(spark, inputs.add(invoice_files=[("a", MAY, january)]), workspace.root)
+    job(spark, inputs.add(invoice_files=[("b", MAY, january), ("c", MAY, march)]), workspace.root)
+    inputs.add(invoice_files=[("old", MARCH, march), ("broken", MAY, f'{march}"')])
+    assert sorted(job(spark, inputs.path, workspace.root).collect()) == [
+        (7, month(1), 20, 2, 1, 1, 15, 20, 10, 2, 0, 0, stamp(MAY)),
+        (7, month(3), 10, 5, 9, 3, 15, 20, 10, 2, 20, 0, stamp(MAY)),
+    ]
+    assert workspace.deliveries.read().count() == 5 and len(workspace.features.commits()) == 1

@@ -124,14 +124,15 @@ def test_the_flat_log_keeps_every_feature_apart(spark, sparse_log, workspace):
     assert_same_rows(stored, [(None, 1.0), (1.0, 9.0)])
 
 
-def test_features_beyond_the_widest_table_are_kept_in_a_map(
+def test_features_beyond_the_widest_table_get_columns_in_further_ones(
     spark, sparse_log, workspace, monkeypatch
 ):
-    monkeypatch.setattr("spendloom.operators.monitoring.MAX_GENERATED_COLUMNS", 2)
+    monkeypatch.setattr("spendloom.sources.workspace.COLUMNS_PER_GROUP", len(OBSERVED_FEATURES))
     flat = logs.flatten_prediction_features(spark, sparse_log, workspace.root)
     assert_matches_sql(flat, logs_sql.FLATTEN_PREDICTION_FEATURES, sparse_log)
-    overflow = workspace.table("flat_log").read().selectExpr("explode(overflow)")
-    assert_same_rows(overflow, [("x", 1.0), ("x", None), ("x", 9.0)])
+    whole = workspace.table("flat_log").read().join(workspace.table("flat_log_2").read(), "row_no")
+    assert whole.count() == flat.count()
+    assert_same_rows(whole.select("feat_X", "feat_x_2").dropna("all"), [(None, 1.0), (1.0, 9.0)])
 
 
 def test_broken_prediction_files_are_set_aside(spark, inputs, workspace):

@@ -42,3 +42,8 @@ def test_the_series_reads_four_columns_and_pushes_its_filter_down(spark, tiny_sa
 def test_prediction_statistics_never_read_the_features(spark, tiny_sample, capsys):
     plan = plan_of(spark, tiny_sample, "prediction_spread_approx", capsys)
     assert "features" not in re.search("ReadSchema: .*", plan)[0]
+
+
+@pytest.mark.parametrize("name", ["invoice_csv_scan", "invoice_column_types"])
+def test_delivered_content_is_scanned_once(spark, tiny_sample, capsys, name):
+    assert len(re.findall("ReadSchema: .*content", plan_of(spark, tiny_sample, name, capsys))) == 1

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from spendloom.operators import columns, encoding, invoices
+from spendloom.operators import encoding, invoices
 from spendloom.plans import features, features_sql, spend, spend_sql
 from spendloom.sources.inputs import load
 from tests.builders import Inputs, frame, history, line, month, report, stop_before, stored_rows
@@ -152,10 +152,28 @@ def test_levels_that_differ_in_case_get_their_own_columns(spark, inputs, workspa
     assert [sum(row[name] for row in stored) for name in legend.values()] == [1, 1, 1, 1]
 
 
-def test_too_many_levels_are_an_error_and_never_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(columns, "MAX_GENERATED_COLUMNS", 2)
-    with pytest.raises(ValueError, match="over 2"):
-        encoding.indicator_columns(frame(spark, zip("abc"), "level string"), "level")
+def test_levels_beyond_the_widest_table_get_columns_in_further_ones(
+    spark, inputs, workspace, monkeypatch
+):
+    monkeypatch.setattr("spendloom.sources.workspace.COLUMNS_PER_GROUP", 3)
+    inputs.add(invoice_lines=[line(1, "", product=name, country=name) for name in "abcdefgh"])
+    encoded = features.encode_line_features(spark, inputs.path, workspace.root)
+    assert_matches_sql(encoded, features_sql.ENCODE_LINE_FEATURES, inputs.path)
+    legend = report(workspace, "encoded_lines_legend")
+    names = {entry["table_name"] for entry in legend}
+    tables = {name: workspace.table(name).read().collect() for name in names}
+    products = {row.row_no: row.stock_code for row in tables["encoded_lines"]}
+    assert len(tables) == 3 and [entry["value"] for entry in legend] == list("bcdefgh")
+    for entry in legend:
+        flagged = [row.row_no for row in tables[entry["table_name"]] if row[entry["column_name"]]]
+        assert [products[row_no] for row_no in flagged] == [entry["value"]]
+
+
+def test_one_hot_replaces_every_text_column(spark):
+    rows = [("a", "x", 1), ("b", None, 2), (None, "y", 3)]
+    wide, legends = encoding.one_hot(frame(spark, rows, "p string, q string, n int"))
+    assert legends == {"p": {"b": "p_b"}, "q": {"y": "q_y"}}
+    assert_same_rows(wide, [(1, False, False), (2, True, False), (3, False, True)])
 
 
 def test_the_interaction_needs_both_columns(spark):
