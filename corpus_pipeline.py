@@ -13,7 +13,7 @@ from spendloom.llm.language_id import fit_languages, keep_identified
 from spendloom.llm.near_duplicates import drop_near_duplicates
 from spendloom.llm.packing import pack
 from spendloom.llm.substrings import drop_repeats
-from spendloom.session import new_scratch_folder, spread
+from spendloom.session import new_scratch_folder, scratch_scope, spread
 from spendloom.sources.inputs import load
 
 END_OF_DOCUMENT = 1
@@ -76,6 +76,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for number, (name, stage) in enumerate(STAGES, 1):
         path = f"{root}/{number}-{name}"
         if not folders.exists(spark, path):
-            folders.write_atomically(spark, stage(spark, docs, sf_dir).write.format("parquet"), path)
+            with scratch_scope():
+                result = stage(spark, docs, sf_dir)
+                folders.write_atomically(spark, result.write.format("parquet"), path)
         docs = spark.read.parquet(path)
     return docs
