@@ -44,9 +44,8 @@ class Ftrl:
         values: np.ndarray,
         offsets: np.ndarray,
         labels: np.ndarray,
-    ) -> np.ndarray:
-        """The state after one online pass over sparse examples, in their order."""
-        state = state.copy()
+    ) -> None:
+        """Advance `state` by one online pass over sparse examples, in their order."""
         for label, start, stop in zip(labels, offsets, offsets[1:]):
             touched = state.take(features[start:stop], axis=1)
             weights = self.weights(touched)
@@ -58,7 +57,6 @@ class Ftrl:
             squares += gradient * gradient
             sums += gradient - (np.sqrt(squares) - before) / self.rate * weights
             state[:, features[start:stop]] = touched
-        return state
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

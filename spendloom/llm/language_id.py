@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import joins
-from spendloom.llm.arrays import from_binary, offsets_of, run_offsets, to_binary
+from spendloom.llm.arrays import offsets_of, run_offsets
 from spendloom.llm.batches import chunks, map_batches, map_groups, texts_of
 from spendloom.llm.ftrl import Ftrl, best_temperature, softmax
 from spendloom.llm.scratch import Scratch, write_table
@@ -30,7 +31,7 @@ _CALIBRATION = -1
 class Training:
     """How to learn languages.
 
-    longest_gram, bucket_bits: n-grams up to this length are hashed into `2 ** bucket_bits` features.
+    longest_gram, bucket_bits: n-grams up to this length are hashed to `2 ** bucket_bits` features.
     max_examples: the bound on the labelled documents that the classifier is fitted on. They are
         drawn evenly from the languages; document frequencies come from all labelled documents.
     calibrate_every: one in so many examples of each language is kept back to set the temperature.
@@ -143,32 +144,29 @@ def _draw_examples(labels: DataFrame, sizes: dict[str, int], training: Training)
     return labels.sparkSession.createDataFrame(drawn)
 
 
-def _vectorise(labelled: DataFrame, drawn: DataFrame, model: LanguageModel) -> DataFrame:
-    def vectorise(batches):
-        for chunk in chunks(batches, size=_CHUNK_BYTES):
-            buckets, values, offsets = model.features(chunk["text"])
-            vectors = to_binary(buckets, offsets), to_binary(values, offsets)
-            yield chunk["shard"], chunk["turn"], chunk["label"], *vectors
-
-    examples = (
+def _examples(labelled: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The text of each drawn label, with its `turn` in a fixed random order."""
+    return (
         labelled.join(F.broadcast(drawn), ["doc_id", "lang"])
         .groupBy("shard", F.xxhash64("lang", "doc_id").alias("turn"), "label")
         .agg(F.min("text").alias("text"))
     )
-    schema = "shard long, turn long, label int, buckets binary, values binary"
-    return map_batches(examples, vectorise, schema)
 
 
-def _vectors(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return from_binary(rows["buckets"], np.int32)[0], *from_binary(rows["values"], np.float32)
+def _vectors(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[tuple]:
+    """Chunks of examples with their features, which are several times larger than the texts."""
+    for chunk in chunks(batches, size=_CHUNK_BYTES):
+        yield chunk, model.features(chunk["text"])
 
 
-def _epoch(examples: DataFrame, state: np.ndarray, optimiser: Ftrl) -> np.ndarray:
+def _epoch(examples: DataFrame, state: np.ndarray, model: LanguageModel) -> np.ndarray:
     """Let every shard learn on from `state`, and average where they end."""
 
     def learn(shard):
-        shard = shard.sort_by("turn")
-        change = (optimiser.learn(state, *_vectors(shard), shard["label"].to_numpy()) - state).ravel()
+        own = state.copy()
+        for chunk, features in _vectors(shard.sort_by("turn").to_batches(), model):
+            model.training.optimiser.learn(own, *features, chunk["label"].to_numpy())
+        change = (own - state).ravel()
         yield [np.flatnonzero(change)], [change[change != 0]]
 
     schema = "places array<int>, changes array<float>"
@@ -181,8 +179,8 @@ def _epoch(examples: DataFrame, state: np.ndarray, optimiser: Ftrl) -> np.ndarra
 
 def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     def score(batches):
-        for batch in batches:
-            yield batch["turn"], batch["label"], list(model.logits(*_vectors(batch)))
+        for chunk, features in _vectors(batches, model):
+            yield chunk["turn"], chunk["label"], list(model.logits(*features))
 
     schema = "turn long, label int, logits array<double>"
     scored = map_batches(examples, score, schema).toArrow().sort_by("turn")
@@ -214,11 +212,11 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
             return model
 
         drawn = _draw_examples(labels.drop("count"), sizes, training)
-        examples = scratch.store(_vectorise(labelled, drawn, model))
+        examples = scratch.store(_examples(labelled, drawn))
         is_fitted = F.col("shard") != _CALIBRATION
         state = Ftrl.start(buckets, len(sizes))
         for _ in range(training.epochs):
-            state = _epoch(examples.where(is_fitted), state, training.optimiser)
+            state = _epoch(examples.where(is_fitted), state, model)
         model = model.with_weights(training.optimiser.weights(state))
         return _calibrated(model, examples.where(~is_fitted))
 

@@ -41,7 +41,9 @@ def model(spark):
 def test_one_step_of_the_optimiser():
     optimiser = Ftrl(rate=0.5, smoothing=1, l1=0.1, l2=2)
     example = np.array([0, 2]), np.float32([1, 0.1]), np.array([0, 2]), np.array([1])
-    weights = optimiser.weights(optimiser.learn(Ftrl.start(3, 2), *example))
+    state = Ftrl.start(3, 2)
+    optimiser.learn(state, *example)
+    weights = optimiser.weights(state)
     moved = (0.5 - 0.1) / ((1 + 0.5) / 0.5 + 2)
     assert np.allclose(weights[0], [-moved, moved]) and not weights[1:].any()
 
