@@ -134,6 +134,9 @@ def _recurring(
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = max(most_hashes // HASHES_PER_SHARD + 1, cores)
 
+    def shard_of(routes: np.ndarray) -> np.ndarray:
+        return (mix(routes.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+
     def deal(batches):
         for chunk in chunks(batches, size=4 * MEGABYTE):
             words = _Texts(chunk)
@@ -144,9 +147,8 @@ def _recurring(
             # within the chunk is settled, and travels by document instead.
             settled, firsts = _compare(hashes, doc_ids, spare_first)
             sent = np.concatenate([settled, firsts])
-            routes = np.concatenate([mix(doc_ids[settled].view(np.uint64)), homes[firsts]])
             yield _lists_by(
-                (routes % shards).astype(np.min_scalar_type(shards)),
+                np.concatenate([shard_of(doc_ids[settled]), shard_of(homes[firsts])]),
                 hashes[sent].view(np.int64),
                 doc_ids[sent],
                 (np.arange(len(sent)) < len(settled)).view(np.int8),
@@ -156,12 +158,15 @@ def _recurring(
         hashes, doc_ids, settled = (from_lists(column)[0] for column in shard.columns[1:])
         recurs = settled.astype(bool)
         recurs[_compare(hashes.view(np.uint64), doc_ids, spare_first)[0]] = True
-        yield _lists_by(doc_ids[recurs], hashes[recurs])
+        yield _lists_by(shard_of(doc_ids[recurs]), doc_ids[recurs], hashes[recurs])
+
+    def gather(shard):
+        yield _lists_by(*(from_lists(column)[0] for column in shard.columns[1:]))
 
     schema = "shard long, hashes array<long>, doc_ids array<long>, settled array<byte>"
     dealt = map_batches(texts, deal, schema)
-    matched = map_groups(dealt, ["shard"], match, "doc_id long, marks array<long>")
-    return matched.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    matched = map_groups(dealt, ["shard"], match, "shard long, ids array<long>, marks array<long>")
+    return map_groups(matched, ["shard"], gather, "doc_id long, marks array<long>")
 
 
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
