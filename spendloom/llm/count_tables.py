@@ -6,7 +6,7 @@ shard once per chunk of text however frequent it is, and shards are ranges of a
 key, so they are even. In tasks, a table is a matrix with one row per column, keys first.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,26 +19,43 @@ from spendloom.llm.arrays import group_hashes, mix, owners, run_offsets
 from spendloom.llm.batches import map_cogroups
 from spendloom.llm.words import HASH_BASES
 
+# Long formulas are worked out on so many rows at a time, which keeps their steps in the CPU cache.
+ROWS_PER_SLICE = 1 << 14
+
+
+def by_slices(rows: int, formula: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """The results of `formula` on consecutive slices of a table, joined."""
+    starts = range(0, max(rows, 1), ROWS_PER_SLICE)
+    return np.concatenate([formula(slice(at, at + ROWS_PER_SLICE)) for at in starts], axis=-1)
+
 
 def pack(table: np.ndarray) -> bytes:
-    """Compress a table. Bytes of equal significance are put together, as most high ones are 0."""
-    table = np.atleast_2d(table).view(np.uint64)
+    """Compress a table. Bytes of equal significance are coded apart, as most high ones are 0."""
+    table = np.atleast_2d(table).astype(np.int64, copy=False).view(np.uint64)
     narrow = np.ascontiguousarray(table, np.min_scalar_type(table.max(initial=0)))
     planes = narrow.reshape(-1).view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([len(table), narrow.itemsize]) + zstandard.compress(planes.copy(), 1)
+    stream = zstandard.ZstdCompressor(level=1).compressobj(narrow.nbytes)
+    parts = [bytes([len(table), narrow.itemsize])]
+    for plane in planes:
+        parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
 
 
-def unpack(block: pa.BinaryScalar) -> np.ndarray:
-    """The table in a block."""
+def _unpack_narrow(block: pa.BinaryScalar) -> np.ndarray:
     data = block.as_py()
     columns, width = data[:2]
     planes = np.frombuffer(zstandard.decompress(data[2:]), np.uint8).reshape(width, -1)
-    return np.stack(planes, axis=1).view(f"u{width}").reshape(columns, -1).astype(np.int64)
+    return np.stack(planes, axis=1).view(f"u{width}").reshape(columns, -1)
 
 
 def unpack_all(blocks: Iterable[pa.BinaryScalar]) -> np.ndarray:
     """The rows of one or more blocks."""
-    return np.concatenate([unpack(block) for block in blocks], axis=1)
+    return np.concatenate([*map(_unpack_narrow, blocks)], axis=1, dtype=np.int64, casting="unsafe")
+
+
+def unpack(block: pa.BinaryScalar) -> np.ndarray:
+    """The table in a block."""
+    return unpack_all([block])
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
@@ -48,10 +65,13 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
 
 
 def _hashes(keys: np.ndarray) -> np.ndarray:
-    hashes = np.uint64(HASH_BASES[0])
-    for column in keys:
-        hashes = mix(hashes + column.view(np.uint64))
-    return hashes
+    def hash_rows(rows: slice) -> np.ndarray:
+        hashes = np.uint64(HASH_BASES[0])
+        for column in keys[:, rows]:
+            hashes = mix(hashes + column.view(np.uint64))
+        return hashes
+
+    return by_slices(keys.shape[1], hash_rows)
 
 
 class Groups:
@@ -92,7 +112,7 @@ def ask(asker: int, keys: np.ndarray, shards: int) -> tuple:
 
 
 def look_up(questions: DataFrame, table: DataFrame, lanes: int = 1) -> DataFrame:
-    """Answer each block of keys with a block of their values in `table`; zeros for absent keys.
+    """Answer each block of keys with which of them are `found` in `table`, and those rows' values.
 
     The questions for a shard are split into `lanes` groups, which each get a copy of the shard.
     """
@@ -100,23 +120,32 @@ def look_up(questions: DataFrame, table: DataFrame, lanes: int = 1) -> DataFrame
     def answer(asked, shard):
         known = unpack_all(shard["block"])
         key_columns = len(unpack(asked["block"][0]))
-        # A last row of zeros stands for every absent key.
-        hashes = np.append(_hashes(known[:key_columns]), np.uint64(2**64 - 1))
-        values = np.pad(known[key_columns:], ((0, 0), (0, 1)))
-        replies = []
+        hashes, values = _hashes(known[:key_columns]), known[key_columns:]
+        found, blocks = [], []
         for block in asked["block"]:
             wanted = _hashes(unpack(block))
-            rows = np.searchsorted(hashes, wanted)
-            replies.append(pack(values.take(np.where(hashes[rows] == wanted, rows, -1), axis=1)))
-        yield asked["asker"].to_numpy(), asked["shard"].to_numpy(), replies
+            rows = np.searchsorted(hashes[:-1], wanted)
+            is_found = hashes[rows] == wanted if len(hashes) else np.zeros(len(wanted), bool)
+            found.append(pack(is_found))
+            blocks.append(pack(values.take(rows.compress(is_found), axis=1)))
+        yield asked["asker"].to_numpy(), asked["shard"].to_numpy(), found, blocks
 
     questions = questions.withColumn("lane", F.pmod(F.hash("asker"), F.lit(lanes)))
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
     copies = table.select("shard", "block", every_lane)
-    schema = "asker long, shard long, block binary"
+    schema = "asker long, shard long, found binary, block binary"
     return map_cogroups(questions, copies, ["shard", "lane"], answer, schema)
 
 
-def answers(replies: pa.Table) -> np.ndarray:
-    """The values that one asker got from `look_up`, in the order of its keys."""
-    return unpack_all(replies.sort_by("shard")["block"])
+class Answers:
+    """What one asker got from `look_up`."""
+
+    def __init__(self, replies: pa.Table):
+        replies = replies.sort_by("shard")
+        self._rows = unpack_all(replies["found"])[0]
+        self._rows *= self._rows.cumsum()
+        self._values = np.pad(unpack_all(replies["block"]), ((0, 0), (1, 0)))
+
+    def to(self, questions: np.ndarray) -> np.ndarray:
+        """The values of the keys that were asked in these places; zeros for absent keys."""
+        return self._values.take(self._rows[questions], axis=1)

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from spendloom.llm.arrays import offsets_of
 from spendloom.llm.batches import MEGABYTE, chunks, map_batches, map_cogroups, map_groups, texts_of
 from spendloom.llm.count_tables import (
+    Answers,
     Groups,
-    answers,
     ask,
+    by_slices,
     deal,
     each_row,
     look_up,
@@ -116,17 +117,17 @@ class KatzModel:
         return np.where(counts < len(small), small.take(counts, mode="clip"), counts * UNIT)
 
     def probabilities(self, grams: list[np.ndarray]) -> np.ndarray:
-        """Each token's probability, from the count, `kept` and `lower` of the n-grams it ends.
+        """The probability of each token but the first, from the stored n-grams that they end.
 
         A stored n-gram has its discounted share of its context. Any other gets the probability
         after the shorter context, times the weight that makes the context's total 1. All unknown
         words are one event, which has the mass that discounting takes from single words.
         """
-        counts, total = grams[0][0], _total(self.tokens, self.word_mass)
+        counts, total = grams[0][0, 1:], _total(self.tokens, self.word_mass)
         chances = np.where(counts > 0, self.mass(1, counts), total - self.word_mass) / total
         for length in range(2, len(grams) + 1):
-            counts = grams[length - 1][0]
-            context_counts, kept, lower = np.roll(grams[length - 2], 1, axis=1)
+            counts = grams[length - 1][0, 1:]
+            context_counts, kept, lower = grams[length - 2][:, :-1]
             shorter_total, total = total, _total(context_counts, kept)
             backoff = (1 - kept / total) / (1 - lower / shorter_total)
             chances = np.where(counts > 0, self.mass(length, counts) / total, backoff * chances)
@@ -184,7 +185,7 @@ def _numbered(split: DataFrame, model: KatzModel, lanes: int, scratch: Scratch)
             yield ask(chunk["asker"].as_py(), unpack(chunk["words"]), model.shards)
 
     def translate(chunk, replies):
-        ids = answers(replies)[0][unpack(chunk["tokens"][0])[0]]
+        ids = Answers(replies).to(unpack(chunk["tokens"][0])[0])[0]
         tokens = np.insert(ids, offsets_of(unpack(chunk["docs"][0])[1])[:-1], START)
         yield chunk["asker"].to_pylist(), chunk["docs"].to_pylist(), [pack(tokens)]
 
@@ -252,7 +253,7 @@ def _with_masses(contexts: DataFrame, longer: DataFrame, length: int, model: Kat
     def contribute(shard, replies):
         if len(replies):
             rows = unpack_all(shard["block"])
-            shorter_counts = answers(replies)[0][Groups(rows[1 : length + 1]).of_rows()]
+            shorter_counts = Answers(replies).to(Groups(rows[1 : length + 1]).of_rows())[0]
             kept = model.mass(length + 1, rows[length + 1])
             masses = np.stack([np.zeros_like(kept), kept, model.mass(length, shorter_counts)])
             # `START` is counted to be a context. It is nothing's continuation.
@@ -309,24 +310,22 @@ def _replies(corpus: DataFrame, length: int, model: KatzModel, lanes: int) -> Da
 
 def _score_chunk(chunk: pa.Table, replies: pa.Table, model: KatzModel) -> Iterator[tuple]:
     tokens = unpack(chunk["tokens"][0])[0]
-    grams = []
-    for length in range(1, model.settings.order + 1):
-        values = answers(replies.filter(pc.equal(replies["length"], length)))
-        grams.append(values.take(_grams(tokens, length).of_rows(), axis=1))
+    lengths = range(1, model.settings.order + 1)
+    answers = [Answers(replies.filter(pc.equal(replies["length"], n))) for n in lengths]
+    questions = [_grams(tokens, length).of_rows() for length in lengths]
+
+    def score_tokens(scored: slice) -> np.ndarray:
+        with_context = slice(scored.start, scored.stop + 1)
+        grams = [given.to(asked[with_context]) for given, asked in zip(answers, questions)]
+        counts = grams[0][0, 1:]
+        base = np.log10((counts + 1) / (model.tokens + model.words + 1))
+        figures = np.stack([counts > 0, base, np.log10(model.probabilities(grams))])
+        return np.where(tokens[with_context][1:] == START, 0, figures)
+
     doc_ids, n_tokens = unpack(chunk["docs"][0])
-    starts, counts = offsets_of(n_tokens + 1)[:-1], grams[0][0]
-
-    def per_document(values: np.ndarray) -> np.ndarray:
-        values[starts] = 0
-        return np.add.reduceat(values, starts)
-
-    yield (
-        doc_ids,
-        n_tokens,
-        per_document(counts > 0),
-        per_document(np.log10((counts + 1) / (model.tokens + model.words + 1))),
-        per_document(np.log10(model.probabilities(grams))),
-    )
+    figures = by_slices(len(tokens) - 1, score_tokens)
+    known, base, score = np.add.reduceat(figures, offsets_of(n_tokens + 1)[:-1], axis=1)
+    yield doc_ids, n_tokens, known.astype(np.int64), base, score
 
 
 def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
