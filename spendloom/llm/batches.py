@@ -78,6 +78,12 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch
         yield _joined(pending)
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows one by one, for tables whose cells hold whole arrays."""
+    for batch in batches:
+        yield from batch.to_struct_array()
+
+
 def _as_batches(function: TaskFunction, schema: str) -> tuple[Callable, pa.Schema]:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

@@ -1,26 +1,34 @@
 """Sums and joins over integer tables that have about as many rows as the corpus has words.
 
 As Spark rows, n-grams would make a shuffle many times the size of their text. So a task first
-merges equal keys, and sends the rows for each shard as one compressed block. A key reaches its
-shard once per chunk of text however frequent it is, and shards are ranges of a hash of the whole
-key, so they are even. In tasks, a table is a matrix with one row per column, keys first.
+merges equal keys, and sends its rows as a few compressed blocks. A key leaves a task once however
+frequent it is, and shards are ranges of a hash of the whole key, so they are even. In tasks, a
+table is a matrix with one row per column, keys first.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import group_hashes, mix, owners, run_offsets
-from spendloom.llm.batches import map_cogroups
+from spendloom.llm.arrays import group_hashes, mix, offsets_of, owners, run_offsets
+from spendloom.llm.batches import map_cogroups, map_groups
 from spendloom.llm.words import HASH_BASES
 
 # Long formulas are worked out on so many rows at a time, which keeps their steps in the CPU cache.
 ROWS_PER_SLICE = 1 << 14
+# The most blocks that a task sends. More would hold too few rows each to be worth their overhead.
+FAN_OUT = 256
+
+BLOCKS = "shard long, block binary"
+QUESTIONS = f"asker long, {BLOCKS}"
+_REPLIES = "asker long, shard long, found binary, block binary"
 
 
 def by_slices(rows: int, formula: Callable[[slice], np.ndarray]) -> np.ndarray:
@@ -58,12 +66,6 @@ def unpack(block: pa.BinaryScalar) -> np.ndarray:
     return unpack_all([block])
 
 
-def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    """The rows of a DataFrame of blocks."""
-    for batch in batches:
-        yield from batch.to_struct_array()
-
-
 def _hashes(keys: np.ndarray) -> np.ndarray:
     def hash_rows(rows: slice) -> np.ndarray:
         hashes = np.uint64(HASH_BASES[0])
@@ -98,54 +100,133 @@ class Groups:
         return groups
 
 
-def deal(table: np.ndarray, key_columns: int, shards: int) -> tuple[np.ndarray, list[bytes]]:
-    """Cut a table that is in the order of `Groups` into its shards and their blocks."""
-    homes = (_hashes(table[:key_columns]) >> 32) * shards >> 32
-    offsets = run_offsets(homes)
-    return homes[offsets[:-1]], [pack(table[:, start:stop]) for start, stop in pairwise(offsets)]
+@dataclass(frozen=True)
+class Route:
+    """The way to the `shards` of a table, for as many rows as `tasks` tasks can hold.
 
+    With many shards it takes several hops. Each cuts the ranges of the one before into `FAN_OUT`
+    narrower ones, and merges the keys that meet on the way. Three hops reach 16 million shards.
+    """
 
-def ask(asker: int, keys: np.ndarray, shards: int) -> tuple:
-    """The rows that put the distinct `keys` of a chunk to `look_up`."""
-    homes, blocks = deal(keys, len(keys), shards)
-    return np.full(len(homes), asker), homes, blocks
+    shards: int
+    tasks: int
+    hop: int = 1
 
+    @property
+    def ranges(self) -> int:
+        """The ranges of hashes at the end of this hop."""
+        return min(FAN_OUT**self.hop, self.shards)
 
-def look_up(questions: DataFrame, table: DataFrame, lanes: int = 1) -> DataFrame:
-    """Answer each block of keys with which of them are `found` in `table`, and those rows' values.
+    @property
+    def lanes(self) -> int:
+        """The tasks that share one range."""
+        return max(round(self.tasks / self.ranges), 1)
 
-    The questions for a shard are split into `lanes` groups, which each get a copy of the shard.
-    """
+    def onward(self) -> "Route":
+        """The next hop."""
+        return replace(self, hop=self.hop + 1)
+
+    def deal(self, table: np.ndarray, key_columns: int) -> tuple[np.ndarray, list[bytes]]:
+        """The `BLOCKS` of a table that is in the order of `Groups`."""
+        homes = (_hashes(table[:key_columns]) >> 32) * self.ranges >> 32
+        offsets = run_offsets(homes)
+        return homes[offsets[:-1]], [pack(table[:, a:b]) for a, b in pairwise(offsets)]
+
+    def ask(self, asker: int, keys: np.ndarray) -> tuple:
+        """The `QUESTIONS` that put the keys of some `Groups` to `look_up`."""
+        homes, blocks = self.deal(keys, len(keys))
+        return np.full(len(homes), asker), homes, blocks
+
+    def with_task(self, blocks: DataFrame) -> DataFrame:
+        """Give each block the `task` that receives it."""
+        lane = F.pmod(F.xxhash64(*blocks.columns), F.lit(self.lanes)) if self.lanes > 1 else 0
+        return blocks.withColumn("task", F.col("shard") * self.lanes + lane)
+
+
+def empty_shards(spark: SparkSession, shards: int, columns: int) -> DataFrame:
+    """A table without rows. Like any other, it has one block for each shard."""
+    empty = F.lit(pack(np.zeros((columns, 0), np.int64)))
+    return spark.range(shards, numPartitions=1).select("id", empty).toDF("shard", "block")
+
+
+def _totals(blocks: pa.Table, key_columns: int) -> np.ndarray:
+    rows = unpack_all(blocks["block"])
+    return Groups(rows[:key_columns]).sums(rows[key_columns:])
+
+
+def add_up(
+    table: DataFrame,
+    blocks: DataFrame,
+    key_columns: int,
+    route: Route,
+    finish: Callable[[int, np.ndarray], tuple] = lambda shard, rows: (shard, pack(rows)),
+    schema: str = BLOCKS,
+) -> DataFrame:
+    """Add the values in `blocks` to those of `table`. `finish` makes a row of each shard's sums."""
 
-    def answer(asked, shard):
-        known = unpack_all(shard["block"])
-        key_columns = len(unpack(asked["block"][0]))
-        hashes, values = _hashes(known[:key_columns]), known[key_columns:]
-        found, blocks = [], []
-        for block in asked["block"]:
-            wanted = _hashes(unpack(block))
-            rows = np.searchsorted(hashes[:-1], wanted)
-            is_found = hashes[rows] == wanted if len(hashes) else np.zeros(len(wanted), bool)
-            found.append(pack(is_found))
-            blocks.append(pack(values.take(rows.compress(is_found), axis=1)))
-        yield asked["asker"].to_numpy(), asked["shard"].to_numpy(), found, blocks
-
-    questions = questions.withColumn("lane", F.pmod(F.hash("asker"), F.lit(lanes)))
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
-    copies = table.select("shard", "block", every_lane)
-    schema = "asker long, shard long, found binary, block binary"
-    return map_cogroups(questions, copies, ["shard", "lane"], answer, schema)
+    def pass_on(onward: Route, received: pa.Table):
+        yield onward.deal(_totals(received, key_columns), key_columns)
+
+    def arrive(received: pa.Table):
+        row = finish(received["shard"][0].as_py(), _totals(received, key_columns))
+        yield [[value] for value in row]
+
+    while route.ranges < route.shards:
+        received, route = route.with_task(blocks), route.onward()
+        blocks = map_groups(received, ["task"], partial(pass_on, route), BLOCKS)
+    return map_groups(blocks.union(table.select("shard", "block")), ["shard"], arrive, schema)
 
 
 class Answers:
-    """What one asker got from `look_up`."""
+    """What one asker got from `look_up`. `rows` points into `values`, or to 0 for an absent key."""
 
     def __init__(self, replies: pa.Table):
         replies = replies.sort_by("shard")
-        self._rows = unpack_all(replies["found"])[0]
-        self._rows *= self._rows.cumsum()
-        self._values = np.pad(unpack_all(replies["block"]), ((0, 0), (1, 0)))
+        self.rows = unpack_all(replies["found"])[0]
+        self.rows *= self.rows.cumsum()
+        self.values = np.pad(unpack_all(replies["block"]), ((0, 0), (1, 0)))
 
     def to(self, questions: np.ndarray) -> np.ndarray:
         """The values of the keys that were asked in these places; zeros for absent keys."""
-        return self._values.take(self._rows[questions], axis=1)
+        return self.values.take(self.rows[questions], axis=1)
+
+
+def _replies(asked: pa.Table, values: np.ndarray, hits: Iterable[tuple]) -> Iterator[tuple]:
+    """For each block that was asked, `hits` has its keys' rows in `values`, and which are real."""
+    packed = [(pack(real), pack(values.take(rows.compress(real), axis=1))) for rows, real in hits]
+    yield asked["asker"].to_numpy(), asked["shard"].to_numpy(), *zip(*packed)
+
+
+def _answer(asked: pa.Table, shard: pa.Table) -> Iterator[tuple]:
+    known, key_columns = unpack_all(shard["block"]), len(unpack(asked["block"][0]))
+    hashes = _hashes(known[:key_columns])
+
+    def find(block: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+        wanted = _hashes(unpack(block))
+        rows = np.searchsorted(hashes[:-1], wanted)
+        return rows, hashes[rows] == wanted if len(hashes) else np.zeros(len(wanted), bool)
+
+    return _replies(asked, known[key_columns:], map(find, asked["block"]))
+
+
+def _pass_back(asked: pa.Table, replies: pa.Table) -> Iterator[tuple]:
+    keys, answers = [unpack(block) for block in asked["block"]], Answers(replies)
+    rows = answers.rows[Groups(np.hstack(keys)).of_rows()]
+    by_block = np.split(rows, offsets_of([block.shape[1] for block in keys])[1:-1])
+    return _replies(asked, answers.values, ((own, own > 0) for own in by_block))
+
+
+def look_up(questions: DataFrame, table: DataFrame, route: Route) -> DataFrame:
+    """Answer each block of keys with which of them are `found` in `table`, and with their values."""
+
+    def pass_on(asked: pa.Table):
+        yield onward.ask(asked["task"][0].as_py(), Groups(unpack_all(asked["block"])).keys())
+
+    questions, onward = route.with_task(questions), route.onward()
+    if route.ranges < route.shards:
+        replies = look_up(map_groups(questions, ["task"], pass_on, QUESTIONS), table, onward)
+        own_replies = replies.withColumnRenamed("asker", "task")
+        return map_cogroups(questions, own_replies, ["task"], _pass_back, _REPLIES)
+    first = F.col("shard") * route.lanes
+    every_task = F.explode(F.sequence(first, first + route.lanes - 1)).alias("task")
+    return map_cogroups(questions, table.select("block", every_task), ["task"], _answer, _REPLIES)

@@ -25,14 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import offsets_of
-from spendloom.llm.batches import MEGABYTE, chunks, map_batches, map_cogroups, map_groups, texts_of
+from spendloom.llm.batches import MEGABYTE, chunks, each_row, map_batches, map_cogroups, texts_of
 from spendloom.llm.count_tables import (
+    BLOCKS,
+    QUESTIONS,
     Answers,
     Groups,
-    ask,
+    Route,
+    add_up,
     by_slices,
-    deal,
-    each_row,
+    empty_shards,
     look_up,
     pack,
     unpack,
@@ -44,8 +46,6 @@ from spendloom.llm.words import Words
 UNIT = 1 << 12
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
 _END_HASH = 0
-_BLOCKS = "shard long, block binary"
-_QUESTIONS = f"asker long, {_BLOCKS}"
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,11 @@ class KatzModel:
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The shards of one of the model's tables."""
-        return spark.read.schema(_BLOCKS).parquet(f"{self.path}/{name}")
+        return spark.read.schema(BLOCKS).parquet(f"{self.path}/{name}")
+
+    def route(self, tokens: int) -> Route:
+        """The way to the model's shards for the n-grams of so many tokens."""
+        return Route(self.shards, tokens // self.settings.shard_tokens + 1)
 
     def mass(self, length: int, counts: np.ndarray) -> np.ndarray:
         """The discounted counts of n-grams of one length."""
@@ -154,43 +158,36 @@ def _token_count(split: DataFrame) -> int:
     return split.agg(F.sum("n_tokens")).first()[0] or 0
 
 
-def _every_shard(spark: SparkSession, shards: int, columns: int) -> DataFrame:
-    """An empty block for each shard, so that a table has all of its shards."""
-    empty = F.lit(pack(np.zeros((columns, 0), np.int64)))
-    return spark.range(shards, numPartitions=1).select("id", empty).toDF("shard", "block")
-
-
-def _vocabulary(split: DataFrame, shards: int) -> DataFrame:
+def _vocabulary(split: DataFrame, route: Route) -> DataFrame:
     def count(batches):
         for chunk in each_row(batches):
             counts = np.bincount(unpack(chunk["tokens"])[0])
-            yield deal(np.vstack([unpack(chunk["words"]), counts]), 1, shards)
+            yield route.deal(np.vstack([unpack(chunk["words"]), counts]), 1)
 
-    def number(shard):
-        rows, home = unpack_all(shard["block"]), shard["shard"][0].as_py()
-        words, counts = Groups(rows[:1]).sums(rows[1:])
-        ids = np.empty_like(counts)
-        ids[np.argsort(-counts, kind="stable")] = FIRST_WORD + home + shards * np.arange(len(ids))
-        yield [home], [pack(np.stack([words, ids]))]
+    def number(shard: int, totals: np.ndarray) -> tuple:
+        words, counts = totals
+        ranks = np.empty_like(counts)
+        ranks[np.argsort(-counts, kind="stable")] = np.arange(len(ranks))
+        return shard, pack(np.stack([words, FIRST_WORD + ranks * route.shards + shard]))
 
-    counted = map_batches(split, count, _BLOCKS).union(_every_shard(split.sparkSession, shards, 2))
-    return map_groups(counted, ["shard"], number, _BLOCKS)
+    nothing = empty_shards(split.sparkSession, route.shards, 2)
+    return add_up(nothing, map_batches(split, count, BLOCKS), 1, route, number)
 
 
-def _numbered(split: DataFrame, model: KatzModel, lanes: int, scratch: Scratch) -> DataFrame:
+def _numbered(split: DataFrame, model: KatzModel, route: Route, scratch: Scratch) -> DataFrame:
     """Store the chunks with word ids as `tokens`. Each document begins with `START`."""
 
     def question(batches):
         for chunk in each_row(batches):
-            yield ask(chunk["asker"].as_py(), unpack(chunk["words"]), model.shards)
+            yield route.ask(chunk["asker"].as_py(), unpack(chunk["words"]))
 
     def translate(chunk, replies):
         ids = Answers(replies).to(unpack(chunk["tokens"][0])[0])[0]
         tokens = np.insert(ids, offsets_of(unpack(chunk["docs"][0])[1])[:-1], START)
         yield chunk["asker"].to_pylist(), chunk["docs"].to_pylist(), [pack(tokens)]
 
-    questions = map_batches(split.select("asker", "words"), question, _QUESTIONS)
-    replies = look_up(questions, model.table(split.sparkSession, "vocabulary"), lanes)
+    questions = map_batches(split.select("asker", "words"), question, QUESTIONS)
+    replies = look_up(questions, model.table(split.sparkSession, "vocabulary"), route)
     schema = "asker long, docs binary, tokens binary"
     own = split.select("asker", "docs", "tokens")
     numbered = scratch.store(map_cogroups(own, replies, ["asker"], translate, schema))
@@ -213,23 +210,21 @@ def _counts(corpus: DataFrame, length: int, model: KatzModel) -> DataFrame:
     """Shards of n-grams with no masses yet, and how many n-grams they `saw` 0, 1, 2... times."""
     least = model.settings.min_count if length > 1 else 1
     often = model.settings.reliable_count + 2
+    route = model.route(model.tokens)
 
     def count(batches):
         for chunk in each_row(batches):
             grams = _grams(unpack(chunk["tokens"])[0], length)
-            yield deal(np.vstack([grams.keys(), grams.sizes]), length, model.shards)
+            yield route.deal(np.vstack([grams.keys(), grams.sizes]), length)
 
-    def total(shard):
-        rows = unpack_all(shard["block"])
-        rows = Groups(rows[:length]).sums(rows[length:])
+    def prune(shard: int, rows: np.ndarray) -> tuple:
         counts = rows[length][rows[length - 1] != START]
         stored = np.pad(rows.compress(rows[length] >= least, axis=1), ((0, 2), (0, 0)))
-        saw = np.bincount(np.minimum(counts, often), minlength=often + 1)
-        yield [shard["shard"][0].as_py()], [pack(stored)], [saw]
+        return shard, pack(stored), np.bincount(np.minimum(counts, often), minlength=often + 1)
 
-    counted = map_batches(corpus.select("tokens"), count, _BLOCKS)
-    counted = counted.union(_every_shard(corpus.sparkSession, model.shards, length + 1))
-    return map_groups(counted, ["shard"], total, f"{_BLOCKS}, saw array<long>")
+    nothing = empty_shards(corpus.sparkSession, model.shards, length + 1)
+    counted = map_batches(corpus.select("tokens"), count, BLOCKS)
+    return add_up(nothing, counted, length, route, prune, f"{BLOCKS}, saw array<long>")
 
 
 def _with_discounts(model: KatzModel, counts: list[DataFrame]) -> KatzModel:
@@ -241,14 +236,15 @@ def _with_discounts(model: KatzModel, counts: list[DataFrame]) -> KatzModel:
     return replace(model, words=sum(seen[0]), word_mass=word_mass, discounted=discounted)
 
 
-def _with_masses(contexts: DataFrame, longer: DataFrame, length: int, model: KatzModel) -> DataFrame:
+def _with_masses(grams: DataFrame, longer: DataFrame, length: int, model: KatzModel) -> DataFrame:
     """Give the n-grams of one `length` the masses of their continuations, which are `longer`."""
     longer = longer.select(F.col("shard").alias("asker"), "block")
+    route = model.route(model.tokens)
 
     def question(batches):
         for shard in each_row(batches):
             endings = Groups(unpack(shard["block"])[1 : length + 1])
-            yield ask(shard["asker"].as_py(), endings.keys(), model.shards)
+            yield route.ask(shard["asker"].as_py(), endings.keys())
 
     def contribute(shard, replies):
         if len(replies):
@@ -258,15 +254,11 @@ def _with_masses(contexts: DataFrame, longer: DataFrame, length: int, model: Kat
             masses = np.stack([np.zeros_like(kept), kept, model.mass(length, shorter_counts)])
             # `START` is counted to be a context. It is nothing's continuation.
             masses *= rows[length] != START
-            yield deal(Groups(rows[:length]).sums(masses), length, model.shards)
-
-    def total(shard):
-        rows = unpack_all(shard["block"])
-        yield [shard["shard"][0].as_py()], [pack(Groups(rows[:length]).sums(rows[length:]))]
+            yield route.deal(Groups(rows[:length]).sums(masses), length)
 
-    replies = look_up(map_batches(longer, question, _QUESTIONS), contexts)
-    masses = map_cogroups(longer, replies, ["asker"], contribute, _BLOCKS)
-    return map_groups(masses.union(contexts.select("shard", "block")), ["shard"], total, _BLOCKS)
+    replies = look_up(map_batches(longer, question, QUESTIONS), grams, route)
+    masses = map_cogroups(longer, replies, ["asker"], contribute, BLOCKS)
+    return add_up(grams, masses, length, route)
 
 
 def fit_katz(docs: DataFrame, path: str, settings: Katz = Katz()) -> KatzModel:
@@ -282,8 +274,8 @@ def fit_katz(docs: DataFrame, path: str, settings: Katz = Katz()) -> KatzModel:
         tokens = _token_count(split)
         shards = max(tokens // settings.shard_tokens + 1, spark.sparkContext.defaultParallelism)
         model = KatzModel(path, settings, shards, tokens)
-        write_table(_vocabulary(split, shards), f"{path}/vocabulary")
-        corpus = _numbered(split, model, 1, scratch)
+        write_table(_vocabulary(split, model.route(tokens)), f"{path}/vocabulary")
+        corpus = _numbered(split, model, model.route(tokens), scratch)
 
         lengths = range(1, settings.order + 1)
         counts = [scratch.store(_counts(corpus, length, model)) for length in lengths]
@@ -297,14 +289,14 @@ def fit_katz(docs: DataFrame, path: str, settings: Katz = Katz()) -> KatzModel:
     return model
 
 
-def _replies(corpus: DataFrame, length: int, model: KatzModel, lanes: int) -> DataFrame:
+def _replies(corpus: DataFrame, length: int, model: KatzModel, route: Route) -> DataFrame:
     def question(batches):
         for chunk in each_row(batches):
             grams = _grams(unpack(chunk["tokens"])[0], length)
-            yield ask(chunk["asker"].as_py(), grams.keys(), model.shards)
+            yield route.ask(chunk["asker"].as_py(), grams.keys())
 
-    questions = map_batches(corpus.select("asker", "tokens"), question, _QUESTIONS)
-    replies = look_up(questions, model.table(corpus.sparkSession, f"grams/{length}"), lanes)
+    questions = map_batches(corpus.select("asker", "tokens"), question, QUESTIONS)
+    replies = look_up(questions, model.table(corpus.sparkSession, f"grams/{length}"), route)
     return replies.withColumn("length", F.lit(length))
 
 
@@ -337,11 +329,10 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     with Scratch() as scratch:
         split = scratch.store(_split(docs, model.settings))
-        # Questions are answered block by block, so a task can take several shards' worth.
-        lanes = _token_count(split) // (4 * model.shards * model.settings.shard_tokens) + 1
-        corpus = _numbered(split, model, lanes, scratch)
+        route = model.route(_token_count(split))
+        corpus = _numbered(split, model, route, scratch)
         lengths = range(model.settings.order, 0, -1)
-        replies = [scratch.store(_replies(corpus, length, model, lanes)) for length in lengths]
+        replies = [scratch.store(_replies(corpus, length, model, route)) for length in lengths]
         scores = map_cogroups(
             corpus,
             reduce(DataFrame.union, replies),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import offsets_of, to_binary
-from spendloom.llm.batches import chunks, map_batches
+from spendloom.llm.batches import chunks, each_row, map_batches
 from spendloom.llm.huffman import HuffmanCode, code_lengths
 from spendloom.llm.scratch import Scratch, write_table
 from spendloom.llm.tokenizing import token_ids
@@ -94,11 +94,6 @@ def _open(spark: SparkSession, path: str) -> tuple[DataFrame, np.ndarray, int]:
     return frames.withColumn("start", start), np.frombuffer(lengths, np.uint8), block_ids
 
 
-def _each_frame(batches):
-    for batch in batches:
-        yield from batch.to_struct_array()
-
-
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Decode a whole corpus without a shuffle.
 
@@ -109,7 +104,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches):
         code = HuffmanCode(lengths, block_ids)
-        for frame in _each_frame(batches):
+        for frame in each_row(batches):
             sizes = frame["doc_tokens"].values.to_numpy()
             offsets = offsets_of(sizes)
             checkpoints = frame["checkpoints"].values.to_numpy()
@@ -129,7 +124,7 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
 
     def decode(batches):
         code = HuffmanCode(lengths, block_ids)
-        for frame in _each_frame(batches):
+        for frame in each_row(batches):
             origin = frame["start"].as_py()
             low, high = max(start - origin, 0), min(stop - origin, frame["n_tokens"].as_py())
             first, skipped = divmod(low, block_ids)

@@ -77,8 +77,11 @@ def test_good_turing_discounts():
     assert good_turing([0, 0, 4, 0]) == good_turing([0, 1, 9, 9]) == [0, UNIT, 2 * UNIT]
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(1, 2), (3, 2), (4, 1)])
-def test_scores_are_those_of_a_normalised_textbook_model(spark, tmp_path, order, min_count):
+@pytest.mark.parametrize(("order", "min_count", "fan_out"), [(1, 2, 99), (2, 2, 2), (4, 1, 99)])
+def test_scores_are_those_of_a_normalised_textbook_model(
+    spark, tmp_path, monkeypatch, order, min_count, fan_out
+):
+    monkeypatch.setattr("spendloom.llm.count_tables.FAN_OUT", fan_out)
     settings = Katz(order, min_count=min_count, chunk_bytes=8_000, shard_tokens=1_000)
     training = [*zipf_rows(range(300)), *[(300, "always the same")] * 9, (301, None), (None, "x")]
     scored = [*training, *zipf_rows(range(400, 500)), *ODD_ROWS, (600, "always the other")]
