@@ -7,7 +7,7 @@ import json
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -48,11 +48,11 @@ def _option(parameter: inspect.Parameter) -> dict | None:
     return {"type": kind} if kind in (str, int, float) else None
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of the `offered` jobs, by default all of `jobs`."""
     parser = argparse.ArgumentParser("spendloom", description="Run a job and show its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -70,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, rows_shown, save_to = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spendloom").setLevel(logging.INFO)

@@ -102,20 +102,23 @@ FROM segment_rules LEFT JOIN hits USING (segment_name, field_name, keyword) GROU
 """
 
 SEGMENT_PATTERN_REPORT = rf"""
-WITH rules AS (
-    SELECT segment_name, field_name, if(
-        segment_name IN ('car', 'rent_utilities'),
-        '(^|[^\p{{L}}\p{{Nd}}])' || regexp_escape(lower(keyword)) || '([^\p{{L}}\p{{Nd}}]|$)',
-        regexp_escape(lower(keyword))
-    ) AS pattern
-    FROM segment_rules
-    UNION ALL SELECT 'rent_utilities', 'expense_title', 'wi-?fi|power +bill'
-    UNION ALL SELECT 'fuel', 'expense_title', '^(petrol|fuel|gas station)'
+WITH entries AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS entry_no FROM ({LEDGER})
+), occurrences AS MATERIALIZED (
+    SELECT entry_no, segment_name, lower(keyword) AS word,
+        ' ' || lower(if(field_name = 'description', description, expense_title)) AS text
+    FROM entries, segment_rules WHERE contains(text[2:], word)
 ), members AS (
-    SELECT DISTINCT entry_no, segment_name, expense_month, net, original
-    FROM (SELECT *, row_number() OVER () AS entry_no FROM ({LEDGER})) JOIN rules
-    ON regexp_matches(lower(if(field_name = 'description', description, expense_title)), pattern)
+    SELECT entry_no, segment_name FROM occurrences
+    WHERE segment_name NOT IN ('car', 'rent_utilities') OR list_bool_or([
+        NOT regexp_matches(text[i - 1] || text[i + length(word)], '[\p{{L}}\p{{Nd}}]')
+        FOR i IN range(2, length(text) + 1) IF substr(text, i, length(word)) = word
+    ])
+    UNION SELECT entry_no, 'rent_utilities' FROM entries
+    WHERE regexp_matches(lower(expense_title), 'wi-?fi|power +bill')
+    UNION SELECT entry_no, 'fuel' FROM entries
+    WHERE regexp_matches(lower(expense_title), '^(petrol|fuel|gas station)')
 )
 SELECT segment_name, expense_month, count(*) AS expense_count, {COST_SUMS}
-FROM members WHERE expense_month IS NOT NULL GROUP BY ALL
+FROM members JOIN entries USING (entry_no) WHERE expense_month IS NOT NULL GROUP BY ALL
 """

@@ -172,11 +172,11 @@ class Table:
 
     def _needs_compacting(self) -> bool:
         commits = _current(self._folders())
-        rounds, rest = divmod(len(commits) - 1, MAX_PENDING_UPSERTS)
-        if rounds < 1 or rest:
+        laps, rest = divmod(len(commits) - 1, MAX_PENDING_UPSERTS)
+        if laps < 1 or rest:
             return False
         base, *pending = (folders.total_bytes(self.spark, commit.path) for commit in commits)
-        return rounds >= MAX_PENDING_UPSERTS or 2 * sum(pending) >= base
+        return laps >= MAX_PENDING_UPSERTS or 2 * sum(pending) >= base
 
     def _without_superseded(self, rows: DataFrame, upserts: Sequence[Commit]) -> DataFrame:
         changes = self._scan(upserts).where(self.live_if)
