@@ -47,7 +47,7 @@ class Retrieval:
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """Items from a table of `item_id` and one `text`, whose last sentence is taken as the answer."""
+    """Items from a table of `item_id` and one `text`, whose last sentence is the answer."""
     question = F.regexp_extract("text", r"(?s)^(.*[.?!:]\s)\s*\S", 1)
     answer = F.substr("text", F.length(question) + 1)
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))

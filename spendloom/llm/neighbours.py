@@ -32,8 +32,8 @@ _INDEX = (
 class Forests:
     """How to build an index.
 
-    recall, neighbours, probes: each shard finds the true `neighbours` of `probes` of its own vectors
-        by brute force, and from then on visits as many leaves as it took to meet `recall` of them.
+    recall, neighbours, probes: a shard finds the true `neighbours` of `probes` of its vectors by
+        brute force, and from then on visits as many leaves as it took to meet `recall` of them.
     shard_values: the vector components in one shard, or in one block of queries, on average.
     """
 
@@ -65,7 +65,8 @@ def _dealt(vectors: DataFrame, name: str, settings: Forests) -> tuple[DataFrame,
     """The usable vectors with their group as column `name`, and the number of such groups."""
     usable = _usable(vectors)
     sizes = usable.groupBy("dimension").count().collect()
-    groups = _per_dimension({d: n * (d + _ROW_VALUES) // settings.shard_values + 1 for d, n in sizes})
+    values = {dimension: rows * (dimension + _ROW_VALUES) for dimension, rows in sizes}
+    groups = _per_dimension({key: n // settings.shard_values + 1 for key, n in values.items()})
     group = F.pmod(F.xxhash64("vec_id", "vector"), groups)
     return usable.distinct().withColumn(name, group), groups
 
@@ -125,9 +126,9 @@ def nearest_neighbours(
         ids = shard["vec_ids"][0].values.to_numpy()
         vectors = np.frombuffer(shard["vectors"][0].as_py()).reshape(len(ids), -1)
         forest = ProjectionForest.from_bytes(shard["forest"][0].as_py())
-        leaves, found = shard["leaves"][0].as_py(), []
+        leaves, every_row, found = shard["leaves"][0].as_py(), np.arange(len(ids)), []
         for query_id, query in zip(*_ids_and_vectors(block)):
-            rows = np.arange(len(ids)) if exhaustive else forest.candidates(query, leaves, count + 1)
+            rows = every_row if exhaustive else forest.candidates(query, leaves, count + 1)
             rows = rows[ids[rows] != query_id]
             scores = distances(vectors[rows], query)
             best = np.argsort(scores, kind="stable")[:count]

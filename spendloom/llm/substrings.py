@@ -71,8 +71,8 @@ class _Texts:
 
     def starts(self, length: int, least_words: int) -> np.ndarray:
         """Where `length` words start, in the documents that have `least_words`."""
-        counts = self.words.counts
-        return spans(self.words.offsets[:-1], np.where(counts < least_words, 0, counts - length + 1))
+        counts = np.where(self.words.counts < least_words, 0, self.words.counts - length + 1)
+        return spans(self.words.offsets[:-1], counts)
 
     def anchors(self, window: int) -> np.ndarray:
         """Where anchors start."""

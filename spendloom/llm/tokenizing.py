@@ -19,7 +19,7 @@ from spendloom.llm.words import padded
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Each distinct word is encoded once for this much text.
-ROUND_MEGABYTES = 40
+BATCH_MEGABYTES = 40
 
 # Latin letters after an optional space, which the byte-level split pattern leaves in one piece.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
@@ -135,7 +135,7 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer_file: str | None = None) ->
 
     def encode(batches):
         encoder = None
-        for some in batched(chunks(batches, size=MEGABYTE), ROUND_MEGABYTES):
+        for some in batched(chunks(batches, size=MEGABYTE), BATCH_MEGABYTES):
             encoder, texts = encoder or _Encoder(definition, type_code), [c["text"] for c in some]
             encoded = encoder.by_pieces(texts) if can_be_cut else map(encoder.whole, texts)
             for chunk, ids in zip(some, encoded):

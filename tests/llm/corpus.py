@@ -41,7 +41,7 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
 
 def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
     """A documents table from `(doc_id, text)` or `(doc_id, text, lang)`."""
-    records = [dict(zip(DOCUMENTS.names, row), n_chars=row[1] and len(row[1]) or None) for row in rows]
+    records = [dict(zip(DOCUMENTS.names, row), n_chars=len(row[1] or "") or None) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, DOCUMENTS)).repartition(partitions)
 
 

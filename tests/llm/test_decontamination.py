@@ -57,7 +57,7 @@ def test_planted_items_are_found_and_look_alikes_are_not(spark, index_bytes):
         7: question[:8],
         8: ["yes"],
     }
-    rows = [(n, " ".join(prose(-n - 50, 99) + words + prose(n + 70, 9))) for n, words in planted.items()]
+    rows = [(n, " ".join(prose(50, 99) + words + prose(70, 9))) for n, words in planted.items()]
     rows += [(100 + n, " ".join(prose(9, n) + question + answer)) for n in range(130)]
     items = [(10, " ".join(question), " ".join(answer))] * 2 + [(None, " ".join(essay), "B")]
     items += [(11, None, None), (12, "Yes", ""), (13, " ".join(prose(4, 20)), None)]

@@ -46,7 +46,7 @@ NOTICES = {
     ),
     "words\nLicensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
     "Available under a Creative Commons Attribution-ShareAlike licence": (["CC-BY-SA"], "copyleft"),
-    "filler. " * 50_000 + "It is dedicated to the public domain": (["Public-Domain"], "public_domain"),
+    "filler. " * 50_000 + "Dedicated to the public domain": (["Public-Domain"], "public_domain"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "Er kam mit dem Zug, under the bridge.": ([], "none"),
 }

@@ -53,10 +53,10 @@ def test_odd_rows_are_packed_whole_and_regardless_of_partitioning(spark):
         for piece in row.pieces
         for place, token in enumerate(np.frombuffer(row.ids, "<u4", piece.length, 4 * piece.offset))
     )
-    assert packed == Counter(
-        (doc_id, *token) for doc_id, text in with_ids(ODD_ROWS) for token in enumerate(encoded(text, 1))
-    )
-    assert sorted(sequences) == sorted(pack(documents(spark, ODD_ROWS[::-1], 5), 1, tiers).collect())
+    whole = [(doc_id, encoded(text, 1)) for doc_id, text in with_ids(ODD_ROWS)]
+    assert packed == Counter((doc_id, *token) for doc_id, ids in whole for token in enumerate(ids))
+    reordered = documents(spark, ODD_ROWS[::-1], 5)
+    assert sorted(sequences) == sorted(pack(reordered, 1, tiers).collect())
     assert pack(documents(spark, []), 1).collect() == []
 
 
@@ -80,8 +80,8 @@ def test_contexts_must_ascend():
 
 
 def test_the_pieces_of_the_sample_tile_documents_and_sequences(spark, sample):
-    docs = pq.read_table(f"{sample}/documents.parquet").to_pydict()
-    ids = {key: np.array(encoded(text, 1), "<u4") for key, text in zip(docs["doc_id"], docs["text"])}
+    docs = pq.read_table(f"{sample}/documents.parquet").to_pylist()
+    ids = {doc["doc_id"]: np.array(encoded(doc["text"], 1), "<u4") for doc in docs}
     pieces = jobs.packed_pieces(spark, sample).collect()
     in_document, in_sequence = Counter(), Counter()
     for piece in sorted(pieces):

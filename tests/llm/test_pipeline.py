@@ -16,7 +16,8 @@ def passage(seed: int, words: int) -> str:
 
 def data_folder(docs, folder) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
-    pq.write_table(pa.table({"item_id": [0], "text": [passage(0, 30)]}), folder / "benchmark.parquet")
+    benchmark = pa.table({"item_id": [0], "text": [passage(0, 30)]})
+    pq.write_table(benchmark, folder / "benchmark.parquet")
     return str(folder)
 
 

@@ -88,7 +88,7 @@ def test_odd_rows_come_back_in_order(spark, tmp_path):
     expected = [(doc_id, encoded(text, 0)) for doc_id, text in with_ids(ODD_ROWS)]
     read = read_documents(spark, path).orderBy("start").collect()
     assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read] == expected
-    assert [row.start for row in read[1:]] == np.cumsum([row.n_tokens for row in read])[:-1].tolist()
+    assert [row.start for row in read] == [0, *np.cumsum([row.n_tokens for row in read[:-1]])]
 
     stream = [token for _, ids in expected for token in ids]
     for start, stop in ((0, 1), (300, 80_001), (len(stream) - 3, len(stream) + 9), (5, 5)):
