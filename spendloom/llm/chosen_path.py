@@ -11,19 +11,25 @@ The join returns links that connect what all similar pairs would, without listin
    That labels even a huge group of near copies in one pass, and settles the nodes it fills.
 3. The remaining nodes branch until they are small, or until branching stops shrinking them.
    They are then compared exhaustively, in tiles of a bounded size.
+
+Each comparison looks at minwise tokens first. Texts are sent to a tile only where those leave a
+link possible, and then decide on it exactly.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import joins
-from spendloom.llm.arrays import from_binary, from_lists, mix, owners, spans, to_binary
+from spendloom.llm.arrays import from_binary, from_lists, mix, owners, spans
 from spendloom.llm.batches import chunks, map_batches, runs
 from spendloom.llm.joins import salted_join
 from spendloom.llm.scratch import Scratch
@@ -35,6 +41,8 @@ LEVELS_PER_PASS = 4
 SHINGLES_PER_LOAD = 2048
 # A node that keeps more than this share of its parent's documents is too alike to be split.
 STALLED_SHARE = 0.4
+# Tokens rule a pair out only if their agreement is this many standard errors below the threshold.
+SCREEN_MARGIN = 5
 
 
 @dataclass(frozen=True)
@@ -71,6 +79,12 @@ class ChosenPath:
             survival = 1 - lost**whole * (1 - extra + extra * lost)
         return math.ceil(math.log(1 - self.recall, 1 - survival)) if survival < 1 else 1
 
+    @property
+    def least_agreement(self) -> int:
+        """In how many tokens a pair must agree for its texts to be compared."""
+        error = math.sqrt(self.tokens * self.threshold * (1 - self.threshold))
+        return max(math.floor(self.tokens * self.threshold - SCREEN_MARGIN * error), 0)
+
     def roots(self) -> list[int]:
         """The names of the trees' root nodes."""
         numbers = np.arange(1, self.trees + 1, dtype=np.uint64) + (self.seed << 32)
@@ -121,6 +135,7 @@ def _accompanied(sketches: DataFrame, settings: ChosenPath, scratch: Scratch) ->
             F.sum("size").alias("weight"),
             F.max("load").alias("load"),
         )
+        .join(sketches.select("doc_id", "tokens"), "doc_id")
     )
 
 
@@ -180,7 +195,7 @@ def _pool_of_node(settings: ChosenPath) -> Column:
 
 
 def _pools(
-    members: DataFrame, sketches: DataFrame, settings: ChosenPath, scratch: Scratch
+    members: DataFrame, docs: DataFrame, settings: ChosenPath, scratch: Scratch
 ) -> DataFrame:
     """Branch unsettled nodes until each has a `pool`. Sizes fall geometrically, so that ends."""
     members = members.withColumn("parent_others", F.lit(None).cast("long"))
@@ -200,7 +215,7 @@ def _pools(
             F.col("others").alias("parent_others"),
             F.array("node").alias("nodes"),
         )
-        paths = paths.join(sketches.select("doc_id", "tokens"), "doc_id")
+        paths = paths.join(docs.select("doc_id", "tokens"), "doc_id")
         members = scratch.store(_branch(paths, settings))
 
 
@@ -221,38 +236,53 @@ def _pool_tiles(pools: DataFrame, settings: ChosenPath, scratch: Scratch) -> Dat
     )
 
 
-def _full_sets(texts: DataFrame, settings: ChosenPath) -> DataFrame:
-    def shingle(batches):
-        for chunk in chunks(batches):
-            sets = to_binary(*shingle_sets(chunk["text"], settings.shingle_words))
-            yield chunk["doc_id"], chunk["weight"], sets
+def _each_tile(
+    tiles: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], columns: str
+) -> DataFrame:
+    """Call `function` on each tile, heaviest document first. It returns integer `columns`."""
+
+    def run(batches):
+        for results in batched(map(function, runs(batches, "tile")), 1_000):
+            yield np.hstack(results)
+
+    arranged = tiles.repartition(task_count(tiles.sparkSession), "tile").sortWithinPartitions(
+        "tile", F.desc("weight"), F.desc("doc_id")
+    )
+    return map_batches(arranged, run, ", ".join(f"{name} long" for name in columns.split()))
+
 
-    return map_batches(texts, shingle, "doc_id long, reach long, shingles binary")
+def _screen(tiles: DataFrame, docs: DataFrame, settings: ChosenPath) -> DataFrame:
+    """Cut tiles down to the groups in which tokens leave a link between two labels possible."""
+    least, places = settings.least_agreement, np.arange(settings.tokens) << 16
+    # Taken as sets of place and token, two rows with `least` agreements are this similar.
+    threshold = Fraction(least, 2 * settings.tokens - least)
 
+    def split(tile: pa.RecordBatch) -> np.ndarray:
+        rows = np.array([tile[name] for name in ("doc_id", "label", "weight")])
+        tokens, offsets = from_binary(tile["tokens"], np.uint16)
+        placed = (tokens.reshape(len(tile), -1) + places).ravel()
+        roots = link_sets(placed, offsets, rows[1], threshold)
+        # A group is named by its members, so one that turns up in several tiles is kept once.
+        names = np.zeros(len(tile), np.uint64)
+        np.add.at(names, roots, mix(~rows[0].view(np.uint64)))
+        is_mixed = np.bincount(roots, rows[1] != rows[1][roots])[roots] > 0
+        return np.vstack([names[roots].view(np.int64), rows])[:, is_mixed]
 
-def _compare(tiles: DataFrame, sets: DataFrame, settings: ChosenPath) -> DataFrame:
+    filled = salted_join(tiles, docs.select("doc_id", "tokens", "uses"), "doc_id", F.col("uses"))
+    return _each_tile(filled, split, "tile doc_id label weight").distinct()
+
+
+def _confirm(tiles: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
     """Link each `label` to a `root`, the heaviest one that it reaches in a tile, on full sets."""
     threshold = Fraction(str(settings.threshold))
 
-    def link(batches):
-        links = []
-        for tile in runs(batches, "tile"):
-            labels, weights = tile["label"].to_numpy(), tile["weight"].to_numpy()
-            roots = link_sets(*from_binary(tile["shingles"], np.uint64), labels, threshold)
-            found = zip(labels.tolist(), labels[roots].tolist(), weights[roots].tolist())
-            links.extend({link for link in found if link[0] != link[1]})
-            if len(links) >= 10_000:
-                yield np.array(links).T
-                links = []
-        yield np.array(links, np.int64).reshape(-1, 3).T
-
-    filled = (
-        salted_join(tiles, sets, "doc_id", F.col("reach") / (4 * settings.leaf_size))
-        .repartition(task_count(tiles.sparkSession), "tile")
-        .sortWithinPartitions("tile", F.desc("weight"), F.desc("doc_id"))
-        .select("tile", "label", "weight", "shingles")
-    )
-    return map_batches(filled, link, "label long, root long, root_weight long")
+    def link(tile: pa.RecordBatch) -> np.ndarray:
+        labels, weights = tile["label"].to_numpy(), tile["weight"].to_numpy()
+        roots = link_sets(*shingle_sets(tile["text"], settings.shingle_words), labels, threshold)
+        return np.stack([labels, labels[roots], weights[roots]])[:, labels != labels[roots]]
+
+    filled = salted_join(tiles, texts, "doc_id", F.col("uses"))
+    return _each_tile(filled, link, "label root root_weight")
 
 
 def spanning_links(
@@ -262,12 +292,16 @@ def spanning_links(
 
     `sketches` has the `doc_id`, `n_shingles` and minwise `tokens` of the documents to join.
     """
-    docs = _accompanied(sketches, settings, scratch)
-    weighted = joins.sieve(texts, docs)[1].join(docs.select("doc_id", "weight"), "doc_id")
-    sets = scratch.store(_full_sets(weighted.distinct(), settings))
-    hubs = _with_hubs(docs, scratch)
-    hub_links = scratch.store(_compare(_hub_tiles(hubs, settings), sets, settings))
+    tile_count = F.col("weight") / settings.leaf_size
+    docs = _accompanied(sketches, settings, scratch).withColumn("uses", tile_count)
+    texts = joins.sieve(texts, docs)[1].join(docs.select("doc_id", "uses"), "doc_id")
+    texts = scratch.store(texts.distinct())
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        return _confirm(scratch.store(_screen(tiles, docs, settings)), texts, settings)
 
+    hubs = _with_hubs(docs, scratch)
+    hub_links = scratch.store(compare(_hub_tiles(hubs, settings)))
     labels = hub_links.groupBy(F.col("label").alias("doc_id")).agg(
         F.max(F.struct("root_weight", "root"))["root"].alias("root")
     )
@@ -277,5 +311,5 @@ def spanning_links(
         .select("doc_id", "load", "hub", F.coalesce("root", "doc_id").alias("label"), "nodes")
     )
     members = scratch.store(members).withColumn("node", F.explode("nodes")).drop("nodes")
-    tiles = _pool_tiles(_pools(members, sketches, settings, scratch), settings, scratch)
-    return hub_links.union(_compare(tiles, sets, settings)).select("label", "root")
+    tiles = _pool_tiles(_pools(members, docs, settings, scratch), settings, scratch)
+    return hub_links.union(compare(tiles)).select("label", "root")

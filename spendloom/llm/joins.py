@@ -19,7 +19,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, matches: Column) -
     `matches` tells, from a row of `lookup`, about how many rows have its key. At most
     `MAX_HOT_KEYS` keys are split, which bounds the broadcast; any other key is rarer than those.
     """
-    wanted = F.least(F.ceil(F.col("matches") / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
+    most_salts = F.lit(4 * task_count(rows.sparkSession))
+    wanted = F.least(F.ceil(F.col("matches") / ROWS_PER_SALT), most_salts)
     hot = F.broadcast(
         lookup.select(key, matches.alias("matches"))
         .where(F.col("matches") > ROWS_PER_SALT)
