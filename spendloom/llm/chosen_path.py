@@ -295,7 +295,8 @@ def spanning_links(
     tile_count = F.col("weight") / settings.leaf_size
     docs = _accompanied(sketches, settings, scratch).withColumn("uses", tile_count)
     texts = joins.sieve(texts, docs)[1].join(docs.select("doc_id", "uses"), "doc_id")
-    texts = scratch.store(texts.distinct())
+    # Another row with the same id may have no words, and so no set to compare.
+    texts = scratch.store(texts.where(F.col("text").rlike(r"[^ \x09-\x0D]")).distinct())
 
     def compare(tiles: DataFrame) -> DataFrame:
         return _confirm(scratch.store(_screen(tiles, docs, settings)), texts, settings)

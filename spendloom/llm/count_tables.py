@@ -217,7 +217,7 @@ def _pass_back(asked: pa.Table, replies: pa.Table) -> Iterator[tuple]:
 
 
 def look_up(questions: DataFrame, table: DataFrame, route: Route) -> DataFrame:
-    """Answer each block of keys with which of them are `found` in `table`, and with their values."""
+    """Answer each block of keys with which of them are `found` in `table`, and their values."""
 
     def pass_on(asked: pa.Table):
         yield onward.ask(asked["task"][0].as_py(), Groups(unpack_all(asked["block"])).keys())

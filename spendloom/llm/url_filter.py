@@ -61,7 +61,7 @@ class GlobAutomaton:
     def __init__(self, globs: Sequence[str]):
         most_states = sum(len(glob.encode()) + 2 for glob in globs)
         if most_states > MAX_STATES:
-            raise ValueError(f"The rules need over {MAX_STATES} states; apply them in several lists")
+            raise ValueError(f"The rules need over {MAX_STATES} states; split them into lists")
         words = most_states // 64 + 1
         self.advance, self.stay = np.zeros((2, 256, words), np.uint64)
         self.initial, self.final = np.zeros((2, words), np.uint64)

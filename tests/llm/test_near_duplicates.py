@@ -58,6 +58,7 @@ def test_every_kind_of_group_with_odd_rows(spark):
     texts = [" ".join(words) for words in copies + star + just_apart + chain + boilerplate]
     texts += ["Two WORDS", "two\n words", "two words more", "École", "école", " "]
     rows = [*zip(draw.sample(range(2_000, 9_000), len(texts)), texts), *ODD_ROWS]
+    rows += [(rows[600][0], None), (rows[601][0], " ".join(chain[0][1:]))]
     docs = with_clashing_columns(documents(spark, rows))
     assert sorted(near_duplicates(docs, ChosenPath(leaf_size=8)).collect()) == brute_force(rows, 5)
 
