@@ -39,7 +39,7 @@ class Forests:
 
     trees: int = 32
     leaf_size: int = 32
-    recall: float = 0.97
+    recall: float = 0.99
     neighbours: int = 10
     probes: int = 100
     shard_values: int = 1 << 20
