@@ -15,14 +15,31 @@ _PLAIN_MEMBER = r'"[^"\\]*+": ?+(?:[-.\d]{1,40}+|null)'
 _PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}"
 
 
+def _parse_with_repeats(text: Column) -> Column:
+    """`parse_object` by Spark's other JSON parser, which is slower but lets a name repeat."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    objects = F.from_json(wrapped, "array<map<string,variant>>", strict)
+
+    def last_of_each_name(parsed: Column) -> Column:
+        entries, names = F.reverse(F.map_entries(parsed[0])), F.reverse(F.map_keys(parsed[0]))
+        last = F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
+        return F.when(F.size(parsed) == 2, F.map_from_entries(last))
+
+    return F.transform(F.array(objects), last_of_each_name)[0]
+
+
 def parse_object(text: Column) -> Column:
-    """A map from names to variants if the whole text is one JSON object, else null."""
+    """A map from names to variants if the whole text is one JSON object, else null.
+
+    If the object has a name twice, the last value counts.
+    """
     # The parser stops after the first value. Inside brackets, anything after it is an error.
     wrapped = F.when(text.contains("}"), F.concat(F.lit("["), text, F.lit(",0]")))
     values = F.try_parse_json(wrapped).cast("array<variant>")
     # The lambda names the parsed values, which would otherwise be parsed again for each use.
     only = F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
-    return only.try_cast("map<string,variant>")
+    return F.coalesce(only.try_cast("map<string,variant>"), _parse_with_repeats(text))
 
 
 def as_number(value: Column) -> Column:

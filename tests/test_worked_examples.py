@@ -142,3 +142,12 @@ def test_segments_with_a_refund_an_undated_expense_and_no_expense(spark, inputs)
         ("tax", month(1), "My Net Cost", 10),
         ("tax", month(1), "Original Cost", 20),
     ]
+
+
+def test_the_last_value_of_a_repeated_json_name_counts(spark, inputs):
+    # The last three files are deliberately broken for the test.
+    repeated = '{"mse": 1, "other": [], "mse": 2.5}'
+    texts = [repeated, repeated[:-1], f"{repeated} {{}}", repeated.replace('"', "'")]
+    files = [(f"experiment/customers/{n}/metrics.json", DAY, text) for n, text in enumerate(texts)]
+    entries = registry.experiment_registry(spark, inputs.add(artifact_files=files))
+    assert entries.select("folder", "mse").collect() == [("0", 2.5)]
