@@ -57,14 +57,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order that sorts 64-bit hashes, and the offsets of equal ones in that order."""
     # Sorting values is several times faster than sorting positions, so the positions ride in the
-    # low bits. The second sort finds next to nothing out of place.
-    bits = len(hashes).bit_length()
-    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    # low bits. Rarely, two hashes differ only there, and a second sort has to put them right.
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.min_scalar_type(low_bits))
     tagged.sort()
-    rough = (tagged & ((1 << bits) - 1)).view(np.int64)
-    nearly_sorted = hashes[rough]
-    exact = np.argsort(nearly_sorted, kind="stable")
-    return rough[exact], run_offsets(nearly_sorted[exact])
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        exact = np.argsort(ascending, kind="stable")
+        order, ascending = order[exact], ascending[exact]
+    return order, run_offsets(ascending)
 
 
 def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.chosen_path import ChosenPath
 from spendloom.llm.decontamination import Retrieval, find_leaks, split_items
-from spendloom.llm.katz import Katz, fit_katz, score_katz
+from spendloom.llm.katz import Katz, fit_and_score
 from spendloom.llm.language_id import Training, fit_languages, identify_languages
 from spendloom.llm.licenses import scan_licenses
 from spendloom.llm.near_duplicates import near_duplicates
@@ -143,8 +143,8 @@ def katz_scores(
     The model goes to the new folder `model_dir`, or to scratch space.
     """
     docs, held_out = _documents(spark, data_dir), _is_in_fold(2, 7)
-    model = fit_katz(docs.where(~held_out), model_dir or new_scratch_folder(spark), katz)
-    return score_katz(docs, model).select(
+    model, scores = fit_and_score(docs, ~held_out, model_dir or new_scratch_folder(spark), katz)
+    return scores.select(
         *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
         *(F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"),
     )

@@ -21,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import offsets_of
@@ -138,31 +138,43 @@ class KatzModel:
         return chances
 
 
-def _split(docs: DataFrame, settings: Katz) -> DataFrame:
-    """Chunks of documents, each with its distinct `words` and the place of each token in them."""
+def _split(docs: DataFrame, settings: Katz, is_learned: Column | bool) -> DataFrame:
+    """Chunks of documents, each with its distinct `words` and the place of each token in them.
+
+    `docs` becomes a table of each document's id, its tokens, and whether it is learned from.
+    """
 
     def split(batches):
         for chunk in chunks(batches, size=settings.chunk_bytes):
             words = Words(pc.ascii_lower(chunk["text"]))
             hashes = np.insert(words.hashes(), words.offsets[1:], _END_HASH)
-            groups = Groups(hashes.view(np.int64)[None])
-            docs = np.stack([chunk["doc_id"].to_numpy(), words.counts + 1])
-            yield [len(hashes)], [pack(docs)], [pack(groups.keys())], [pack(groups.of_rows())]
-
-    schema = "n_tokens long, docs binary, words binary, tokens binary"
-    split_docs = map_batches(texts_of(docs), split, schema)
+            groups, sizes = Groups(hashes.view(np.int64)[None]), words.counts + 1
+            docs = np.array([chunk["doc_id"], sizes, chunk["is_learned"]], np.int64)
+            blocks = map(pack, (docs, groups.keys(), groups.of_rows()))
+            yield [[value] for value in (sizes.sum(), sizes @ docs[2], *blocks)]
+
+    flag = F.when(F.lit(is_learned), 1).otherwise(0).alias("is_learned")
+    schema = "n_tokens long, n_learned long, docs binary, words binary, tokens binary"
+    split_docs = map_batches(texts_of(docs, flag), split, schema)
     return split_docs.withColumn("asker", F.monotonically_increasing_id())
 
 
-def _token_count(split: DataFrame) -> int:
-    return split.agg(F.sum("n_tokens")).first()[0] or 0
+def _sum(split: DataFrame, column: str) -> int:
+    return split.agg(F.sum(column)).first()[0] or 0
+
+
+def _learned(chunk: pa.StructScalar, starts: int) -> np.ndarray:
+    """The tokens of the documents to learn from, each of which has so many `starts` before it."""
+    _, sizes, is_learned = unpack(chunk["docs"])
+    return unpack(chunk["tokens"])[0][np.repeat(is_learned > 0, sizes + starts)]
 
 
 def _vocabulary(split: DataFrame, route: Route) -> DataFrame:
     def count(batches):
         for chunk in each_row(batches):
-            counts = np.bincount(unpack(chunk["tokens"])[0])
-            yield route.deal(np.vstack([unpack(chunk["words"]), counts]), 1)
+            words = unpack(chunk["words"])[0]
+            counts = np.bincount(_learned(chunk, starts=0), minlength=len(words))
+            yield route.deal(np.stack([words, counts]).compress(counts, axis=1), 1)
 
     def number(shard: int, totals: np.ndarray) -> tuple:
         words, counts = totals
@@ -174,8 +186,9 @@ def _vocabulary(split: DataFrame, route: Route) -> DataFrame:
     return add_up(nothing, map_batches(split, count, BLOCKS), 1, route, number)
 
 
-def _numbered(split: DataFrame, model: KatzModel, route: Route, scratch: Scratch) -> DataFrame:
+def _numbered(split: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
     """Store the chunks with word ids as `tokens`. Each document begins with `START`."""
+    route, carried = model.route(_sum(split, "n_tokens")), ("asker", "n_tokens", "docs")
 
     def question(batches):
         for chunk in each_row(batches):
@@ -184,12 +197,12 @@ def _numbered(split: DataFrame, model: KatzModel, route: Route, scratch: Scratch
     def translate(chunk, replies):
         ids = Answers(replies).to(unpack(chunk["tokens"][0])[0])[0]
         tokens = np.insert(ids, offsets_of(unpack(chunk["docs"][0])[1])[:-1], START)
-        yield chunk["asker"].to_pylist(), chunk["docs"].to_pylist(), [pack(tokens)]
+        yield *(chunk[name].to_pylist() for name in carried), [pack(tokens)]
 
     questions = map_batches(split.select("asker", "words"), question, QUESTIONS)
     replies = look_up(questions, model.table(split.sparkSession, "vocabulary"), route)
-    schema = "asker long, docs binary, tokens binary"
-    own = split.select("asker", "docs", "tokens")
+    schema = "asker long, n_tokens long, docs binary, tokens binary"
+    own = split.select(*carried, "tokens")
     numbered = scratch.store(map_cogroups(own, replies, ["asker"], translate, schema))
     scratch.release(split)
     return numbered
@@ -214,7 +227,7 @@ def _counts(corpus: DataFrame, length: int, model: KatzModel) -> DataFrame:
 
     def count(batches):
         for chunk in each_row(batches):
-            grams = _grams(unpack(chunk["tokens"])[0], length)
+            grams = _grams(_learned(chunk, starts=1), length)
             yield route.deal(np.vstack([grams.keys(), grams.sizes]), length)
 
     def prune(shard: int, rows: np.ndarray) -> tuple:
@@ -223,7 +236,7 @@ def _counts(corpus: DataFrame, length: int, model: KatzModel) -> DataFrame:
         return shard, pack(stored), np.bincount(np.minimum(counts, often), minlength=often + 1)
 
     nothing = empty_shards(corpus.sparkSession, model.shards, length + 1)
-    counted = map_batches(corpus.select("tokens"), count, BLOCKS)
+    counted = map_batches(corpus, count, BLOCKS)
     return add_up(nothing, counted, length, route, prune, f"{BLOCKS}, saw array<long>")
 
 
@@ -261,32 +274,26 @@ def _with_masses(grams: DataFrame, longer: DataFrame, length: int, model: KatzMo
     return add_up(grams, masses, length, route)
 
 
-def fit_katz(docs: DataFrame, path: str, settings: Katz = Katz()) -> KatzModel:
-    """Count the n-grams of all documents, and store a model in the new folder `path`.
-
-    Tokens are the words between ASCII white space with A-Z lower-cased, and then one end token. A
-    null or empty text is the end token alone. Repeated rows count each time. A model of no
-    documents knows no word, and gives each token the probability 1 of being unknown.
-    """
-    spark = docs.sparkSession
-    with Scratch() as scratch:
-        split = scratch.store(_split(docs, settings))
-        tokens = _token_count(split)
-        shards = max(tokens // settings.shard_tokens + 1, spark.sparkContext.defaultParallelism)
-        model = KatzModel(path, settings, shards, tokens)
-        write_table(_vocabulary(split, model.route(tokens)), f"{path}/vocabulary")
-        corpus = _numbered(split, model, model.route(tokens), scratch)
-
-        lengths = range(1, settings.order + 1)
-        counts = [scratch.store(_counts(corpus, length, model)) for length in lengths]
-        scratch.release(corpus)
-        model = _with_discounts(model, counts)
-        for length, contexts, longer in zip(lengths, counts, counts[1:]):
-            write_table(_with_masses(contexts, longer, length, model), f"{path}/grams/{length}")
-        write_table(counts[-1].drop("saw"), f"{path}/grams/{settings.order}")
+def _fit(
+    split: DataFrame, path: str, settings: Katz, scratch: Scratch
+) -> tuple[KatzModel, DataFrame]:
+    """Store a model. Also returns the chunks with its word ids, which take the place of `split`."""
+    spark, tokens = split.sparkSession, _sum(split, "n_learned")
+    shards = max(tokens // settings.shard_tokens + 1, spark.sparkContext.defaultParallelism)
+    model = KatzModel(path, settings, shards, tokens)
+    write_table(_vocabulary(split, model.route(tokens)), f"{path}/vocabulary")
+    corpus = _numbered(split, model, scratch)
+
+    lengths = range(1, settings.order + 1)
+    counts = [scratch.store(_counts(corpus, length, model)) for length in lengths]
+    model = _with_discounts(model, counts)
+    for length, contexts, longer in zip(lengths, counts, counts[1:]):
+        write_table(_with_masses(contexts, longer, length, model), f"{path}/grams/{length}")
+    write_table(counts[-1].drop("saw"), f"{path}/grams/{settings.order}")
+    scratch.release(*counts)
     summary = pa.table({"model": [json.dumps(asdict(model))]})
     write_table(spark.createDataFrame(summary), f"{path}/summary")
-    return model
+    return model, corpus
 
 
 def _replies(corpus: DataFrame, length: int, model: KatzModel, route: Route) -> DataFrame:
@@ -314,12 +321,36 @@ def _score_chunk(chunk: pa.Table, replies: pa.Table, model: KatzModel) -> Iterat
         figures = np.stack([counts > 0, base, np.log10(model.probabilities(grams))])
         return np.where(tokens[with_context][1:] == START, 0, figures)
 
-    doc_ids, n_tokens = unpack(chunk["docs"][0])
+    doc_ids, n_tokens, _ = unpack(chunk["docs"][0])
     figures = by_slices(len(tokens) - 1, score_tokens)
     known, base, score = np.add.reduceat(figures, offsets_of(n_tokens + 1)[:-1], axis=1)
     yield doc_ids, n_tokens, known.astype(np.int64), base, score
 
 
+def _scores(corpus: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
+    route, lengths = model.route(_sum(corpus, "n_tokens")), range(model.settings.order, 0, -1)
+    replies = [scratch.store(_replies(corpus, length, model, route)) for length in lengths]
+    scores = map_cogroups(
+        corpus,
+        reduce(DataFrame.union, replies),
+        ["asker"],
+        lambda chunk, own_replies: _score_chunk(chunk, own_replies, model),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double",
+    )
+    return write_table(scores)
+
+
+def fit_katz(docs: DataFrame, path: str, settings: Katz = Katz()) -> KatzModel:
+    """Count the n-grams of all documents, and store a model in the new folder `path`.
+
+    Tokens are the words between ASCII white space with A-Z lower-cased, and then one end token. A
+    null or empty text is the end token alone. Repeated rows count each time. A model of no
+    documents knows no word, and gives each token the probability 1 of being unknown.
+    """
+    with Scratch() as scratch:
+        return _fit(scratch.store(_split(docs, settings, True)), path, settings, scratch)[0]
+
+
 def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Score every whole text, whether or not the model was fitted on it.
 
@@ -328,16 +359,15 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     under add-one smoothed word frequencies). A null or empty text is scored as its end token.
     """
     with Scratch() as scratch:
-        split = scratch.store(_split(docs, model.settings))
-        route = model.route(_token_count(split))
-        corpus = _numbered(split, model, route, scratch)
-        lengths = range(model.settings.order, 0, -1)
-        replies = [scratch.store(_replies(corpus, length, model, route)) for length in lengths]
-        scores = map_cogroups(
-            corpus,
-            reduce(DataFrame.union, replies),
-            ["asker"],
-            lambda chunk, own_replies: _score_chunk(chunk, own_replies, model),
-            "doc_id long, n_tokens long, n_known long, base_score double, score double",
-        )
-        return write_table(scores)
+        split = scratch.store(_split(docs, model.settings, False))
+        return _scores(_numbered(split, model, scratch), model, scratch)
+
+
+def fit_and_score(
+    docs: DataFrame, learn_from: Column, path: str, settings: Katz = Katz()
+) -> tuple[KatzModel, DataFrame]:
+    """`fit_katz` on the rows that meet `learn_from`, and `score_katz` on all, reading them once."""
+    with Scratch() as scratch:
+        split = scratch.store(_split(docs, settings, learn_from))
+        model, corpus = _fit(split, path, settings, scratch)
+        return model, _scores(corpus, model, scratch)

@@ -10,7 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendloom.llm import jobs
-from spendloom.llm.katz import UNIT, Katz, KatzModel, fit_katz, good_turing, score_katz
+from spendloom.llm.katz import (
+    UNIT,
+    Katz,
+    KatzModel,
+    fit_and_score,
+    fit_katz,
+    good_turing,
+    score_katz,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns, with_ids, words_of
 
@@ -98,9 +106,11 @@ def test_scores_are_those_of_a_normalised_textbook_model(
 
 
 def test_empty_tables(spark, tmp_path):
-    model = fit_katz(documents(spark, []), str(tmp_path / "model"), Katz(order=2))
-    assert score_katz(documents(spark, [(1, "two words")]), model).collect() == [(1, 3, 0, 0, 0)]
+    docs, settings = documents(spark, [(1, "two words")]), Katz(order=2)
+    model, scores = fit_and_score(docs, docs["lang"] == "en", str(tmp_path / "untaught"), settings)
+    assert scores.collect() == [(1, 3, 0, 0, 0)]
     assert score_katz(documents(spark, []), model).collect() == []
+    assert fit_katz(documents(spark, []), str(tmp_path / "empty"), settings).words == 0
 
 
 def test_the_sample_s_held_out_texts_beat_word_frequencies(spark, tiny_sample):
