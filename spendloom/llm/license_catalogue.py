@@ -2,7 +2,8 @@
 
 Sentence patterns are regular expressions over normalised text: lower-case words and version
 numbers between single spaces. A rule is a sequence of sentence identifiers, where `?` marks an
-optional one. Both lists are tried in order, and what one entry has matched no later one sees.
+optional one, or several that are joined by `+`. Both lists are tried in order, and what one entry
+has matched no later one sees.
 """
 
 from typing import NamedTuple
@@ -113,8 +114,8 @@ SENTENCES = {
     "RIGHTS_RESERVED": "all rights reserved",
 }
 
-# A reservation right before a grant belongs to that licence's header.
-_HEADER = "RIGHTS_RESERVED?"
+# A reservation between a copyright line and a grant belongs to that licence's header.
+_HEADER = "COPYRIGHT+RIGHTS_RESERVED?"
 _BSD = f"{_HEADER} BSD_PERMISSION BSD_SOURCE BSD_BINARY"
 
 RULES = (

@@ -41,7 +41,7 @@ def _matched_rules(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column
     """The numbers, from 1, of the rules that claim parts of a sequence of identifiers."""
 
     def pattern(rule: LicenseRule) -> str:
-        steps = (step.partition("?") for step in rule.sentences.split())
+        steps = (step.replace("+", "><").partition("?") for step in rule.sentences.split())
         return "".join(f"(?:<{re.escape(name)}>){optional}" for name, optional, _ in steps)
 
     sequence = F.concat(F.lit("<"), F.array_join(sentence_ids, "><"), F.lit(">"))

@@ -1,5 +1,7 @@
 """Licence notices in the forms in which they are usually written."""
 
+import re
+
 import pyarrow.parquet as pq
 
 from spendloom.llm import jobs
@@ -53,7 +55,8 @@ NOTICES = {
 
 
 def test_rules_name_only_known_sentences():
-    assert {step.rstrip("?") for rule in RULES for step in rule.sentences.split()} <= set(SENTENCES)
+    named = {name for rule in RULES for name in re.findall("[^ +?]+", rule.sentences)}
+    assert named <= set(SENTENCES)
 
 
 def test_notices_and_odd_rows(spark):
