@@ -91,6 +91,8 @@ def _as_batches(function: TaskFunction, schema: str) -> tuple[Callable, pa.Schem
         for columns in function(*inputs):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        # An idle worker would otherwise hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     return run, arrow_schema
 

@@ -85,6 +85,9 @@ class _Encoder:
     def __init__(self, definition: str, type_code: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.type_code = type_code
+        # The model's own word cache outlives it, so a reused worker would grow with every task.
+        if resize_cache := getattr(self.tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
 
     def whole(self, texts: pa.Array) -> pa.Array:
         """Encode each text in one call."""
@@ -94,16 +97,17 @@ class _Encoder:
     def _plain_words(self, words: pa.Array) -> pa.Array:
         """Hand words that need no splitting straight to the tokenizer's model."""
         alphabet, ids, offsets = _byte_alphabet(), array(self.type_code), array("q", [0])
-        spelled = str(alphabet[from_binary(padded(words, "", "|"))[0]], "utf-16-le").split("|")[:-1]
-        for tokens in map(self.tokenizer.model.tokenize, spelled):
-            ids.fromlist([token.id for token in tokens])
-            offsets.append(len(ids))
+        for some in chunks([pa.record_batch({"text": padded(words, "", "|")})]):
+            spelled = str(alphabet[from_binary(some["text"])[0]], "utf-16-le").split("|")[:-1]
+            for tokens in map(self.tokenizer.model.tokenize, spelled):
+                ids.fromlist([token.id for token in tokens])
+                offsets.append(len(ids))
         return to_binary(np.array(ids), np.array(offsets))
 
     def by_pieces(self, columns: Sequence[pa.Array]) -> Iterator[pa.Array]:
         """Give the same ids as `whole` for each column, but encode each distinct word only once."""
         pieces, bounds = zip(*map(_pieces, columns))
-        numbered = pa.concat_arrays(pieces).dictionary_encode()
+        numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
         distinct, firsts = numbered.dictionary, offsets_of([len(own) for own in pieces])
         is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain, other = self._plain_words(distinct.filter(is_plain)), distinct.filter(~is_plain)
