@@ -8,7 +8,9 @@ Segments overlap: an expense counts in each that it matches.
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -18,12 +20,14 @@ from spendloom.operators import ledger as ledger_ops
 from spendloom.operators.columns import fail_on_any, fill_zero
 from spendloom.operators.ledger import COSTS, DETAIL_COLUMNS
 from spendloom.operators.ranking import with_descending_rank
+from spendloom.operators.skew import look_up
 from spendloom.session import materialize
 
 SEGMENT = "segment_name"
 SEARCH_FIELDS = ("expense_title", "description")
 LITERAL, WORD, PATTERN = "literal", "word", "pattern"
 MAX_INLINE_RULES = 500
+_WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
 
 def rules_of(rules: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -41,7 +45,7 @@ def _matches(text: Column, keyword: str, mode: str) -> Column:
     if mode == PATTERN:
         return text.rlike(f"(?iu){keyword}")
     if mode == WORD:
-        edge = r"[^\p{L}\p{Nd}]"
+        edge = f"[^{_WORD_CHARACTERS}]"
         whole_word = rf"(?:^|{edge}){re.escape(keyword)}(?:{edge}|\z)"
         return text.contains(keyword) & text.rlike(whole_word)
     return text.contains(keyword)
@@ -61,40 +65,64 @@ def _tag_inline(expenses: DataFrame, rules: Sequence[Row]) -> DataFrame:
 
 
 def _pieces(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Replace `text` by one row for each of its substrings with one of the `lengths`."""
+    """A row for each substring of `text` with one of the `lengths`, as `keyword`.
+
+    Its `neighbours` are the characters just before and after it.
+    """
     # Finding a position takes time in a long text, so it is first cut into overlapping windows.
-    stride = 200
+    stride, one = 200, F.lit(1)
     offsets = F.sequence(F.lit(0), F.length("text"), F.lit(stride))
-    window = F.substr("text", F.col("offset") + 1, F.lit(stride + max(lengths)))
-    last_start = F.least(F.length("text") - F.col("length") + 1, F.lit(stride))
+    padded = F.concat(F.lit(" "), "text")
+    window = F.substr(padded, F.col("offset") + 1, F.lit(stride + max(lengths) + 1))
+    last_start = F.least(F.length("text") - F.col("length"), F.lit(stride))
+    before, start = F.col("before"), F.col("before") + 1
+    neighbours = (F.substr("text", place, one) for place in (before, start + F.col("length")))
     return (
         texts.withColumn("offset", F.explode(offsets))
         .withColumn("text", window)
         .withColumn("length", F.explode(F.lit(list(lengths))))
         .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("text", F.substr("text", "start", "length"))
-        .select(*texts.columns)
+        .withColumn("before", F.explode(F.sequence(one, last_start)))
+        .select(
+            *texts.drop("text").columns,
+            F.substr("text", start, "length").alias("keyword"),
+            F.concat(*neighbours).alias("neighbours"),
+        )
     )
 
 
-def _tag_by_join(expenses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Cut each distinct text into all pieces as long as a keyword, and join them to the rules."""
+def _keyword_hits(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Match literal and word rules by joining them to all pieces as long as a keyword."""
     lengths = rules.agg(F.collect_set(F.length("keyword"))).first()[0] or [1]
-    keyed = expenses.withColumn("_texts", F.sha2(F.to_json(F.struct(*SEARCH_FIELDS)), 256))
-    texts = (
-        keyed.select("_texts", *(F.lower(field).alias(field) for field in SEARCH_FIELDS))
-        .distinct()
-        .unpivot("_texts", list(SEARCH_FIELDS), "field_name", "text")
+    lowered = texts.select("_texts", *(F.lower(field).alias(field) for field in SEARCH_FIELDS))
+    fields = lowered.unpivot("_texts", list(SEARCH_FIELDS), "field_name", "text")
+    is_inside_word = F.col("neighbours").rlike(f"[{_WORD_CHARACTERS}]")
+    return (
+        _pieces(fields, lengths)
+        .join(rules, ["field_name", "keyword"])
+        .where((F.col("mode") == LITERAL) | ~is_inside_word)
+        .select("_texts", SEGMENT)
     )
-    tags = (
-        _pieces(texts, lengths)
-        .join(rules.withColumnRenamed("keyword", "text"), ["field_name", "text"])
-        .groupBy("_texts")
-        .agg(F.sort_array(F.collect_set(SEGMENT)).alias("segments"))
+
+
+def _pattern_hits(texts: DataFrame, rules: DataFrame) -> Iterator[DataFrame]:
+    """Match pattern rules in passes of `MAX_INLINE_RULES`, which bounds each pass's plan."""
+    for some in batched(rules.toLocalIterator(), MAX_INLINE_RULES):
+        yield materialize(_tag_inline(texts, some).select("_texts", _each_segment().alias(SEGMENT)))
+
+
+def _tag_by_join(expenses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Match any number of rules against each distinct text, and join the tags back."""
+    keyed = expenses.withColumn("_texts", F.sha2(F.to_json(F.struct(*SEARCH_FIELDS)), 256))
+    texts = materialize(keyed.groupBy("_texts", *SEARCH_FIELDS).count())
+    is_pattern = F.col("mode") == PATTERN
+    hits = reduce(
+        DataFrame.union,
+        _pattern_hits(texts, rules.where(is_pattern)),
+        _keyword_hits(texts, rules.where(~is_pattern)),
     )
-    # With both sides plainly shuffled, adaptive execution can split a very frequent text.
-    tagged = keyed.join(materialize(tags), "_texts", "left")
+    tags = hits.groupBy("_texts").agg(F.sort_array(F.collect_set(SEGMENT)).alias("segments"))
+    tagged = look_up(keyed, materialize(tags), ["_texts"], texts, "left")
     return tagged.select(*expenses.columns, F.coalesce("segments", F.array()).alias("segments"))
 
 
@@ -121,8 +149,9 @@ def _checked(rules: DataFrame) -> DataFrame:
 def tag_segments(expenses: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `segments`, the sorted names of all segments that an expense matches.
 
-    Up to `MAX_INLINE_RULES` rules become part of the plan. Of more, the literal ones are matched by
-    a join. Fails on any rule with an unknown field or mode or an invalid pattern, naming it.
+    Up to `MAX_INLINE_RULES` rules become part of the plan. Of more, keywords are matched by a join
+    and patterns in several passes. Fails on any rule with an unknown field or mode or an invalid
+    pattern, naming it.
     """
     rules = _checked(rules)
     listed = rules.limit(MAX_INLINE_RULES + 1).collect()
@@ -130,13 +159,7 @@ def tag_segments(expenses: DataFrame, rules: DataFrame) -> DataFrame:
     if not is_short or any(rule.fault for rule in listed):
         problem = f"Faulty rules (they can search {' and '.join(SEARCH_FIELDS)})"
         fail_on_any(rules.select("fault").dropna(), problem)
-    if is_short:
-        return _tag_inline(expenses, listed)
-    is_literal = F.col("mode") == LITERAL
-    joined, others = _tag_by_join(expenses, rules.where(is_literal)), rules.where(~is_literal)
-    tagged = _tag_inline(joined.withColumnRenamed("segments", "_joined"), others.collect())
-    both = F.sort_array(F.array_union("_joined", "segments"))
-    return tagged.select(*expenses.columns, both.alias("segments"))
+    return _tag_inline(expenses, listed) if is_short else _tag_by_join(expenses, rules)
 
 
 def _each_segment() -> Column:
@@ -209,8 +232,9 @@ def ranked_by_date(rows: DataFrame) -> DataFrame:
     day = F.struct(SEGMENT, "expense_date")
     rank = F.sum("count").over(days) - F.col("count") + 1
     counts = rows.groupBy(SEGMENT, "expense_date").count()
-    ranks = materialize(counts.select(day.alias("_day"), rank.alias("date_rank")))
-    return rows.join(ranks, day == F.col("_day")).select(SEGMENT, "date_rank", *DETAIL_COLUMNS)
+    ranks = materialize(counts.select(day.alias("_day"), "count", rank.alias("date_rank")))
+    details = rows.select(*DETAIL_COLUMNS, SEGMENT, day.alias("_day"))
+    return look_up(details, ranks, ["_day"], ranks).select(SEGMENT, "date_rank", *DETAIL_COLUMNS)
 
 
 def overlaps(tagged: DataFrame) -> DataFrame:

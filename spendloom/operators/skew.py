@@ -2,41 +2,61 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.session import task_count
 
 SHARD = "_shard"
 MAX_HOT_KEYS = 10_000
+ROWS_PER_JOIN_SHARD = 100_000
 
 
 def shard_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], vary_by: str, rows_per_shard: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    vary_by: Column | str,
+    rows_per_shard: int,
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Give both tables a `SHARD` column, so that they can meet on `keys` and `SHARD`.
 
     The rows of a key with more than `rows_per_shard` are dealt over several shards, and its lookup
     rows are copied to each. Only the `MAX_HOT_KEYS` most frequent keys are split, which bounds the
     broadcast; any other key holds under a ten-thousandth of the rows and stays in shard 0.
+    A table `counts` with each key's `count` saves a pass over `rows`.
     """
     key = F.struct(*keys)
+    if counts is None:
+        counts = rows.groupBy(*keys).count()
     # Shards reach tasks by hash, so it takes several per task to load the tasks evenly.
     most_shards = 4 * task_count(rows.sparkSession)
     wanted = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(most_shards))
     hot = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_shard)
+        counts.where(F.col("count") > rows_per_shard)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(key.alias("_hot_key"), wanted.alias("_shards"))
     )
     shards = F.coalesce("_shards", F.lit(1))
     # The input partition is part of the draw so that exact copies of one row are split too.
-    draw = F.pmod(F.xxhash64(vary_by, F.spark_partition_id()), shards)
+    shard_no = F.pmod(F.xxhash64(vary_by, F.spark_partition_id()), shards)
+    draw = F.when(shards > 1, shard_no).otherwise(0)
     every = F.explode(F.sequence(F.lit(0), shards - 1))
     return tuple(
         table.join(hot, key == F.col("_hot_key"), "left").select(*table.columns, shard.alias(SHARD))
         for table, shard in ((rows, draw), (lookup, every))
     )
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of `rows` to `lookup`, in which no task gets all of a frequent key.
+
+    `counts` has the `count` of rows for each key.
+    """
+    vary_by = F.struct(*rows.columns).cast("string")
+    dealt, copied = shard_hot_keys(rows, lookup, keys, vary_by, ROWS_PER_JOIN_SHARD, counts)
+    return dealt.join(copied, [*keys, SHARD], how).drop(SHARD)

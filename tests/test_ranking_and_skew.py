@@ -3,10 +3,12 @@
 import random
 import statistics
 from collections import Counter
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from spendloom.operators import ranking, skew
+from spendloom.operators import ranking, segments, skew
 from spendloom.operators.encoding import label_codes
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -35,7 +37,9 @@ def rows(spark, groups):
     return frame(spark, pairs, "grp bigint, value double")
 
 
-def test_ranks_count_the_greater_values(rows, groups):
+@pytest.mark.parametrize("rows_per_shard", [skew.ROWS_PER_JOIN_SHARD, 10])
+def test_ranks_count_the_greater_values(rows, groups, monkeypatch, rows_per_shard):
+    monkeypatch.setattr(skew, "ROWS_PER_JOIN_SHARD", rows_per_shard)
     expected = [
         (group, value, 1 + sum(other > value for other in values))
         for group, values in groups.items()
@@ -44,6 +48,18 @@ def test_ranks_count_the_greater_values(rows, groups):
     assert_same_rows(ranking.with_descending_rank(rows, "value", ["grp"], "rank"), expected)
 
 
+def test_a_crowd_of_undated_expenses_shares_the_last_rank(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_JOIN_SHARD", 10)
+    ranks = {date(2025, 1, 1): 1, date(2025, 1, 2): 31, None: 32}
+    days = [day for day, copies in zip(ranks, (30, 1, 60)) for _ in range(copies)]
+    entries = [("car", day, str(number)) for number, day in enumerate(days)]
+    expenses = frame(spark, entries, "segment_name string, expense_date date, expense_title string")
+    blank = dict.fromkeys(("description", "my_net_cost", "original_cost"), F.lit(None))
+    ranked = segments.ranked_by_date(expenses.withColumns(blank))
+    expected = [(title, ranks[day]) for _, day, title in entries]
+    assert_same_rows(ranked.select("expense_title", "date_rank"), expected)
+
+
 def test_medians_are_exact(rows, groups):
     expected = [(group, statistics.median(values)) for group, values in groups.items()]
     assert_same_rows(ranking.exact_median(rows, "value", ["grp"], "median"), expected)

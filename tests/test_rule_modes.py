@@ -1,9 +1,13 @@
 """Rules that match whole words or patterns, and rules that are refused."""
 
+import random
+import re
+
 import pytest
 
-from spendloom.operators import segments
+from spendloom.operators import segments, skew
 from tests.builders import frame
+from tests.compare import assert_same_rows
 
 RULES = "segment_name string, field_name string, keyword string, mode string"
 TAGS = {
@@ -37,6 +41,25 @@ def test_modes(spark):
     assert {row.expense_title: row.segments for row in tagged.collect()} == TAGS
 
 
+def test_all_modes_match_brute_force_in_long_and_frequent_texts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_JOIN_SHARD", 10)
+    draw = random.Random(5)
+    titles = ["".join(draw.choices("abé -", k=draw.randrange(12))) for _ in range(100)]
+    titles += [f"{'x' * n}{a}ab{b}" for n in range(195, 204) for a in "x-" for b in ("x", "-", "")]
+    titles += ["ab"] * 80 + ["untagged"] * 80
+    forms = {"literal": "{}", "word": r"(?<!\w){}(?!\w)", "pattern": "{}"}
+    wanted = [(mode, word) for mode in ("literal", "word") for word in ("ab", "é", "a-b", " a")]
+    wanted += [("pattern", pattern) for pattern in ("^a+b", "é.é", "b$", "x{200}", "a ?-")]
+    rules = [(f"{mode} {word}", "expense_title", word, mode) for mode, word in wanted]
+
+    def tags(title):
+        return sorted(name for name, _, w, mode in rules if re.search(forms[mode].format(w), title))
+
+    expenses = frame(spark, zip(titles, titles), "expense_title string, description string")
+    tagged = segments.tag_segments(expenses, frame(spark, rules, RULES)).drop("description")
+    assert_same_rows(tagged, [(title, tags(title)) for title in titles])
+
+
 @pytest.mark.parametrize(
     ("last", "fault"),
     [
