@@ -29,18 +29,26 @@ Reader = Callable[[SparkSession, str], DataFrame]
 
 # A larger delivered file is read line by line, and held in parts.
 LARGE_FILE_BYTES = 4 * 1024 * 1024
+# Bounds the file names that become part of a plan.
+MAX_NAMED_FILES = 10_000
 
 
-def _multi_line_files(spark: SparkSession, path: str) -> list[str]:
-    """The CSV files with a line break inside quotes. Fails, naming them, on broken quoting."""
+def _multi_line_files(spark: SparkSession, path: str) -> Column | None:
+    """A filter that keeps the CSV files with a line break inside quotes; None if there are none.
+
+    If they are over `MAX_NAMED_FILES`, it keeps every file. Fails, naming them, on broken quoting.
+    """
     lines = csv_blocks.read_lines(spark, path)
     unfinished = lines.where(csv_blocks.state_after(F.col("text")) != csv_blocks.BETWEEN_RECORDS)
-    files = [row.file for row in unfinished.select("file").distinct().collect()]
-    if files:
-        quoted = lines.where(F.col("file").isin(files) & F.col("text").contains('"'))
-        quoting = csv_blocks.quoting_of(csv_blocks.blocks_of(quoted))
-        fail_on_any(quoting.where(~F.col("is_sound")).select("file"), "Broken quoting in")
-    return files
+    files = [row.file for row in unfinished.select("file").distinct().take(MAX_NAMED_FILES + 1)]
+    if not files:
+        return None
+    is_few = len(files) <= MAX_NAMED_FILES
+    is_chosen = F.col("_metadata.file_path").isin(files) if is_few else F.lit(True)
+    quoted = lines.where(is_chosen & F.col("text").contains('"'))
+    quoting = csv_blocks.quoting_of(csv_blocks.blocks_of(quoted))
+    fail_on_any(quoting.where(~F.col("is_sound")).select("file"), "Broken quoting in")
+    return is_chosen
 
 
 def read_csv(
@@ -52,11 +60,10 @@ def read_csv(
     file's quoting is broken, because an open quote would swallow the records after it.
     """
     reader = spark.read.options(**FORMAT_OPTIONS["csv"], enforceSchema=False)
-    multi_line = _multi_line_files(spark, path)
+    is_multi_line = _multi_line_files(spark, path)
     rows = reader.csv(path, multiLine=False)
-    if multi_line:
+    if is_multi_line is not None:
         # Only these files need one task each. All others are still split.
-        is_multi_line = F.col("_metadata.file_path").isin(multi_line)
         whole = reader.csv(path, multiLine=True).select("*", "_metadata").where(is_multi_line)
         rows = whole.union(rows.select("*", "_metadata").where(~is_multi_line))
     require_columns(rows, required)

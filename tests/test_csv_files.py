@@ -44,6 +44,17 @@ def test_a_clean_export_beside_a_multi_line_one_is_still_split(spark, inputs, mo
     assert_same_rows(found, expected)
 
 
+def test_more_multi_line_exports_than_a_plan_names_are_all_read(spark, inputs, monkeypatch):
+    monkeypatch.setattr("spendloom.sources.inputs.MAX_NAMED_FILES", 1)
+    notes = ["plain", *(f"line\n{number}" for number in range(4))]
+    folder = Path(inputs.path, "invoice_lines.csv")
+    write(folder, {f"{n}.csv": HEADER + RECORD.format(f'"{note}"') for n, note in enumerate(notes)})
+    assert_same_rows(load(spark, inputs.path, "invoice_lines").select("description"), zip(notes))
+    (folder / "bad.csv").write_text(HEADER + RECORD.format('"open'))
+    with pytest.raises(ValueError, match=r"Broken quoting in: '[^']*/bad.csv'$"):
+        load(spark, inputs.path, "invoice_lines")
+
+
 def test_large_deliveries_are_stored_and_read_in_parts(spark, inputs, workspace, monkeypatch):
     monkeypatch.setattr("spendloom.sources.inputs.LARGE_FILE_BYTES", 8)
     monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 45)
