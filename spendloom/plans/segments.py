@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendloom.operators import ledger, segments
 from spendloom.operators.columns import as_doubles
 from spendloom.operators.ledger import DETAIL_COLUMNS
-from spendloom.operators.segments import PATTERN, SEGMENT, WORD
+from spendloom.operators.segments import SEGMENT
 from spendloom.plans.ledger import load_ledger
 from spendloom.session import concurrently, cut_lineage, materialize
 from spendloom.sources.inputs import load
@@ -31,9 +31,6 @@ __all__ = [
 REPORT_SEGMENTS = ("car", "named_person", "gym_report", "car_insurance")
 DETAIL_SEGMENTS = ("car", "named_person", "gym_dashboard")
 ESSENTIALS, MISCELLANEOUS = "rent_utilities", "miscellaneous"
-# Segments whose short keywords often lie inside other words, and patterns for expense titles.
-WORD_SEGMENTS = ("car", ESSENTIALS)
-TITLE_PATTERNS = {ESSENTIALS: "wi-?fi|power +bill", "fuel": "^(petrol|fuel|gas station)"}
 
 
 def export_details(workspace: Workspace, name: str, rows: DataFrame) -> None:
@@ -177,18 +174,6 @@ def essentials_vs_misc(
     return as_doubles(comparison)
 
 
-def _stricter(rules: DataFrame) -> DataFrame:
-    """Rules without a mode, made whole words in `WORD_SEGMENTS`, with `TITLE_PATTERNS` added."""
-    texts = F.map_from_arrays(F.lit(list(TITLE_PATTERNS)), F.lit(list(TITLE_PATTERNS.values())))
-    patterns = rules.sparkSession.range(1, numPartitions=1).select(
-        F.explode(texts).alias(SEGMENT, "keyword"),
-        F.lit("expense_title").alias("field_name"),
-        F.lit(PATTERN).alias("mode"),
-    )
-    mode = F.when(F.col(SEGMENT).isin(*WORD_SEGMENTS), WORD)
-    return rules.withColumn("mode", mode).unionByName(patterns)
-
-
 def segment_pattern_report(
     spark: SparkSession,
     data_dir: str,
@@ -198,12 +183,10 @@ def segment_pattern_report(
 ) -> DataFrame:
     """Report the monthly costs of segments whose rules may be whole words or patterns.
 
-    `rules` default to the table `segment_rules`. If that has no `mode` column, the car and utility
-    keywords are taken as whole words, and patterns for utilities and fuel are added.
+    `rules` default to the table `segment_rules`. A rule without a `mode` is literal.
     """
     if rules is None:
         rules = load(spark, data_dir, "segment_rules")
-        rules = rules if "mode" in rules.columns else _stricter(rules)
     rows = segments.segment_rows(load_ledger(spark, data_dir), rules)
     monthly = cut_lineage(segments.monthly_costs(rows))
     Workspace(spark, out_dir).export("patterns/monthly", monthly.orderBy(SEGMENT, "expense_month"))

@@ -101,24 +101,8 @@ SELECT segment_name, field_name, keyword, count(net) AS expense_count,
 FROM segment_rules LEFT JOIN hits USING (segment_name, field_name, keyword) GROUP BY ALL
 """
 
-SEGMENT_PATTERN_REPORT = rf"""
-WITH entries AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS entry_no FROM ({LEDGER})
-), occurrences AS MATERIALIZED (
-    SELECT entry_no, segment_name, lower(keyword) AS word,
-        ' ' || lower(if(field_name = 'description', description, expense_title)) AS text
-    FROM entries, segment_rules WHERE contains(text[2:], word)
-), members AS (
-    SELECT entry_no, segment_name FROM occurrences
-    WHERE segment_name NOT IN ('car', 'rent_utilities') OR list_bool_or([
-        NOT regexp_matches(text[i - 1] || text[i + length(word)], '[\p{{L}}\p{{Nd}}]')
-        FOR i IN range(2, length(text) + 1) IF substr(text, i, length(word)) = word
-    ])
-    UNION SELECT entry_no, 'rent_utilities' FROM entries
-    WHERE regexp_matches(lower(expense_title), 'wi-?fi|power +bill')
-    UNION SELECT entry_no, 'fuel' FROM entries
-    WHERE regexp_matches(lower(expense_title), '^(petrol|fuel|gas station)')
-)
+# For rules without a mode, which are all literal.
+SEGMENT_PATTERN_REPORT = f"""
 SELECT segment_name, expense_month, count(*) AS expense_count, {COST_SUMS}
-FROM members JOIN entries USING (entry_no) WHERE expense_month IS NOT NULL GROUP BY ALL
+FROM ({_MEMBERS}) WHERE expense_month IS NOT NULL GROUP BY ALL
 """
