@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import from_binary
+from spendloom.llm.scratch import write_table
 
 ALLOW, BLOCK = "allow", "block"
 # Bounds the masks that are sent to every task, at 64 bytes for each character of a rule.
@@ -50,6 +51,10 @@ class UrlRule:
         return -literals, self.verdict != BLOCK, self.glob
 
 
+def _most_states(glob: str) -> int:
+    return len(glob.encode()) + 2
+
+
 class GlobAutomaton:
     """A Shift-And automaton with one bit for each character of each glob, in 64-bit words.
 
@@ -59,9 +64,9 @@ class GlobAutomaton:
     """
 
     def __init__(self, globs: Sequence[str]):
-        most_states = sum(len(glob.encode()) + 2 for glob in globs)
+        most_states = sum(map(_most_states, globs))
         if most_states > MAX_STATES:
-            raise ValueError(f"The rules need over {MAX_STATES} states; split them into lists")
+            raise ValueError(f"One automaton holds at most {MAX_STATES} states")
         words = most_states // 64 + 1
         self.advance, self.stay = np.zeros((2, 256, words), np.uint64)
         self.initial, self.final = np.zeros((2, words), np.uint64)
@@ -141,16 +146,20 @@ def host_and_path(url: Column, as_written: bool = False) -> tuple[Column, Column
     return F.rtrim(host, F.lit(".")), F.regexp_replace(rooted, r"/\.?(?=/)", "")
 
 
-def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, as_written: bool = False
-) -> DataFrame:
-    """Add the canonical `host` and `path` of each `url`, the deciding `rule` and the `verdict`.
+def _rule_lists(rules: Sequence[UrlRule]) -> Iterator[list[UrlRule]]:
+    """The rules in order of precedence, cut into lists that each fit one automaton."""
+    listed, states = [], 0
+    for rule in sorted(rules, key=UrlRule.precedence):
+        if listed and states + _most_states(rule.glob) > MAX_STATES:
+            yield listed
+            listed, states = [], 0
+        listed.append(rule)
+        states += _most_states(rule.glob)
+    yield listed
 
-    The longest rule that fits decides, and a block wins a tie. Without one, `rule` is null and the
-    verdict is `default`. Every row is judged on its own, whatever else is null or repeated in it,
-    and input columns with those four names are replaced. For `as_written`, see `host_and_path`.
-    """
-    rules = sorted(rules, key=UrlRule.precedence)
+
+def _judge_open(pages: DataFrame, rules: Sequence[UrlRule], default: str) -> DataFrame:
+    """Give each page that has no `rule` yet the first one that fits."""
     automaton = GlobAutomaton([rule.glob for rule in rules])
     names = [rule.name or rule.glob for rule in rules] + [None]
     verdicts = [rule.verdict for rule in rules] + [UrlRule(default, "*").verdict]
@@ -161,8 +170,28 @@ def judge_urls(
         decisions = pa.StructArray.from_arrays(outcomes, ["rule", "verdict"])
         return decisions.take(automaton.first_match(subjects))
 
-    host, path = host_and_path(F.col("url"), as_written)
-    decision = decide(F.concat(F.lit("."), "host", "path"))
-    return pages.withColumns({"host": host, "path": path}).withColumns(
-        {"rule": decision["rule"], "verdict": decision["verdict"]}
+    is_open = F.col("rule").isNull()
+    decision = decide(F.when(is_open, F.concat(F.lit("."), "host", "path")).otherwise(""))
+    return pages.withColumns(
+        {key: F.when(is_open, decision[key]).otherwise(F.col(key)) for key in ("rule", "verdict")}
     )
+
+
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, as_written: bool = False
+) -> DataFrame:
+    """Add the canonical `host` and `path` of each `url`, the deciding `rule` and the `verdict`.
+
+    The longest rule that fits decides, and a block wins a tie. Without one, `rule` is null and the
+    verdict is `default`. Every row is judged on its own, whatever else is null or repeated in it,
+    and input columns with those four names are replaced. For `as_written`, see `host_and_path`.
+
+    Rules beyond `MAX_STATES` take further passes. The pages are stored between them, so that a
+    task never holds more than one automaton.
+    """
+    host, path = host_and_path(F.col("url"), as_written)
+    undecided = dict.fromkeys(("rule", "verdict"), F.lit(None).cast("string"))
+    judged = pages.withColumns({"host": host, "path": path, **undecided})
+    for done, listed in enumerate(_rule_lists(rules)):
+        judged = _judge_open(write_table(judged) if done else judged, listed, default)
+    return judged

@@ -2,10 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from spendloom.llm import url_filter
 from spendloom.llm.jobs import SITE_RULES
 from spendloom.llm.url_filter import ALLOW, BLOCK, GlobAutomaton, UrlRule, judge_urls
 
@@ -51,6 +53,15 @@ def test_site_rules_on_urls_as_written(spark):
     assert judged(spark, [*cases] * 2, SITE_RULES, as_written=True) == [*cases.values()] * 2
 
 
+def test_rules_that_need_several_automata_decide_as_in_one(spark, monkeypatch):
+    hosts, paths = ("example.org", "a.org", "a.com", "a.net"), ("", "/es/", "/en/1", "/de/", "/fr/")
+    urls = [None, *(f"x://{host}{path}" for host in hosts for path in paths)] * 2
+    expected = judged(spark, urls, SITE_RULES)
+    assert {row[2] for row in expected} == {None, *(rule.name for rule in SITE_RULES)}
+    monkeypatch.setattr(url_filter, "MAX_STATES", 25)
+    assert Counter(judged(spark, urls, SITE_RULES)) == Counter(expected)
+
+
 def test_canonical_urls_see_through_disguises(spark):
     # The credentials are made up for the test.
     urls = ["x://user:secret@A.com.:8080//./de/", "x://a.org", None]
