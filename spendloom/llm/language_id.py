@@ -12,11 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm import joins
 from spendloom.llm.arrays import offsets_of, run_offsets
-from spendloom.llm.batches import chunks, map_batches, map_groups, texts_of
+from spendloom.llm.batches import chunks, map_batches, map_groups, readable, texts_of
 from spendloom.llm.ftrl import Ftrl, best_temperature, softmax
-from spendloom.llm.scratch import Scratch, write_table
+from spendloom.llm.scratch import Scratch
 from spendloom.llm.words import SPACE, code_points, fold, padded
 
 UNDETERMINED = "und"
@@ -111,6 +110,16 @@ class LanguageModel:
             np.float64,
         )
 
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's likeliest language and its probability, as `identify_languages` describes."""
+        best, score = np.full(len(texts), -1), np.zeros(len(texts))
+        has_letter = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()])
+        if self.languages and has_letter.any():
+            logits = self.logits(*self.features(texts.filter(has_letter)))
+            chances = softmax(logits / self.temperature)
+            best[has_letter], score[has_letter] = chances.argmax(axis=1), chances.max(axis=1)
+        return np.array([*self.languages, UNDETERMINED], object)[best], score
+
 
 def _inverse_document_frequencies(labelled: DataFrame, count: int, training: Training):
     size = 1 << training.bucket_bits
@@ -227,17 +236,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the first language by name. A text without a letter gets `und` and the score 0,
     and so does every text if the model knows no language.
     """
-    names = np.array([*model.languages, UNDETERMINED], object)
 
     def predict(batches):
         for chunk in chunks(batches, size=_CHUNK_BYTES):
-            best, score = np.full(len(chunk), -1), np.zeros(len(chunk))
-            has_letter = np.array([any(map(str.isalpha, t)) for t in chunk["text"].to_pylist()])
-            if model.languages and has_letter.any():
-                logits = model.logits(*model.features(chunk["text"].filter(has_letter)))
-                chances = softmax(logits / model.temperature)
-                best[has_letter], score[has_letter] = chances.argmax(axis=1), chances.max(axis=1)
-            yield chunk["doc_id"], names[best], score
+            yield chunk["doc_id"], *model.predict(chunk["text"])
 
     return map_batches(texts_of(docs), predict, "doc_id long, lang_pred string, score double")
 
@@ -250,11 +252,19 @@ def keep_identified(
 ) -> DataFrame:
     """The rows of `docs` that are in one of `languages` (default: any) with at least `min_score`.
 
-    Rows with one id go together if any is rejected. A model that knows no language can only
-    reject the texts without a letter.
+    Each row with an id is judged by its own text as it is read, so nothing is shuffled however
+    many go. A model that knows no language can only reject the texts without a letter.
     """
+    docs = docs.where(F.col("doc_id").isNotNull())
     if not model.languages:
-        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(_LETTER))
-    is_wanted = F.col("lang_pred").isin(*(languages or model.languages))
-    rejected = identify_languages(docs, model).where(~is_wanted | (F.col("score") < min_score))
-    return joins.without(docs, write_table(rejected.select("doc_id")))
+        return docs.where(F.col("text").rlike(_LETTER))
+
+    @F.arrow_udf("boolean")
+    def is_accepted(texts: pa.Array) -> pa.Array:
+        accepted = [np.zeros(0, bool)]
+        for chunk in chunks([pa.record_batch({"text": texts})], size=_CHUNK_BYTES):
+            predicted, score = model.predict(chunk["text"])
+            accepted.append(np.isin(predicted, languages or model.languages) & (score >= min_score))
+        return pa.array(np.concatenate(accepted))
+
+    return docs.where(is_accepted(readable("text")))

@@ -86,6 +86,17 @@ def test_filtering(spark, model):
     assert [row.doc_id for row in keep_identified(docs, model, languages=("bb",)).collect()] == [2]
 
 
+def test_filtering_judges_each_row_where_it_is_read(spark, model, tmp_path, capsys):
+    rows = [speech(1, "aa"), speech(1, "aa"), (1, "?!"), (None, speech(2, "bb")[1])]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    kept = keep_identified(spark.read.parquet(str(tmp_path / "docs")), model)
+    assert [row[:3] for row in kept.collect()] == rows[:2]
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert keep_identified(documents(spark, []), model).collect() == []
+
+
 def test_without_labels_no_language_is_known(spark):
     untaught = fit_languages(documents(spark, []), SMALL)
     docs = documents(spark, [(1, "words"), (2, "123")])
