@@ -55,13 +55,13 @@ class Katz:
     order: the longest n-gram.
     reliable_count: counts above this are not discounted.
     min_count: rarer n-grams of several words are discounted to 0, and their mass goes to the
-        back-off. They still count towards all totals. Katz (1987) proposes this for singletons.
+        back-off. They still count towards all totals. The default keeps every n-gram.
     chunk_bytes, shard_tokens: the text that a task holds at once, and the tokens per shard.
     """
 
     order: int = 3
     reliable_count: int = 5
-    min_count: int = 2
+    min_count: int = 1
     chunk_bytes: int = 6 * MEGABYTE
     shard_tokens: int = 2_000_000
 

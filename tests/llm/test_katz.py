@@ -105,6 +105,14 @@ def test_scores_are_those_of_a_normalised_textbook_model(
     assert_same_rows(scores, textbook.scores(scored))
 
 
+def test_n_grams_seen_once_are_kept_by_default(spark, tmp_path):
+    rows = [(1, "a b c d"), (2, "d c b a")]
+    docs = documents(spark, rows)
+    scores = sorted(fit_and_score(docs, docs["doc_id"] == 1, str(tmp_path / "model"))[1].collect())
+    assert_same_rows(scores, Textbook(["a b c d"], Katz(min_count=1)).scores(rows))
+    assert scores[0].score > scores[1].score + 1
+
+
 def test_empty_tables(spark, tmp_path):
     docs, settings = documents(spark, [(1, "two words")]), Katz(order=2)
     model, scores = fit_and_score(docs, docs["lang"] == "en", str(tmp_path / "untaught"), settings)
