@@ -19,7 +19,7 @@ CATEGORIES = (
     "proprietary",
 )
 
-# A sentence is only examined if it contains one of these.
+# A sentence that fits no pattern is reported as unknown if it contains one of these.
 KEYWORDS = (
     *("licen", "copyright", "©", "reserved", "permission", "redistribut", "warrant", "liab"),
     *("domain", "commons", "gpl", "cc by", "cc-by", "cc0"),
@@ -113,6 +113,12 @@ SENTENCES = {
     "COPYRIGHT": r"\bcopyright (?:copyright |c )?\d{4}",
     "RIGHTS_RESERVED": "all rights reserved",
 }
+# Whatever fits one of `SENTENCES` contains one of these before it is normalised, so other text can
+# be skipped. None spans two words, since any spacing or punctuation may stand between those.
+CUES = (
+    *("under", "terms", "governed", "licen", "permission", "redistribution", "endorse", "domain"),
+    *("obtain", "received", "warrant", "liable", "copyright", "©", "reserved"),
+)
 
 # A reservation between a copyright line and a grant belongs to that licence's header.
 _HEADER = "COPYRIGHT+RIGHTS_RESERVED?"

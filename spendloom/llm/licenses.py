@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.batches import texts_of
-from spendloom.llm.license_catalogue import CATEGORIES, KEYWORDS, RULES, SENTENCES, LicenseRule
+from spendloom.llm.license_catalogue import (
+    CATEGORIES,
+    CUES,
+    KEYWORDS,
+    RULES,
+    SENTENCES,
+    LicenseRule,
+)
 
 UNKNOWN = "UNKNOWN"
 # A single line break does not end a sentence, since notices are usually wrapped.
@@ -29,11 +36,16 @@ def _rewrite(text: Column, rewritings) -> Column:
     return reduce(lambda column, step: F.regexp_replace(column, *step), rewritings, text)
 
 
-def _sentence_ids(sentence: Column, patterns: Mapping[str, str]) -> Column:
-    """The known sentences in one stretch of text, in order; `UNKNOWN` if there is none."""
+def _has_any(text: Column, parts: Sequence[str]) -> Column:
+    return reduce(or_, (text.contains(part) for part in dict.fromkeys(parts)), F.lit(False))
+
+
+def _sentence_ids(sentence: Column, patterns: Mapping[str, str], keywords: Sequence[str]) -> Column:
+    """The known sentences in one stretch of text, in order; else `UNKNOWN` if it has a keyword."""
     normalised = F.trim(_rewrite(sentence, _NORMALISATION))
     markers = [(pattern, f"<{name}>") for name, pattern in patterns.items()]
-    marked = _rewrite(normalised, [*markers, ("^[^<]*$", f"<{UNKNOWN}>")])
+    unmatched = F.when(_has_any(sentence, keywords), f"<{UNKNOWN}>").otherwise("")
+    marked = _rewrite(normalised, [*markers, ("^[^<]*$", unmatched)])
     return F.regexp_extract_all(marked, F.lit("<([^>]+)>"))
 
 
@@ -57,31 +69,34 @@ def scan_licenses(
 ) -> DataFrame:
     """Name the licences that each whole text states.
 
-    Sentences with a legal keyword are normalised and mapped to upper-case identifiers, and the
-    ordered `rules` are matched against the sequence of those. Returns for each row:
+    Sentences are normalised and mapped to upper-case identifiers, and the ordered `rules` are
+    matched against the sequence of those. Returns for each row:
 
-    - `doc_id`, and its `sentence_ids` in order, with `UNKNOWN` for an unrecognised sentence;
+    - `doc_id`, and its `sentence_ids` in order, with `UNKNOWN` for an unrecognised sentence that
+      has one of the `keywords`;
     - `licenses`: the distinct licences, in order of appearance;
     - `category`: that of the most restrictive licence. It is `unknown` if there are legal
       sentences but no rule fits, and `none` if there are none, as in a null or empty text.
     """
 
-    def is_legal(text: Column) -> Column:
-        return reduce(or_, (text.contains(keyword) for keyword in keywords))
+    def may_be_legal(text: Column) -> Column:
+        # The cues hold only for the catalogue's patterns. With any other, all text is examined.
+        has_cues = set(sentences.values()) <= set(SENTENCES.values())
+        return _has_any(text, (*CUES, *keywords)) if has_cues else F.lit(True)
 
     def of_rules(values: list) -> Column:
         return F.transform("rules", lambda number: F.element_at(F.lit(values), number))
 
     text, has_sentences = F.col("text"), F.size("sentence_ids") > 0
-    legal = F.filter(F.split(text, _SENTENCE_END), is_legal)
-    identified = F.flatten(F.transform(legal, lambda sentence: _sentence_ids(sentence, sentences)))
+    legal = F.filter(F.split(text, _SENTENCE_END), may_be_legal)
+    identified = F.flatten(F.transform(legal, lambda one: _sentence_ids(one, sentences, keywords)))
     matched = _matched_rules(F.col("sentence_ids"), rules)
     strictest = F.array_max(of_rules([CATEGORIES.index(rule.category) for rule in rules]))
     fallback = F.when(has_sentences, "unknown").otherwise("none")
     return (
         texts_of(docs)
         .withColumn("text", F.lower(text))
-        .withColumn("sentence_ids", F.when(is_legal(text), identified).otherwise(F.array()))
+        .withColumn("sentence_ids", F.when(may_be_legal(text), identified).otherwise(F.array()))
         .withColumn("rules", F.when(has_sentences, matched).otherwise(F.array()))
         .select(
             "doc_id",

@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 
 from spendloom.llm import jobs
-from spendloom.llm.license_catalogue import RULES, SENTENCES
+from spendloom.llm.license_catalogue import RULES, SENTENCES, LicenseRule
 from spendloom.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns, with_ids
 
@@ -49,6 +49,13 @@ NOTICES = {
     "words\nLicensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
     "Available under a Creative Commons Attribution-ShareAlike licence": (["CC-BY-SA"], "copyleft"),
     "filler. " * 50_000 + "Dedicated to the public domain": (["Public-Domain"], "public_domain"),
+    "Released under MIT.": (["MIT"], "permissive"),
+    "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Available under MPL 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "Published under the GFDL.": (["GFDL"], "copyleft"),
+    "Shared under CC\nBY-NC 4.0": (["CC-BY-NC-4.0"], "non_commercial"),
+    "Never released under MIT.": ([], "unknown"),
+    "Ask about the licence.": ([], "unknown"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "Er kam mit dem Zug, under the bridge.": ([], "none"),
 }
@@ -70,6 +77,38 @@ def test_notices_and_odd_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
+def test_skipping_text_without_a_cue_changes_no_result(spark):
+    verbs = ("licenced", "released", "distributed", "published", "available", "provided", "shared")
+    grants = [f"{verb} under" for verb in verbs] + ["under the terms of", "subject to the terms of"]
+    grants += ["governed by", "not governed by", "SPDX-License-Identifier:", "Licence:"]
+    gnu = ("AGPL 3", "LGPL 2.1", "LGPL 3", "GPL 2", "GPL 3")
+    names = [*gnu, *(f"{name}+" for name in gnu), "AGPL", "LGPL", "GPL", "Apache v2", "MIT", "ISC"]
+    names += ["new BSD", "2-clause BSD", "BSD", "BSL 1.0", "zlib", "MPL 2", "EPL 2", "GFDL", "CC0"]
+    for kind in ("", "-NC", "-ND", "-SA", "-NC-ND", "-NC-SA"):
+        names += [f"CC BY{kind} {version}" for version in ("", "3.0", "4.0")]
+    texts = [f"{grant} {name}" for grant in grants for name in [*names, "Unlicense"]]
+    texts += [
+        *(BSD, ENDORSEMENT, PERMISSION, KEEP_NOTICE, "© 2020", "Placed in the public domain"),
+        *("You may obtain a copy of the text", "You should have received a copy of the text"),
+        *("See the licence for more details", "Without any warranty"),
+        "In no event shall the authors be liable",
+        "Permission to use, copy, modify and distribute this software for any purpose",
+        "Free and unencumbered software released into the public domain",
+    ]
+    wrapped = [text.replace(" ", "\n * ") for text in texts]
+    docs = documents(spark, enumerate([*texts, *wrapped, *NOTICES]))
+    # A pattern from outside the catalogue has all text examined. This one fits nothing.
+    unfiltered = sorted(scan_licenses(docs, {**SENTENCES, "NOTHING": "(?!)"}).collect())
+    assert {name for row in unfiltered for name in row.sentence_ids} >= set(SENTENCES)
+    assert sorted(scan_licenses(docs).collect()) == unfiltered
+
+
+def test_a_caller_s_patterns_need_no_keyword(spark):
+    docs, rule = documents(spark, [(1, "Free for all!")]), LicenseRule("Own", "permissive", "FREE")
+    found = scan_licenses(docs, {"FREE": "free for all"}, [rule])
+    assert found.collect() == [(1, ["Own"], "permissive", ["FREE"])]
+
+
 def test_the_sample_s_licence_lines(spark, sample):
     lines = {
         "GNU General Public License, version 3": "GPL-3.0-only",
