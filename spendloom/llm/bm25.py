@@ -35,7 +35,8 @@ class Bm25Index:
         self.blocks = -(-len(lengths) // BLOCK)
         # Short texts have large impacts. Kept together, they leave the other blocks' maxima low.
         self._texts = np.argsort(lengths, kind="stable")
-        places = np.repeat(np.argsort(self._texts), lengths)
+        self._places = np.argsort(self._texts)
+        places = np.repeat(self._places, lengths)
 
         postings, frequency = np.unique(terms * self.blocks * BLOCK + places, return_counts=True)
         terms, places = np.divmod(postings, self.blocks * BLOCK)
@@ -45,6 +46,7 @@ class Bm25Index:
         impacts = idf * frequency * (K1 + 1) / (frequency + damping)
 
         entries, entry_of = np.unique(postings // BLOCK, return_inverse=True)
+        self._entries = entries
         self._term_entries = run_offsets(entries // self.blocks)
         self._block_of = entries % self.blocks
         self._impacts = np.zeros((len(entries), BLOCK))
@@ -86,6 +88,14 @@ class Bm25Index:
             queries, blocks = np.divmod(live[hits], self.blocks)
             yield queries, self._texts[blocks * BLOCK + slots], scores
 
+    def score(self, terms: np.ndarray, text: int) -> float:
+        """The score of one query for one text, however low."""
+        block, slot = divmod(self._places[text], BLOCK)
+        wanted = terms * self.blocks + block
+        entries = np.searchsorted(self._entries, wanted)
+        entries = entries[self._entries.take(entries, mode="clip") == wanted]
+        return float(self._impacts[entries, slot].sum())
+
     def search(
         self, terms: np.ndarray, offsets: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, float]]:

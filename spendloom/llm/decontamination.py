@@ -6,16 +6,17 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import joins
-from spendloom.llm.arrays import is_run_start, offsets_of, owners, spans
+from spendloom.llm.arrays import is_run_start, offsets_of, owners, run_offsets, spans
 from spendloom.llm.batches import MEGABYTE, ROW_BYTES, chunks, map_batches, readable, texts_of
 from spendloom.llm.bm25 import Bm25Index
 from spendloom.llm.scratch import write_table
-from spendloom.llm.words import normalised_words
+from spendloom.llm.words import normalised_words, window_hashes
 
 _LEAK = (
     "doc_id long, item_id long, bm25_score double, question_overlap double, answer_overlap double"
@@ -32,7 +33,10 @@ class Retrieval:
     gram_words: a word of an item counts as found if it lies in a shared run of this length, or in
         a whole question or answer that is shorter. Shorter items are too vague to be searched.
     min_overlap: the share of an item's words, question and answer together, that makes a leak.
+        So does that share of the question alone, if it is all of it or twice `gram_words` at least:
+        one common phrase can be half of a short question.
     index_bytes: the item text in one index, on average. More items take several passes.
+    run_words: a verbatim run of this length makes a leak, whatever its share of the item.
     """
 
     segment_words: int = 64
@@ -40,9 +44,11 @@ class Retrieval:
     gram_words: int = 4
     min_overlap: float = 0.5
     index_bytes: int = 4 * MEGABYTE
+    run_words: int = 32
 
     def __post_init__(self):
-        if not (0 < self.min_score <= 1 and self.gram_words > 0 and self.segment_words > 0):
+        shortest = min(self.gram_words, self.segment_words, self.run_words)
+        if not (0 < self.min_score <= 1 and shortest > 0):
             raise ValueError("Need 0 < min_score <= 1, and positive numbers of words")
 
 
@@ -65,6 +71,12 @@ def _words_found(part: list[int], passages: list[list[int]], gram_words: int) ->
     return len({start + step for start in starts for step in range(length)})
 
 
+def _windows(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of every run of `length` words that lies within one text."""
+    starts = spans(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+    return starts, window_hashes(words, starts, length)
+
+
 class _Passages:
     """The overlapping passages of a chunk of documents."""
 
@@ -86,6 +98,10 @@ class _Passages:
         keys = keys[np.flatnonzero(is_run_start(keys))]
         return keys % size, np.searchsorted(keys, np.arange(len(counts) + 1) * size)
 
+    def holding(self, positions: np.ndarray) -> np.ndarray:
+        """The last passage that holds the word at each position."""
+        return np.searchsorted(self.starts, positions, "right") - 1
+
     def words(self, passage: int, margin: int) -> list[int]:
         """The words of a passage, and as many as `margin` on each side."""
         row = self.rows[passage]
@@ -93,43 +109,88 @@ class _Passages:
         return self.hashes[start : min(self.stops[passage] + margin, self.bounds[row + 1])].tolist()
 
 
-class _Items:
-    """Some benchmark items with the index of their segments; that is None if there are none."""
+class _Segments:
+    """Some benchmark items in segments: first the whole items, then the questions on their own."""
 
-    def __init__(self, items: pa.Table, settings: Retrieval):
-        self.settings = settings
-        self.ids = items["item_id"].to_pylist()
+    def __init__(self, items: pa.Table | pa.RecordBatch, settings: Retrieval):
         pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
         words = normalised_words(pa.array([part for pair in pairs for part in pair] + [""]))
         self.hashes, self.part_offsets = words.hashes(), words.offsets[:-1]
 
-        starts, lengths = self.part_offsets[:-1:2], np.diff(self.part_offsets[::2])
+        questions, answers = words.counts[:-1:2], words.counts[1::2]
+        lengths = np.concatenate([questions + answers, questions * (answers > 0)])
         segments = np.where(lengths < settings.gram_words, 0, -(-lengths // settings.segment_words))
-        self.item_of = owners(segments)
-        sizes = (lengths[self.item_of] + spans(0, segments)) // segments[self.item_of]
-        indexed = self.hashes[spans(starts, lengths * (segments > 0))]
-        self.index = Bm25Index(indexed, offsets_of(sizes)) if len(sizes) else None
+        text_of = owners(segments)
+        self.item_of = np.tile(np.arange(len(items)), 2)[text_of]
+        self.offsets = offsets_of((lengths[text_of] + spans(0, segments)) // segments[text_of])
+        positions = spans(np.tile(self.part_offsets[:-1:2], 2), lengths * (segments > 0))
+        self.words = self.hashes[positions]
+        self.item_offsets = offsets_of((lengths * (segments > 0))[: len(items)])
 
-    def _verify(self, item: int, passages: list[list[int]]) -> list[float | None] | None:
-        """The overlaps of question and answer, if together they make a leak."""
+
+class _Items:
+    """Some benchmark items with the index of their segments; that is None if there are none."""
+
+    def __init__(self, items: pa.Table, settings: Retrieval):
+        self.settings = settings
+        self.ids = items["item_id"].to_pylist()
+        segments = _Segments(items, settings)
+        self.hashes, self.part_offsets = segments.hashes, segments.part_offsets
+        self.item_of = segments.item_of
+        self.index = Bm25Index(segments.words, segments.offsets) if len(self.item_of) else None
+
+        # Each long run leads to the segments that hold its middle word.
+        starts, runs = _windows(segments.words, segments.item_offsets, settings.run_words)
+        order = np.argsort(runs, kind="stable")
+        middles = starts[order] + settings.run_words // 2
+        self._run_segments = np.searchsorted(segments.offsets, middles, "right") - 1
+        self._run_offsets = run_offsets(runs[order])
+        self._runs = pd.Index(runs[order[self._run_offsets[:-1]]])
+
+    def _quoted(self, passages: _Passages) -> set[tuple[int, int]]:
+        """The passages and segments that have a long run in common."""
+        starts, hashes = _windows(passages.hashes, passages.bounds, self.settings.run_words)
+        runs = self._runs.get_indexer(hashes)
+        places, runs = passages.holding(starts[runs >= 0]), runs[runs >= 0]
+        bounds = self._run_offsets[runs].tolist(), self._run_offsets[runs + 1].tolist()
+        return {
+            (place, segment)
+            for place, first, stop in set(zip(places.tolist(), *bounds))
+            for segment in self._run_segments[first:stop].tolist()
+        }
+
+    def _verify(
+        self, item: int, passages: list[list[int]], is_quoted: bool
+    ) -> list[float | None] | None:
+        """The overlaps of question and answer, if they or a quoted run make a leak."""
+        share, gram_words = self.settings.min_overlap, self.settings.gram_words
         start, middle, stop = self.part_offsets[2 * item : 2 * item + 3]
         parts = self.hashes[start:middle].tolist(), self.hashes[middle:stop].tolist()
-        found = [_words_found(part, passages, self.settings.gram_words) for part in parts]
-        if sum(found) < self.settings.min_overlap * (stop - start):
+        found = [_words_found(part, passages, gram_words) for part in parts]
+        asked = middle - start
+        enough = max(share * asked, min(asked, 2 * gram_words), gram_words)
+        if not (is_quoted or found[0] >= enough or sum(found) >= share * (stop - start)):
             return None
         return [words / len(part) if part else None for words, part in zip(found, parts)]
 
     def leaks(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
         """The verified leaks in a chunk of documents."""
         passages = _Passages(chunk["text"], self.settings.segment_words)
-        retrieved = defaultdict(list)
-        hits = self.index.search(*passages.queries(self.index), self.settings.min_score)
-        for passage, segment, score in hits:
+        retrieved, quoted = defaultdict(list), set()
+        terms, offsets = passages.queries(self.index)
+        for passage, segment, score in self.index.search(terms, offsets, self.settings.min_score):
             retrieved[passages.rows[passage], self.item_of[segment]].append((passage, score))
+        for passage, segment in self._quoted(passages):
+            pair = passages.rows[passage], self.item_of[segment]
+            score = self.index.score(terms[offsets[passage] : offsets[passage + 1]], segment)
+            retrieved[pair].append((passage, score))
+            quoted.add(pair)
         for (row, item), found in retrieved.items():
             places, scores = zip(*found)
-            words = [passages.words(place, self.settings.gram_words) for place in set(places)]
-            if overlaps := self._verify(item, words):
+            is_quoted = (row, item) in quoted
+            margin = max(self.settings.gram_words, self.settings.run_words * is_quoted)
+            words = [passages.words(place, margin) for place in set(places)]
+            if overlaps := self._verify(item, words, is_quoted):
                 yield chunk["doc_id"][row].as_py(), self.ids[item], min(max(scores), 1), *overlaps
 
 
@@ -143,10 +204,11 @@ def _search(texts: DataFrame, items: _Items) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
-    """Every benchmark item that a document contains, whole or for the most part.
+    """Every benchmark item that a document contains: most of it or its question, or a long run.
 
     `items` has an integer `item_id`, a `question` and an `answer`; a null one is empty. Every
     passage of every document queries the index, and all items above the threshold are verified.
+    Long runs are looked up by their hashes, so they are found even below that threshold.
     Case, punctuation and spacing make no difference. The corpus is not shuffled.
 
     Returns `doc_id`, `item_id`, the best `bm25_score`, and the shares of words found:

@@ -72,6 +72,34 @@ def test_planted_items_are_found_and_look_alikes_are_not(spark, index_bytes):
     ]
 
 
+def test_a_question_alone_and_a_long_run_are_leaks(spark):
+    question, short, essay = prose(1, 12), prose(2, 6), prose(3, 700)
+    # Words that many items share weigh too little for BM25 to retrieve a run of them.
+    common = prose(4, 32)
+    parts = [(question, prose(5, 200)), (short, prose(6, 50)), (essay, ["b"])]
+    parts += [(prose(7, 48) + common + prose(8, 48), [])]
+    parts += [(random.Random(n).sample(common, 32), []) for n in range(20)]
+    planted = {
+        1: question,
+        2: [*question[:6], "changed", *question[7:]],
+        3: short,
+        4: essay[200:500],
+        5: short[:4],
+        6: essay[:31],
+    }
+    rows = [(n, " ".join(prose(50, 99) + words + prose(70, 9))) for n, words in planted.items()]
+    rows += [(100 + n, " ".join(prose(9, n) + common)) for n in range(130)]
+    items = [(n, " ".join(asked), " ".join(answer)) for n, (asked, answer) in enumerate(parts)]
+    docs, items = documents(spark, rows), spark.createDataFrame(items, ITEMS)
+    leaks = sorted(find_leaks(docs, items).collect())
+    assert [(*row[:2], *row[3:]) for row in leaks] == [
+        *((1, 0, 1, 0), (2, 0, 11 / 12, 0), (3, 1, 1, 0), (4, 2, 3 / 7, 0)),
+        *((100 + n, 3, 1 / 4, None) for n in range(130)),
+    ]
+    assert all(0 < row.bm25_score < Retrieval.min_score for row in leaks[4:])
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items).collect()) == [5, 6]
+
+
 def test_dropping_and_empty_tables(spark):
     rows = [(1, "Où ÉTAIT l’ﬁn?  Ici."), (2, "another text"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows))
