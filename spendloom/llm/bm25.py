@@ -6,6 +6,7 @@ skipped or searched on its own, and NumPy moves the cursors of all searched bloc
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,16 +20,28 @@ _CELLS_AT_ONCE = 1 << 18
 _ROUNDING = 1e-9
 
 
+class Collection(NamedTuple):
+    """All texts, of which an index holds some. `holders` of them have each ascending word hash."""
+
+    texts: int
+    mean_length: float
+    words: np.ndarray
+    holders: np.ndarray
+
+
 class Bm25Index:
     """An index of non-empty texts, which are given as word hashes and their offsets.
 
     A query is a set of terms. Its score for a text is BM25 divided by the text's score for its own
     terms, so 1 means that the query has them all and one threshold suits texts of any length.
+    Terms are weighed by the whole `collection`, which by default is the indexed texts.
 
     An *entry* holds the postings of one term in one block: an impact for each slot of the block.
     """
 
-    def __init__(self, words: np.ndarray, offsets: np.ndarray):
+    def __init__(
+        self, words: np.ndarray, offsets: np.ndarray, collection: Collection | None = None
+    ):
         lengths = np.diff(offsets)
         vocabulary, terms = np.unique(words, return_inverse=True)
         self.vocabulary = pd.Index(vocabulary)
@@ -40,9 +53,11 @@ class Bm25Index:
 
         postings, frequency = np.unique(terms * self.blocks * BLOCK + places, return_counts=True)
         terms, places = np.divmod(postings, self.blocks * BLOCK)
-        holders = np.bincount(terms)[terms]
-        idf = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[self._texts[places]] / lengths.mean())
+        if collection is None:
+            collection = Collection(len(lengths), lengths.mean(), vocabulary, np.bincount(terms))
+        holders = collection.holders[np.searchsorted(collection.words, vocabulary)][terms]
+        idf = np.log1p((collection.texts - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * lengths[self._texts[places]] / collection.mean_length)
         impacts = idf * frequency * (K1 + 1) / (frequency + damping)
 
         entries, entry_of = np.unique(postings // BLOCK, return_inverse=True)

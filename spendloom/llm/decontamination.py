@@ -8,14 +8,14 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm import joins
-from spendloom.llm.arrays import is_run_start, offsets_of, owners, run_offsets, spans
+from spendloom.llm.arrays import is_run_start, offsets_of, owners, run_offsets, spans, to_lists
 from spendloom.llm.batches import MEGABYTE, ROW_BYTES, chunks, map_batches, readable, texts_of
-from spendloom.llm.bm25 import Bm25Index
-from spendloom.llm.scratch import write_table
+from spendloom.llm.bm25 import Bm25Index, Collection
+from spendloom.llm.scratch import Scratch, write_table
 from spendloom.llm.words import normalised_words, window_hashes
 
 _LEAK = (
@@ -35,7 +35,8 @@ class Retrieval:
     min_overlap: the share of an item's words, question and answer together, that makes a leak.
         So does that share of the question alone, if it is all of it or twice `gram_words` at least:
         one common phrase can be half of a short question.
-    index_bytes: the item text in one index, on average. More items take several passes.
+    index_bytes: the item text in one index, on average. More items take several passes, with the
+        same results.
     run_words: a verbatim run of this length makes a leak, whatever its share of the item.
     """
 
@@ -131,13 +132,15 @@ class _Segments:
 class _Items:
     """Some benchmark items with the index of their segments; that is None if there are none."""
 
-    def __init__(self, items: pa.Table, settings: Retrieval):
+    def __init__(self, items: pa.Table, settings: Retrieval, collection: Collection | None):
         self.settings = settings
         self.ids = items["item_id"].to_pylist()
         segments = _Segments(items, settings)
         self.hashes, self.part_offsets = segments.hashes, segments.part_offsets
         self.item_of = segments.item_of
-        self.index = Bm25Index(segments.words, segments.offsets) if len(self.item_of) else None
+        self.index = None
+        if len(self.item_of):
+            self.index = Bm25Index(segments.words, segments.offsets, collection)
 
         # Each long run leads to the segments that hold its middle word.
         starts, runs = _windows(segments.words, segments.item_offsets, settings.run_words)
@@ -194,6 +197,30 @@ class _Items:
                 yield chunk["doc_id"][row].as_py(), self.ids[item], min(max(scores), 1), *overlaps
 
 
+def _collections(
+    items: DataFrame, index_of: Column, indexes: int, settings: Retrieval, scratch: Scratch
+) -> Iterator[Collection]:
+    """For each index, the statistics of all items' segments, limited to the words that it has."""
+
+    def cut(batches):
+        for batch in batches:
+            segments = _Segments(batch, settings)
+            words = to_lists(segments.words.view(np.int64), segments.offsets)
+            yield batch["share"].take(segments.item_of), words
+
+    shared = items.withColumn("share", index_of)
+    segments = scratch.store(map_batches(shared, cut, "share long, words array<long>"))
+    texts, mean_length = segments.agg(F.count("*"), F.avg(F.size("words"))).first()
+    held = segments.select("share", F.explode(F.array_distinct("words")).alias("word"))
+    figures = F.count("*").alias("holders"), F.collect_set("share").alias("shares")
+    counts = scratch.store(held.groupBy("word").agg(*figures))
+    for number in range(indexes):
+        own = counts.where(F.array_contains("shares", number)).drop("shares").toArrow()
+        words = own["word"].to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        yield Collection(texts, mean_length, words[order], own["holders"].to_numpy()[order])
+
+
 def _search(texts: DataFrame, items: _Items) -> DataFrame:
     def search(batches):
         for chunk in chunks(batches):
@@ -222,7 +249,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: Retrieval = Retrieva
     index_of = F.pmod(F.xxhash64(*items.columns), F.lit(indexes))
     order = [(name, "ascending") for name in items.columns]
     shares = (items.where(index_of == number).toArrow().sort_by(order) for number in range(indexes))
-    found = [_search(texts_of(docs), _Items(share, settings)) for share in shares]
+    with Scratch() as scratch:
+        whole = _collections(items, index_of, indexes, settings, scratch) if indexes > 1 else [None]
+        found = [
+            _search(texts_of(docs), _Items(share, settings, collection))
+            for share, collection in zip(shares, whole)
+        ]
     return reduce(DataFrame.union, found)
 
 

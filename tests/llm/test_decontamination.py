@@ -100,6 +100,17 @@ def test_a_question_alone_and_a_long_run_are_leaks(spark):
     assert sorted(row.doc_id for row in drop_contaminated(docs, items).collect()) == [5, 6]
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    texts = [prose(n, 20 + 3 * n, vocabulary=400) for n in range(30)]
+    items = [(n, " ".join(words[:15]), " ".join(words[15:])) for n, words in enumerate(texts)]
+    edited = [[word if at % 7 else "changed" for at, word in enumerate(words)] for words in texts]
+    docs = documents(spark, enumerate(map(" ".join, edited)))
+    items = spark.createDataFrame(items, ITEMS)
+    whole = sorted(find_leaks(docs, items).collect())
+    assert len(whole) == len(texts) and all(row.bm25_score < 1 for row in whole)
+    assert sorted(find_leaks(docs, items, Retrieval(index_bytes=4_000)).collect()) == whole
+
+
 def test_dropping_and_empty_tables(spark):
     rows = [(1, "Où ÉTAIT l’ﬁn?  Ici."), (2, "another text"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows))
