@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from spendloom.models import packing
 from spendloom.models.learners import Boosting, RandomForest
+from spendloom.models.per_key import fit_per_key
 from spendloom.models.scoring import Scorer
-from spendloom.operators import registry
+from spendloom.operators import registry, splits
 from spendloom.plans.training import CUSTOMER_FOREST
 from spendloom.schemas import INPUT_SCHEMAS
-from tests.builders import frame, leaf
+from tests.builders import frame, leaf, month
 
 FEATURES = ["größe", "b", "c"]
 
@@ -57,3 +58,20 @@ def test_rows_find_their_model_among_more_than_are_unpacked_at_once(spark):
     scorer = Scorer(frame(spark, [(0, [leaf(count)])], INPUT_SCHEMAS["global_trees"]), FEATURES)
     scored = scorer.route(spark.range(2000).withColumns(columns), models, "id").collect()
     assert len(scored) == 2000 and all(row.prediction == row.customer_id for row in scored)
+
+
+def counting_forest():
+    """A learner whose forests predict how many of them were held at once."""
+
+    class Counting(RandomForest):
+        def fit(self, histories):
+            return super().fit([(x, np.full_like(y, len(histories))) for x, y in histories])
+
+    return Counting(2, 2)
+
+
+def test_a_task_holds_few_forests_however_many_customers_it_has(spark):
+    rows = [(key, month(n), 0.0, n) for key in range(400) for n in (1, 2)]
+    table = frame(spark, rows, "customer_id bigint, invoice_month date, target double, x int")
+    fits = fit_per_key(table, counting_forest(), splits.tail_split).collect()
+    assert len(fits) == 400 and max(row.test_predictions[0] for row in fits) <= 16
