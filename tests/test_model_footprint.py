@@ -1,5 +1,7 @@
 """Models take little room on storage, in shuffles and in a task's memory."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,9 +12,9 @@ from spendloom.models.learners import Boosting, RandomForest
 from spendloom.models.per_key import fit_per_key
 from spendloom.models.scoring import Scorer
 from spendloom.operators import registry, splits
-from spendloom.plans.training import CUSTOMER_FOREST
+from spendloom.plans.training import CUSTOMER_FOREST, retrain_changed_customers
 from spendloom.schemas import INPUT_SCHEMAS
-from tests.builders import frame, leaf, month
+from tests.builders import frame, history, leaf, month
 
 FEATURES = ["größe", "b", "c"]
 
@@ -75,3 +77,12 @@ def test_a_task_holds_few_forests_however_many_customers_it_has(spark):
     table = frame(spark, rows, "customer_id bigint, invoice_month date, target double, x int")
     fits = fit_per_key(table, counting_forest(), splits.tail_split).collect()
     assert len(fits) == 400 and max(row.test_predictions[0] for row in fits) <= 16
+
+
+def test_both_runs_of_a_retraining_hold_few_forests(spark, inputs):
+    late = {"first": 11, "loaded": date(2025, 12, 1)}
+    histories = (history(key, [0] * 10) + history(key, [0], **late) for key in range(150))
+    inputs.add(invoice_lines=[line for lines in histories for line in lines])
+    rows = retrain_changed_customers(spark, inputs.path, forest=counting_forest()).collect()
+    assert [row.outcome for row in rows] == ["retrained"] * 150
+    assert max(max(row.old_mse, row.mse) for row in rows) <= 16**2
