@@ -9,7 +9,7 @@ have a much smaller form. Neither changes a bit of any threshold or leaf.
 
 import json
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -116,11 +116,19 @@ def unpack_models(models: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(starts, pa.concat_arrays(trees), mask=models.is_null())
 
 
+def _by_slices(convert: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
+    def convert_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for models in columns:
+            yield from (convert(models[rows]) for rows in model_slices(models))
+
+    return F.arrow_udf(convert_all, result_type)
+
+
 def packed(trees: Column | str) -> Column:
     """A column of models in packed form."""
-    return F.arrow_udf(_pack_models, "binary")(trees)
+    return _by_slices(_pack_models, "binary")(trees)
 
 
 def unpacked(trees: Column | str) -> Column:
     """A column of models as lists of trees, which SQL can look into."""
-    return F.arrow_udf(unpack_models, TREES)(trees)
+    return _by_slices(unpack_models, TREES)(trees)

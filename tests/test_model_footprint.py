@@ -13,8 +13,8 @@ from spendloom.models.per_key import fit_per_key
 from spendloom.models.scoring import Scorer
 from spendloom.operators import registry, splits
 from spendloom.plans.training import CUSTOMER_FOREST, retrain_changed_customers
-from spendloom.schemas import INPUT_SCHEMAS
-from tests.builders import frame, history, leaf, month
+from spendloom.schemas import INPUT_SCHEMAS, TREES
+from tests.builders import frame, history, leaf, month, stump
 
 FEATURES = ["größe", "b", "c"]
 
@@ -86,3 +86,17 @@ def test_both_runs_of_a_retraining_hold_few_forests(spark, inputs):
     rows = retrain_changed_customers(spark, inputs.path, forest=counting_forest()).collect()
     assert [row.outcome for row in rows] == ["retrained"] * 150
     assert max(max(row.old_mse, row.mse) for row in rows) <= 16**2
+
+
+def test_models_are_packed_and_unpacked_a_few_at_a_time(spark, monkeypatch):
+    rows = [(n, [stump("b", n, -n, n), [leaf(n)]][: n % 3] if n % 7 else None) for n in range(300)]
+    models = frame(spark, rows, f"id bigint, trees {TREES}").coalesce(1)
+    loaded = models.withColumn("trees", packing.unpacked(packing.packed("trees")))
+    assert loaded.collect() == models.collect()
+
+    def count(column):
+        return pa.array([(len(column) - column.null_count).to_bytes(2)] * len(column))
+
+    monkeypatch.setattr(packing, "_pack_models", count)
+    held = [int.from_bytes(size) for (size,) in models.select(packing.packed("trees")).collect()]
+    assert max(held) == packing.MODELS_AT_ONCE
