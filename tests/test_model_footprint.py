@@ -1,13 +1,14 @@
 """Models take little room on storage, in shuffles and in a task's memory."""
 
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.models import packing
+from spendloom.models import global_forest, packing
 from spendloom.models.learners import Boosting, RandomForest
 from spendloom.models.per_key import fit_per_key
 from spendloom.models.scoring import Scorer
@@ -100,3 +101,13 @@ def test_models_are_packed_and_unpacked_a_few_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(packing, "_pack_models", count)
     held = [int.from_bytes(size) for (size,) in models.select(packing.packed("trees")).collect()]
     assert max(held) == packing.MODELS_AT_ONCE
+
+
+def test_many_rows_make_the_parts_of_a_global_forest_smaller(spark, monkeypatch):
+    monkeypatch.setattr(global_forest, "WEIGHTS_PER_CORE", 12 * 100)
+    estimator = mock.Mock(wraps=global_forest.RandomForestRegressor)
+    monkeypatch.setattr(global_forest, "RandomForestRegressor", estimator)
+    rows = spark.range(100 * spark.sparkContext.defaultParallelism)
+    trees = global_forest.fit(rows.withColumn("target", F.col("id")), ["id"], RandomForest(30, 2))
+    assert [call.kwargs["numTrees"] for call in estimator.call_args_list] == [12, 12, 6]
+    assert sorted(tree.tree_no for tree in trees.collect()) == list(range(30))
