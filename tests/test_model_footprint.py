@@ -1,5 +1,6 @@
 """Models take little room on storage, in shuffles and in a task's memory."""
 
+import re
 from datetime import date
 from unittest import mock
 
@@ -13,8 +14,9 @@ from spendloom.models.learners import Boosting, RandomForest
 from spendloom.models.per_key import fit_per_key
 from spendloom.models.scoring import Scorer
 from spendloom.operators import registry, splits
+from spendloom.plans import scoring
 from spendloom.plans.training import CUSTOMER_FOREST, retrain_changed_customers
-from spendloom.schemas import INPUT_SCHEMAS, TREES
+from spendloom.schemas import INPUT_SCHEMAS, OBSERVED_FEATURES, TREES
 from tests.builders import frame, history, leaf, month, stump
 
 FEATURES = ["größe", "b", "c"]
@@ -111,3 +113,37 @@ def test_many_rows_make_the_parts_of_a_global_forest_smaller(spark, monkeypatch)
     trees = global_forest.fit(rows.withColumn("target", F.col("id")), ["id"], RandomForest(30, 2))
     assert [call.kwargs["numTrees"] for call in estimator.call_args_list] == [12, 12, 6]
     assert sorted(tree.tree_no for tree in trees.collect()) == list(range(30))
+
+
+@pytest.fixture
+def model_shuffles(spark, capsys):
+    """Counts the shuffles of models in a plan that is made as for tables too large to broadcast."""
+
+    def count(rows):
+        rows.explain("formatted")
+        return len(re.findall(r"\) Exchange\nInput .*\btrees#", capsys.readouterr().out))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield count
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def store_single_leaves(spark, store, features):
+    models = frame(spark, [(1, [[leaf(1)]])], f"customer_id bigint, trees {TREES}")
+    models = models.withColumn("trees", packing.packed("trees"))
+    store.save_customers(models, features, replace_all=True)
+    store.save_global(frame(spark, [(0, [leaf(2)])], INPUT_SCHEMAS["global_trees"]), features)
+    return store.customers.read()
+
+
+def test_scoring_by_the_registry_shuffles_models_once(
+    spark, workspace, monkeypatch, model_shuffles
+):
+    models = store_single_leaves(spark, workspace.forests, OBSERVED_FEATURES)
+    workspace.registry.replace(registry.entries_for(models))
+    monkeypatch.setattr(scoring, "score_new_requests", lambda _, rows, predict, __: predict(rows))
+    columns = dict.fromkeys(["request_id", "customer_id", *OBSERVED_FEATURES], F.col("id"))
+    scorer = Scorer(workspace.forests.global_trees.read())
+    rows = scoring.score_by_registry(workspace, spark.range(2).withColumns(columns), scorer, models)
+    assert model_shuffles(rows) == 1
+    assert sorted(rows.select("customer_id", "prediction").collect()) == [(0, 2), (1, 1)]
