@@ -14,9 +14,9 @@ from spendloom.models.learners import Boosting, RandomForest
 from spendloom.models.per_key import fit_per_key
 from spendloom.models.scoring import Scorer
 from spendloom.operators import registry, splits
-from spendloom.plans import scoring
+from spendloom.plans import scoring, serving
 from spendloom.plans.training import CUSTOMER_FOREST, retrain_changed_customers
-from spendloom.schemas import INPUT_SCHEMAS, OBSERVED_FEATURES, TREES
+from spendloom.schemas import CALENDAR_FEATURES, INPUT_SCHEMAS, OBSERVED_FEATURES, TREES
 from tests.builders import frame, history, leaf, month, stump
 
 FEATURES = ["größe", "b", "c"]
@@ -147,3 +147,15 @@ def test_scoring_by_the_registry_shuffles_models_once(
     rows = scoring.score_by_registry(workspace, spark.range(2).withColumns(columns), scorer, models)
     assert model_shuffles(rows) == 1
     assert sorted(rows.select("customer_id", "prediction").collect()) == [(0, 2), (1, 1)]
+
+
+def test_boosted_forecasts_shuffle_models_once(spark, workspace, model_shuffles):
+    models = store_single_leaves(spark, workspace.boosters, CALENDAR_FEATURES)
+    workspace.booster_registry.replace(models.select("customer_id", "model_path"))
+    customers = spark.range(2).toDF("customer_id")
+    workspace.customer_codes.replace(customers.withColumn("cust_enc", F.col("customer_id")))
+    series = customers.withColumns({"invoice_month": F.lit(month(1)), "target": F.lit(5)})
+    wanted = customers.withColumn("invoice_month", F.lit(month(3)))
+    rows = serving._boosted_forecasts(workspace, series, wanted)
+    assert model_shuffles(rows) == 1
+    assert sorted(rows.select("customer_id", "prediction").collect()) == [(0, 2), (1, 1)]
