@@ -76,6 +76,10 @@ def _hashes(keys: np.ndarray) -> np.ndarray:
     return by_slices(keys.shape[1], hash_rows)
 
 
+def _homes(keys: np.ndarray, ranges: int) -> np.ndarray:
+    return (_hashes(keys) >> 32) * ranges >> 32
+
+
 class Groups:
     """The rows of a table, grouped by equal `keys`, in the order of the keys' hashes."""
 
@@ -128,7 +132,7 @@ class Route:
 
     def deal(self, table: np.ndarray, key_columns: int) -> tuple[np.ndarray, list[bytes]]:
         """The `BLOCKS` of a table that is in the order of `Groups`."""
-        homes = (_hashes(table[:key_columns]) >> 32) * self.ranges >> 32
+        homes = _homes(table[:key_columns], self.ranges)
         offsets = run_offsets(homes)
         return homes[offsets[:-1]], [pack(table[:, a:b]) for a, b in pairwise(offsets)]
 
@@ -143,6 +147,33 @@ class Route:
         return blocks.withColumn("task", F.col("shard") * self.lanes + lane)
 
 
+@dataclass(frozen=True)
+class Share:
+    """Of a table's `shards`, those from `first` up to `stop`.
+
+    A step that is done share by share has only one share's shuffle files on disk at a time.
+    """
+
+    shards: int
+    first: int
+    stop: int
+
+    def of_blocks(self, table: DataFrame) -> DataFrame:
+        """The share's blocks of a stored table."""
+        return table.where(F.col("shard").between(self.first, self.stop - 1))
+
+    def of_rows(self, table: np.ndarray, key_columns: int) -> np.ndarray:
+        """The rows whose keys belong to the share."""
+        homes = _homes(table[:key_columns], self.shards)
+        return table.compress((self.first <= homes) & (homes < self.stop), axis=1)
+
+
+def shares(shards: int, most: int) -> list[Share]:
+    """Cut the shards into at most so many shares, in the order of their hashes."""
+    count = min(most, shards)
+    return [Share(shards, shards * n // count, shards * (n + 1) // count) for n in range(count)]
+
+
 def empty_shards(spark: SparkSession, shards: int, columns: int) -> DataFrame:
     """A table without rows. Like any other, it has one block for each shard."""
     empty = F.lit(pack(np.zeros((columns, 0), np.int64)))

@@ -16,7 +16,7 @@ shards about its distinct n-grams, and evaluates the recursion for each of its t
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +32,25 @@ from spendloom.llm.count_tables import (
     Answers,
     Groups,
     Route,
+    Share,
     add_up,
     by_slices,
     empty_shards,
     look_up,
     pack,
+    shares,
     unpack,
     unpack_all,
 )
-from spendloom.llm.scratch import Scratch, write_table
+from spendloom.llm.scratch import Scratch, write_parts, write_table
 from spendloom.llm.words import Words
+from spendloom.session import new_scratch_folder
 
 UNIT = 1 << 12
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
 _END_HASH = 0
+# The largest shuffles are several times the size of the text, so they are done in this many parts.
+PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -115,6 +120,14 @@ class KatzModel:
         """The way to the model's shards for the n-grams of so many tokens."""
         return Route(self.shards, tokens // self.settings.shard_tokens + 1)
 
+    def passes(self, tokens: int) -> int:
+        """The parts in which so many tokens are shuffled."""
+        return min(PASSES, self.route(tokens).tasks)
+
+    def shares(self, length: int, tokens: int) -> list[Share]:
+        """The shards of each pass over the n-grams of one length. Single words are few."""
+        return shares(self.shards, self.passes(tokens) if length > 1 else 1)
+
     def mass(self, length: int, counts: np.ndarray) -> np.ndarray:
         """The discounted counts of n-grams of one length."""
         small = np.array(self.discounted[length - 1])
@@ -208,7 +221,7 @@ def _numbered(split: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame
     return numbered
 
 
-def _grams(tokens: np.ndarray, length: int) -> Groups:
+def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
     """The n-gram that ends at each token. `START` stands for all that lies before a document."""
     grams = np.empty((length, len(tokens)), np.int64)
     grams[-1] = tokens
@@ -216,7 +229,7 @@ def _grams(tokens: np.ndarray, length: int) -> Groups:
     for place in reversed(range(length - 1)):
         grams[place, 1:] = grams[place + 1, :-1]
         grams[place, starts] = START
-    return Groups(grams)
+    return grams
 
 
 def _counts(corpus: DataFrame, length: int, model: KatzModel) -> DataFrame:
@@ -227,7 +240,7 @@ def _counts(corpus: DataFrame, length: int, model: KatzModel) -> DataFrame:
 
     def count(batches):
         for chunk in each_row(batches):
-            grams = _grams(_learned(chunk, starts=1), length)
+            grams = Groups(_grams(_learned(chunk, starts=1), length))
             yield route.deal(np.vstack([grams.keys(), grams.sizes]), length)
 
     def prune(shard: int, rows: np.ndarray) -> tuple:
@@ -249,29 +262,57 @@ def _with_discounts(model: KatzModel, counts: list[DataFrame]) -> KatzModel:
     return replace(model, words=sum(seen[0]), word_mass=word_mass, discounted=discounted)
 
 
-def _with_masses(grams: DataFrame, longer: DataFrame, length: int, model: KatzModel) -> DataFrame:
-    """Give the n-grams of one `length` the masses of their continuations, which are `longer`."""
-    longer = longer.select(F.col("shard").alias("asker"), "block")
+def _repeated(grams: DataFrame, length: int) -> DataFrame:
+    """The counts of the n-grams that were seen more than once."""
+
+    def pick(batches):
+        for shard in each_row(batches):
+            rows = unpack(shard["block"])[: length + 1]
+            yield [shard["shard"].as_py()], [pack(rows.compress(rows[length] > 1, axis=1))]
+
+    return map_batches(grams, pick, BLOCKS)
+
+
+def _with_masses(
+    grams: DataFrame,
+    repeated: DataFrame,
+    longer: DataFrame,
+    length: int,
+    model: KatzModel,
+    share: Share,
+) -> DataFrame:
+    """Give a share of the n-grams of one `length` the masses of their `longer` continuations."""
     route = model.route(model.tokens)
 
-    def question(batches):
+    def continuations(batches):
         for shard in each_row(batches):
-            endings = Groups(unpack(shard["block"])[1 : length + 1])
-            yield route.ask(shard["asker"].as_py(), endings.keys())
+            rows = share.of_rows(unpack(shard["block"])[: length + 2], length)
+            yield shard["shard"].as_py(), rows
+
+    def question(batches):
+        for asker, rows in continuations(batches):
+            yield route.ask(asker, Groups(rows[1 : length + 1]).keys())
+
+    def carry(batches):
+        for asker, rows in continuations(batches):
+            yield [asker], [pack(rows)]
 
     def contribute(shard, replies):
         if len(replies):
             rows = unpack_all(shard["block"])
-            shorter_counts = Answers(replies).to(Groups(rows[1 : length + 1]).of_rows())[0]
+            endings = Groups(rows[1 : length + 1]).of_rows()
+            # Every ending has been seen, so one that is not `repeated` has the count 1.
+            shorter_counts = np.maximum(Answers(replies).to(endings)[0], 1)
             kept = model.mass(length + 1, rows[length + 1])
             masses = np.stack([np.zeros_like(kept), kept, model.mass(length, shorter_counts)])
             # `START` is counted to be a context. It is nothing's continuation.
             masses *= rows[length] != START
             yield route.deal(Groups(rows[:length]).sums(masses), length)
 
-    replies = look_up(map_batches(longer, question, QUESTIONS), grams, route)
-    masses = map_cogroups(longer, replies, ["asker"], contribute, BLOCKS)
-    return add_up(grams, masses, length, route)
+    replies = look_up(map_batches(longer, question, QUESTIONS), repeated, route)
+    askers = map_batches(longer, carry, "asker long, block binary")
+    masses = map_cogroups(askers, replies, ["asker"], contribute, BLOCKS)
+    return add_up(share.of_blocks(grams), masses, length, route)
 
 
 def _fit(
@@ -284,34 +325,40 @@ def _fit(
     write_table(_vocabulary(split, model.route(tokens)), f"{path}/vocabulary")
     corpus = _numbered(split, model, scratch)
 
-    lengths = range(1, settings.order + 1)
+    *lengths, longest = range(1, settings.order + 1)
     counts = [scratch.store(_counts(corpus, length, model)) for length in lengths]
+    counts.append(write_table(_counts(corpus, longest, model), f"{path}/grams/{longest}"))
     model = _with_discounts(model, counts)
     for length, contexts, longer in zip(lengths, counts, counts[1:]):
-        write_table(_with_masses(contexts, longer, length, model), f"{path}/grams/{length}")
-    write_table(counts[-1].drop("saw"), f"{path}/grams/{settings.order}")
-    scratch.release(*counts)
+        repeated = scratch.store(_repeated(contexts, length))
+        weigh = partial(_with_masses, contexts, repeated, longer, length, model)
+        write_parts(map(weigh, model.shares(length, tokens)), f"{path}/grams/{length}")
+        scratch.release(contexts, repeated)
     summary = pa.table({"model": [json.dumps(asdict(model))]})
     write_table(spark.createDataFrame(summary), f"{path}/summary")
     return model, corpus
 
 
-def _replies(corpus: DataFrame, length: int, model: KatzModel, route: Route) -> DataFrame:
+def _replies(
+    corpus: DataFrame, length: int, model: KatzModel, route: Route, share: Share
+) -> DataFrame:
     def question(batches):
         for chunk in each_row(batches):
-            grams = _grams(unpack(chunk["tokens"])[0], length)
+            grams = Groups(share.of_rows(_grams(unpack(chunk["tokens"])[0], length), length))
             yield route.ask(chunk["asker"].as_py(), grams.keys())
 
     questions = map_batches(corpus.select("asker", "tokens"), question, QUESTIONS)
-    replies = look_up(questions, model.table(corpus.sparkSession, f"grams/{length}"), route)
-    return replies.withColumn("length", F.lit(length))
+    table = share.of_blocks(model.table(corpus.sparkSession, f"grams/{length}"))
+    # On a route of several hops, two shares may answer for one range. Their replies stay in order.
+    place = F.col("shard") + share.first * model.shards
+    return look_up(questions, table, route).withColumns({"shard": place, "length": F.lit(length)})
 
 
 def _score_chunk(chunk: pa.Table, replies: pa.Table, model: KatzModel) -> Iterator[tuple]:
     tokens = unpack(chunk["tokens"][0])[0]
     lengths = range(1, model.settings.order + 1)
     answers = [Answers(replies.filter(pc.equal(replies["length"], n))) for n in lengths]
-    questions = [_grams(tokens, length).of_rows() for length in lengths]
+    questions = [Groups(_grams(tokens, length)).of_rows() for length in lengths]
 
     def score_tokens(scored: slice) -> np.ndarray:
         with_context = slice(scored.start, scored.stop + 1)
@@ -328,16 +375,25 @@ def _score_chunk(chunk: pa.Table, replies: pa.Table, model: KatzModel) -> Iterat
 
 
 def _scores(corpus: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
-    route, lengths = model.route(_sum(corpus, "n_tokens")), range(model.settings.order, 0, -1)
-    replies = [scratch.store(_replies(corpus, length, model, route)) for length in lengths]
-    scores = map_cogroups(
-        corpus,
-        reduce(DataFrame.union, replies),
-        ["asker"],
-        lambda chunk, own_replies: _score_chunk(chunk, own_replies, model),
-        "doc_id long, n_tokens long, n_known long, base_score double, score double",
-    )
-    return write_table(scores)
+    tokens = _sum(corpus, "n_tokens")
+    route, passes = model.route(tokens), model.passes(tokens)
+    replies = [
+        scratch.store(_replies(corpus, length, model, route, share))
+        for length in range(model.settings.order, 0, -1)
+        for share in model.shares(length, tokens)
+    ]
+
+    def score(number: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("asker"), F.lit(passes)) == number
+        return map_cogroups(
+            corpus.where(is_due),
+            reduce(DataFrame.union, replies).where(is_due),
+            ["asker"],
+            lambda chunk, own_replies: _score_chunk(chunk, own_replies, model),
+            "doc_id long, n_tokens long, n_known long, base_score double, score double",
+        )
+
+    return write_parts(map(score, range(passes)), new_scratch_folder(corpus.sparkSession))
 
 
 def fit_katz(docs: DataFrame, path: str, settings: Katz = Katz()) -> KatzModel:

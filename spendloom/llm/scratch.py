@@ -1,6 +1,6 @@
 """Intermediate tables on shared storage, which outlive executors but not the operator."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Self
 
@@ -35,11 +35,15 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a new Parquet table and read it back. Without a path, it lasts for the application."""
-    spark = rows.sparkSession
-    path = path or new_scratch_folder(spark)
-    with _releasing_shuffles(spark):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_parts([rows], path or new_scratch_folder(rows.sparkSession))
+
+
+def write_parts(parts: Iterable[DataFrame], path: str) -> DataFrame:
+    """Write one or more parts as a new table, freeing the shuffles of each before the next."""
+    for number, rows in enumerate(parts):
+        with _releasing_shuffles(rows.sparkSession):
+            rows.write.options(**_PARQUET_OPTIONS).parquet(path, "append" if number else "error")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Scratch:

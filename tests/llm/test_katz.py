@@ -11,6 +11,7 @@ import pytest
 
 from spendloom.llm import jobs
 from spendloom.llm.katz import (
+    PASSES,
     UNIT,
     Katz,
     KatzModel,
@@ -113,6 +114,15 @@ def test_n_grams_seen_once_are_kept_by_default(spark, tmp_path):
     assert scores[0].score > scores[1].score + 1
 
 
+def test_a_large_model_is_built_in_passes_and_stays_whole(spark, tmp_path):
+    rows, settings = zipf_rows(range(300)), Katz(chunk_bytes=8_000, shard_tokens=1_000)
+    docs = documents(spark, rows)
+    _, scores = fit_and_score(docs, docs["doc_id"] < 250, str(tmp_path / "model"), settings)
+    assert_same_rows(scores, Textbook([text for _, text in rows[:250]], settings).scores(rows))
+    writes = {file.name.split("-")[2] for file in tmp_path.glob("model/grams/2/part-*")}
+    assert len(writes) == PASSES
+
+
 def test_empty_tables(spark, tmp_path):
     docs, settings = documents(spark, [(1, "two words")]), Katz(order=2)
     model, scores = fit_and_score(docs, docs["lang"] == "en", str(tmp_path / "untaught"), settings)
