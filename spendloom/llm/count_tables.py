@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import group_hashes, mix, offsets_of, owners, run_offsets
+from spendloom.llm.arrays import group_hashes, is_run_start, mix, offsets_of, owners
 from spendloom.llm.batches import map_cogroups, map_groups
 from spendloom.llm.words import HASH_BASES
 
@@ -25,6 +25,7 @@ from spendloom.llm.words import HASH_BASES
 ROWS_PER_SLICE = 1 << 14
 # The most blocks that a task sends. More would hold too few rows each to be worth their overhead.
 FAN_OUT = 256
+_STRIDE = 64
 
 BLOCKS = "shard long, block binary"
 QUESTIONS = f"asker long, {BLOCKS}"
@@ -38,27 +39,47 @@ def by_slices(rows: int, formula: Callable[[slice], np.ndarray]) -> np.ndarray:
 
 
 def pack(table: np.ndarray) -> bytes:
-    """Compress a table. Bytes of equal significance are coded apart, as most high ones are 0."""
+    """Compress a table. Bytes of equal significance are coded apart, as most high ones are 0.
+
+    Each column has only as many bytes as its largest value needs.
+    """
     table = np.atleast_2d(table).astype(np.int64, copy=False).view(np.uint64)
-    narrow = np.ascontiguousarray(table, np.min_scalar_type(table.max(initial=0)))
-    planes = narrow.reshape(-1).view(np.uint8).reshape(-1, narrow.itemsize).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(narrow.nbytes)
-    parts = [bytes([len(table), narrow.itemsize])]
-    for plane in planes:
-        parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    widths = [(top.bit_length() + 7) // 8 or 1 for top in table.max(axis=1, initial=0).tolist()]
+    digits = table[:, :, None].view(np.uint8)
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * table.shape[1])
+    parts = [bytes([len(table), *widths])]
+    for place in range(max(widths)):
+        plane = [column[:, place] for column, width in zip(digits, widths) if place < width]
+        parts.append(stream.compress(np.concatenate(plane)))
+        parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
-def _unpack_narrow(block: pa.BinaryScalar) -> np.ndarray:
+def _unpack_narrow(block: pa.BinaryScalar) -> list[np.ndarray]:
     data = block.as_py()
-    columns, width = data[:2]
-    planes = np.frombuffer(zstandard.decompress(data[2:]), np.uint8).reshape(width, -1)
-    return np.stack(planes, axis=1).view(f"u{width}").reshape(columns, -1)
+    start = data.index(zstandard.FRAME_HEADER)
+    # A stored block may give one width for all its columns.
+    widths = data[1:start] * (data[0] // (start - 1))
+    planes = np.frombuffer(zstandard.decompress(memoryview(data)[start:]), np.uint8)
+    highest_first = iter(planes.reshape(sum(widths), -1)[::-1])
+    columns = [None] * len(widths)
+    for place in range(max(widths), 0, -1):
+        for number in reversed(range(len(widths))):
+            if place == widths[number]:
+                columns[number] = next(highest_first).astype(np.min_scalar_type(256**place - 1))
+            elif place < widths[number]:
+                columns[number] *= 256
+                columns[number] |= next(highest_first)
+    return columns
 
 
 def unpack_all(blocks: Iterable[pa.BinaryScalar]) -> np.ndarray:
     """The rows of one or more blocks."""
-    return np.concatenate([*map(_unpack_narrow, blocks)], axis=1, dtype=np.int64, casting="unsafe")
+    columns = list(zip(*map(_unpack_narrow, blocks)))
+    table = np.empty((len(columns), sum(map(len, columns[0]))), np.int64)
+    for parts, column in zip(columns, table):
+        np.concatenate(parts, out=column, casting="unsafe")
+    return table
 
 
 def unpack(block: pa.BinaryScalar) -> np.ndarray:
@@ -80,6 +101,20 @@ def _homes(keys: np.ndarray, ranges: int) -> np.ndarray:
     return (_hashes(keys) >> 32) * ranges >> 32
 
 
+def _home_runs(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The homes of keys that are in the order of their hashes, and the offsets of each home's keys.
+
+    A stride that ends in the home where it began holds no other, so its keys need no hashing.
+    """
+    count = keys.shape[1]
+    starts = _STRIDE * np.flatnonzero(np.diff(_homes(keys[:, ::_STRIDE], ranges), append=ranges))
+    rows = np.append(0, starts[:, None] + np.arange(1, _STRIDE + 1))
+    rows = rows[rows < count]
+    homes = _homes(keys[:, rows], ranges)
+    is_first = is_run_start(homes)
+    return homes[is_first], np.append(rows[is_first], count)
+
+
 class Groups:
     """The rows of a table, grouped by equal `keys`, in the order of the keys' hashes."""
 
@@ -132,9 +167,8 @@ class Route:
 
     def deal(self, table: np.ndarray, key_columns: int) -> tuple[np.ndarray, list[bytes]]:
         """The `BLOCKS` of a table that is in the order of `Groups`."""
-        homes = _homes(table[:key_columns], self.ranges)
-        offsets = run_offsets(homes)
-        return homes[offsets[:-1]], [pack(table[:, a:b]) for a, b in pairwise(offsets)]
+        homes, offsets = _home_runs(table[:key_columns], self.ranges)
+        return homes, [pack(table[:, a:b]) for a, b in pairwise(offsets)]
 
     def ask(self, asker: int, keys: np.ndarray) -> tuple:
         """The `QUESTIONS` that put the keys of some `Groups` to `look_up`."""
@@ -164,8 +198,14 @@ class Share:
 
     def of_rows(self, table: np.ndarray, key_columns: int) -> np.ndarray:
         """The rows whose keys belong to the share."""
-        homes = _homes(table[:key_columns], self.shards)
-        return table.compress((self.first <= homes) & (homes < self.stop), axis=1)
+
+        def pick(rows: slice) -> np.ndarray:
+            homes = _homes(table[:key_columns, rows], self.shards)
+            return (self.first <= homes) & (homes < self.stop)
+
+        if self.stop - self.first == self.shards:
+            return table
+        return table.compress(by_slices(table.shape[1], pick), axis=1)
 
 
 def shares(shards: int, most: int) -> list[Share]:

@@ -5,7 +5,8 @@ A model is a folder of Parquet tables, each partitioned into shards (see `count_
 - `vocabulary/` maps a 64-bit hash of each word to an id. Frequent words get small ids.
 - `grams/N/` has the n-grams of length N with their count, and the two masses that make up their
   back-off weight as a context: the discounted counts of all stored continuations (`kept`), and
-  the discounted counts of the same words after the next shorter context (`lower`).
+  the discounted counts of the same words after the next shorter context (`lower`). The longest
+  n-grams are no contexts, and have no masses.
 - `summary/` has the totals and the Good-Turing discounts. It is written last.
 
 Masses are whole multiples of `1 / UNIT`, so sums do not depend on their order and every context's
@@ -25,7 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import offsets_of
-from spendloom.llm.batches import MEGABYTE, chunks, each_row, map_batches, map_cogroups, texts_of
+from spendloom.llm.batches import (
+    MEGABYTE,
+    chunks,
+    each_row,
+    map_batches,
+    map_cogroups,
+    map_groups,
+    texts_of,
+)
 from spendloom.llm.count_tables import (
     BLOCKS,
     QUESTIONS,
@@ -236,6 +245,7 @@ def _counts(corpus: DataFrame, length: int, model: KatzModel) -> DataFrame:
     """Shards of n-grams with no masses yet, and how many n-grams they `saw` 0, 1, 2... times."""
     least = model.settings.min_count if length > 1 else 1
     often = model.settings.reliable_count + 2
+    masses = 2 if length < model.settings.order else 0
     route = model.route(model.tokens)
 
     def count(batches):
@@ -245,7 +255,7 @@ def _counts(corpus: DataFrame, length: int, model: KatzModel) -> DataFrame:
 
     def prune(shard: int, rows: np.ndarray) -> tuple:
         counts = rows[length][rows[length - 1] != START]
-        stored = np.pad(rows.compress(rows[length] >= least, axis=1), ((0, 2), (0, 0)))
+        stored = np.pad(rows.compress(rows[length] >= least, axis=1), ((0, masses), (0, 0)))
         return shard, pack(stored), np.bincount(np.minimum(counts, often), minlength=often + 1)
 
     nothing = empty_shards(corpus.sparkSession, model.shards, length + 1)
@@ -287,15 +297,11 @@ def _with_masses(
     def continuations(batches):
         for shard in each_row(batches):
             rows = share.of_rows(unpack(shard["block"])[: length + 2], length)
-            yield shard["shard"].as_py(), rows
-
-    def question(batches):
-        for asker, rows in continuations(batches):
-            yield route.ask(asker, Groups(rows[1 : length + 1]).keys())
+            yield [shard["shard"].as_py()], [pack(rows)]
 
-    def carry(batches):
-        for asker, rows in continuations(batches):
-            yield [asker], [pack(rows)]
+    def question(shard):
+        endings = Groups(unpack_all(shard["block"])[1 : length + 1])
+        yield route.ask(shard["asker"][0].as_py(), endings.keys())
 
     def contribute(shard, replies):
         if len(replies):
@@ -309,8 +315,9 @@ def _with_masses(
             masses *= rows[length] != START
             yield route.deal(Groups(rows[:length]).sums(masses), length)
 
-    replies = look_up(map_batches(longer, question, QUESTIONS), repeated, route)
-    askers = map_batches(longer, carry, "asker long, block binary")
+    # Both steps read this one shuffle, so the share is picked out of the whole table only once.
+    askers = map_batches(longer, continuations, "asker long, block binary").repartition("asker")
+    replies = look_up(map_groups(askers, ["asker"], question, QUESTIONS), repeated, route)
     masses = map_cogroups(askers, replies, ["asker"], contribute, BLOCKS)
     return add_up(share.of_blocks(grams), masses, length, route)
 
@@ -374,20 +381,30 @@ def _score_chunk(chunk: pa.Table, replies: pa.Table, model: KatzModel) -> Iterat
     yield doc_ids, n_tokens, known.astype(np.int64), base, score
 
 
+def _pass_of_chunk(passes: int) -> Column:
+    """Deals the chunks out in turn. An `asker` is a task's number, then 33 bits of its chunk's."""
+    task, chunk = F.shiftright("asker", 33), F.col("asker") % (1 << 33)
+    return (task + chunk) % passes
+
+
 def _scores(corpus: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
     tokens = _sum(corpus, "n_tokens")
     route, passes = model.route(tokens), model.passes(tokens)
-    replies = [
+    stored = [
         scratch.store(_replies(corpus, length, model, route, share))
-        for length in range(model.settings.order, 0, -1)
+        for length in range(model.settings.order, 1, -1)
         for share in model.shares(length, tokens)
     ]
+    [all_words] = model.shares(1, tokens)
 
     def score(number: int) -> DataFrame:
-        is_due = F.pmod(F.xxhash64("asker"), F.lit(passes)) == number
+        is_due = _pass_of_chunk(passes) == number
+        due = corpus.where(is_due)
+        # The table of words is smaller than its replies to all chunks, so each pass asks it anew.
+        words = _replies(due, 1, model, model.route(tokens // passes), all_words)
         return map_cogroups(
-            corpus.where(is_due),
-            reduce(DataFrame.union, replies).where(is_due),
+            due,
+            reduce(DataFrame.union, (replies.where(is_due) for replies in stored), words),
             ["asker"],
             lambda chunk, own_replies: _score_chunk(chunk, own_replies, model),
             "doc_id long, n_tokens long, n_known long, base_score double, score double",

@@ -123,6 +123,14 @@ def test_a_large_model_is_built_in_passes_and_stays_whole(spark, tmp_path):
     assert len(writes) == PASSES
 
 
+def test_scoring_passes_take_equal_shares_of_the_chunks(spark, tmp_path):
+    docs = documents(spark, [(doc_id, "one two three") for doc_id in range(24)]).coalesce(1)
+    settings = Katz(order=1, chunk_bytes=1, shard_tokens=20)
+    _, scores = fit_and_score(docs, docs["doc_id"] >= 0, str(tmp_path / "model"), settings)
+    files = scores.select("_metadata.file_name").collect()
+    assert list(Counter(name.split("-")[2] for (name,) in files).values()) == [6] * PASSES
+
+
 def test_empty_tables(spark, tmp_path):
     docs, settings = documents(spark, [(1, "two words")]), Katz(order=2)
     model, scores = fit_and_score(docs, docs["lang"] == "en", str(tmp_path / "untaught"), settings)
