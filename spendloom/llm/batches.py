@@ -1,5 +1,7 @@
 """Runs vectorised Python over DataFrames, in Arrow batches of a bounded size."""
 
+import gc
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -16,6 +18,8 @@ from spendloom.llm.arrays import offsets_of, run_offsets
 MEGABYTE = 1 << 20
 # What a row weighs besides its content, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
+# This module reaches a worker anew with each task, so what must outlast one is in the environment.
+_FROZEN_WORKER = "SPENDLOOM_FROZEN_WORKER"
 
 # A task function yields its output as tuples of columns, in the order of the schema.
 TaskFunction = Callable[..., Iterable[Sequence]]
@@ -84,6 +88,17 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
         yield from batch.to_struct_array()
 
 
+def freeze_libraries() -> None:
+    """Spare a worker from searching its libraries for garbage after each of many short tasks.
+
+    Only a process's first call has an effect, so the garbage of later tasks is still collected.
+    """
+    if os.environ.get(_FROZEN_WORKER) != str(os.getpid()):
+        os.environ[_FROZEN_WORKER] = str(os.getpid())
+        gc.collect()
+        gc.freeze()
+
+
 def _as_batches(function: TaskFunction, schema: str) -> tuple[Callable, pa.Schema]:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

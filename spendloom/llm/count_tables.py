@@ -3,12 +3,13 @@
 As Spark rows, n-grams would make a shuffle many times the size of their text. So a task first
 merges equal keys, and sends its rows as a few compressed blocks. A key leaves a task once however
 frequent it is, and shards are ranges of a hash of the whole key, so they are even. In tasks, a
-table is a matrix with one row per column, keys first.
+table is a matrix with one row per column, keys first. Moving its cells about is most of the work,
+so they are `uint32` where all of them fit, and otherwise `int64`. Widen them before arithmetic.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,12 +18,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import group_hashes, is_run_start, mix, offsets_of, owners
-from spendloom.llm.batches import map_cogroups, map_groups
+from spendloom.llm.arrays import group_hashes, is_run_start, mix, offsets_of
+from spendloom.llm.batches import freeze_libraries, map_cogroups, map_groups
 from spendloom.llm.words import HASH_BASES
 
 # Long formulas are worked out on so many rows at a time, which keeps their steps in the CPU cache.
 ROWS_PER_SLICE = 1 << 14
+_DIGITS_PER_SLICE = 1 << 16
 # The most blocks that a task sends. More would hold too few rows each to be worth their overhead.
 FAN_OUT = 256
 _STRIDE = 64
@@ -38,12 +40,20 @@ def by_slices(rows: int, formula: Callable[[slice], np.ndarray]) -> np.ndarray:
     return np.concatenate([formula(slice(at, at + ROWS_PER_SLICE)) for at in starts], axis=-1)
 
 
+def narrowed(table: np.ndarray) -> np.ndarray:
+    """The table in 32 bits, if all its values fit."""
+    if table.dtype == np.int64 and table.view(np.uint64).max(initial=0) >> 32:
+        return table
+    return table.astype(np.uint32, copy=False)
+
+
 def pack(table: np.ndarray) -> bytes:
     """Compress a table. Bytes of equal significance are coded apart, as most high ones are 0.
 
     Each column has only as many bytes as its largest value needs.
     """
-    table = np.atleast_2d(table).astype(np.int64, copy=False).view(np.uint64)
+    table = np.atleast_2d(table if table.dtype.kind in "bu" else table.astype(np.int64, copy=False))
+    table = table.view(f"u{table.itemsize}")
     widths = [(top.bit_length() + 7) // 8 or 1 for top in table.max(axis=1, initial=0).tolist()]
     digits = table[:, :, None].view(np.uint8)
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * table.shape[1])
@@ -55,30 +65,41 @@ def pack(table: np.ndarray) -> bytes:
     return b"".join([*parts, stream.flush()])
 
 
-def _unpack_narrow(block: pa.BinaryScalar) -> list[np.ndarray]:
+def _digits(block: pa.BinaryScalar) -> list[list[np.ndarray]]:
+    """The bytes of each column, from the least significant ones up."""
     data = block.as_py()
     start = data.index(zstandard.FRAME_HEADER)
     # A stored block may give one width for all its columns.
     widths = data[1:start] * (data[0] // (start - 1))
     planes = np.frombuffer(zstandard.decompress(memoryview(data)[start:]), np.uint8)
-    highest_first = iter(planes.reshape(sum(widths), -1)[::-1])
-    columns = [None] * len(widths)
-    for place in range(max(widths), 0, -1):
-        for number in reversed(range(len(widths))):
-            if place == widths[number]:
-                columns[number] = next(highest_first).astype(np.min_scalar_type(256**place - 1))
-            elif place < widths[number]:
-                columns[number] *= 256
-                columns[number] |= next(highest_first)
+    lowest_first = iter(planes.reshape(sum(widths), -1))
+    columns = [[] for _ in widths]
+    for place in range(max(widths)):
+        for column, width in zip(columns, widths):
+            if place < width:
+                column.append(next(lowest_first))
     return columns
 
 
+def _join_digits(digits: list[np.ndarray], column: np.ndarray) -> None:
+    for at in range(0, len(column), _DIGITS_PER_SLICE):
+        rows = slice(at, at + _DIGITS_PER_SLICE)
+        values = column[rows]
+        values[:] = digits[-1][rows]
+        for plane in reversed(digits[:-1]):
+            values <<= 8
+            values |= plane[rows]
+
+
 def unpack_all(blocks: Iterable[pa.BinaryScalar]) -> np.ndarray:
     """The rows of one or more blocks."""
-    columns = list(zip(*map(_unpack_narrow, blocks)))
-    table = np.empty((len(columns), sum(map(len, columns[0]))), np.int64)
-    for parts, column in zip(columns, table):
-        np.concatenate(parts, out=column, casting="unsafe")
+    parts = [_digits(block) for block in blocks]
+    offsets = offsets_of([len(columns[0][0]) for columns in parts]).tolist()
+    is_narrow = all(len(digits) <= 4 for columns in parts for digits in columns)
+    table = np.empty((len(parts[0]), offsets[-1]), np.uint32 if is_narrow else np.int64)
+    for columns, (start, stop) in zip(parts, pairwise(offsets)):
+        for digits, column in zip(columns, table[:, start:stop]):
+            _join_digits(digits, column)
     return table
 
 
@@ -88,13 +109,14 @@ def unpack(block: pa.BinaryScalar) -> np.ndarray:
 
 
 def _hashes(keys: np.ndarray) -> np.ndarray:
-    def hash_rows(rows: slice) -> np.ndarray:
-        hashes = np.uint64(HASH_BASES[0])
-        for column in keys[:, rows]:
-            hashes = mix(hashes + column.view(np.uint64))
-        return hashes
-
-    return by_slices(keys.shape[1], hash_rows)
+    hashes = np.empty(keys.shape[1], np.uint64)
+    for at in range(0, len(hashes), ROWS_PER_SLICE):
+        mixed = np.uint64(HASH_BASES[0])
+        for column in keys[:, at : at + ROWS_PER_SLICE]:
+            wide = column.astype(np.uint64)
+            mixed = mix(np.add(wide, mixed, out=wide))
+        hashes[at : at + ROWS_PER_SLICE] = mixed
+    return hashes
 
 
 def _homes(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -121,7 +143,15 @@ class Groups:
     def __init__(self, keys: np.ndarray):
         self._keys = keys
         self._order, self._offsets = group_hashes(_hashes(keys))
-        self.sizes = np.diff(self._offsets)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of rows in each group."""
+        return np.diff(self._offsets)
+
+    def in_order(self, table: np.ndarray) -> np.ndarray:
+        """The rows of a table, group by group."""
+        return table.take(self._order, axis=1)
 
     def keys(self) -> np.ndarray:
         """The key of each group."""
@@ -129,16 +159,28 @@ class Groups:
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """A table of each group's key and its total of each column of `values`."""
-        totals = np.add.reduceat(values.take(self._order, axis=1), self._offsets[:-1], axis=1)
-        return np.vstack([self.keys(), totals])
+        running = (offsets_of(column.take(self._order)).take(self._offsets) for column in values)
+        return np.vstack([self.keys(), *(narrowed(np.diff(totals)) for totals in running)])
 
     def of_rows(self) -> np.ndarray:
         """The group of each row."""
-        groups = np.empty_like(self._order)
-        groups[self._order] = owners(self.sizes)
+        numbers = np.zeros(len(self._order), np.uint32)
+        numbers[self._offsets[1:-1]] = 1
+        groups = np.empty_like(numbers)
+        groups[self._order] = numbers.cumsum(dtype=np.uint32)
         return groups
 
 
+def tally(keys: np.ndarray) -> np.ndarray:
+    """A table of the distinct keys and how often each occurs, in the order of `Groups`."""
+    if len(keys) > 1:
+        groups = Groups(keys)
+        return np.vstack([groups.keys(), narrowed(groups.sizes)])
+    # Single words mostly repeat, and sort quickly as they are. Only the distinct ones are hashed.
+    words, counts = np.unique(keys, return_counts=True)
+    return Groups(words[None]).sums(counts[None])
+
+
 @dataclass(frozen=True)
 class Route:
     """The way to the `shards` of a table, for as many rows as `tasks` tasks can hold.
@@ -201,11 +243,12 @@ class Share:
 
         def pick(rows: slice) -> np.ndarray:
             homes = _homes(table[:key_columns, rows], self.shards)
-            return (self.first <= homes) & (homes < self.stop)
+            own = np.flatnonzero((self.first <= homes) & (homes < self.stop))
+            return np.stack([column.take(own) for column in table[:, rows]])
 
         if self.stop - self.first == self.shards:
             return table
-        return table.compress(by_slices(table.shape[1], pick), axis=1)
+        return by_slices(table.shape[1], pick)
 
 
 def shares(shards: int, most: int) -> list[Share]:
@@ -241,6 +284,7 @@ def add_up(
     def arrive(received: pa.Table):
         row = finish(received["shard"][0].as_py(), _totals(received, key_columns))
         yield [[value] for value in row]
+        freeze_libraries()
 
     while route.ranges < route.shards:
         received, route = route.with_task(blocks), route.onward()
@@ -254,12 +298,16 @@ class Answers:
     def __init__(self, replies: pa.Table):
         replies = replies.sort_by("shard")
         self.rows = unpack_all(replies["found"])[0]
-        self.rows *= self.rows.cumsum()
+        self.rows *= self.rows.cumsum(dtype=self.rows.dtype)
         self.values = np.pad(unpack_all(replies["block"]), ((0, 0), (1, 0)))
 
+    @cached_property
+    def _by_question(self) -> np.ndarray:
+        return self.values.take(self.rows, axis=1)
+
     def to(self, questions: np.ndarray) -> np.ndarray:
-        """The values of the keys that were asked in these places; zeros for absent keys."""
-        return self.values.take(self.rows[questions], axis=1)
+        """The values of the keys that were asked in these places, as `int64`; 0 for absent keys."""
+        return self._by_question.take(questions, axis=1).astype(np.int64)
 
 
 def _replies(asked: pa.Table, values: np.ndarray, hits: Iterable[tuple]) -> Iterator[tuple]:
@@ -268,16 +316,38 @@ def _replies(asked: pa.Table, values: np.ndarray, hits: Iterable[tuple]) -> Iter
     yield asked["asker"].to_numpy(), asked["shard"].to_numpy(), *zip(*packed)
 
 
-def _answer(asked: pa.Table, shard: pa.Table) -> Iterator[tuple]:
-    known, key_columns = unpack_all(shard["block"]), len(unpack(asked["block"][0]))
-    hashes = _hashes(known[:key_columns])
+class _Directory:
+    """Finds hashes among ascending ones. They are evenly spread, so leading bits tell where."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._hashes = hashes
+        if len(hashes):
+            span = int(hashes[-1] - hashes[0])
+            self._shift = max(span.bit_length() - len(hashes).bit_length(), 0)
+            self._starts = offsets_of(np.bincount(self._slots(hashes)))
 
-    def find(block: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
-        wanted = _hashes(unpack(block))
-        rows = np.searchsorted(hashes[:-1], wanted)
-        return rows, hashes[rows] == wanted if len(hashes) else np.zeros(len(wanted), bool)
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes - self._hashes[0]) >> self._shift).view(np.int64)
 
-    return _replies(asked, known[key_columns:], map(find, asked["block"]))
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each hash, and whether it holds that hash."""
+        if not len(self._hashes):
+            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+        within = wanted.clip(self._hashes[0], self._hashes[-1])
+        rows = self._starts.take(self._slots(within))
+        behind = np.flatnonzero(self._hashes.take(rows) < within)
+        while len(behind):
+            rows[behind] = onward = rows.take(behind) + 1
+            behind = behind.compress(self._hashes.take(onward) < within.take(behind))
+        return rows, self._hashes.take(rows) == wanted
+
+
+def _answer(asked: pa.Table, shard: pa.Table) -> Iterator[tuple]:
+    known, key_columns = unpack_all(shard["block"]), len(unpack(asked["block"][0]))
+    directory = _Directory(_hashes(known[:key_columns]))
+    hits = (directory.find(_hashes(unpack(block))) for block in asked["block"])
+    yield from _replies(asked, known[key_columns:], hits)
+    freeze_libraries()
 
 
 def _pass_back(asked: pa.Table, replies: pa.Table) -> Iterator[tuple]:

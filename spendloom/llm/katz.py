@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import offsets_of
+from spendloom.llm.arrays import is_run_start, offsets_of
 from spendloom.llm.batches import (
     MEGABYTE,
     chunks,
@@ -46,8 +46,10 @@ from spendloom.llm.count_tables import (
     by_slices,
     empty_shards,
     look_up,
+    narrowed,
     pack,
     shares,
+    tally,
     unpack,
     unpack_all,
 )
@@ -139,8 +141,9 @@ class KatzModel:
 
     def mass(self, length: int, counts: np.ndarray) -> np.ndarray:
         """The discounted counts of n-grams of one length."""
-        small = np.array(self.discounted[length - 1])
-        return np.where(counts < len(small), small.take(counts, mode="clip"), counts * UNIT)
+        freed = [count * UNIT - mass for count, mass in enumerate(self.discounted[length - 1])]
+        counts = counts.astype(np.int64, copy=False)
+        return counts * UNIT - np.take([*freed, 0], counts, mode="clip")
 
     def probabilities(self, grams: list[np.ndarray]) -> np.ndarray:
         """The probability of each token but the first, from the stored n-grams that they end.
@@ -199,7 +202,7 @@ def _vocabulary(split: DataFrame, route: Route) -> DataFrame:
             yield route.deal(np.stack([words, counts]).compress(counts, axis=1), 1)
 
     def number(shard: int, totals: np.ndarray) -> tuple:
-        words, counts = totals
+        words, counts = totals.astype(np.int64, copy=False)
         ranks = np.empty_like(counts)
         ranks[np.argsort(-counts, kind="stable")] = np.arange(len(ranks))
         return shard, pack(np.stack([words, FIRST_WORD + ranks * route.shards + shard]))
@@ -232,7 +235,7 @@ def _numbered(split: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame
 
 def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
     """The n-gram that ends at each token. `START` stands for all that lies before a document."""
-    grams = np.empty((length, len(tokens)), np.int64)
+    grams = np.empty((length, len(tokens)), tokens.dtype)
     grams[-1] = tokens
     starts = np.flatnonzero(tokens == START)
     for place in reversed(range(length - 1)):
@@ -250,12 +253,12 @@ def _counts(corpus: DataFrame, length: int, model: KatzModel) -> DataFrame:
 
     def count(batches):
         for chunk in each_row(batches):
-            grams = Groups(_grams(_learned(chunk, starts=1), length))
-            yield route.deal(np.vstack([grams.keys(), grams.sizes]), length)
+            yield route.deal(tally(_grams(_learned(chunk, starts=1), length)), length)
 
     def prune(shard: int, rows: np.ndarray) -> tuple:
         counts = rows[length][rows[length - 1] != START]
-        stored = np.pad(rows.compress(rows[length] >= least, axis=1), ((0, masses), (0, 0)))
+        kept = rows.compress(rows[length] >= least, axis=1) if least > 1 else rows
+        stored = np.pad(kept, ((0, masses), (0, 0))) if masses else kept
         return shard, pack(stored), np.bincount(np.minimum(counts, often), minlength=often + 1)
 
     nothing = empty_shards(corpus.sparkSession, model.shards, length + 1)
@@ -297,25 +300,31 @@ def _with_masses(
     def continuations(batches):
         for shard in each_row(batches):
             rows = share.of_rows(unpack(shard["block"])[: length + 2], length)
-            yield [shard["shard"].as_py()], [pack(rows)]
+            by_ending = Groups(rows[1 : length + 1]).in_order(rows)
+            yield [shard["shard"].as_py()], [pack(by_ending)]
+
+    def is_new_ending(rows: np.ndarray) -> np.ndarray:
+        return reduce(np.logical_or, map(is_run_start, rows[1 : length + 1]))
 
     def question(shard):
-        endings = Groups(unpack_all(shard["block"])[1 : length + 1])
-        yield route.ask(shard["asker"][0].as_py(), endings.keys())
+        rows = unpack(shard["block"][0])
+        endings = rows[1 : length + 1].compress(is_new_ending(rows), axis=1)
+        yield route.ask(shard["asker"][0].as_py(), endings)
 
     def contribute(shard, replies):
         if len(replies):
-            rows = unpack_all(shard["block"])
-            endings = Groups(rows[1 : length + 1]).of_rows()
+            rows = unpack(shard["block"][0])
+            endings = is_new_ending(rows).cumsum() - 1
             # Every ending has been seen, so one that is not `repeated` has the count 1.
             shorter_counts = np.maximum(Answers(replies).to(endings)[0], 1)
-            kept = model.mass(length + 1, rows[length + 1])
-            masses = np.stack([np.zeros_like(kept), kept, model.mass(length, shorter_counts)])
+            kept, lower = model.mass(length + 1, rows[-1]), model.mass(length, shorter_counts)
+            masses = np.stack([narrowed(kept), narrowed(lower)])
             # `START` is counted to be a context. It is nothing's continuation.
             masses *= rows[length] != START
-            yield route.deal(Groups(rows[:length]).sums(masses), length)
+            sums = Groups(rows[:length]).sums(masses)
+            yield route.deal(np.insert(sums, length, 0, axis=0), length)
 
-    # Both steps read this one shuffle, so the share is picked out of the whole table only once.
+    # Both steps read this one shuffle, so the share is picked out and sorted only once.
     askers = map_batches(longer, continuations, "asker long, block binary").repartition("asker")
     replies = look_up(map_groups(askers, ["asker"], question, QUESTIONS), repeated, route)
     masses = map_cogroups(askers, replies, ["asker"], contribute, BLOCKS)
@@ -351,8 +360,9 @@ def _replies(
 ) -> DataFrame:
     def question(batches):
         for chunk in each_row(batches):
-            grams = Groups(share.of_rows(_grams(unpack(chunk["tokens"])[0], length), length))
-            yield route.ask(chunk["asker"].as_py(), grams.keys())
+            grams = share.of_rows(_grams(unpack(chunk["tokens"])[0], length), length)
+            distinct = Groups(grams).keys() if length > 1 else tally(grams)[:1]
+            yield route.ask(chunk["asker"].as_py(), distinct)
 
     questions = map_batches(corpus.select("asker", "tokens"), question, QUESTIONS)
     table = share.of_blocks(model.table(corpus.sparkSession, f"grams/{length}"))
@@ -375,7 +385,7 @@ def _score_chunk(chunk: pa.Table, replies: pa.Table, model: KatzModel) -> Iterat
         figures = np.stack([counts > 0, base, np.log10(model.probabilities(grams))])
         return np.where(tokens[with_context][1:] == START, 0, figures)
 
-    doc_ids, n_tokens, _ = unpack(chunk["docs"][0])
+    doc_ids, n_tokens, _ = unpack(chunk["docs"][0]).astype(np.int64)
     figures = by_slices(len(tokens) - 1, score_tokens)
     known, base, score = np.add.reduceat(figures, offsets_of(n_tokens + 1)[:-1], axis=1)
     yield doc_ids, n_tokens, known.astype(np.int64), base, score

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from spendloom.llm import count_tables
-from spendloom.llm.count_tables import Groups, Route, pack, unpack, unpack_all
+from spendloom.llm import batches, count_tables
+from spendloom.llm.count_tables import Groups, Route, pack, tally, unpack, unpack_all
 
 
 @pytest.mark.parametrize("rows", [0, 1, 1000])
@@ -46,3 +46,41 @@ def test_dealing_hashes_few_of_the_keys_again(monkeypatch):
     monkeypatch.setattr(count_tables, "mix", mix := mock.Mock(wraps=count_tables.mix))
     Route(8, 1).deal(keys, 1)
     assert sum(len(call.args[0]) for call in mix.call_args_list) < 5_000
+
+
+@pytest.mark.parametrize(("value", "cell_bytes"), [(0, 4), (2**32 - 1, 4), (2**32, 8), (-1, 8)])
+def test_cells_are_wide_only_where_a_value_needs_it(value, cell_bytes):
+    table = unpack_all(pa.array([pack(np.array([[1], [2]])), pack(np.array([[3], [value]]))]))
+    assert table.tolist() == [[1, 3], [2, value]] and table.itemsize == cell_bytes
+
+
+def test_sums_of_narrow_cells_may_be_wide():
+    rows = np.array([[7, 7, 7], [2**32 - 1] * 3], np.uint32)
+    assert Groups(rows[:1]).sums(rows[1:]).tolist() == [[7], [3 * (2**32 - 1)]]
+
+
+@pytest.mark.parametrize("columns", [1, 3])
+@pytest.mark.parametrize("rows", [0, 1, 5_000])
+def test_narrow_keys_are_tallied_in_the_order_of_wide_ones(columns, rows):
+    keys = np.random.default_rng(0).integers(2**32 - 20, 2**32, (columns, rows))
+    groups = Groups(keys)
+    assert np.array_equal(tally(keys.astype(np.uint32)), np.vstack([groups.keys(), groups.sizes]))
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5_000])
+@pytest.mark.parametrize(("low", "high"), [(0, 2**64), (2**63, 2**63 + 9_000)])
+def test_a_directory_finds_exactly_the_stored_hashes(size, low, high):
+    known = np.unique(np.random.default_rng(0).integers(low, high, size, np.uint64))
+    wanted = np.concatenate([known, known - 1, known + 1, np.array([0, 2**64 - 1], np.uint64)])
+    rows, found = count_tables._Directory(known).find(wanted)
+    stored = set(known.tolist())
+    assert found.tolist() == [value in stored for value in wanted.tolist()]
+    assert np.array_equal(known[rows[found]], wanted[found])
+
+
+def test_a_worker_s_libraries_are_frozen_only_once(monkeypatch):
+    monkeypatch.setenv(batches._FROZEN_WORKER, "")
+    monkeypatch.setattr(batches, "gc", collector := mock.Mock())
+    for _ in range(3):
+        batches.freeze_libraries()
+    assert collector.mock_calls == [mock.call.collect(), mock.call.freeze()]

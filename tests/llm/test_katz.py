@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -86,6 +87,12 @@ def test_good_turing_discounts():
     assert good_turing([0, 0, 4, 0]) == good_turing([0, 1, 9, 9]) == [0, UNIT, 2 * UNIT]
 
 
+def test_masses_of_narrow_counts_do_not_overflow():
+    model = KatzModel("", Katz(order=1), 1, 0, discounted=([0, 5, 2 * UNIT - 1],))
+    masses = model.mass(1, np.array([0, 1, 2, 3, 2**31], np.uint32))
+    assert masses.tolist() == [0, 5, 2 * UNIT - 1, 3 * UNIT, 2**31 * UNIT]
+
+
 @pytest.mark.parametrize(("order", "min_count", "fan_out"), [(1, 2, 99), (2, 2, 2), (4, 1, 99)])
 def test_scores_are_those_of_a_normalised_textbook_model(
     spark, tmp_path, monkeypatch, order, min_count, fan_out
